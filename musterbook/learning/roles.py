@@ -8,7 +8,7 @@ from musterbook.learning.training import report_quality
 from musterbook.operators.catalog import offers
 from musterbook.operators.ordering import number_rows, top_per_group
 from musterbook.operators.rows import compute_once, repeat_rows, stack
-from musterbook.operators.skew import spread_join
+from musterbook.operators.skew import HotKeys, spread_join
 from musterbook.scratch import checkpoint
 
 _FAVORITES = 3
@@ -42,7 +42,12 @@ def recommend_roles(
             "address", "choice", "role"
         )
     )
-    newly_tried = spread_join(tried.where("times = 0"), offered, ["role"], "left_semi")
+    fresh = tried.where("times = 0")
+    newly_tried = HotKeys.of(fresh, ["address"]).join(
+        spread_join(fresh, offered, ["role"], "left_semi"),
+        chosen.where("choice = 1").select("address"),
+        "left_semi",
+    )
     report_quality(_hit_rates(newly_tried, chosen, popular), folder)
     return chosen
 

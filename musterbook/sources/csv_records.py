@@ -6,6 +6,7 @@ fields, double quotes protect commas and line breaks, ``""`` is a quote, and a r
 CRLF or CRCRLF. Empty lines are not records.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,7 +65,8 @@ def records_of_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFra
     being inside quotes. Running totals then give the state at every line break, and so tell which
     lines belong to one record.
     """
-    lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    lines = spark.read.text(literal_paths, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS line_id",
