@@ -17,7 +17,7 @@ def verify_catalog(export: DataFrame, catalog: DataFrame, rules: VenueRules) ->
 
     Every row of the raw export, claimed or placeholder, stands for one spot on the site.
     """
-    spots = cleaning.build_match_key(rules.classify(cleaning.parse_shift_times(export)))
+    spots = cleaning.build_match_key(cleaning.parse_shift_times(export), rules)
     on_site = cleaning.keyed(spots).selectExpr(
         *SHIFT_KEY,
         "CAST(who IS NOT NULL AS int) AS claimed_rows",

@@ -50,7 +50,7 @@ def apply_changes(export: DataFrame, winners: DataFrame) -> DataFrame:
 def touched_shifts(export: DataFrame, winners: DataFrame, rules: VenueRules) -> DataFrame:
     """The distinct shift keys that changed rows, claimed or not, leave or enter."""
     rows = stack(export.join(winners, "src_ord", "left_semi"), upserted_rows(winners))
-    with_key = cleaning.build_match_key(rules.classify(cleaning.parse_shift_times(rows)))
+    with_key = cleaning.build_match_key(cleaning.parse_shift_times(rows), rules)
     return cleaning.keyed(with_key).select(*SHIFT_KEY).distinct()
 
 

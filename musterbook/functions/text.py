@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
+# Latin-1 without the micro sign: here folding differs from lower case only in the sharp s.
+_PLAIN_LATIN = r"\A[\x00-\xb4\xb6-\xff]*+\z"
 # Cherokee is the one script that Unicode folds to its capitals.
 _CHEROKEE_CAPITALS = "".join(map(chr, range(0x13A0, 0x13F6)))
 
@@ -19,14 +21,18 @@ def fold(text: Column | str) -> Column:
 
     Lower, upper and lower case in turn does that for all but sigma, Cherokee and the dotless i.
     The last must not change, so it passes through as a capital sharp s, which no lower-case text
-    contains.
+    contains. Western European text takes a shorter way.
     """
     lowered = F.lower(text)
     raised = F.upper(F.replace(lowered, F.lit("ı"), F.lit("ẞ")))
     # Settling sigma at this point also stops Spark from reducing lower(upper(x)) to lower(x).
     expanded = F.lower(F.replace(raised, F.lit("Σ"), F.lit("σ")))
     exact = F.translate(expanded, "ß" + _CHEROKEE_CAPITALS.lower(), "ı" + _CHEROKEE_CAPITALS)
-    return F.when(F.octet_length(text) == F.length(text), lowered).otherwise(exact)
+    return (
+        F.when(F.octet_length(text) == F.length(text), lowered)
+        .when(F.rlike(text, F.lit(_PLAIN_LATIN)), F.replace(lowered, F.lit("ß"), F.lit("ss")))
+        .otherwise(exact)
+    )
 
 
 def normalize(text: Column | str) -> Column:

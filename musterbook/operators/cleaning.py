@@ -32,7 +32,7 @@ def clean_signups(export: DataFrame) -> DataFrame:
 
 def prepare_signups(export: DataFrame, rules: VenueRules) -> DataFrame:
     """Clean signups with their venue and shift key, as seating needs them."""
-    return build_match_key(rules.classify(clean_signups(export)))
+    return build_match_key(clean_signups(export), rules)
 
 
 def filter_claimed(export: DataFrame) -> DataFrame:
@@ -98,18 +98,15 @@ def shift_duration(rows: DataFrame) -> DataFrame:
     return rows.withColumn("duration_hours", times.clock_distance_hours("start_min", "end_min"))
 
 
-def build_match_key(rows: DataFrame) -> DataFrame:
-    """Complete the shift key of parsed rows that have a location, and evaluate it just once."""
-    known = "location_key" in rows.columns
-    return compute_once(
-        rows,
-        {
-            "shift_date": F.col("shift_date"),
-            "start_min": F.col("start_min"),
-            "location_key": F.col("location_key") if known else fold("location"),
-            "task_key": fold("task"),
-        },
-    )
+def build_match_key(rows: DataFrame, rules: VenueRules | None = None) -> DataFrame:
+    """Complete the shift key of parsed rows.
+
+    Signups get their location from ``rules``; catalog rows bring their own.
+    """
+    timed = compute_once(rows, {name: F.col(name) for name in ("shift_date", "start_min")})
+    if rules is None:
+        return compute_once(timed, {"location_key": fold("location"), "task_key": fold("task")})
+    return compute_once(rules.classify(timed), {"task_key": fold("task")})
 
 
 def keyed(rows: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from musterbook.operators.rows import compute_once
 from musterbook.operators.skew import Sample
 
 _PIECE = "_piece"
@@ -87,7 +88,7 @@ def running(
 
     frame, measured = pieces.label(frame), pieces.label(measured)
     if not group:
-        frame = frame.repartitionById(pieces.count + 1, _PIECE)
+        frame = frame.repartitionById(len(pieces.cuts) + 1, _PIECE)
     for aggregates in passes:
         carried = pieces.carried_in(measured, aggregates)
         frame = _add_pass(frame, [*group, _PIECE], order, aggregates, carried)
@@ -160,12 +161,14 @@ def scan_in_order(
 
 @dataclass(frozen=True)
 class _Pieces:
-    """Sorted cut points. Piece n starts at cut n; piece 0 is every group that stays whole."""
+    """Sorted cut points, as JSON. Piece n starts at cut n; piece 0 is every group left whole."""
 
     group: Sequence[str]
     sort_key: Column
-    cuts: Column
-    count: int
+    key_type: StructType
+    cuts: list[str]
+    # A cheap test that every row of a cut group passes, and few others do.
+    suspect: Column
 
     @classmethod
     def find(
@@ -183,53 +186,64 @@ class _Pieces:
                 'place', struct({", ".join(f"isnull({column}), {column}" for column in order)}))"""
         )
         sample = Sample.of(frame, sort_key, row_id or [*group, *order])
-        sampled = (
-            sample.rows.orderBy("value")
-            .limit(sample.limit)
-            .select(F.to_json("value.owner", _EXACT_JSON), F.to_json("value", _EXACT_JSON))
-        )
-        members: dict[str, list[str]] = {} if group else {'{"whole":true}': []}
-        for owner, key in sampled.collect():
-            members.setdefault(owner, []).append(key)
-
-        cuts = []
-        for owner, keys in members.items():
+        described = [F.to_json(part, _EXACT_JSON) for part in ("value", "value.owner")]
+        hashed = [F.xxhash64(f"value.owner.{column}") for column in group]
+        sampled = sample.rows.orderBy("value").limit(sample.limit).select(*described, *hashed)
+        members: dict[tuple, list[str]] = {} if group else {('{"whole":true}',): []}
+        for key, *owner in sampled.collect():
+            members.setdefault(tuple(owner), []).append(key)
+
+        cuts, hot_hashes = [], []
+        for (owner, *hashes), keys in members.items():
             if len(keys) > sample.hot_above or not group:
                 # A cut without a place sorts before every row of its group.
                 cuts.append(f'{{"owner":{owner}}}')
                 cuts.extend(keys[sample.per_piece :: sample.per_piece])
+                hot_hashes.append(hashes)
         if not cuts:
             return None
-        return cls(group, sort_key, _constants(cuts, sample.rows.schema["value"].dataType), len(cuts))
 
-    def label(self, frame: DataFrame) -> DataFrame:
-        """Add each row's piece, found by binary search over the cuts."""
-        steps = ", ".join(str(1 << bit) for bit in reversed(range(self.count.bit_length())))
-        search = f"""aggregate(
-            array({steps}), 0,
-            (at, step) -> IF(get(_cuts, at + step - 1) <= _sort_key, at + step, at),
-            at -> IF(get(_cuts, at - 1).owner <=> _sort_key.owner, at, 0))"""
-        return (
-            frame.withColumns({"_cuts": self.cuts, "_sort_key": self.sort_key})
-            .withColumn(_PIECE, F.expr(search))
-            .drop("_cuts", "_sort_key")
+        # Tested column by column, so that each test can sink below the parsing of the others.
+        tests = (
+            f"xxhash64({column}) IN ({', '.join(f'{value}L' for value in sorted(set(values)))})"
+            for column, values in zip(group, zip(*hot_hashes))
         )
+        suspect = F.expr(" AND ".join(tests) or "true")
+        key_type = sample.rows.schema["value"].dataType.toNullable()
+        return cls(group, F.when(suspect, sort_key.cast(key_type)), key_type, cuts, suspect)
+
+    def label(self, frame: DataFrame) -> DataFrame:
+        """Add each row's piece, found by binary search over the cuts.
+
+        Each level of the search is a projection of its own. A loop in a higher-order function
+        would be interpreted, and there a comparison of structs costs a hundred times as much.
+        """
+        frame = frame.withColumns({"_key": self.sort_key, "_passed": F.lit(0)})
+        for height in reversed(range(len(self.cuts).bit_length())):
+            level = _constants(self.cuts[2**height - 1 :: 2 ** (height + 1)], self.key_type)
+            beyond = F.when(F.get(level, "_passed") <= F.col("_key"), 1).otherwise(0)
+            frame = frame.withColumn("_passed", F.col("_passed") * 2 + beyond)
+        owner = F.get(_constants(self.cuts, self.key_type)["owner"], F.expr("_passed - 1"))
+        piece = F.when(owner == F.col("_key.owner"), F.col("_passed")).otherwise(0)
+        return compute_once(frame, {_PIECE: piece}).drop("_key", "_passed")
 
     def carried_in(self, labeled: DataFrame, aggregates: Mapping[str, Running]) -> Column | None:
         """For each row, a struct of what the other pieces of its group contribute."""
-        if self.count == 1:
+        if len(self.cuts) == 1:
             return None
+        named = aggregates.items()
         totals = (
-            labeled.where(f"{_PIECE} > 0")
+            labeled.where(self.suspect)
+            .where(f"{_PIECE} > 0")
             .groupBy(*self.group, _PIECE)
-            .agg(*(F.expr(f"{it.function}({it.value}) AS {name}") for name, it in aggregates.items()))
+            .agg(*(F.expr(f"{it.function}({it.value}) AS {name}") for name, it in named))
         )
         # This window sees one row per piece, however large the table is.
         siblings = [*self.group, f"{_PIECE} > 0"]
-        fields = (f"{it.over(name, siblings, [_PIECE])} AS {name}" for name, it in aggregates.items())
+        fields = (f"{it.over(name, siblings, [_PIECE])} AS {name}" for name, it in named)
         carried = totals.selectExpr(_PIECE, f"struct({', '.join(fields)}) AS carried")
         by_piece = dict(carried.select(_PIECE, F.to_json("carried", _EXACT_JSON)).collect())
-        entries = [by_piece.get(piece, "{}") for piece in range(self.count + 1)]
+        entries = [by_piece.get(piece, "{}") for piece in range(len(self.cuts) + 1)]
         return F.get(_constants(entries, carried.schema["carried"].dataType), _PIECE)
 
 
@@ -240,20 +254,18 @@ def _add_pass(
     aggregates: Mapping[str, Running],
     carried: Column | None,
 ) -> DataFrame:
-    if carried is not None:
-        # Windows first: a constant looked up before the shuffle would travel through it.
-        local = {name: F.expr(it.over(it.value, partition, order)) for name, it in aggregates.items()}
-        merged = {
-            name: F.expr(it.merge.format(name, f"_carried.{name}")) for name, it in aggregates.items()
-        }
-        with_both = frame.withColumns(local).withColumn("_carried", carried)
-        return with_both.withColumns(merged).drop("_carried")
-    return frame.withColumns(
-        {
-            name: F.expr(it.merge.format(it.over(it.value, partition, order), "NULL"))
-            for name, it in aggregates.items()
-        }
-    )
+    windows = {name: it.over(it.value, partition, order) for name, it in aggregates.items()}
+    if carried is None:
+        merged = {name: it.merge.format(windows[name], "NULL") for name, it in aggregates.items()}
+        return frame.withColumns(_parsed(merged))
+    # Windows come first, or the carried totals would travel through their shuffle.
+    merged = {name: it.merge.format(name, f"_carried.{name}") for name, it in aggregates.items()}
+    with_both = frame.withColumns(_parsed(windows)).withColumn("_carried", carried)
+    return with_both.withColumns(_parsed(merged)).drop("_carried")
+
+
+def _parsed(columns: Mapping[str, str]) -> dict[str, Column]:
+    return {name: F.expr(sql) for name, sql in columns.items()}
 
 
 def _constants(documents: Sequence[str], element: DataType) -> Column:

@@ -51,7 +51,6 @@ def compute_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     The optimizer copies a projected expression into every filter and join condition that it
     pushes down. It does not look through a generator, so this emits the values from one.
     """
-    values = F.array(F.struct(*columns.values()))
-    fresh = {f"_new_{name}": name for name in columns}
-    generated = frame.select("*", F.inline(values).alias(*fresh))
-    return generated.drop(*columns).withColumnsRenamed(fresh)
+    others = [name for name in frame.columns if name not in columns]
+    emitted = F.expr(f"inline(array(struct({', '.join(columns)})))")
+    return frame.withColumns(dict(columns)).select(*others, emitted)

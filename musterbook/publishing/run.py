@@ -121,7 +121,7 @@ def report_builders(
     """Every report by name, unbuilt, so that a resumed run does no work for finished ones."""
     claimed = cleaning.clean_signups(export)
     located = rules.classify(claimed)
-    signups = cleaning.build_match_key(located)
+    signups = cleaning.build_match_key(claimed, rules)
     catalog = prepare_catalog(shifts)
     settle = cache(lambda: reports.settle_roster(signups, catalog))
     settling = threading.Lock()

@@ -71,7 +71,7 @@ class Tables:
     @cached_property
     def signups(self) -> DataFrame:
         """Cleaned signups with their venue and shift key."""
-        return cleaning.build_match_key(self.located)
+        return cleaning.build_match_key(self.claimed, self.rules)
 
     @cached_property
     def catalog(self) -> DataFrame:
