@@ -49,28 +49,33 @@ def frequent_crewmates(
     )
 
 
-def crew_communities(signups: DataFrame, iterations: int = 4) -> DataFrame:
+def crew_communities(signups: DataFrame, iterations: int = 5) -> DataFrame:
     """Put every person with a known shift into one crew, and propose a lead for each.
 
-    Labels spread between people and shifts. A shift adopts the commonest crew among its people,
-    and a person joins the crew that their shifts pull towards hardest. A shift pulls with the
-    share of its people in that crew, damped by its size, so that a parade does not merge everyone.
-    A crew is named by its lowest ``person_ord``. Its lead is the member with the most shifts.
+    Labels spread through shifts. At first each shift follows its busiest person. From then on a
+    person joins the crew that their shifts pull towards hardest. A shift pulls towards its leading
+    crews by their share of its other people, damped by its size so that a parade does not merge
+    everyone. A crew is named by its lowest ``person_ord``; its lead has the most shifts.
     """
     persons, members = _memberships(signups)
-    busy_people, busy_shifts = (HotKeys.of(members, [key], ["person", "shift"]) for key in ("person", "shift"))
-    labels = members.selectExpr("person", "schedule", "person AS crew").distinct()
-    for _ in range(iterations):
-        present = busy_people.join(members, labels.drop("schedule"))
-        tally = present.groupBy("shift", "crowd", "crew").count()
-        adopted = top_per_group(tally, ["shift"], [F.desc("count"), "crew"], 1, "_place")
+    busy_people, busy_shifts = HotKeys.of(members, ["person"]), HotKeys.of(members, ["shift"])
+
+    def relabel(present: DataFrame, leading: int, support: str) -> DataFrame:
+        tally = present.groupBy("shift", "crew").count()
+        leaders = top_per_group(tally, ["shift"], [F.desc("count"), "crew"], leading, "_place")
         pulls = (
-            busy_shifts.join(members, adopted.selectExpr("shift", "crew", "count"))
+            busy_shifts.join(present.withColumnRenamed("crew", "own"), leaders)
             .groupBy("person", "schedule", "crew")
-            .agg(F.expr("sum(CAST(count / pow(crowd, 1.5) AS decimal(18, 16))) AS pull"))
+            .agg(F.expr(f"sum(CAST(({support}) / pow(crowd, 1.5) AS decimal(18, 16))) AS pull"))
         )
         strongest = top_per_group(pulls, ["person"], [F.desc("pull"), "crew"], 1, "_place")
-        labels = stage_table(strongest.select("person", "schedule", "crew"))
+        return stage_table(strongest.select("person", "schedule", "crew"))
+
+    alone = members.withColumn("crew", F.expr("struct(-schedule AS idleness, person)"))
+    labels = relabel(alone, leading=1, support="count")
+    for _ in range(iterations - 1):
+        present = busy_people.join(members, labels.drop("schedule"))
+        labels = relabel(present, leading=3, support="count - CAST(crew = own AS int)")
 
     crews = labels.groupBy("crew").agg(
         F.min("person").alias("crew_ord"),

@@ -95,8 +95,11 @@ def heavy_emails(claimed: DataFrame, share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(email, {counters}) AS sketch"),
             F.count("*").alias("signups"),
         )
-        .selectExpr(
-            f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(signups) AS total_signups"
+        # Combining no sketches at all fails, so an empty export must give no group.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+            F.sum("signups").alias("total_signups"),
         )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))", "total_signups")
         .where(f"count >= total_signups * {cutoff}D")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.times import format_date, minute_to_moment
 from musterbook.operators import intervals, seating
 from musterbook.operators.cleaning import format_shift_times, keyed, spanned
+from musterbook.operators.ordering import PAGE_ROWS, paginate
 from musterbook.schemas import PERSON
 
 
@@ -53,8 +54,11 @@ def conflict_free_schedule(claimed: DataFrame) -> DataFrame:
     return chosen.select("src_ord", "kept", "blocked_by")
 
 
-def volunteer_itineraries(signups: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One nested schedule per person and season, in time order, with what was granted."""
+def itinerary_pages(
+    signups: DataFrame, catalog: DataFrame, page_rows: int = PAGE_ROWS
+) -> DataFrame:
+    """Each person's schedule per season in time order, with what was granted, cut into pages."""
+    claims = keyed(signups)
     entry = F.struct(
         "src_ord",
         format_date("shift_date").alias("shift_date"),
@@ -64,12 +68,27 @@ def volunteer_itineraries(signups: DataFrame, catalog: DataFrame) -> DataFrame:
         "task",
         "seated",
     )
-    in_order = "sort_array(collect_list(struct(shift_date, start_min, entry))).entry"
+    entries = format_shift_times(seating.queue_signups(claims, catalog)).withColumn("entry", entry)
+    in_time = ["shift_date", "start_min", "src_ord"]
+    return paginate(entries, [*PERSON, "season"], in_time, "entry", page_rows, claims).selectExpr(
+        *PERSON,
+        "season",
+        "page",
+        "CAST(size(array_remove(items.seated, false)) AS bigint) AS seated_shifts",
+        "items AS itinerary",
+    )
+
+
+def volunteer_itineraries(signups: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The pages of :func:`itinerary_pages` bound into one row per person and season.
+
+    A Spark row holds 2 GB at most, some ten million entries. Beyond that, use the pages.
+    """
+    bound = "flatten(sort_array(collect_list(struct(page, itinerary))).itinerary)"
     return (
-        format_shift_times(seating.queue_signups(keyed(signups), catalog))
-        .withColumn("entry", entry)
+        itinerary_pages(signups, catalog)
         .groupBy(*PERSON, "season")
-        .agg(F.count_if("seated").alias("seated_shifts"), F.expr(f"{in_order} AS itinerary"))
+        .agg(F.sum("seated_shifts").alias("seated_shifts"), F.expr(f"{bound} AS itinerary"))
     )
 
 

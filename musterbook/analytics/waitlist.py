@@ -45,31 +45,45 @@ def reallocate(waiting: DataFrame, openings: DataFrame, reach_minutes: int) -> D
     )
     pools = sum_by(_POOL, openings.drop("new_task_key"))
 
-    limit = _PIECES_PER_SCAN * min_piece_rows(waiting.sparkSession)
-    crowded = waiting.groupBy(*VENUE_DAY).count().where(f"count > {limit}").drop("count")
-    if crowded.isEmpty():
-        chosen = _choose_in_turn(waiting, pools, reach_minutes)
-    else:
-        busy = HotKeys.of(waiting, VENUE_DAY)
-        chosen = stack(
-            _choose_in_turn(busy.join(waiting, crowded, "left_anti"), pools, reach_minutes),
-            _choose_at_once(busy.join(waiting, crowded, "left_semi"), pools, reach_minutes),
-        )
-
     stacked = running(openings, _POOL, ["new_task_key"], {"before": sum_before("open_slots")})
     slots = repeat_rows(stacked, "open_slots", "slot", [*_POOL, "new_task_key"]).selectExpr(
         *_POOL, "new_task_key", "before + slot AS place"
     )
-    # Those who got nothing join on their turn, which matches no slot and keeps them spread out.
-    return (
-        chosen.withColumn("place", F.expr("IF(new_start_min IS NULL, turn, place)"))
-        .join(slots.hint("merge"), [*_POOL, "place"], "left")
-        .select("turn", "new_start_min", "new_task_key")
+    taken = _choose_pools(waiting, pools, reach_minutes).join(slots.hint("merge"), [*_POOL, "place"])
+    return waiting.join(taken, "turn", "left").select("turn", "new_start_min", "new_task_key")
+
+
+def _choose_pools(waiting: DataFrame, pools: DataFrame, reach_minutes: int) -> DataFrame:
+    """The pool, and the ``place`` in it, of every turn that gets a slot."""
+    limit = _PIECES_PER_SCAN * min_piece_rows(waiting.sparkSession)
+
+    def crowded_days(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*VENUE_DAY).count().where(f"count > {limit}").drop("count")
+
+    if crowded_days(waiting).isEmpty():
+        return _choose_in_turn(waiting, pools, reach_minutes)
+
+    near = f"explode(sequence(start_min - {reach_minutes}, start_min + {reach_minutes}))"
+    origins = waiting.select(*_ORIGIN).distinct()
+    options = stage_table(origins.selectExpr("*", f"{near} AS new_start_min").join(pools, [*_POOL]))
+    # Once as many have come from one start as there are slots in its reach, all of those are gone.
+    in_reach = sum_by(_ORIGIN, options.drop("new_start_min"))
+    queued = number_rows(waiting, ["turn"], _ORIGIN)
+    hopeful = HotKeys.of(waiting, _ORIGIN).join(queued, in_reach).where("position <= open_slots")
+    hopeful = checkpoint(hopeful.select(*waiting.columns))
+
+    crowded = crowded_days(hopeful)
+    if crowded.isEmpty():
+        return _choose_in_turn(hopeful, pools, reach_minutes)
+    busy = HotKeys.of(hopeful, VENUE_DAY)
+    return stack(
+        _choose_in_turn(busy.join(hopeful, crowded, "left_anti"), pools, reach_minutes),
+        _choose_at_once(checkpoint(busy.join(hopeful, crowded, "left_semi")), options),
     )
 
 
 def _choose_in_turn(waiting: DataFrame, pools: DataFrame, reach_minutes: int) -> DataFrame:
-    """Each turn's pool and place in it, by playing every venue's day through on one task."""
+    """Play each venue's day through on one task."""
 
     def play(rows: Iterator[tuple]) -> Iterator[tuple]:
         size, taken, options = {}, {}, {}
@@ -86,8 +100,6 @@ def _choose_in_turn(waiting: DataFrame, pools: DataFrame, reach_minutes: int) ->
             if left:
                 taken[left[0]] += 1
                 yield turn, left[0], taken[left[0]]
-            else:
-                yield turn, None, None
 
     rows = stack(waiting, pools.withColumnRenamed("new_start_min", "start_min"))
     return scan_in_order(
@@ -99,36 +111,28 @@ def _choose_in_turn(waiting: DataFrame, pools: DataFrame, reach_minutes: int) ->
     )
 
 
-def _choose_at_once(waiting: DataFrame, pools: DataFrame, reach_minutes: int) -> DataFrame:
+def _choose_at_once(waiting: DataFrame, options: DataFrame) -> DataFrame:
     """The same result for days too busy for one task, by deferred acceptance.
 
     Everybody applies to their best pool that has not closed by their turn. An oversubscribed pool
     closes at its first surplus turn, and all apply again. Each pass settles at least one more
     pool of every day, so passes are bounded by a day's start times and not by its volunteers.
     """
-    waiting = checkpoint(waiting)
     busy = HotKeys.of(waiting, _ORIGIN)
-    near = f"explode(sequence(start_min - {reach_minutes}, start_min + {reach_minutes}))"
-    options = stage_table(
-        waiting.select(*_ORIGIN)
-        .distinct()
-        .selectExpr("*", f"{near} AS new_start_min", "CAST(NULL AS bigint) AS closes_at")
-        .join(pools, list(_POOL))
-    )
+    options = options.withColumn("closes_at", F.lit(None).cast("bigint"))
     by_preference = """sort_array(collect_list(struct(
         abs(new_start_min - start_min) AS distance, new_start_min, open_slots, closes_at)))"""
-    best = "get(filter(options, it -> it.closes_at IS NULL OR turn < it.closes_at), 0)"
+    best = "slice(filter(options, it -> it.closes_at IS NULL OR turn < it.closes_at), 1, 1)"
     while True:
         ranked = options.groupBy(*_ORIGIN).agg(F.expr(f"{by_preference} AS options"))
-        applications = checkpoint(
-            busy.join(waiting, ranked, "left")
-            .selectExpr(*VENUE_DAY, "turn", f"{best} AS best")
-            .select(*VENUE_DAY, "turn", "best.new_start_min", "best.open_slots")
+        applied = stage_table(
+            busy.join(waiting, ranked).selectExpr(*waiting.columns, f"inline({best})")
         )
-        placed = number_rows(applications, ["turn"], _POOL, "place")
+        placed = number_rows(applied, ["turn"], _POOL, "place")
         closing = checkpoint(placed.where("place = open_slots + 1").select(*_POOL, "turn"))
         if closing.isEmpty():
-            return placed.drop("open_slots")
+            return placed.select(*_POOL, "turn", "place")
+        waiting = applied.select(*waiting.columns)
         options = stage_table(
             options.join(closing, list(_POOL), "left")
             .withColumn("closes_at", F.least("closes_at", "turn"))

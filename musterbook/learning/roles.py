@@ -11,7 +11,9 @@ from musterbook.operators.rows import compute_once, repeat_rows, stack
 from musterbook.operators.skew import HotKeys, spread_join
 from musterbook.scratch import checkpoint
 
+# The size of the model: favorites per volunteer, and related roles per favorite.
 _FAVORITES = 3
+_NEIGHBOURS = 50
 _PAIR = ["address", "role"]
 
 
@@ -59,13 +61,11 @@ def _related_roles(history: DataFrame, offered: DataFrame) -> DataFrame:
         .selectExpr("address", "role AS favorite", "sqrt(times) AS fondness")
     )
     fans = favorites.groupBy("favorite").agg(F.count("*").alias("fans"))
-    related = (
-        spread_join(history, favorites, ["address"])
-        .groupBy("favorite", "role")
-        .count()
-        .join(offered, "role", "left_semi")
-        .join(fans, "favorite")
-    )
+    on_offer = spread_join(history, offered, ["role"], "left_semi")
+    together = HotKeys.of(history, ["address"]).join(on_offer, favorites)
+    counts = together.groupBy("favorite", "role").count()
+    related = top_per_group(counts, ["favorite"], [F.desc("count"), "role"], _NEIGHBOURS, "_place")
+    related = related.join(fans, "favorite")
     # Decimal scores add up to the same total in any order, so ties break alike in every run.
     return spread_join(favorites, related, ["favorite"]).selectExpr(
         *_PAIR, "CAST(fondness * count / (fans + 10) AS decimal(24, 12)) AS score"

@@ -25,6 +25,8 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from musterbook.operators.rows import compute_once
 from musterbook.operators.skew import Sample
 
+PAGE_ROWS = 10_000
+
 _PIECE = "_piece"
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _SCAN_BATCH_ROWS = 10_000
@@ -110,6 +112,25 @@ def number_rows(
     return running(frame, group, order, {name: place}, row_id=row_id, stand_in=stand_in)
 
 
+def paginate(
+    frame: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    page_rows: int = PAGE_ROWS,
+    stand_in: DataFrame | None = None,
+) -> DataFrame:
+    """Gather each group's ``value`` column, in order, into arrays of ``page_rows`` at most.
+
+    Returns the group, ``page`` from 1, and the ``items``. The last ``order`` column is unique.
+    """
+    return (
+        number_rows(frame, order, group, "_line", row_id=order[-1:], stand_in=stand_in)
+        .groupBy(*group, F.expr(f"(_line - 1) div {page_rows} + 1 AS page"))
+        .agg(F.expr(f"sort_array(collect_list(struct(_line, {value}))).{value} AS items"))
+    )
+
+
 def top_per_group(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, name: str
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.cleaning import derive_person_id
-from musterbook.operators.ordering import top_per_group
+from musterbook.operators.ordering import PAGE_ROWS, paginate, top_per_group
 from musterbook.schemas import PERSON
 
 # The signup date and time are compared as the text the site wrote.
@@ -15,9 +15,6 @@ _MEASURES = {
     "first_ord": "min(src_ord)",
     "hours_worked": "coalesce(sum(hours), 0D)",
     "num_shifts": "count(hours)",
-    # Only rows with a comment are gathered, so a group is as large as its one output cell.
-    "comments": """array_join(sort_array(collect_list(
-        IF(comment IS NULL, NULL, struct(src_ord, comment)))).comment, chr(10))""",
 }
 
 
@@ -25,8 +22,7 @@ def per_person(signups: DataFrame, *measures: str) -> DataFrame:
     """One row per person, with its ``person_id`` and the named measures, in one shuffle.
 
     ``signups`` counts their signups and ``first_ord`` is the lowest ``src_ord``.
-    ``hours_worked`` sums the reported hours and ``num_shifts`` counts the signups that report
-    any. ``comments`` joins their comments with line feeds, in export order.
+    ``hours_worked`` sums the reported hours and ``num_shifts`` counts the signups with any.
     """
     if measures:
         people = signups.groupBy(*PERSON).agg(*map(_measure, measures))
@@ -35,6 +31,24 @@ def per_person(signups: DataFrame, *measures: str) -> DataFrame:
     return derive_person_id(people).select("person_id", *PERSON, *measures)
 
 
+def comment_pages(signups: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
+    """Each person's ``comments`` in export order, joined with line feeds, so many to a ``page``."""
+    written = signups.where("comment IS NOT NULL")
+    return paginate(written, PERSON, ["src_ord"], "comment", page_rows).selectExpr(
+        *PERSON, "page", "array_join(items, chr(10)) AS comments"
+    )
+
+
+def add_comments(people: DataFrame, signups: DataFrame) -> DataFrame:
+    """Add all of each person's ``comments`` as one text, which is empty if they wrote none.
+
+    A Spark row holds 2 GB at most. For anyone who has written more, use :func:`comment_pages`.
+    """
+    bound = "array_join(sort_array(collect_list(struct(page, comments))).comments, chr(10))"
+    texts = comment_pages(signups).groupBy(*PERSON).agg(F.expr(f"{bound} AS comments"))
+    return people.join(texts, list(PERSON), "left").fillna("", ["comments"])
+
+
 def join_hours_and_shifts(hours: DataFrame, shifts: DataFrame) -> DataFrame:
     """Combine separately stored hour and shift totals, keeping people found in only one."""
     return hours.select("person_id", "hours_worked").join(

@@ -73,7 +73,7 @@ def union_filled_and_open(roster: DataFrame, signups: DataFrame, event: str) ->
     Open slots bypass the join: their null ``signup_ord`` would send them all to one task.
     """
     details = signups.drop(*roster.columns).withColumnRenamed("src_ord", "signup_ord")
-    filled = roster.hint("shuffle_hash").join(details, "signup_ord")
+    filled = roster.join(details.hint("merge"), "signup_ord")
     return stack(_identified(filled, event), roster.where("signup_ord IS NULL"))
 
 
@@ -120,8 +120,9 @@ def unmatched_signups(signups: DataFrame, catalog: DataFrame) -> DataFrame:
 def workload_report(signups: DataFrame) -> DataFrame:
     """Hours, shifts and comments per person, busiest first."""
     columns = ("first_ord", "first_name", "last_name", "hours_worked", "num_shifts", "comments")
-    totals = people.per_person(signups, "first_ord", "hours_worked", "num_shifts", "comments")
-    return sorting.sort_by_hours(totals.select(*columns)).select("position", *columns)
+    totals = people.per_person(signups, "first_ord", "hours_worked", "num_shifts")
+    workload = people.add_comments(totals, signups).select(*columns)
+    return sorting.sort_by_hours(workload).select("position", *columns)
 
 
 def contact_list(signups: DataFrame) -> DataFrame:

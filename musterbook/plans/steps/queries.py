@@ -142,7 +142,8 @@ def shifts_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comments_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's comments as one text, in export order."""
-    return people.per_person(Tables(spark, data_dir).claimed, "comments").drop(*PERSON)
+    claimed = Tables(spark, data_dir).claimed
+    return people.add_comments(people.per_person(claimed), claimed).drop(*PERSON)
 
 
 def join_hours_and_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.analytics import crews, network, schedules, volunteers
+from musterbook.operators import people
 from musterbook.sources.tables import Tables
 
 
@@ -37,6 +38,17 @@ def lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return volunteers.lead_time_percentiles(Tables(spark, data_dir).claimed)
 
 
+def itinerary_pages(spark: SparkSession, data_dir: str, page_rows: int = 50) -> DataFrame:
+    """Itineraries cut to the length of one mail, so that even a desk account's can be sent."""
+    tables = Tables(spark, data_dir)
+    return schedules.itinerary_pages(tables.signups, tables.catalog, page_rows)
+
+
+def comment_pages(spark: SparkSession, data_dir: str, page_rows: int = 20) -> DataFrame:
+    """Each person's comments in portions that can be read, however many there are."""
+    return people.comment_pages(Tables(spark, data_dir).claimed, page_rows)
+
+
 def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signups that would need their volunteer in two places at once."""
     return schedules.double_bookings(Tables(spark, data_dir).claimed)

@@ -1,16 +1,41 @@
-"""Comparing a Spark result with the same question put to DuckDB."""
+"""Running jobs, and comparing their results with the same question put to DuckDB."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.plans import with_terms
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting that is otherwise at its default this value for a while."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run ``check`` on the ``name`` of each selected test that uses the requesting fixture.
+
+    Small jobs spend their time being planned, on one core, so several run at once.
+    """
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in this process, with the folder's tables as views."""
     with duckdb.connect() as connection:

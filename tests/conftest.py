@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, settings
 from musterbook.operators.skew import PIECE_ROWS_SETTING
 from musterbook.session import build_session
 from tests import samples
+from tests.compare import setting
 
 settings.register_profile(
     "spark", deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -35,9 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def split_groups(spark):
     """Treat even a few rows as a hot group, so that small inputs take the paths of large ones."""
-    spark.conf.set(PIECE_ROWS_SETTING, "2")
-    yield
-    spark.conf.unset(PIECE_ROWS_SETTING)
+    with setting(spark, PIECE_ROWS_SETTING, "2"):
+        yield
 
 
 @pytest.fixture(params=["whole", "split"])

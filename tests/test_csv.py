@@ -17,7 +17,7 @@ from musterbook.plans.reports.queries import coverage_report
 from musterbook.sources import csv_exports
 from musterbook.sources.csv_exports import SHIFT_CATALOG, SIGNUP_EXPORT
 from musterbook.sources.datasets import store, write_dataset
-from tests.compare import assert_same_rows, facts, run_sql, values
+from tests.compare import assert_same_rows, facts, run_sql, setting, values
 from tests.samples import TRICKY_TEXTS, shift, signup
 
 CATALOG_HEADER = "Task,Job Location,Date,Start Time,End Time,Spots"
@@ -98,11 +98,8 @@ def test_refused_uploads_are_quarantined(spark, awkward_tables, tmp_path):
 def test_large_files_are_read_in_splits(spark, awkward_tables, split_groups, tmp_path):
     folder = f"{tmp_path}/uploads"
     csv_exports.lay_out_uploads(spark.read.parquet(f"{awkward_tables}/signup_files.parquet"), folder)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "7001")
-    try:
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "7001"):
         read = csv_exports.read_folder(spark, folder, SIGNUP_EXPORT, whole_file_bytes=400)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_same_rows(read.rows, uploaded_rows(awkward_tables, "signup_files", SIGNUP_EXPORT))
     assert read.refused.count() == 4
 
@@ -145,11 +142,8 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
 def test_refreshing_keeps_sheet_order_and_one_copy(spark, tables_of, tmp_path):
     sheet = [{"sheet_row": -n, "task": f"task {n}"} for n in range(300)]
     queries.refresh_shift_catalog(spark, tables_of(shift_sheet=[{"task": "old"}]), str(tmp_path))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         queries.refresh_shift_catalog(spark, tables_of(shift_sheet=sheet), str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     files = sorted(tmp_path.glob("*.csv"))
     assert len(files) > 1
     assert files[0].read_text().startswith(f"{CATALOG_HEADER},Duration,website updated\n")

@@ -3,23 +3,38 @@
 import pytest
 
 from musterbook import plans
+from musterbook.operators.skew import PIECE_ROWS_SETTING
 from musterbook.plans.reports import queries as reports
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_sql, side_by_side, setting
 
 STATED = {name: query for name, query in plans.all_queries().items() if plans.equivalent_sql(query)}
 REPORTS = [name for name, query in STATED.items() if query.__module__ == reports.__name__]
 
 
-def check(spark, name, data_dir):
-    query = STATED[name]
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, plans.equivalent_sql(query)))
+def compare_on(spark, data_dir):
+    def check(name):
+        query = STATED[name]
+        assert_same_rows(query(spark, data_dir), run_sql(data_dir, plans.equivalent_sql(query)))
+
+    return check
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_tables):
+    with setting(spark, PIECE_ROWS_SETTING, "2"):
+        return side_by_side(request, compare_on(spark, awkward_tables))
+
+
+@pytest.fixture(scope="module")
+def on_a_full_export(request, spark, medium_tables):
+    return side_by_side(request, compare_on(spark, medium_tables))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_skewed_and_odd_rows(spark, awkward_tables, split_groups, name):
-    check(spark, name, awkward_tables)
+def test_on_skewed_and_odd_rows(on_awkward_rows, name):
+    on_awkward_rows[name].result()
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_on_a_full_export(spark, medium_tables, name):
-    check(spark, name, medium_tables)
+def test_reports_on_a_full_export(on_a_full_export, name):
+    on_a_full_export[name].result()

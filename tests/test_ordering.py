@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from musterbook.operators.ordering import max_before, min_after, number_rows, running, sum_before
 from musterbook.operators.rows import repeat_rows
 from musterbook.operators.skew import HotKeys, spread_join
-from tests.compare import values
+from tests.compare import setting, values
 
 ROWS = 600_000
 
@@ -17,10 +17,8 @@ ROWS = 600_000
 @pytest.fixture
 def lopsided(spark):
     """A third of the rows share one key. Partitions are left as the shuffle made them."""
-    settings = ("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    spark.conf.set(*settings)
-    yield spark.range(ROWS).selectExpr("id", "IF(id % 3 = 0, -1, id div 5) AS key")
-    spark.conf.unset(settings[0])
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield spark.range(ROWS).selectExpr("id", "IF(id % 3 = 0, -1, id div 5) AS key")
 
 
 def busiest_share(frame) -> float:

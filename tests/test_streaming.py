@@ -49,21 +49,31 @@ def fail_once_after_writing(job, failing_batch):
     return attempts
 
 
-@pytest.mark.parametrize("name", cli.LIVE_JOBS)
-def test_shuffled_arrival_and_a_replayed_batch(spark, awkward_tables, tmp_path, name):
-    tables = Tables(spark, awkward_tables)
+def check_recovery(spark, data_dir, folder, name):
+    tables = Tables(spark, data_dir)
     make, inputs = cli.LIVE_JOBS[name]
     # An alert names the signup that arrived to fill the shift, so there the order must stay.
     arrival = F.col("src_ord") if name == "alerts" else F.hash(F.monotonically_increasing_id())
     stored = {"signups": tables.export, "changes": tables.changes}
     backlogs = [Backlog(stored[it].withColumn("arrival", arrival), "arrival") for it in inputs]
 
-    job = make(spark, str(tmp_path), tables)
+    job = make(spark, folder, tables)
     attempts = fail_once_after_writing(job, failing_batch=2)
     replay(job, *backlogs, deliveries=2)
     assert attempts == [1, 2, 2]
-    reopened = make(spark, str(tmp_path), tables)
-    assert_same_rows(reopened.result(), run_sql(awkward_tables, equivalent_sql(QUERY_OF_JOB[name])))
+    reopened = make(spark, folder, tables)
+    assert_same_rows(reopened.result(), run_sql(data_dir, equivalent_sql(QUERY_OF_JOB[name])))
+
+
+@pytest.fixture(scope="module")
+def recoveries(request, spark, awkward_tables, tmp_path_factory):
+    root = tmp_path_factory.mktemp("live")
+    return side_by_side(request, lambda it: check_recovery(spark, awkward_tables, f"{root}/{it}", it))
+
+
+@pytest.mark.parametrize("name", cli.LIVE_JOBS)
+def test_shuffled_arrival_and_a_replayed_batch(recoveries, name):
+    recoveries[name].result()
 
 
 def test_a_late_signup_joins_two_sessions(spark, tables_of, tmp_path):
