@@ -112,7 +112,8 @@ def _memberships(signups: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     members = spread_join(known, shifts, SHIFT_KEY, row_id=["src_ord"])
     members = HotKeys.of(known, PERSON, ["src_ord"]).join(members, persons)
-    return persons.drop("schedule"), checkpoint(members.select("person", "schedule", "shift", "crowd"))
+    members = checkpoint(members.select("person", "schedule", "shift", "crowd"))
+    return persons.drop("schedule"), members
 
 
 def _meet_on_two_shifts(members: DataFrame, set_aside: int) -> DataFrame:
@@ -139,6 +140,6 @@ def _meet_on_one_shift(members: DataFrame, set_aside: int, short_schedule: int)
 def _meet(people: DataFrame, mates: DataFrame, on: list[str]) -> DataFrame:
     """Pairs that agree ``on`` something, once, with the shorter schedule first."""
     mates = mates.withColumnsRenamed({"person": "mate", "schedule": "mate_schedule"})
-    return spread_join(people, mates, on).where(
+    return spread_join(people, mates.hint("merge"), on).where(
         "schedule < mate_schedule OR (schedule = mate_schedule AND person < mate)"
     )

@@ -120,7 +120,9 @@ def venue_overlap(located: DataFrame) -> DataFrame:
     venues = number_rows(pools, ["location"])
     earlier = venues.selectExpr("position", "location AS location_a", "pool AS pool_a")
     later = venues.where("position > 1").selectExpr(
-        "explode(sequence(1L, position - 1)) AS position", "location AS location_b", "pool AS pool_b"
+        "explode(sequence(1L, position - 1)) AS position",
+        "location AS location_b",
+        "pool AS pool_b",
     )
     return (
         earlier.join(later, "position")

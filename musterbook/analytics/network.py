@@ -34,13 +34,18 @@ def resolve_identities(addressed: DataFrame) -> DataFrame:
             f"""explode(array(
                 array('person', {", ".join(PERSON)}),
                 IF({named} AND address IS NOT NULL, array('mail', given, family, address), NULL),
-                IF({named} AND {real_number}, array('phone', given, family, digits), NULL))) AS trait""",
+                IF({named} AND {real_number}, array('phone', given, family, digits), NULL)
+            )) AS trait""",
         )
         .where("trait IS NOT NULL")
     )
     # Everyone with a trait links to the first who has it, which connects them without pairing them.
-    hubs = traits.groupBy("trait").agg(F.min("node").alias("neighbour"), F.count("*").alias("holders"))
-    components = graph.connected_components(spread_join(traits, hubs.where("holders > 1"), ["trait"]))
+    hubs = (
+        traits.groupBy("trait")
+        .agg(F.min("node").alias("neighbor"), F.count("*").alias("holders"))
+        .where("holders > 1")
+    )
+    components = graph.connected_components(spread_join(traits, hubs, ["trait"]))
 
     persons = checkpoint(
         contacts.groupBy(*PERSON)
@@ -79,7 +84,7 @@ def recruiter_chains(addressed: DataFrame) -> DataFrame:
 def recruiter_influence(addressed: DataFrame) -> DataFrame:
     """PageRank over the links from volunteers to their recruiters, with direct ``recruits``."""
     pairs = checkpoint(_referrals(addressed).select("address", "recruiter").distinct())
-    edges = pairs.where("address != recruiter").selectExpr("address AS source", "recruiter AS target")
+    edges = pairs.where("address != recruiter").toDF("source", "target")
     ends = "stack(2, address, false, recruiter, address != recruiter) AS (node, recruited)"
     nodes = checkpoint(
         pairs.selectExpr(ends)

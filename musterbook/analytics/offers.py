@@ -54,7 +54,8 @@ def stay_on_candidates(
     last_first = [F.desc("end_min"), "src_ord"]
     finishers = top_per_group(seated, [*PERSON, "shift_date"], last_first, 1, "_recency")
     period = max_wait_minutes + 1
-    leaving = top_per_group(finishers, [*VENUE_DAY, "end_min"], ["src_ord"], count, "_place").selectExpr(
+    first_few = top_per_group(finishers, [*VENUE_DAY, "end_min"], ["src_ord"], count, "_place")
+    leaving = first_few.selectExpr(
         *VENUE_DAY,
         "end_min",
         "src_ord",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.text import normalize, substrings
 from musterbook.operators import seating
 from musterbook.operators.ordering import top_per_group
-from musterbook.operators.rows import stack
+from musterbook.operators.rows import compute_once, stack
 from musterbook.operators.skew import HotKeys, spread_join
 from musterbook.schemas import SHIFT_KEY
 from musterbook.scratch import checkpoint
@@ -29,7 +29,8 @@ def task_typo_suggestions(signups: DataFrame, catalog: DataFrame, max_edits: int
     status = checkpoint(seating.shift_fill_status(signups, catalog))
     orphans = status.where("slots = 0").select(*SHIFT_KEY, "signups")
     busy = HotKeys.of(status, _SAME_START, ["task_key"])
-    listed = busy.join(status.where("slots > 0"), orphans.select(*_SAME_START).distinct(), "left_semi")
+    troubled = orphans.select(*_SAME_START).distinct()
+    listed = busy.join(status.where("slots > 0"), troubled, "left_semi")
 
     def chunk_size(length: str) -> str:
         return f"CAST(least({_PIECE_LENGTH}, greatest({length}, 0) div {max_edits + 1}) AS int)"
@@ -44,7 +45,8 @@ def task_typo_suggestions(signups: DataFrame, catalog: DataFrame, max_edits: int
     )
     chunks = orphans.selectExpr(*SHIFT_KEY, f"{chunk_size('length(task_key)')} AS size").selectExpr(
         *SHIFT_KEY,
-        """explode(transform(sequence(0, IF(size = 0, 0, CAST(length(task_key) div size AS int) - 1)),
+        """explode(transform(
+            sequence(0, IF(size = 0, 0, CAST(length(task_key) div size AS int) - 1)),
             n -> substr(task_key, n * size + 1, size))) AS chunk""",
     )
     on = [*_SAME_START, "chunk"]
@@ -78,33 +80,48 @@ def similar_display_names(
         .repartition(shuffle_partitions(export.sparkSession), "name")
         .distinct()
     )
-    piece_hashes = F.transform(substrings("name", _PIECE_LENGTH), lambda piece: F.xxhash64(piece))
-    buckets = _band_hashes(piece_hashes, bands, hashes_per_band)
-    members = checkpoint(names.select("name", F.explode(buckets).alias("bucket")))
-    shared = members.groupBy("bucket").count().where("count > 1")
-    members = checkpoint(spread_join(members, shared, ["bucket"]))
+    hashes = F.transform(substrings("name", _PIECE_LENGTH), lambda piece: F.xxhash64(piece))
+    mask = "aggregate(hashes, 0L, (bits, hash) -> bits | shiftleft(1L, CAST(hash & 63 AS int)))"
     members = checkpoint(
-        stack(
-            members.where(f"count <= {_SMALL_BUCKET}").drop("count"),
-            _split_by_rare_pieces(members.where(f"count > {_SMALL_BUCKET}"), threshold),
+        names.withColumn("hashes", hashes).select(
+            "name",
+            F.size("hashes").alias("size"),
+            F.expr(mask).alias("mask"),
+            _band_hashes(F.col("hashes"), bands, hashes_per_band).alias("buckets"),
         )
+    ).selectExpr("name", "size", "mask", "explode(buckets) AS bucket")
+    shared = members.groupBy("bucket").count().where("count > 1")
+    members = checkpoint(spread_join(members, shared, ["bucket"], row_id=["name"]))
+    crowded = members.where(f"count > {_SMALL_BUCKET}").drop("count")
+    members = members.where(f"count <= {_SMALL_BUCKET}").drop("count")
+    if not crowded.isEmpty():
+        members = stack(members, checkpoint(_split_by_rare_pieces(crowded, threshold)))
+
+    first, second = (
+        members.withColumnsRenamed({it: f"{it}_{side}" for it in ("name", "size", "mask")})
+        for side in "ab"
     )
-
-    first, second = (members.withColumnRenamed("name", side) for side in ("name_a", "name_b"))
-    pieces = [substrings(side, _PIECE_LENGTH) for side in ("name_a", "name_b")]
-    similarity = F.size(F.array_intersect(*pieces)) / F.size(F.array_union(*pieces))
+    # Every bit in which two masks differ stands for a piece that only one of the names has.
+    may_be_similar = f"""bit_count(mask_a ^ mask_b) * (1 + {threshold}BD)
+        <= (size_a + size_b) * (1 - {threshold}BD)"""
+    candidates = (
+        spread_join(first, second.hint("merge"), ["bucket"])
+        .where(f"name_a < name_b AND {may_be_similar}")
+        .select("name_a", "name_b", "size_a", "size_b")
+        .distinct()
+    )
+    common = F.array_intersect(*(substrings(f"name_{side}", _PIECE_LENGTH) for side in "ab"))
     return (
-        spread_join(first, second, ["bucket"])
-        .where("name_a < name_b")
-        .select("name_a", "name_b", similarity.alias("similarity"))
+        compute_once(candidates, {"common": F.size(common)})
+        .selectExpr("name_a", "name_b", "common / (size_a + size_b - common) AS similarity")
         .where(F.col("similarity") >= threshold)
-        .distinct()
     )
 
 
 def _band_hashes(piece_hashes: Column, bands: int, hashes_per_band: int) -> Column:
     """One bucket per band for each non-empty set of hashes, computed on whole Arrow batches."""
-    salts = np.random.default_rng(0).integers(1 << 63, size=(bands, hashes_per_band), dtype=np.uint64)
+    shape = (bands, hashes_per_band)
+    salts = np.random.default_rng(0).integers(1 << 63, size=shape, dtype=np.uint64)
     odd = np.uint64(0x9E3779B97F4A7C15)
 
     @F.arrow_udf("array<bigint>")
@@ -130,13 +147,11 @@ def _split_by_rare_pieces(members: DataFrame, threshold: float) -> DataFrame:
     their rarest pieces, so each name goes on under just enough of those.
     """
     on = ["bucket", "piece"]
-    pieces = members.withColumn("pieces", substrings("name", _PIECE_LENGTH)).selectExpr(
-        "name", "bucket", "size(pieces) AS size", "explode(pieces) AS piece"
-    )
+    pieces = members.withColumn("piece", F.explode(substrings("name", _PIECE_LENGTH)))
     rarity = "row_number() OVER (PARTITION BY bucket, name ORDER BY count, piece)"
     return (
         spread_join(pieces, pieces.groupBy(*on).count(), on)
         .withColumn("rarity", F.expr(rarity))
         .where(f"count > 1 AND rarity <= size - ceil(size * {threshold}BD) + 1")
-        .select("name", F.xxhash64(*on).alias("bucket"))
+        .select("name", "size", "mask", F.xxhash64(*on).alias("bucket"))
     )

@@ -94,25 +94,30 @@ def coverage_cube(signups: DataFrame, catalog: DataFrame) -> DataFrame:
             "(spots - open_slots) * minutes AS filled_minutes",
         )
     )
-    return (
+    subtotals = (
+        f"IF(getbit(left_out, {bit}) = 1, 'ALL', {name}) AS {name}"
+        for bit, name in enumerate(dimensions)
+    )
+    measures = ("spots", "filled_slots", "slot_minutes", "filled_minutes")
+    # A distinct count under CUBE shuffles every person once per subtotal. With each person's cells
+    # on one task they are told apart there, and only counts travel on.
+    per_subtotal = (
         sum_by([*dimensions, *PERSON], cells)
-        .cube(*dimensions)
+        .repartition(*PERSON)
+        .withColumn("left_out", F.expr(f"explode(sequence(0, {2 ** len(dimensions) - 1}))"))
+        .selectExpr(*subtotals, *PERSON, *measures)
+    )
+    return (
+        sum_by([*dimensions, *PERSON], per_subtotal)
+        .groupBy(*dimensions)
         .agg(
             F.sum("spots").alias("total_slots"),
             F.sum("filled_slots").alias("filled_slots"),
-            F.count_distinct(*PERSON).alias("volunteers"),
+            F.expr("sum(filled_slots) / sum(spots) AS fill_ratio"),
+            F.count("who").alias("volunteers"),
             F.expr("sum(slot_minutes) / 60 AS slot_hours"),
             F.expr("sum(filled_minutes) / 60 AS filled_hours"),
         )
-        .selectExpr(
-            *(f"coalesce({name}, 'ALL') AS {name}" for name in dimensions),
-            "total_slots",
-            "filled_slots",
-            "filled_slots / total_slots AS fill_ratio",
-            "volunteers",
-            "slot_hours",
-            "filled_hours",
-        )
     )
 
 

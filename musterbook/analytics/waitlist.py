@@ -49,7 +49,8 @@ def reallocate(waiting: DataFrame, openings: DataFrame, reach_minutes: int) -> D
     slots = repeat_rows(stacked, "open_slots", "slot", [*_POOL, "new_task_key"]).selectExpr(
         *_POOL, "new_task_key", "before + slot AS place"
     )
-    taken = _choose_pools(waiting, pools, reach_minutes).join(slots.hint("merge"), [*_POOL, "place"])
+    chosen = _choose_pools(waiting, pools, reach_minutes)
+    taken = chosen.join(slots.hint("merge"), [*_POOL, "place"])
     return waiting.join(taken, "turn", "left").select("turn", "new_start_min", "new_task_key")
 
 

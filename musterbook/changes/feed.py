@@ -70,12 +70,12 @@ def signup_history(export: DataFrame, changes: DataFrame) -> DataFrame:
         "change_id IS NOT NULL AS from_feed",
         "change_kind IS DISTINCT FROM 'cancel' AS is_version",
     )
-    neighbours = {
+    neighbors = {
         "earlier_versions": sum_before("CAST(is_version AS int)"),
         "valid_to": min_after("changed_at"),
     }
     return (
-        running(events, ["src_ord"], ["from_feed", "changed_at", "change_id"], neighbours)
+        running(events, ["src_ord"], ["from_feed", "changed_at", "change_id"], neighbors)
         .where("is_version")
         .selectExpr(
             "src_ord",

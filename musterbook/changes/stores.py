@@ -40,13 +40,10 @@ class SignupStore:
         batch = batch or self._rows.next_batch()
         winners = checkpoint(feed.winning_changes(changes))
         stored = self._rows.read(before=batch, matching=winners.select("src_ord"))
-        effective = checkpoint(
-            winners.join(stored.selectExpr("src_ord", "struct(*) AS previous"), "src_ord", "left")
-            .where(
-                """previous.change_id IS NULL
-                OR (changed_at, change_id) > (previous.changed_at, previous.change_id)"""
-            )
-        )
+        previous = stored.selectExpr("src_ord", "struct(*) AS previous")
+        newer = """previous.change_id IS NULL
+            OR (changed_at, change_id) > (previous.changed_at, previous.change_id)"""
+        effective = checkpoint(winners.join(previous, "src_ord", "left").where(newer))
         self._quarantine.append(feed.unusable(changes), batch)
         self._rows.upsert(effective, batch)
         return effective
@@ -89,11 +86,13 @@ class RosterStore:
         winners = checkpoint(feed.winning_changes(changes))
         touched = checkpoint(feed.touched_shifts(export, winners, self._rules))
         changed = cleaning.prepare_signups(feed.apply_changes(export, winners), self._rules)
-        signups, catalog = (
-            spread_join(rows, touched, SHIFT_KEY, "left_semi", row_id=["src_ord"])
-            for rows in (cleaning.keyed(changed), offers(self._catalog))
+        rivals = cleaning.keyed(changed).select(*SHIFT_KEY, *seating.SEAT_ORDER)
+        rivals, catalog = (
+            checkpoint(spread_join(rows, touched, SHIFT_KEY, "left_semi", row_id=["src_ord"]))
+            for rows in (rivals, offers(self._catalog))
         )
-        roster = seating.assign_slots(signups, catalog)
+        holders = seating.rank_within_shift(rivals).withColumnRenamed("src_ord", "signup_ord")
+        roster = seating.number_slots(catalog).join(holders, [*SHIFT_KEY, "seat"], "left")
         self._slots.upsert(roster.withColumn("refreshed", F.lit(True)), self._slots.next_batch())
 
     def read(self) -> DataFrame:

@@ -55,10 +55,14 @@ def word(name: str, index: int) -> Column:
 
 
 def plain_decimal(name: str) -> Column:
-    """A column of text such as ``-2.75`` as a double. Exponents, signs like ``+`` and words fail."""
-    return F.expr(
-        rf"try_cast(regexp_extract({name}, r'\A\s*(-?[0-9]+(\.[0-9]+)?)\s*\z', 1) AS double)"
-    )
+    """A column of text such as ``-2.75`` as a finite double; null for exponents, ``+`` or words."""
+    digits = rf"regexp_extract({name}, r'\A\s*(-?[0-9]+(\.[0-9]+)?)\s*\z', 1)"
+    return finite(f"try_cast({digits} AS double)")
+
+
+def finite(number: str) -> Column:
+    """A double, or null where it is NaN or infinite."""
+    return F.expr(f"IF(abs({number}) < double('Infinity'), {number}, NULL)")
 
 
 def whole_number(name: str) -> Column:
@@ -68,12 +72,9 @@ def whole_number(name: str) -> Column:
 
 def substrings(name: str, length: int | str) -> Column:
     """The distinct runs of ``length`` code points in a column; ``length`` may name a column."""
-    return F.expr(
-        f"""IF(length({name}) >= {length},
-            array_distinct(transform(
-                sequence(1, length({name}) - {length} + 1), at -> substr({name}, at, {length}))),
-            array())"""
-    )
+    # The look-ahead captures a run, and the match itself moves on by one code point.
+    pattern = f"concat('(?s)(?=(.{{', {length}, '}})).?')"
+    return F.expr(f"array_distinct(regexp_extract_all({name}, {pattern}, 1))")
 
 
 def role_of(task: Column | str) -> Column:

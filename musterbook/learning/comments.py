@@ -48,7 +48,8 @@ def comment_topics(
     common = HotKeys.of(words, ["word"])
 
     def judge(lexicon: DataFrame) -> DataFrame:
-        votes = common.join(words, lexicon).groupBy("clause", "topic").agg(F.sum("weight").alias("votes"))
+        hits = common.join(words, lexicon)
+        votes = hits.groupBy("clause", "topic").agg(F.sum("weight").alias("votes"))
         best = top_per_group(votes, ["clause"], [F.desc("votes"), "topic"], 1, "_place")
         return best.select("clause", "topic")
 

@@ -117,9 +117,10 @@ def predict_returning_volunteers(addressed: DataFrame, season: int, folder: str)
     )
     came_back = "lead(season) OVER (PARTITION BY address ORDER BY season) <=> season + 1"
     cases = checkpoint(
-        activity.selectExpr("*", f"CAST({came_back} AS double) AS label").where(f"season < {season}")
+        activity.withColumn("label", F.expr(came_back).cast("double")).where(f"season < {season}")
     )
-    scored = training.predict_chance(*_split(cases, season - 1), _RETURN_FEATURES, folder, penalty=1)
+    past, latest = _split(cases, season - 1)
+    scored = training.predict_chance(past, latest, _RETURN_FEATURES, folder, penalty=1)
     training.report_ranking_quality(scored, folder)
     return scored.selectExpr("address", "label = 1 AS returned", "estimate AS chance")
 

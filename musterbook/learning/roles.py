@@ -10,10 +10,13 @@ from musterbook.operators.ordering import number_rows, top_per_group
 from musterbook.operators.rows import compute_once, repeat_rows, stack
 from musterbook.operators.skew import HotKeys, spread_join
 from musterbook.scratch import checkpoint
+from musterbook.session import shuffle_partitions
 
 # The size of the model: favorites per volunteer, and related roles per favorite.
 _FAVORITES = 3
-_NEIGHBOURS = 50
+_NEIGHBORS = 50
+# Added to the fans of a role, so that a handful of them proves little.
+_DOUBT = 10
 _PAIR = ["address", "role"]
 
 
@@ -33,17 +36,8 @@ def recommend_roles(
     offered = checkpoint(coming.select(role_of("task").alias("role")).distinct())
 
     popular = checkpoint(_popular_choices(history, offered, count))
-    candidates = (
-        stack(_related_roles(history, offered).join(history, _PAIR, "left_anti"), popular)
-        .groupBy(*_PAIR)
-        .agg(F.sum("score").alias("score"), F.min("popularity").alias("popularity"))
-    )
-    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("popularity"), "role"]
-    chosen = checkpoint(
-        top_per_group(candidates, ["address"], best_first, count, "choice").select(
-            "address", "choice", "role"
-        )
-    )
+    chosen = checkpoint(_best_choices(history, offered, popular, count))
+
     fresh = tried.where("times = 0")
     newly_tried = HotKeys.of(fresh, ["address"]).join(
         spread_join(fresh, offered, ["role"], "left_semi"),
@@ -54,21 +48,48 @@ def recommend_roles(
     return chosen
 
 
-def _related_roles(history: DataFrame, offered: DataFrame) -> DataFrame:
-    """``address, role, score`` for each offered role tried by people with one of its favorites."""
+def _best_choices(
+    history: DataFrame, offered: DataFrame, popular: DataFrame, count: int
+) -> DataFrame:
+    """Rank the related and the popular roles of each address, leaving out those it has tried."""
+    known = spread_join(history, offered, ["role"], "left_semi")
     favorites = checkpoint(
         top_per_group(history, ["address"], [F.desc("times"), "role"], _FAVORITES, "_place")
         .selectExpr("address", "role AS favorite", "sqrt(times) AS fondness")
     )
+    together = HotKeys.of(history, ["address"]).join(known, favorites)
+    # Scores travel packed, and are unpacked only on the task that ranks their address.
+    rows = stack(
+        spread_join(favorites, _related_roles(together, favorites), ["favorite"]),
+        popular,
+        known.select(*_PAIR, "times"),
+    )
+    candidates = (
+        rows.repartition(shuffle_partitions(rows.sparkSession), "address")
+        .withColumn("related", F.explode_outer("related"))
+        .groupBy("address", F.coalesce("role", "related.role").alias("role"))
+        .agg(
+            # Decimals add up to the same total in any order, so ties break alike in every run.
+            F.expr("sum(CAST(fondness * related.share AS decimal(18, 10))) AS score"),
+            F.min("popularity").alias("popularity"),
+            F.count("times").alias("tried"),
+        )
+        .where("tried = 0")
+    )
+    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("popularity"), "role"]
+    ranked = top_per_group(candidates, ["address"], best_first, count, "choice")
+    return ranked.select("address", "choice", "role")
+
+
+def _related_roles(together: DataFrame, favorites: DataFrame) -> DataFrame:
+    """For each favorite, the roles that most of its fans have tried, with their share."""
     fans = favorites.groupBy("favorite").agg(F.count("*").alias("fans"))
-    on_offer = spread_join(history, offered, ["role"], "left_semi")
-    together = HotKeys.of(history, ["address"]).join(on_offer, favorites)
     counts = together.groupBy("favorite", "role").count()
-    related = top_per_group(counts, ["favorite"], [F.desc("count"), "role"], _NEIGHBOURS, "_place")
-    related = related.join(fans, "favorite")
-    # Decimal scores add up to the same total in any order, so ties break alike in every run.
-    return spread_join(favorites, related, ["favorite"]).selectExpr(
-        *_PAIR, "CAST(fondness * count / (fans + 10) AS decimal(24, 12)) AS score"
+    return (
+        top_per_group(counts, ["favorite"], [F.desc("count"), "role"], _NEIGHBORS, "_place")
+        .join(fans, "favorite")
+        .groupBy("favorite")
+        .agg(F.expr(f"collect_list(struct(role, count / (fans + {_DOUBT}) AS share)) AS related"))
     )
 
 

@@ -35,10 +35,8 @@ def volunteer_segments(
     if profiles.isEmpty():
         assigned = people.withColumn("segment", F.lit(0))
     else:
-        models = (
-            KMeans(k=segments, weightCol="count", predictionCol="segment", tol=1e-2, seed=seed).fit(profiles)
-            for seed in range(attempts)
-        )
+        clustering = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=1e-2)
+        models = (clustering.setSeed(seed).fit(profiles) for seed in range(attempts))
         best = min(models, key=lambda model: model.summary.trainingCost)
         assigned = best.transform(assembler.transform(people)).drop("features")
 

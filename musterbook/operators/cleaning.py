@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions import times
-from musterbook.functions.text import fold, normalize, word
+from musterbook.functions.text import finite, fold, normalize, word
 from musterbook.operators.rows import compute_once
 from musterbook.operators.venues import VenueRules
 from musterbook.schemas import PERSON, SHIFT_KEY
@@ -23,7 +23,7 @@ def clean_signups(export: DataFrame) -> DataFrame:
     claimed = fill_missing_email(fill_missing_names(filter_claimed(export)))
     return split_signup_timestamp(parse_shift_times(claimed)).withColumns(
         {
-            "hours": F.expr("IF(abs(hours) < double('Infinity'), hours, NULL)"),
+            "hours": finite("hours"),
             "signed_at": times.parse_moment("signup_raw"),
             "season": F.year("shift_date"),
         }

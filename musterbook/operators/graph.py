@@ -15,7 +15,7 @@ _STEPS_PER_STAGE = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From undirected ``node, neighbour`` edges to ``node, component``.
+    """From undirected ``node, neighbor`` edges to ``node, component``.
 
     A component is named by its lowest node, which has no row of its own. This alternates the
     large-star and small-star steps of Kiveris et al. (2014), which need a number of iterations
@@ -23,22 +23,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = stage_table(_pointing_down(edges))
     while True:
-        both_ways = stack(edges, edges.selectExpr("neighbour AS node", "node AS neighbour"))
+        both_ways = stack(edges, edges.selectExpr("neighbor AS node", "node AS neighbor"))
         around = both_ways.groupBy("node").agg(
-            F.expr("least(node, min(neighbour)) AS lowest"), F.count("*").alias("degree")
+            F.expr("least(node, min(neighbor)) AS lowest"), F.count("*").alias("degree")
         )
         if around.where("lowest < node AND degree > 1").isEmpty():
-            return edges.withColumnRenamed("neighbour", "component")
+            return edges.withColumnRenamed("neighbor", "component")
 
         hubs = HotKeys.of(both_ways, ["node"])
         lifted = _pointing_down(
-            hubs.join(both_ways.where("neighbour > node"), around).selectExpr(
-                "neighbour AS node", "lowest AS neighbour"
+            hubs.join(both_ways.where("neighbor > node"), around).selectExpr(
+                "neighbor AS node", "lowest AS neighbor"
             )
         )
-        lowest = lifted.groupBy("node").agg(F.min("neighbour").alias("lowest"))
+        lowest = lifted.groupBy("node").agg(F.min("neighbor").alias("lowest"))
         gathered = hubs.join(lifted, lowest).selectExpr(
-            "IF(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour"
+            "IF(neighbor = lowest, node, neighbor) AS node", "lowest AS neighbor"
         )
         edges = stage_table(_pointing_down(gathered))
 
@@ -53,7 +53,8 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     unfinished = state.count()
     while unfinished:
         onward = state.selectExpr("node AS root", "struct(root, depth, done) AS next")
-        jumped = spread_join(state.where("NOT done"), onward, ["root"], "left", ["node"]).selectExpr(
+        joined = spread_join(state.where("NOT done"), onward, ["root"], "left", row_id=["node"])
+        jumped = joined.selectExpr(
             "node",
             "coalesce(next.root, root) AS root",
             "depth + coalesce(next.depth, 0) AS depth",
@@ -110,7 +111,7 @@ def page_rank(
 
 def _pointing_down(edges: DataFrame) -> DataFrame:
     return (
-        edges.where("node != neighbour")
-        .selectExpr("greatest(node, neighbour) AS node", "least(node, neighbour) AS neighbour")
+        edges.where("node != neighbor")
+        .selectExpr("greatest(node, neighbor) AS node", "least(node, neighbor) AS neighbor")
         .distinct()
     )

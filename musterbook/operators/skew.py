@@ -6,6 +6,7 @@ look for such keys themselves, in a sample of bounded size. The sample only stee
 processed. It never decides which rows are in a result.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -28,7 +29,7 @@ def min_piece_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Sample:
-    """A uniform sample in which ``per_piece`` rows stand for one task-sized piece of the input."""
+    """At most ``limit`` uniformly drawn rows; ``per_piece`` of them stand for one task's work."""
 
     rows: DataFrame
     per_piece: int
@@ -75,8 +76,9 @@ class HotKeys:
         """Look for hot ``keys``. ``row_id`` tells rows apart, and defaults to all columns."""
         row_id = row_id or frame.columns
         sample = Sample.of(frame, F.expr(_hash_of(keys)), row_id)
-        hot = sample.rows.groupBy("value").count().where(f"count > {sample.hot_above}")
-        return cls(keys, row_id, {key: seen // sample.per_piece for key, seen in hot.collect()})
+        seen = Counter(row.value for row in sample.rows.collect())
+        lanes = {key: n // sample.per_piece for key, n in seen.items() if n > sample.hot_above}
+        return cls(keys, row_id, lanes)
 
     def join(self, skewed: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """Equi-join, salting the hot keys of ``skewed`` and copying only their partners."""
@@ -88,7 +90,7 @@ class HotKeys:
         hot = ", ".join(f"{hashed}L" for hashed in self.lanes)
         widths = ", ".join(f"{hashed}L, {lanes}L" for hashed, lanes in self.lanes.items())
         lanes = f"IF({key} IN ({hot}), map({widths})[{key}], 1L)"
-        salted = skewed.withColumn("_lane", F.expr(f"pmod({_hash_of(self.row_id)}, {lanes})"))
+        salted = skewed.withColumn("_lane", F.pmod(F.hash(*self.row_id), F.expr(lanes)))
         copied = other.withColumn("_lane", F.expr(f"explode(sequence(0L, {lanes} - 1))"))
         return salted.join(copied, [*self.keys, "_lane"], how).drop("_lane")
 

@@ -4,19 +4,22 @@ A rule matches when its keyword occurs in the task, literally and in the same ca
 matching ``rule_no`` wins, wherever in the text the keyword stands.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from musterbook.functions.text import fold, sql_text, substrings, title_case
 from musterbook.operators.rows import compute_once
 from musterbook.operators.skew import spread_join
+from musterbook.session import shuffle_partitions
 
 MAX_INLINE_RULES = 256
 
 _VENUE_COLUMNS = ("location", "location_key", "roster_location")
-_VENUE_ARRAY = "array<struct<location: string, location_key: string, roster_location: string>>"
+_RULE_COLUMNS = ("rule_no", *_VENUE_COLUMNS)
 
 
 class VenueRules:
@@ -34,49 +37,60 @@ class VenueRules:
 
     def classify(self, signups: DataFrame) -> DataFrame:
         """Add ``location``, its folded ``location_key`` and its title-cased ``roster_location``."""
-        rules = self._inline_rules
-        if rules is None:
-            venues = self.match(signups.select("task").distinct()).select("task", *_VENUE_COLUMNS)
-            return spread_join(signups, venues, ["task"], "left", row_id=["src_ord"])
-
-        branches = " ".join(
-            f"WHEN contains(task, {sql_text(rule.keyword)}) THEN {index}"
-            for index, rule in enumerate(rules)
-        )
-        first_match = F.expr(f"CASE WHEN task IS NULL THEN -1 {branches} ELSE -1 END")
-        venues = F.from_json(F.lit(f"[{','.join(rule.venue for rule in rules)}]"), _VENUE_ARRAY)
-        return (
-            compute_once(signups, {"_rule": first_match})
-            .withColumns({name: F.get(venues[name], "_rule") for name in _VENUE_COLUMNS})
-            .drop("_rule")
-        )
+        if self._inline_rules is not None:
+            return self._add_winner(signups, _VENUE_COLUMNS)
+        if signups.isStreaming:
+            raise ValueError(f"a stream needs its rules inline: {self._inline_limit} at most")
+        venues = self.match(signups.select("task").distinct()).select("task", *_VENUE_COLUMNS)
+        return spread_join(signups, venues, ["task"], "left", row_id=["src_ord"])
 
     def match(self, tasks: DataFrame) -> DataFrame:
-        """The winning rule and ``rules_matched`` for each of the distinct ``tasks`` that has one.
+        """Add the winning rule and the number of ``rules_matched`` to rows of distinct tasks."""
+        if self._inline_rules is not None:
+            hits = f"array_remove(array({', '.join(['false', *self._tests()])}), false)"
+            return self._add_winner(tasks, _RULE_COLUMNS).withColumn(
+                "rules_matched", F.expr(f"IF(task IS NULL, 0L, size({hits}))")
+            )
 
-        Substring search becomes an equi-join: a task offers its substrings of every length that
-        some keyword has.
-        """
+        # Substring search as an equi-join: a task offers its runs of every keyword's length.
         lengths = self.table.agg(F.collect_set(F.length("keyword"))).scalar()
-        offered = tasks.select("task", F.explode(lengths).alias("size")).select(
-            "task", F.explode(substrings("task", "size")).alias("keyword")
+        offered = (
+            tasks.repartition(shuffle_partitions(tasks.sparkSession), "task")
+            .select("task", F.explode(lengths).alias("size"))
+            .select("task", F.explode(substrings("task", "size")).alias("keyword"))
         )
-        return (
-            spread_join(offered, self.table, ["keyword"])
+        matches = (
+            spread_join(offered, self.table, ["keyword"], row_id=["task"])
             .groupBy("task")
             .agg(
-                F.min(F.struct("rule_no", *_VENUE_COLUMNS)).alias("winner"),
-                F.count("*").alias("rules_matched"),
+                F.min(F.struct(*_RULE_COLUMNS)).alias("winner"), F.count("*").alias("rules_matched")
             )
             .select("task", "winner.*", "rules_matched")
         )
+        return tasks.join(matches, "task", "left").fillna(0, ["rules_matched"])
+
+    def _add_winner(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        branches = " ".join(f"WHEN {test} THEN {index}" for index, test in enumerate(self._tests()))
+        first_match = F.expr(f"CASE WHEN task IS NULL THEN -1 {branches} ELSE -1 END")
+        outcomes = F.from_json(
+            F.lit(f"[{','.join(rule.outcome for rule in self._inline_rules)}]"),
+            ArrayType(self.table.select(*columns).schema),
+        )
+        return (
+            compute_once(rows, {"_rule": first_match})
+            .withColumns({name: F.get(outcomes[name], "_rule") for name in columns})
+            .drop("_rule")
+        )
+
+    def _tests(self) -> list[str]:
+        return [f"contains(task, {sql_text(rule.keyword)})" for rule in self._inline_rules]
 
     @cached_property
     def _inline_rules(self) -> list[Row] | None:
         rules = (
             self.table.orderBy("rule_no")
             .limit(self._inline_limit + 1)
-            .select("keyword", F.to_json(F.struct(*_VENUE_COLUMNS)).alias("venue"))
+            .select("keyword", F.to_json(F.struct(*_RULE_COLUMNS)).alias("outcome"))
             .collect()
         )
         return rules if len(rules) <= self._inline_limit else None
@@ -85,6 +99,4 @@ class VenueRules:
 def classify_task_venues(signups: DataFrame, rules: VenueRules) -> DataFrame:
     """Each distinct task with its winning rule, how many rules match it, and its signups."""
     tasks = signups.where("task IS NOT NULL").groupBy("task").agg(F.count("*").alias("signups"))
-    return tasks.join(rules.match(tasks), "task", "left").selectExpr(
-        "task", "rule_no", "location", "coalesce(rules_matched, 0) AS rules_matched", "signups"
-    )
+    return rules.match(tasks).select("task", "rule_no", "location", "rules_matched", "signups")

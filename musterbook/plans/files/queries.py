@@ -13,17 +13,18 @@ from musterbook.functions.times import format_stamp, parse_date
 from musterbook.operators import reports
 from musterbook.plans import EVENT, RUN_TIME
 from musterbook.publishing import handouts, run
+from musterbook.publishing.run import RunSettings
 from musterbook.scratch import new_folder
 from musterbook.sources import csv_exports
 from musterbook.sources.csv_exports import SHIFT_CATALOG, SIGNUP_EXPORT
 from musterbook.sources.datasets import store, write_dataset
 from musterbook.sources.tables import Tables
 
-LENIENT = run.RunSettings(EVENT, RUN_TIME, strict=False)
+LENIENT = RunSettings(EVENT, RUN_TIME, strict=False)
 
 
 def publish_staffing_reports(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: run.RunSettings = LENIENT
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: RunSettings = LENIENT
 ) -> DataFrame:
     """Validate, seat and publish; returns the size and stamp of each published dataset."""
     tables, output = Tables(spark, data_dir), output or new_folder(spark, "staffing")
@@ -32,7 +33,7 @@ def publish_staffing_reports(
 
 
 def csv_exports_to_reports(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: run.RunSettings = LENIENT
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: RunSettings = LENIENT
 ) -> DataFrame:
     """The same run from the uploaded CSV files to CSV reports; returns the coverage report."""
     tables, output = Tables(spark, data_dir), output or new_folder(spark, "staffing")
@@ -43,7 +44,7 @@ def csv_exports_to_reports(
 
 
 def publish_reports(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: run.RunSettings = LENIENT
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: RunSettings = LENIENT
 ) -> DataFrame:
     """Replace the eight reports as CSV, for inputs that were validated elsewhere."""
     tables = Tables(spark, data_dir)
@@ -58,7 +59,8 @@ def ingest_signup_exports(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The current uploaded exports as one typed table. Refused files go to a quarantine."""
-    return _stored(csv_exports.read_uploads(Tables(spark, data_dir).signup_files, SIGNUP_EXPORT), output)
+    read = csv_exports.read_uploads(Tables(spark, data_dir).signup_files, SIGNUP_EXPORT)
+    return _stored(read, output)
 
 
 def ingest_catalog_files(

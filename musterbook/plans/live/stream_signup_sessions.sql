@@ -1,6 +1,6 @@
 WITH paused AS (
     SELECT address, signed_at,
-        date_diff('second', lag(signed_at) OVER (PARTITION BY address ORDER BY signed_at), signed_at)
+        epoch(signed_at - lag(signed_at) OVER (PARTITION BY address ORDER BY signed_at))
             AS pause
     FROM claimed WHERE address IS NOT NULL AND signed_at IS NOT NULL
 )

@@ -1,2 +1,3 @@
-SELECT row_number() OVER (ORDER BY hours_worked DESC, first_ord) AS position, person_id, hours_worked
+SELECT row_number() OVER (ORDER BY hours_worked DESC, first_ord) AS position,
+    person_id, hours_worked
 FROM person

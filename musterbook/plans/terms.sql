@@ -32,7 +32,7 @@ source_row AS (
     UNION ALL BY NAME
     SELECT 'sheet' AS source, nullif(task, '') AS task, nullif(location, '') AS location,
         shift_date, start_time,
-        CASE WHEN regexp_full_match(spots, '[0-9]{1,9}') THEN try_cast(spots AS INTEGER) END AS spots
+        if(regexp_full_match(spots, '[0-9]{1,9}'), try_cast(spots AS INTEGER), NULL) AS spots
     FROM shift_sheet
 ),
 clock AS (
@@ -40,7 +40,8 @@ clock AS (
         AS minutes
     FROM (
         SELECT DISTINCT text, regexp_extract(
-            text, '^(0?[1-9]|1[0-2]):([0-5]?[0-9])[ \t-\r]+([AaPp])[Mm]$', ['h', 'm', 'half']) AS part
+            text, '^(0?[1-9]|1[0-2]):([0-5]?[0-9])[ \t-\r]+([AaPp])[Mm]$', ['h', 'm', 'half'])
+            AS part
         FROM (SELECT unnest([start_time, end_time]) AS text FROM source_row)
     )
     WHERE part.h <> ''

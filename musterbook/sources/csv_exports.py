@@ -97,7 +97,8 @@ def read_folder(
     records = csv_records.data_records(accepted, "file")
 
     # Spark already holds the listing in memory; this takes a part of it and opens no file.
-    large = [row.path for row in listing.where(f"length > {whole_file_bytes}").select("path").collect()]
+    oversized = listing.where(f"length > {whole_file_bytes}").select("path")
+    large = [row.path for row in oversized.collect()]
     if large:
         split = checkpoint(csv_records.records_of_large_files(spark, large))
         heads = _check_headers(
@@ -147,6 +148,6 @@ def _bind(records: DataFrame, keep: Sequence[str], layout: Layout) -> DataFrame:
         records.withColumn("fields", csv_records.split_fields("record"))
         .selectExpr(*keep, *picked)
         .selectExpr(*keep, *(f"{csv_records.unquoted(name)} AS {name}" for name in columns))
-        .selectExpr(*keep, *(f"IF({name} IN ({marks}), NULL, {name}) AS {name}" for name in columns))
+        .selectExpr(*keep, *(f"IF({it} IN ({marks}), NULL, {it}) AS {it}" for it in columns))
         .withColumns(numbers)
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from musterbook.changes import feed
 from musterbook.operators import cleaning, quality
@@ -36,18 +37,19 @@ class SignupIngest(LiveJob):
         )
 
     def prepare(self, export: DataFrame) -> DataFrame:
-        return cleaning.filter_claimed(export).select(*SIGNUPS.names)
+        inspected = quality.inspect_signups(export, self._rules)
+        raw_if_faulty = "IF(size(faults) > 0, raw, NULL) AS raw"
+        return inspected.selectExpr(*self.clean.schema.names, "faults", raw_if_faulty)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        inspected = checkpoint(quality.inspect_signups(rows, self._rules))
-        self.clean.append(inspected.where("size(faults) = 0"), batch)
-        self.quarantine.append(inspected.where("size(faults) > 0"), batch)
+        self.clean.append(rows.where("raw IS NULL"), batch)
+        self.quarantine.append(rows.where("raw IS NOT NULL"), batch)
 
     def result(self) -> DataFrame:
-        parsed = self.quarantine.schema.names[1:-2]
+        src_ord, *parsed = StructType.fromDDL(self._PARSED).names
         clean = self.clean.read().selectExpr("*", "'clean' AS sink", "array() AS faults")
         faulty = self.quarantine.read().selectExpr("*", "'quarantine' AS sink")
-        return stack(faulty, clean).select("src_ord", "sink", "faults", *parsed)
+        return stack(faulty, clean).select(src_ord, "sink", "faults", *parsed)
 
 
 class SignupRate(LiveJob):
@@ -113,7 +115,8 @@ class SignupSessions(LiveJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         # Signups within one gap-sized period are certain to share a session.
-        arrived = rows.groupBy("address", F.expr(f"floor(second / {self._gap_seconds}) AS period")).agg(
+        period = F.expr(f"floor(second / {self._gap_seconds}) AS period")
+        arrived = rows.groupBy("address", period).agg(
             F.min("second").alias("span_start"),
             F.max("second").alias("span_end"),
             F.count("*").alias("signups"),
@@ -167,8 +170,12 @@ class QuickCancellations(LiveJob):
 
     def prepare(self, export: DataFrame, changes: DataFrame) -> DataFrame:
         signups = cleaning.clean_signups(export).select(*self._signups.schema.names)
-        cancels = feed.usable(changes).where("change_kind = 'cancel'")
-        return stack(signups, cancels.selectExpr("change_id", "src_ord", "changed_at AS cancelled_at"))
+        cancels = (
+            feed.usable(changes)
+            .where("change_kind = 'cancel'")
+            .selectExpr("change_id", "src_ord", "changed_at AS cancelled_at")
+        )
+        return stack(signups, cancels)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         earlier_cancels = self._cancels.read(self._cancels.batches(before=batch))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from musterbook.scratch import checkpoint
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -57,9 +59,4 @@ class LiveJob(ABC):
     def _take_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Spark commits aggregation state only when the whole batch is read. That must happen even
         # in a replay, where the tables already have the batch and would skip it.
-        rows.persist()
-        try:
-            rows.write.format("noop").mode("append").save()
-            self.apply(rows, batch_id + 1)
-        finally:
-            rows.unpersist()
+        self.apply(checkpoint(rows), batch_id + 1)

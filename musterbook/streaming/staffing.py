@@ -113,7 +113,8 @@ class FullShiftAlerts(LiveJob):
         self._room = KeyedTable(
             spark, f"{folder}/room", f"{_KEY_TYPES}, slots bigint, free bigint", _KEY
         )
-        self._room.seed(sum_by(SHIFT_KEY, seating.capacity(catalog)).selectExpr("*", "slots AS free"))
+        capacity = sum_by(SHIFT_KEY, seating.capacity(catalog))
+        self._room.seed(capacity.selectExpr("*", "slots AS free"))
         self.alerts = AppendTable(
             spark,
             f"{folder}/alerts",

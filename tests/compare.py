@@ -51,7 +51,8 @@ def facts(data_dir: str, select: str) -> list[dict]:
 
 def records(frame: DataFrame) -> list[dict]:
     """All rows as dictionaries, with timestamps in plain GMT."""
-    return [{name: _plain(value) for name, value in row.items()} for row in frame.toArrow().to_pylist()]
+    rows = frame.toArrow().to_pylist()
+    return [{name: _plain(value) for name, value in row.items()} for row in rows]
 
 
 def values(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import math
 import random
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -129,7 +130,8 @@ class _Maker:
 
     def sheet_row(self, row: dict) -> dict:
         cells = {name: row.get(name) or "" for name in schemas.CATALOG_HEADERS}
-        return {**cells, "spots": self._mostly(str(cells["spots"]), "six", "9", " 2", "1" * 10, None)}
+        spots = self._mostly(str(cells["spots"]), "six", "9", " 2", "1" * 10, None)
+        return {**cells, "spots": spots}
 
     def export_row(self) -> dict:
         pick = self.random.choice
@@ -140,16 +142,17 @@ class _Maker:
         signed = pick([datetime(2025, 3, 9, 2), datetime(2025, 5, 18), datetime(2025, 12, 31, 23)])
         signed += timedelta(seconds=pick([0, 1, 900, 1800, 1801, 3600, 5401, 86400, 86401]))
         stamp = f"{signed:%Y/%m/%d %H:%M:%S}"
-        odd_stamps = [None, " ", stamp[:10], f" {stamp}", stamp.replace(" ", "\t"), "6/1/25 9:00 PM"]
+        tabbed = stamp.replace(" ", "\t")
+        odd_stamps = [None, " ", stamp[:10], f" {stamp}", tabbed, "6/1/25 9:00 PM"]
         return {
             **row,
             **self._one_of(self.people, hot=0.33),
-            "hours": self._mostly(pick([1.0, 2.0, 2.25]), None, 0.0, -1.5, float("nan"), float("inf")),
+            "hours": self._mostly(pick([1.0, 2.0, 2.25]), None, 0.0, -1.5, math.nan, math.inf),
             "spots_claimed": self._mostly(1, None, 0, -2, 3, 2**31 - 1),
             "description": self._mostly("Report to the lead.", None, ""),
             "requester": pick([None, None, " ", self._one_of(self.people, hot=0.3)["email"]]),
             "comment": pick([None, None, None, "", pick(TRICKY_TEXTS), "no nuts. coming by bus"]),
-            "phone": pick([None, "000-000-0000", "555", f"+999 (000) 01{self.random.randint(10, 60)}"]),
+            "phone": pick([None, "000-000-0000", "555", f"+999 (000) 01{pick(range(10, 61))}"]),
             "shirt_size": self._mostly(pick(["S", "M", "2XL"]), None, "m ", "", "Large"),
             "signup_raw": self._mostly(stamp, *odd_stamps, "2025/02/30 10:00:00"),
             "checkin_raw": pick([None, "yes", f"{row['shift_date']} 09:10:0{pick('01')}"]),
@@ -161,7 +164,7 @@ class _Maker:
             seconds=self.random.choice([-1, 0, 900.5, 172_800, 172_800.5, 174_600])
         )
         return {
-            "src_ord": self._mostly(self._one_of(export, hot=0.33)["src_ord"], None, 90_001, 90_002),
+            "src_ord": self._mostly(self._one_of(export, hot=0.33)["src_ord"], None, 90001, 90002),
             "change_kind": kind,
             "changed_at": self._mostly(at, None, at),
             **({} if kind == "cancel" else self.export_row()),
@@ -185,13 +188,15 @@ class _Maker:
         self.random.shuffle(columns)
         ending = self.random.choice(["\n", "\r\n", "\r\r\n"])
         text = io.StringIO(newline="")
-        text.write(self.random.choice(["", "\N{BYTE ORDER MARK}"]) + self.random.choice(["", ending]))
+        text.write(self.random.choice(["", "\N{BYTE ORDER MARK}"]))
+        text.write(self.random.choice(["", ending]))
         quoting = self.random.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         writer = csv.writer(text, lineterminator=ending, quoting=quoting)
         writer.writerow(headers.get(name, name) for name in columns)
         for row in rows:
             fields = [self._cell(row.get(name)) for name in columns]
-            writer.writerow(self._mostly(fields, fields, fields[:4], [*fields, "surplus"], [""], []))
+            ragged = [fields, fields[:4], [*fields, "surplus"], [""], []]
+            writer.writerow(self._mostly(fields, *ragged))
         return self.random.choice([text.getvalue(), text.getvalue().removesuffix(ending)])
 
     def _cell(self, value):

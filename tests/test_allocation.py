@@ -92,7 +92,10 @@ def test_balanced_roster_is_workable_and_fuller(spark, any_tables):
         assert (row["placement"] == "chosen") == (part(claim, SHIFT_KEY) == part(row, SHIFT_KEY))
 
     instant = timedelta(minutes=1)
-    spans = {part(it, slot): (it["ends_at"] or it["starts_at"] + instant, it["starts_at"]) for it in usual}
+    spans = {
+        part(it, slot): (it["ends_at"] or it["starts_at"] + instant, it["starts_at"])
+        for it in usual
+    }
 
     def workable(rows):
         free_from, count = {}, 0

@@ -17,6 +17,7 @@ from musterbook.plans.reports.queries import coverage_report
 from musterbook.sources import csv_exports
 from musterbook.sources.csv_exports import SHIFT_CATALOG, SIGNUP_EXPORT
 from musterbook.sources.datasets import store, write_dataset
+from musterbook.sources.tables import Tables
 from tests.compare import assert_same_rows, facts, run_sql, setting, values
 from tests.samples import TRICKY_TEXTS, shift, signup
 
@@ -97,7 +98,7 @@ def test_refused_uploads_are_quarantined(spark, awkward_tables, tmp_path):
 
 def test_large_files_are_read_in_splits(spark, awkward_tables, split_groups, tmp_path):
     folder = f"{tmp_path}/uploads"
-    csv_exports.lay_out_uploads(spark.read.parquet(f"{awkward_tables}/signup_files.parquet"), folder)
+    csv_exports.lay_out_uploads(Tables(spark, awkward_tables).signup_files, folder)
     with setting(spark, "spark.sql.files.maxPartitionBytes", "7001"):
         read = csv_exports.read_folder(spark, folder, SIGNUP_EXPORT, whole_file_bytes=400)
     assert_same_rows(read.rows, uploaded_rows(awkward_tables, "signup_files", SIGNUP_EXPORT))

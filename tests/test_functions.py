@@ -44,6 +44,12 @@ def test_words_split_at_any_white_space(check):
     check(lambda name: text.word(name, 1), cases)
 
 
+def test_substrings_count_code_points(check):
+    cases = {"a𠮷\nb": ["a𠮷", "𠮷\n", "\nb"], "aaa": ["aa"], "𠮷": [], "": []}
+    check(lambda name: text.substrings(name, 2), cases)
+    check(lambda name: text.substrings(name, 0), {"ab": [""], "": [""]})
+
+
 def test_numbers_are_plain_decimals(check):
     refused = dict.fromkeys(["+1", "1e3", "1.", ".5", "six", "inf", "1 2", "１", None])
     check(text.plain_decimal, {" -2.75\n": -2.75, "3": 3.0, **refused})
@@ -52,7 +58,8 @@ def test_numbers_are_plain_decimals(check):
 
 def test_clocks(check):
     readable = {"12:00 AM": 0, "12:00 PM": 720, "7:15 am": 435, "07:5 Pm": 1145, "7:5\t\nAM": 425}
-    refused = ["13:00 PM", "0:30 AM", "7:15AM", "7:60 AM", " 7:15 AM", "7:15 AM\n", "007:15 AM", None]
+    refused = ["13:00 PM", "0:30 AM", "7:15AM", "7:60 AM", "007:15 AM"]
+    refused += [" 7:15 AM", "7:15 AM\n", None]
     check(times.parse_clock, readable | dict.fromkeys(refused))
 
 

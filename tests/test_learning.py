@@ -116,7 +116,8 @@ def test_recommended_roles_beat_popular_ones(spark, medium_tables, tmp_path):
     ranking = sorted(offered, key=lambda role: (-takers[role], role))
     popular = {it: [role for role in ranking if role not in past[it]][:3] for it in past}
     hits, popular_hits = (
-        sum(bool(later[it] & set(roles)) for it, roles in method.items()) for method in (chosen, popular)
+        sum(bool(later[it] & set(roles)) for it, roles in method.items())
+        for method in (chosen, popular)
     )
     testable = sum(bool(later[it] & offered - past[it]) for it in past)
     assert hits > popular_hits
@@ -148,7 +149,8 @@ def test_unknown_venues(spark, medium_tables):
 
 def test_every_unknown_task_gets_a_venue_if_there_is_a_catalog(spark, tables_of):
     strays = [signup("Amy", task=task) for task in ("desk (hotl)", "DESK (HOTL)", "", "日陰", None)]
-    catalog = [shift(1), shift(1, task="Door (Arena)"), shift(1, task="Desk (Hotel)", location=" HOTEL")]
+    hotel = shift(1, task="Desk (Hotel)", location=" HOTEL")
+    catalog = [shift(1), shift(1, task="Door (Arena)"), hotel]
     found = queries.suggest_unknown_venues(spark, tables_of(signups=strays, shifts=catalog))
     assert dict(values(found, "task", "suggested_location")) == {
         "desk (hotl)": "hotel",
@@ -190,7 +192,8 @@ def test_planted_oddities_score_highest(spark, tables_of):
     }
     busy = [signup("Desk")] * 40
     usual = [signup(f"P{n}") for n in range(2000)]
-    scored = queries.suspicious_signups(spark, tables_of(signups=[*oddities.values(), *busy, *usual]))
+    folder = tables_of(signups=[*oddities.values(), *busy, *usual])
+    scored = queries.suspicious_signups(spark, folder)
     found = values(scored.orderBy("src_ord"), "main_reason", "needs_review")
     assert found[:4] == [(reason, True) for reason in oddities]
     assert found[4:] == [("volume", False)] * len(busy) + [(None, False)] * len(usual)

@@ -40,14 +40,16 @@ def test_identities(spark, any_tables):
     persons = {own[0]: identity[src_ord] for src_ord, own in traits.items()}
     sizes = Counter(persons.values())
     expected = [(*person, first, sizes[first]) for person, first in persons.items()]
-    assert sorted(values(queries.resolve_volunteer_identities(spark, any_tables))) == sorted(expected)
+    found = values(queries.resolve_volunteer_identities(spark, any_tables))
+    assert sorted(found) == sorted(expected)
 
 
 def test_recruiter_chains(spark, any_tables):
     recruiter = {}
     for row in facts(any_tables, CLAIMED):
         if row["address"] and not recruiter.get(row["address"]):
-            recruiter[row["address"]] = row["recruiter"] if row["recruiter"] != row["address"] else None
+            named_another = row["recruiter"] != row["address"]
+            recruiter[row["address"]] = row["recruiter"] if named_another else None
 
     expected = []
     for address in recruiter:
@@ -78,7 +80,7 @@ def test_recruiter_influence(spark, any_tables):
 def test_components_of_a_long_path_and_a_star(spark, split_groups):
     path = random.Random(0).sample(range(100), 100)
     edges = [*zip(path, path[1:]), *((999, leaf) for leaf in range(200, 300))]
-    found = graph.connected_components(spark.createDataFrame(edges, "node long, neighbour long"))
+    found = graph.connected_components(spark.createDataFrame(edges, "node long, neighbor long"))
     expected = dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(201, 300), 999], 200)
     assert sorted(values(found)) == sorted(expected.items())
 

@@ -29,9 +29,9 @@ def busiest_share(frame) -> float:
 
 @pytest.mark.parametrize("group", [["team"], []])
 def test_running_aggregates_match_a_loop(spark, either_way, group):
-    pick = random.Random(0).choice
+    pick, names = random.Random(0).choice, [None, "", "Ｚ", "𠮷"]
     rows = [
-        (n, pick(["a", "a", None, None, f"t{n % 40}"]), pick([None, "", "Ｚ", "𠮷"]), pick([None, -2, n]))
+        (n, pick(["a", "a", None, None, f"t{n % 40}"]), pick(names), pick([None, -2, n]))
         for n in range(400)
     ]
     frame = spark.createDataFrame(rows, "id bigint, team string, name string, amount int")

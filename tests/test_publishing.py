@@ -54,7 +54,8 @@ def test_readers_never_see_a_stopped_run(spark, tmp_path, stop_after):
     with pytest.raises(Stopped):
         publish(spark, store, 2, "new", stop_after)
     assert seen(store) == {(1, "old")}
-    assert publish(spark, store, 2, "new", resume=True) == list(NAMES[NAMES.index(stop_after) + 1 :])
+    unfinished = NAMES[NAMES.index(stop_after) + 1 :]
+    assert publish(spark, store, 2, "new", resume=True) == list(unfinished)
     assert seen(store) == {(2, "new")}
 
 
@@ -117,7 +118,8 @@ def test_other_commands(spark, tables_of, tmp_path, capsys):
     assert cli.main(["refresh-catalog", source, f"--target={tmp_path}/catalog"]) == 0
     assert "2 rows" in capsys.readouterr().out
 
-    assert cli.main(["query", "filter_claimed", f"--data={folder}", f"--output={tmp_path}/new"]) == 0
+    query = ["query", "filter_claimed", f"--data={folder}"]
+    assert cli.main([*query, f"--output={tmp_path}/new"]) == 0
     follow = ["follow", "shirts", f"--data={folder}", f"--state={tmp_path}/state"]
     assert cli.main(follow) == cli.EXIT_REFUSED
     assert cli.main([*follow, f"--signups={tmp_path}/new"]) == 0

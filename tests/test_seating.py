@@ -35,7 +35,7 @@ def test_each_shift_seats_its_first_names(spark, tables_of, listed, wanted):
 
     capacity = Counter(start for start, spots in listed for _ in range(spots))
     in_line = sorted((name, n, start) for n, (start, name) in enumerate(wanted, 1))
-    winners = [[n for _, n, at in in_line if at == start][:size] for start, size in capacity.items()]
+    winners = [[n for _, n, at in in_line if at == start][: capacity[start]] for start in capacity]
     assert Counter(start for start, _ in slots) == capacity
     assert sorted(holder for _, holder in slots if holder) == sorted(sum(winners, []))
 
@@ -50,7 +50,8 @@ def test_empty_inputs_still_have_totals(spark, tables_of):
     nothing = tables_of()
     total = ("All Days", "All Locations", 0, 0, 0, 0, None)
     assert values(queries.coverage_report(spark, nothing)) == [total]
-    assert values(queries.workload_averages(spark, nothing)) == [(0, None, None, "2027/01/01 12:00:00")]
+    averages = (0, None, None, "2027/01/01 12:00:00")
+    assert values(queries.workload_averages(spark, nothing)) == [averages]
 
 
 def test_a_filled_slot_counts_under_its_signups_location(spark, tables_of):
@@ -98,13 +99,19 @@ def test_rule_order_decides_and_keywords_are_literal(spark, tables_of, split_gro
     assert Counter(found) == dict.fromkeys(venues.items(), 9)
 
 
-def test_an_empty_keyword_matches_every_task(spark, tables_of):
+@pytest.mark.parametrize("inline_limit", [256, 1])
+def test_an_empty_keyword_matches_every_task(spark, tables_of, inline_limit):
     folder = tables_of(
-        venue_rules=[{"keyword": "Arena", "location": "Arena"}, {"keyword": "", "location": "Rest"}],
-        signups=[signup("Amy", task=task) for task in ("Arena Arena", "", "Lake")],
+        venue_rules=[
+            {"keyword": "Arena", "location": "Arena"},
+            {"keyword": "", "location": "Rest"},
+        ],
+        signups=[signup("Amy", task=task) for task in ("Arena Arena", "", "Lake", None)],
     )
-    found = values(queries.classify_task_venues(spark, folder), "task", "location", "rules_matched")
-    assert sorted(found) == [("", "Rest", 1), ("Arena Arena", "Arena", 2), ("Lake", "Rest", 1)]
+    rules = VenueRules(spark.read.parquet(f"{folder}/venue_rules.parquet"), inline_limit)
+    matched = rules.match(Tables(spark, folder).export).orderBy("src_ord")
+    found = values(matched, "location", "rules_matched")
+    assert found == [("Arena", 2), ("Rest", 1), ("Rest", 1), (None, 0)]
 
 
 def plan_of(frame, capsys) -> str:
@@ -112,7 +119,9 @@ def plan_of(frame, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("query", [queries.assign_seats, queries.checkin_roster, queries.signup_log])
+@pytest.mark.parametrize(
+    "query", [queries.assign_seats, queries.checkin_roster, queries.signup_log]
+)
 def test_plans_stay_distributed_and_in_the_jvm(spark, small_tables, capsys, query):
     plan = plan_of(query(spark, small_tables), capsys)
     for unwanted in ("Python", "CartesianProduct", "NestedLoop", "SinglePartition"):

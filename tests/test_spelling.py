@@ -19,10 +19,11 @@ def edit_distance(one: str, two: str) -> int:
 
 
 def check_typos(spark, data_dir):
-    keys = facts(data_dir, "SELECT *, (shift_date, start_min, location_key)::TEXT AS place FROM shift_status")
+    place = "(shift_date, start_min, location_key)::TEXT AS place"
+    keys = facts(data_dir, f"SELECT *, {place} FROM shift_status")
     expected = []
     for orphan in (key for key in keys if not key["slots"]):
-        listed = (key["task_key"] for key in keys if key["slots"] and key["place"] == orphan["place"])
+        listed = (it["task_key"] for it in keys if it["slots"] and it["place"] == orphan["place"])
         scored = ((edit_distance(orphan["task_key"], task), task) for task in listed)
         distance, task = min((it for it in scored if it[0] <= 3), default=(None, None))
         expected.append({**orphan, "suggested_task_key": task, "distance": distance})
@@ -50,12 +51,13 @@ def test_typos(spark, any_tables):
 def test_typos_in_very_short_and_repetitive_tasks(spark, tables_of):
     chance = random.Random(0)
     tasks = ["".join(chance.choices("abé𠮷", k=chance.randint(0, 15))) for _ in range(260)]
+    clipped = [task[1:-2] for task in tasks[:60]]
     check_typos(
         spark,
         tables_of(
             venue_rules=[{"keyword": "", "location": "Arena"}],
             shifts=[shift(1, task=task) for task in tasks[:60]],
-            signups=[signup("Amy", task=task) for task in tasks[60:] + [it[1:-2] for it in tasks[:60]]],
+            signups=[signup("Amy", task=task) for task in tasks[60:] + clipped],
         ),
     )
 
@@ -68,5 +70,6 @@ def test_similar_names_that_crowd_a_bucket(spark, tables_of, split_groups):
     chance = random.Random(0)
     stems = ["".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(300)]
     stems += [stem[1:] for stem in stems[:60]]
-    names = [f"{stem} of the Harbour Volunteer Agency" for stem in stems] + ["ab", " ABC", "abc", ""]
+    names = [f"{stem} of the Harbour Volunteer Agency" for stem in stems]
+    names += ["ab", " ABC", "abc", ""]
     check_names(spark, tables_of(signups=[signup("Amy", who=name) for name in names]))

@@ -68,7 +68,9 @@ def check_recovery(spark, data_dir, folder, name):
 @pytest.fixture(scope="module")
 def recoveries(request, spark, awkward_tables, tmp_path_factory):
     root = tmp_path_factory.mktemp("live")
-    return side_by_side(request, lambda it: check_recovery(spark, awkward_tables, f"{root}/{it}", it))
+    return side_by_side(
+        request, lambda name: check_recovery(spark, awkward_tables, f"{root}/{name}", name)
+    )
 
 
 @pytest.mark.parametrize("name", cli.LIVE_JOBS)
