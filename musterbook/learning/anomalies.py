@@ -8,6 +8,8 @@ from musterbook.operators.skew import spread_join
 from musterbook.schemas import PERSON
 from musterbook.scratch import checkpoint
 
+_ORDINARY_BITS = 3
+
 
 def _magnitude(value: str) -> str:
     """SQL that puts a number into one of at most 41 signed, doubling bands."""
@@ -32,7 +34,7 @@ def suspicious_signups(claimed: DataFrame, review_above: float = 10.0) -> DataFr
 
     This is a histogram-based outlier score. An aspect adds the bits by which the signup's band is
     rarer than the commonest one, so 10 bits mean about a thousand times rarer than usual.
-    ``main_reason`` names the aspect that adds the most.
+    ``main_reason`` names the aspect that adds the most, unless the signup is plainly ordinary.
     """
     dated = claimed.fillna(0, ["season"])
     volumes = dated.groupBy(*PERSON, "season").agg(F.count("*").alias("signups_in_season"))
@@ -71,7 +73,7 @@ def suspicious_signups(claimed: DataFrame, review_above: float = 10.0) -> DataFr
             "email",
             *scores,
             "score",
-            f"IF(score > 0, greatest({reasons}).name, NULL) AS main_reason",
+            f"IF(score > {_ORDINARY_BITS}, greatest({reasons}).name, NULL) AS main_reason",
             f"score > {review_above} AS needs_review",
         )
     )

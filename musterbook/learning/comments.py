@@ -18,11 +18,16 @@ SEED_WORDS = {
     "food": "food lunch dinner meal snack vegan vegetarian nuts gluten allergy allergic halal",
     "travel": "ride carpool car parking bus train ferry shuttle bike driving nearest",
     "pairing": "pair together partner friend spouse wife husband alongside",
-    "timing": "leave stay late until earlier later morning afternoon evening früh spät",
-    "paperwork": "form forms waiver certificate signature letter",
+    "timing": "leave stay late until earlier later minutes morning afternoon evening früh spät",
+    "paperwork": "form forms waiver certificate signature letter badge",
     "experience": "first beginner experienced trained season première",
     "equipment": "bring cart tools radio gloves equipment",
 }
+# Words that may happen to keep one theme's company, but say nothing about it.
+FILLER_WORDS = (
+    "about", "also", "could", "from", "have", "just", "like", "must", "need", "please", "should",
+    "thank", "thanks", "that", "then", "this", "want", "will", "with", "without", "would",
+)
 
 _CLAUSE_BREAK = r"[\r\n;!?。]+|[.,]\s+"
 # Scripts written without spaces are cut at each change between ideographs and other letters.
@@ -67,6 +72,7 @@ def comment_topics(
             ),
         )
         .where("telling AND length(word) > 3")
+        .where(~F.col("word").isin(*FILLER_WORDS))
         .selectExpr("word", "topic", "1 AS weight")
     )
     return (

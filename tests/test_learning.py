@@ -171,6 +171,8 @@ def test_comment_topics(spark, tables_of):
         "celiac lunch": {"food"},
         "a celiac meal": {"food"},
         "I am celiac": {"food"},
+        "please pair me with Cy. please pair me with Di": {"pairing"},
+        "vegan, please": {"food", "other"},
         "日陰の席を希望": {"access"},
         "🙂": {"other"},
         "well. " * 5000 + "the waiver is attached": {"other", "paperwork"},

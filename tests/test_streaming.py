@@ -12,7 +12,7 @@ from musterbook.sources.batch_tables import DELETED, AppendTable, KeyedTable
 from musterbook.sources.tables import Tables
 from musterbook.streaming.intake import SignupSessions
 from musterbook.streaming.replay import Backlog, replay
-from tests.compare import assert_same_rows, run_sql, values
+from tests.compare import assert_same_rows, run_sql, side_by_side, values
 from tests.samples import change, shift, signup
 
 QUERY_OF_JOB = {
