@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from musterbook.functions.times import MINUTES_PER_DAY, epoch_minute
 from musterbook.operators import seating
 from musterbook.operators.cleaning import keyed
-from musterbook.operators.ordering import number_rows, running, scan_in_order, sum_before
+from musterbook.operators.ordering import number_rows, running, sum_before
 from musterbook.operators.rows import repeat_rows, stack, sum_by
+from musterbook.operators.sequential import scan_in_order
 from musterbook.operators.skew import HotKeys, min_piece_rows
 from musterbook.schemas import POST, SHIFT_KEY, VENUE_DAY
 from musterbook.scratch import checkpoint, stage_table

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from musterbook.changes import feed
 from musterbook.operators import cleaning, seating
 from musterbook.operators.catalog import offers
-from musterbook.operators.skew import spread_join
+from musterbook.operators.lookup import KeyFilter
 from musterbook.operators.venues import VenueRules
 from musterbook.schemas import SHIFT_KEY, SIGNUP_CHANGES, SIGNUP_HEADERS
 from musterbook.scratch import checkpoint
@@ -39,7 +39,7 @@ class SignupStore:
         """
         batch = batch or self._rows.next_batch()
         winners = checkpoint(feed.winning_changes(changes))
-        stored = self._rows.read(before=batch, matching=winners.select("src_ord"))
+        stored = self._rows.read(before=batch, matching=KeyFilter(winners.select("src_ord")))
         previous = stored.selectExpr("src_ord", "struct(*) AS previous")
         newer = """previous.change_id IS NULL
             OR (changed_at, change_id) > (previous.changed_at, previous.change_id)"""
@@ -84,12 +84,11 @@ class RosterStore:
         A touched shift is seated afresh, because a new signup can displace an old one.
         """
         winners = checkpoint(feed.winning_changes(changes))
-        touched = checkpoint(feed.touched_shifts(export, winners, self._rules))
+        touched = KeyFilter(checkpoint(feed.touched_shifts(export, winners, self._rules)))
         changed = cleaning.prepare_signups(feed.apply_changes(export, winners), self._rules)
         rivals = cleaning.keyed(changed).select(*SHIFT_KEY, *seating.SEAT_ORDER)
         rivals, catalog = (
-            checkpoint(spread_join(rows, touched, SHIFT_KEY, "left_semi", row_id=["src_ord"]))
-            for rows in (rivals, offers(self._catalog))
+            checkpoint(touched.pick(rows, ["src_ord"])) for rows in (rivals, offers(self._catalog))
         )
         holders = seating.rank_within_shift(rivals).withColumnRenamed("src_ord", "signup_ord")
         roster = seating.number_slots(catalog).join(holders, [*SHIFT_KEY, "seat"], "left")

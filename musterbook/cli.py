@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from musterbook import plans, schemas
 from musterbook.operators.venues import VenueRules
 from musterbook.publishing import handouts, run
-from musterbook.session import build_session
+from musterbook.session import STREAMING_SETTINGS, build_session
 from musterbook.sources.datasets import FORMATS, write_dataset
 from musterbook.sources.tables import Tables
 from musterbook.streaming import intake, people, staffing
@@ -99,7 +99,7 @@ def _follow(arguments: argparse.Namespace) -> None:
     folders = {name: getattr(arguments, name) for name in inputs}
     if not all(folders.values()):
         raise argparse.ArgumentError(None, f"{arguments.job} needs --{' and --'.join(inputs)}")
-    spark = _session()
+    spark = _session(STREAMING_SETTINGS)
     streams = (
         read_arrivals(spark, folder, _STREAM_SCHEMAS[name], arguments.files_per_batch)
         for name, folder in folders.items()
@@ -122,8 +122,8 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+def _session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(settings=settings)
 
 
 def _parser() -> argparse.ArgumentParser:

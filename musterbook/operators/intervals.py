@@ -9,8 +9,9 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.ordering import max_before, running, scan_in_order, sum_before
+from musterbook.operators.ordering import max_before, running, sum_before
 from musterbook.operators.rows import stack
+from musterbook.operators.sequential import scan_in_order
 from musterbook.scratch import checkpoint
 
 

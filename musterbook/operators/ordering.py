@@ -1,36 +1,24 @@
 """Row numbers and running totals over groups of any size, up to the whole table.
 
-A window sends each group to one task. Here an oversized group is first cut into ranges of its
+A window sends each group to one task. Here an oversized group is first cut into pieces along its
 sort order. Every piece gets an ordinary window, and what the earlier pieces add up to is carried
-in. The cut points and carried totals, one per piece, become constants of the plan, so a row's
-result depends on its values alone and a retried task computes the same again.
+in. Where no group is oversized, the result is a plain window.
 
 Orders ascend with nulls last, and should end in a column that breaks all ties. The input is read
 up to twice more (to sample it, and to total the pieces), so checkpoint one that is costly or that
 could differ between reads.
 """
 
-import sys
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, groupby, islice
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, StructType
 
-from musterbook.operators.rows import compute_once
-from musterbook.operators.skew import Sample
+from musterbook.operators.pieces import PIECE, Pieces
 
 PAGE_ROWS = 10_000
 
-_PIECE = "_piece"
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_SCAN_BATCH_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Running:
@@ -82,21 +70,22 @@ def running(
     place of ``frame``. Without a group, the result is also physically in ``order``.
     """
     measured = frame if stand_in is None else stand_in
-    pieces = _Pieces.find(measured, group, order, row_id)
+    pieces = Pieces.find(measured, group, order, row_id or [*group, *order])
     if pieces is None:
         for aggregates in passes:
             frame = _add_pass(frame, group, order, aggregates, carried=None)
         return frame
 
-    frame, measured = pieces.label(frame), pieces.label(measured)
+    frame = pieces.label(frame)
+    measured = frame if stand_in is None else pieces.label(stand_in)
     if not group:
-        frame = frame.repartitionById(len(pieces.cuts) + 1, _PIECE)
+        frame = frame.repartitionById(len(pieces.cuts) + 1, PIECE)
     for aggregates in passes:
-        carried = pieces.carried_in(measured, aggregates)
-        frame = _add_pass(frame, [*group, _PIECE], order, aggregates, carried)
+        carried = _carried_in(measured, group, pieces, aggregates)
+        frame = _add_pass(frame, [*group, PIECE], order, aggregates, carried)
         if aggregates is not passes[-1]:
-            measured = _add_pass(measured, [*group, _PIECE], order, aggregates, carried)
-    return frame.drop(_PIECE)
+            measured = _add_pass(measured, [*group, PIECE], order, aggregates, carried)
+    return frame.drop(PIECE)
 
 
 def number_rows(
@@ -143,129 +132,24 @@ def top_per_group(
     return frame.withColumn(name, place).where(f"{name} <= {count}")
 
 
-def scan_in_order(
-    frame: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    scan: Callable[[Iterator[tuple]], Iterator[tuple]],
-    schema: str,
-) -> DataFrame:
-    """Run a greedy rule that no aggregate can state over each group's rows, in order.
-
-    ``scan`` gets the columns outside ``group`` as tuples and yields tuples that fit ``schema``.
-    Spark sorts and spills; rows stream through the rule and are never gathered. A group is still
-    one task's work, so callers first reduce it to a size that does not grow with the export.
-    """
-    width = len(group)
-    arranged = frame.select(*group, *(name for name in frame.columns if name not in group))
-    result = StructType([*arranged.schema[:width], *StructType.fromDDL(schema)])
-    arrow_schema = to_arrow_schema(result)
-    batch_rows = _SCAN_BATCH_ROWS
-    # Ship the rule with the task, so that executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[scan.__module__])
-
-    def scan_partition(batches):
-        rows = chain.from_iterable(
-            zip(*(column.to_pylist() for column in batch.columns)) for batch in batches
-        )
-        found = (
-            key + output
-            for key, members in groupby(rows, key=lambda row: row[:width])
-            for output in scan(member[width:] for member in members)
-        )
-        while chunk := list(islice(found, batch_rows)):
-            yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
-
-    in_order = arranged.repartition(*group).sortWithinPartitions(*group, *order)
-    return in_order.mapInArrow(scan_partition, result)
-
-
-@dataclass(frozen=True)
-class _Pieces:
-    """Sorted cut points, as JSON. Piece n starts at cut n; piece 0 is every group left whole."""
-
-    group: Sequence[str]
-    sort_key: Column
-    key_type: StructType
-    cuts: list[str]
-    # A cheap test that every row of a cut group passes, and few others do.
-    suspect: Column
-
-    @classmethod
-    def find(
-        cls,
-        frame: DataFrame,
-        group: Sequence[str],
-        order: Sequence[str],
-        row_id: Sequence[str] | None,
-    ) -> "_Pieces | None":
-        """Choose cuts for the oversized groups; None if plain windows will do."""
-        # Structs compare nulls first, so each order column follows a flag that puts them last.
-        sort_key = F.expr(
-            f"""named_struct(
-                'owner', struct({", ".join(group) or "true AS whole"}),
-                'place', struct({", ".join(f"isnull({column}), {column}" for column in order)}))"""
-        )
-        sample = Sample.of(frame, sort_key, row_id or [*group, *order])
-        described = [F.to_json(part, _EXACT_JSON) for part in ("value", "value.owner")]
-        hashed = [F.xxhash64(f"value.owner.{column}") for column in group]
-        sampled = sample.rows.orderBy("value").limit(sample.limit).select(*described, *hashed)
-        members: dict[tuple, list[str]] = {} if group else {('{"whole":true}',): []}
-        for key, *owner in sampled.collect():
-            members.setdefault(tuple(owner), []).append(key)
-
-        cuts, hot_hashes = [], []
-        for (owner, *hashes), keys in members.items():
-            if len(keys) > sample.hot_above or not group:
-                # A cut without a place sorts before every row of its group.
-                cuts.append(f'{{"owner":{owner}}}')
-                cuts.extend(keys[sample.per_piece :: sample.per_piece])
-                hot_hashes.append(hashes)
-        if not cuts:
-            return None
-
-        # Tested column by column, so that each test can sink below the parsing of the others.
-        tests = (
-            f"xxhash64({column}) IN ({', '.join(f'{value}L' for value in sorted(set(values)))})"
-            for column, values in zip(group, zip(*hot_hashes))
-        )
-        suspect = F.expr(" AND ".join(tests) or "true")
-        key_type = sample.rows.schema["value"].dataType.toNullable()
-        return cls(group, F.when(suspect, sort_key.cast(key_type)), key_type, cuts, suspect)
-
-    def label(self, frame: DataFrame) -> DataFrame:
-        """Add each row's piece, found by binary search over the cuts.
-
-        Each level of the search is a projection of its own. A loop in a higher-order function
-        would be interpreted, and there a comparison of structs costs a hundred times as much.
-        """
-        frame = frame.withColumns({"_key": self.sort_key, "_passed": F.lit(0)})
-        for height in reversed(range(len(self.cuts).bit_length())):
-            level = _constants(self.cuts[2**height - 1 :: 2 ** (height + 1)], self.key_type)
-            beyond = F.when(F.get(level, "_passed") <= F.col("_key"), 1).otherwise(0)
-            frame = frame.withColumn("_passed", F.col("_passed") * 2 + beyond)
-        owner = F.get(_constants(self.cuts, self.key_type)["owner"], F.expr("_passed - 1"))
-        piece = F.when(owner == F.col("_key.owner"), F.col("_passed")).otherwise(0)
-        return compute_once(frame, {_PIECE: piece}).drop("_key", "_passed")
-
-    def carried_in(self, labeled: DataFrame, aggregates: Mapping[str, Running]) -> Column | None:
-        """For each row, a struct of what the other pieces of its group contribute."""
-        if len(self.cuts) == 1:
-            return None
-        named = aggregates.items()
-        totals = (
-            labeled.where(self.suspect)
-            .where(f"{_PIECE} > 0")
-            .groupBy(*self.group, _PIECE)
-            .agg(*(F.expr(f"{it.function}({it.value}) AS {name}") for name, it in named))
-        )
-        # This window sees one row per piece, however large the table is.
-        siblings = [*self.group, f"{_PIECE} > 0"]
-        fields = (f"{it.over(name, siblings, [_PIECE])} AS {name}" for name, it in named)
-        carried = totals.selectExpr(_PIECE, f"struct({', '.join(fields)}) AS carried")
-        by_piece = dict(carried.select(_PIECE, F.to_json("carried", _EXACT_JSON)).collect())
-        entries = [by_piece.get(piece, "{}") for piece in range(len(self.cuts) + 1)]
-        return F.get(_constants(entries, carried.schema["carried"].dataType), _PIECE)
+def _carried_in(
+    labeled: DataFrame, group: Sequence[str], pieces: Pieces, aggregates: Mapping[str, Running]
+) -> Column | None:
+    """For each row, a struct of what the other pieces of its group contribute."""
+    if len(pieces.cuts) == 1:
+        return None
+    named = aggregates.items()
+    totals = (
+        labeled.where(pieces.suspect)
+        .where(f"{PIECE} > 0")
+        .groupBy(*group, PIECE)
+        .agg(*(F.expr(f"{it.function}({it.value}) AS {name}") for name, it in named))
+    )
+    # This window sees one row per piece, however large the table is.
+    siblings = [*group, f"{PIECE} > 0"]
+    fields = (f"{it.over(name, siblings, [PIECE])} AS {name}" for name, it in named)
+    carried = totals.selectExpr(PIECE, f"struct({', '.join(fields)}) AS carried")
+    return pieces.lookup(carried, "carried")
 
 
 def _add_pass(
@@ -287,8 +171,3 @@ def _add_pass(
 
 def _parsed(columns: Mapping[str, str]) -> dict[str, Column]:
     return {name: F.expr(sql) for name, sql in columns.items()}
-
-
-def _constants(documents: Sequence[str], element: DataType) -> Column:
-    """An array from JSON documents, which the optimizer folds into one literal."""
-    return F.from_json(F.lit(f"[{','.join(documents)}]"), ArrayType(element), _EXACT_JSON)

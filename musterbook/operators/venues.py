@@ -16,7 +16,8 @@ from musterbook.operators.rows import compute_once
 from musterbook.operators.skew import spread_join
 from musterbook.session import shuffle_partitions
 
-MAX_INLINE_RULES = 256
+# With many more, the generated method would be too long for the JVM to compile.
+MAX_INLINE_RULES = 128
 
 _VENUE_COLUMNS = ("location", "location_key", "roster_location")
 _RULE_COLUMNS = ("rule_no", *_VENUE_COLUMNS)

@@ -4,14 +4,15 @@ Each batch is a folder of its own and counts once Spark has marked it complete.
 batch again does nothing, which is what lets a stopped job replay its last batch.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from musterbook.operators.lookup import KeyFilter
 from musterbook.operators.ordering import top_per_group
-from musterbook.operators.skew import spread_join
 from musterbook.sources import files
 from musterbook.sources.datasets import read_dataset, write_dataset
 
@@ -27,11 +28,11 @@ class AppendTable:
         self._path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The complete batches in order, or those of them below ``before``."""
+    def batches(self, before: int | None = None, after: int = -1) -> list[int]:
+        """The complete batches in order, or those of them strictly between two numbers."""
         names = files.list_names(self._spark, self._path)
         numbers = [int(name.removeprefix("batch-")) for name in names if name.startswith("batch-")]
-        return [n for n in numbers if (before is None or n < before) and self.has(n)]
+        return [n for n in numbers if after < n < (before or math.inf) and self.has(n)]
 
     def has(self, batch: int) -> bool:
         """Whether this batch is complete."""
@@ -86,7 +87,7 @@ class KeyedTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Store the initial contents as batch 0, unless that has been done."""
-        self._snapshots.append(rows, 0)
+        self._snapshot(rows, 0)
 
     def next_batch(self) -> int:
         """The number after that of the last batch applied."""
@@ -97,31 +98,24 @@ class KeyedTable:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         self._changes.append(rows.withColumns({DELETED: deleted, "_batch": F.lit(batch)}), batch)
         if batch % self._compact_every == 0:
-            self._snapshots.append(self.read(before=batch + 1), batch)
+            self._snapshot(self.read(before=batch + 1), batch)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The contents now, or as they were ``before`` a batch.
-
-        ``matching`` holds distinct values of some key columns; only their rows are returned.
-        """
+    def read(self, before: int | None = None, matching: KeyFilter | None = None) -> DataFrame:
+        """The contents now or ``before`` a batch; ``matching`` filters on some key columns."""
         snapshot = self._snapshots.batches(before)[-1:]
-        newer = [n for n in self._changes.batches(before) if not snapshot or n > snapshot[0]]
-        rows = self._snapshots.read(snapshot)
-        if snapshot:
-            rows = self._restrict(rows, matching)
+        newer = self._changes.batches(before, after=max(snapshot, default=0))
+        rows, changes = self._snapshots.read(snapshot), self._changes.read(newer)
+        if matching:
+            rows, changes = matching.pick(rows, self._key), matching.pick(changes, self._key)
+        columns = self._snapshots.schema.names
         if not newer:
-            return rows
-        changes = self._restrict(self._changes.read(newer), matching)
+            return rows.select(*columns)
         latest = changes
         if len(newer) > 1:
             latest = top_per_group(changes, self._key, [F.desc("_batch")], 1, "_recency")
-        columns = self._snapshots.schema.names
         untouched = rows.join(changes, self._key, "left_anti").select(*columns)
         return untouched.union(latest.where(f"NOT {DELETED}").select(*columns))
 
-    def _restrict(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
-        if matching is None:
-            return rows
-        if set(matching.columns) == set(self._key):
-            return rows.join(matching, self._key, "left_semi")
-        return spread_join(rows, matching, matching.columns, "left_semi", row_id=self._key)
+    def _snapshot(self, rows: DataFrame, batch: int) -> None:
+        # In key order, so that a lookup can skip row groups by their statistics.
+        self._snapshots.append(rows.sortWithinPartitions(*self._key), batch)

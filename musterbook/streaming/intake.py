@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from musterbook.changes import feed
 from musterbook.operators import cleaning, quality
 from musterbook.operators.intervals import label_runs
+from musterbook.operators.lookup import KeyFilter
 from musterbook.operators.rows import stack
 from musterbook.operators.skew import spread_join
 from musterbook.operators.venues import VenueRules
@@ -121,7 +122,8 @@ class SignupSessions(LiveJob):
             F.max("second").alias("span_end"),
             F.count("*").alias("signups"),
         )
-        stored = self._sessions.read(before=batch, matching=rows.select("address").distinct())
+        addresses = KeyFilter(rows.select("address").distinct())
+        stored = self._sessions.read(before=batch, matching=addresses)
         spans = checkpoint(stack(stored, arrived).withColumn("stored", F.isnull("period")))
         labeled = label_runs(spans, ["address"], "stored", self._gap_seconds)
         # A stored session that no longer begins a run has been absorbed, and its key must go.
@@ -178,17 +180,21 @@ class QuickCancellations(LiveJob):
         return stack(signups, cancels)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        earlier_cancels = self._cancels.read(self._cancels.batches(before=batch))
-        delivered = rows.where("change_id IS NOT NULL").select(*earlier_cancels.columns).distinct()
-        self._cancels.append(delivered.join(earlier_cancels, "change_id", "left_anti"), batch)
+        cancels = rows.where("change_id IS NOT NULL").select(*self._cancels.schema.names)
+        self._cancels.append(cancels.distinct(), batch)
         self._signups.append(rows.where("signed_at IS NOT NULL"), batch)
 
-        # A pair is found in the batch that brings its later half, and so exactly once.
-        signups_so_far = self._signups.read(self._signups.batches(before=batch + 1))
-        pairs = stack(
-            spread_join(self._cancels.read([batch]), signups_so_far, ["src_ord"]),
-            spread_join(earlier_cancels, self._signups.read([batch]), ["src_ord"]),
+        named = KeyFilter(rows.select("src_ord").distinct())
+        cancels, signups, reported = (
+            named.pick(table.read(table.batches(before)))
+            for table, before in [
+                (self._cancels, batch + 1),
+                (self._signups, batch + 1),
+                (self._matches, batch),
+            ]
         )
+        unreported = checkpoint(cancels.distinct().join(reported, "change_id", "left_anti"))
+        pairs = spread_join(unreported, signups, ["src_ord"])
         held = "(unix_micros(cancelled_at) - unix_micros(signed_at))"
         quick = pairs.where(f"{held} BETWEEN 0 AND {self._within_micros}")
         self._matches.append(quick.selectExpr("*", f"{held} div 1000000 AS seconds_held"), batch)

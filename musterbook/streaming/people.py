@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from musterbook.changes.stores import SignupStore
 from musterbook.operators.cleaning import clean_signups
+from musterbook.operators.lookup import KeyFilter
 from musterbook.operators.rows import sum_by
 from musterbook.schemas import PERSON
 from musterbook.scratch import checkpoint
@@ -67,7 +68,8 @@ class ShirtCounts(LiveJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        so_far = self._counts.read(before=batch, matching=rows.select("shirt_size").distinct())
+        sizes = KeyFilter(rows.select("shirt_size").distinct())
+        so_far = self._counts.read(before=batch, matching=sizes)
         self._counts.upsert(sum_by(["shirt_size"], so_far, rows), batch)
 
     def result(self) -> DataFrame:
@@ -106,7 +108,7 @@ class Workload(LiveJob):
         gained = self._credit(effective.where(live), "+")
         lost = self._credit(effective.select("previous.*").where(live), "-")
         moved = checkpoint(sum_by(PERSON, gained, lost))
-        so_far = self._workload.read(before=batch, matching=moved.select(*PERSON))
+        so_far = self._workload.read(before=batch, matching=KeyFilter(moved.select(*PERSON)))
         totals = sum_by(PERSON, so_far, moved)
         self._workload.upsert(totals.withColumn(DELETED, F.expr("signups = 0")), batch)
 

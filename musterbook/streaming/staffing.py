@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators import cleaning, seating
+from musterbook.operators.lookup import KeyFilter
 from musterbook.operators.rows import stack, sum_by
 from musterbook.operators.skew import spread_join
 from musterbook.operators.venues import VenueRules
@@ -45,11 +46,13 @@ class CoverageBoard(LiveJob):
         return sum_by(SHIFT_KEY, seating.demand(cleaning.prepare_signups(export, self._rules)))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        now = checkpoint(seating.split_demand(rows.join(self._capacity, _KEY)))
-        before = self._shifts.read(before=batch, matching=now.select(*SHIFT_KEY))
+        shifts = KeyFilter(rows.select(*SHIFT_KEY))
+        days = KeyFilter(rows.select(*VENUE_DAY).distinct())
+        now = checkpoint(seating.split_demand(rows.join(shifts.pick(self._capacity), _KEY)))
+        before = self._shifts.read(before=batch, matching=shifts)
         board = sum_by(
             VENUE_DAY,
-            self._board.read(before=batch, matching=now.select(*VENUE_DAY).distinct()),
+            self._board.read(before=batch, matching=days),
             now.select(*VENUE_DAY, "filled_slots", "waiting"),
             before.selectExpr(*VENUE_DAY, "-filled_slots AS filled_slots", "-waiting AS waiting"),
         )
@@ -92,10 +95,11 @@ class LiveRoster(LiveJob):
         return signups.select(*SHIFT_KEY, *seating.SEAT_ORDER)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        holders = self._holders.read(before=batch, matching=rows.select(*SHIFT_KEY).distinct())
+        shifts = KeyFilter(rows.select(*SHIFT_KEY).distinct())
+        holders = self._holders.read(before=batch, matching=shifts)
         rivals = checkpoint(stack(rows, holders.selectExpr(*rows.columns, "seat AS old_seat")))
         moved = seating.rank_within_shift(rivals).where("seat IS DISTINCT FROM old_seat")
-        self._holders.upsert(moved.join(self._slots, [*SHIFT_KEY, "seat"]), batch)
+        self._holders.upsert(moved.join(shifts.pick(self._slots), [*SHIFT_KEY, "seat"]), batch)
 
     def result(self) -> DataFrame:
         return self._holders.read().selectExpr(
@@ -126,8 +130,9 @@ class FullShiftAlerts(LiveJob):
         return signups.select(*SHIFT_KEY, "src_ord", "signed_at")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        still_open = self._room.read(before=batch).where("free > 0")
-        reached = checkpoint(sum_by(SHIFT_KEY, seating.demand(rows)).join(still_open, _KEY))
+        arrived = sum_by(SHIFT_KEY, seating.demand(rows))
+        room = self._room.read(before=batch, matching=KeyFilter(arrived.select(*SHIFT_KEY)))
+        reached = checkpoint(arrived.join(room.where("free > 0"), _KEY))
         filling = spread_join(rows, reached.where("signups >= free"), _KEY, row_id=["src_ord"])
         last_in = seating.rank_within_shift(filling, ["src_ord"]).where("seat = free")
         self.alerts.append(

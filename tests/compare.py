@@ -1,9 +1,10 @@
 """Running jobs, and comparing their results with the same question put to DuckDB."""
 
+import io
 import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -60,6 +61,13 @@ def values(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in records(frame.select(*columns) if columns else frame)]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(frame: DataFrame, expected: pa.Table | list[dict]) -> None:
     """The same columns and the same rows in any order, with doubles equal to nine digits."""
     if isinstance(expected, pa.Table):

@@ -6,10 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from musterbook.operators.lookup import KeyFilter
 from musterbook.operators.ordering import max_before, min_after, number_rows, running, sum_before
 from musterbook.operators.rows import repeat_rows
 from musterbook.operators.skew import HotKeys, spread_join
-from tests.compare import setting, values
+from musterbook.scratch import stage_table
+from tests.compare import plan_of, setting, values
 
 ROWS = 600_000
 
@@ -88,6 +90,17 @@ def test_salting_refuses_joins_that_keep_the_copied_side(spark):
         spread_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
+@pytest.mark.parametrize("allowance", [10**6, 10])
+def test_keys_are_broadcast_only_if_they_fit(spark, split_groups, allowance):
+    table = stage_table(spark.range(90).selectExpr("id", "IF(id < 30, 40, id) AS key"))
+    keys = spark.sql("VALUES (40L), (42L), (500L), (NULL) AS wanted (key)")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        picked = KeyFilter(keys, allowance).pick(table)
+        assert sorted(values(picked, "id")) == [(n,) for n in [*range(30), 40, 42]]
+        assert ("BroadcastHashJoin" in plan_of(picked)) == (allowance > 10)
+        assert "GreaterThanOrEqual(key,40)" in plan_of(picked)
+
+
 def test_one_huge_count_is_repeated_by_many_tasks(spark):
     counts = spark.sql("VALUES (-1, 200000), (2, 0), (3, -4), (4, NULL), (5, 1) AS counts (key, n)")
     copies = repeat_rows(counts, "n", "copy", ["key"])

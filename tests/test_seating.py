@@ -7,10 +7,10 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from musterbook.operators import reports, seating
-from musterbook.operators.venues import VenueRules
+from musterbook.operators.venues import MAX_INLINE_RULES, VenueRules
 from musterbook.plans.reports import queries
 from musterbook.sources.tables import Tables
-from tests.compare import values
+from tests.compare import plan_of, values
 from tests.samples import clock, shift, signup
 
 STARTS = st.sampled_from([540, 600, 780])
@@ -77,7 +77,7 @@ def test_visible_views_leave_out_private_columns(spark, small_tables):
     assert not {"email", "phone", "comment"} & set(roster.columns)
 
 
-@pytest.mark.parametrize("inline_limit", [256, 1])
+@pytest.mark.parametrize("inline_limit", [MAX_INLINE_RULES, 1])
 def test_rule_order_decides_and_keywords_are_literal(spark, tables_of, split_groups, inline_limit):
     keywords = ["Arena", "Hotel", "St. +", "it's \\${x}", "𠮷"]
     venues = {
@@ -99,7 +99,7 @@ def test_rule_order_decides_and_keywords_are_literal(spark, tables_of, split_gro
     assert Counter(found) == dict.fromkeys(venues.items(), 9)
 
 
-@pytest.mark.parametrize("inline_limit", [256, 1])
+@pytest.mark.parametrize("inline_limit", [MAX_INLINE_RULES, 1])
 def test_an_empty_keyword_matches_every_task(spark, tables_of, inline_limit):
     folder = tables_of(
         venue_rules=[
@@ -114,22 +114,17 @@ def test_an_empty_keyword_matches_every_task(spark, tables_of, inline_limit):
     assert found == [("Arena", 2), ("Rest", 1), ("Rest", 1), (None, 0)]
 
 
-def plan_of(frame, capsys) -> str:
-    frame.explain("formatted")
-    return capsys.readouterr().out
-
-
 @pytest.mark.parametrize(
     "query", [queries.assign_seats, queries.checkin_roster, queries.signup_log]
 )
-def test_plans_stay_distributed_and_in_the_jvm(spark, small_tables, capsys, query):
-    plan = plan_of(query(spark, small_tables), capsys)
+def test_plans_stay_distributed_and_in_the_jvm(spark, small_tables, query):
+    plan = plan_of(query(spark, small_tables))
     for unwanted in ("Python", "CartesianProduct", "NestedLoop", "SinglePartition"):
         assert unwanted not in plan
 
 
-def test_coverage_needs_no_join_and_no_free_text(spark, small_tables, capsys):
-    plan = plan_of(queries.coverage_report(spark, small_tables), capsys)
+def test_coverage_needs_no_join_and_no_free_text(spark, small_tables):
+    plan = plan_of(queries.coverage_report(spark, small_tables))
     assert "Join" not in plan
     assert "PushedFilters: [IsNotNull(who)]" in plan
     assert "comment" not in plan and "description" not in plan
