@@ -6,7 +6,7 @@ look for such keys themselves, in a sample of bounded size. The sample only stee
 processed. It never decides which rows are in a result.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -86,14 +86,22 @@ class HotKeys:
             raise ValueError(f"a salted join would repeat unmatched rows in a {how} join")
         if not self.lanes:
             return skewed.join(other, list(self.keys), how)
-        key = _hash_of(self.keys)
-        hot = ", ".join(f"{hashed}L" for hashed in self.lanes)
-        widths = ", ".join(f"{hashed}L, {lanes}L" for hashed, lanes in self.lanes.items())
-        lanes = f"IF({key} IN ({hot}), map({widths})[{key}], 1L)"
+        lanes = self._lanes_of_row()
         salted = skewed.withColumn("_lane", F.pmod(F.hash(*self.row_id), F.expr(lanes)))
-        copied = other.withColumn("_lane", F.expr(f"explode(sequence(0L, {lanes} - 1))"))
+        copied = other.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes} - 1))"))
         return salted.join(copied, [*self.keys, "_lane"], how).drop("_lane")
 
+    def _lanes_of_row(self) -> str:
+        # Widths go up to powers of two, so that thousands of hot keys need only a few set lookups.
+        by_width = defaultdict(list)
+        for hashed, lanes in self.lanes.items():
+            by_width[1 << (lanes - 1).bit_length()].append(f"{hashed}L")
+        cases = (
+            f"WHEN {_hash_of(self.keys)} IN ({', '.join(hashes)}) THEN {width}"
+            for width, hashes in sorted(by_width.items())
+        )
+        return f"CASE {' '.join(cases)} ELSE 1 END"
+
 
 def spread_join(
     skewed: DataFrame,

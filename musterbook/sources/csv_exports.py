@@ -7,6 +7,7 @@ are padded with nulls. A file that lacks a required header is refused as a whole
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructType
@@ -27,6 +28,7 @@ MISSING_MARKS = (
 )
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+_NO_CONTENT = "no content"
 _NUMBER_READERS = {DoubleType(): plain_decimal, IntegerType(): whole_number}
 
 
@@ -110,7 +112,18 @@ def read_folder(
 
     order = ["file", "record_no"]
     rows = _bind(number_rows(checkpoint(records), order, name="src_ord"), ["src_ord"], layout)
-    return Ingested(stage_table(rows), files.where("reason IS NOT NULL").select("file", "reason"))
+    refused = stack(files.where("reason IS NOT NULL"), _files_of_no_bytes(listing))
+    return Ingested(stage_table(rows), refused.select("file", "reason"))
+
+
+def _files_of_no_bytes(listing: DataFrame) -> DataFrame:
+    """Spark lists such files but gives them no row, so a failed upload would pass unnoticed."""
+    paths = pa.array((it.replace(":///", ":/", 1) for it in listing.inputFiles()), pa.string())
+    return (
+        listing.sparkSession.createDataFrame(pa.table({"file": paths}))
+        .join(listing.selectExpr("_metadata.file_path AS file"), "file", "left_anti")
+        .withColumn("reason", F.lit(_NO_CONTENT))
+    )
 
 
 def _check_headers(files: DataFrame, layout: Layout) -> DataFrame:
@@ -129,7 +142,7 @@ def _check_headers(files: DataFrame, layout: Layout) -> DataFrame:
             "places": F.expr(
                 f"transform(array({wanted}), name -> CAST(array_position(names, name) - 1 AS int))"
             ),
-            "reason": F.expr(f"IF(header = '', 'no content', 'missing headers: ' || {lacking})"),
+            "reason": F.expr(f"IF(header = '', '{_NO_CONTENT}', 'missing headers: ' || {lacking})"),
         },
     )
 

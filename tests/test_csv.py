@@ -111,7 +111,9 @@ def test_stray_quotes_and_very_long_fields(spark, tmp_path, whole_file_bytes):
     quoted = long_text.replace('"', '""')
     body = f'6" nails,x\n"a,\nb,",7" too\n"\n,","\n"\n \n"{quoted}",lone\rreturn'
     (tmp_path / "odd [1] name.csv").write_text(f"{CATALOG_HEADER}\n{body}", newline="")
+    (tmp_path / "100% empty.csv").touch()
     read = csv_exports.read_folder(spark, str(tmp_path), SHIFT_CATALOG, whole_file_bytes)
+    assert values(read.refused) == [(f"file:{tmp_path}/100%25%20empty.csv", "no content")]
     assert values(read.rows.orderBy("src_ord"), "task", "location") == [
         ('6" nails', "x"),
         ("a,\nb,", '7" too'),
