@@ -1,4 +1,4 @@
-"""Each volunteer's own schedule: clashes, stretches on duty and itineraries."""
+"""Each volunteer's own schedule: clashes, stretches on duty, confirmed hours and itineraries."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from musterbook.operators import intervals, seating
 from musterbook.operators.cleaning import format_shift_times, keyed, spanned
 from musterbook.operators.ordering import PAGE_ROWS, paginate
 from musterbook.schemas import PERSON
+from musterbook.scratch import checkpoint
 
 
 def double_bookings(claimed: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def duty_stretches(claimed: DataFrame, max_pause_minutes: int = 15) -> DataFrame
             F.min("src_ord").alias("first_ord"),
             F.max("span_end").alias("run_end"),
             F.count("*").alias("signups"),
-            F.expr("sum(greatest(0, span_end - greatest(span_start, reach))) AS duty_minutes"),
+            F.sum("newly_covered").alias("duty_minutes"),
         )
         .select(
             "first_ord",
@@ -54,6 +55,28 @@ def conflict_free_schedule(claimed: DataFrame) -> DataFrame:
     return chosen.select("src_ord", "kept", "blocked_by")
 
 
+def service_records(signups: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The hours that can be confirmed for each person and season.
+
+    Only seated signups with a check-in count, by their clocks, and overlapping ones count once.
+    """
+    attended = seating.queue_signups(keyed(signups), catalog).where(
+        "seated AND checkin_raw IS NOT NULL"
+    )
+    group = [*PERSON, "season"]
+    spans = spanned(attended).select("src_ord", *group, "shift_date", "span_start", "span_end")
+    return (
+        intervals.label_runs(checkpoint(spans), group, "src_ord", max_gap=0)
+        .groupBy(*group)
+        .agg(
+            F.count("*").alias("shifts"),
+            F.min("shift_date").alias("first_day"),
+            F.max("shift_date").alias("last_day"),
+            F.expr("sum(newly_covered) / 60 AS confirmed_hours"),
+        )
+    )
+
+
 def itinerary_pages(
     signups: DataFrame, catalog: DataFrame, page_rows: int = PAGE_ROWS
 ) -> DataFrame:

@@ -1,11 +1,12 @@
 """Where and when slots are filled or open, and who turned up for them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions import times
+from musterbook.functions.text import sql_text
 from musterbook.operators import seating
 from musterbook.operators.cleaning import keyed, spanned
 from musterbook.operators.ordering import max_before, running, sum_before, top_per_group
@@ -13,6 +14,9 @@ from musterbook.operators.rows import sum_by
 from musterbook.schemas import PERSON, POST, SHIFT_KEY, VENUE_DAY
 from musterbook.scratch import checkpoint
 
+# When each meal opens and closes, in minutes after midnight.
+MEALS = {"breakfast": (360, 480), "lunch": (720, 780), "dinner": (1080, 1140)}
+
 
 def staffing_timeline(signups: DataFrame, catalog: DataFrame, step_minutes: int = 15) -> DataFrame:
     """Slots needed and filled at each venue at every quarter hour that some slot covers."""
@@ -149,6 +153,25 @@ def fill_curve(
     )
 
 
+def meal_counts(
+    signups: DataFrame, catalog: DataFrame, meals: Mapping[str, tuple[int, int]] = MEALS
+) -> DataFrame:
+    """Distinct seated persons whose own span overlaps each mealtime, per day and venue."""
+    sittings = ", ".join(
+        f"{sql_text(meal)}, date_add(shift_date, {days_on}), {opens}, {closes}"
+        for meal, (opens, closes) in meals.items()
+        for days_on in (0, 1)
+    )
+    midnight = f"unix_date(meal_date) * {times.MINUTES_PER_DAY}L"
+    return (
+        spanned(seating.queue_signups(keyed(signups), catalog).where("seated"))
+        .selectExpr("*", f"stack({2 * len(meals)}, {sittings}) AS (meal, meal_date, opens, closes)")
+        .where(f"span_start < {midnight} + closes AND {midnight} + opens < span_end")
+        .groupBy("meal_date", "location_key", "meal")
+        .agg(F.count_distinct(*PERSON).alias("portions"))
+    )
+
+
 def attendance_report(signups: DataFrame, catalog: DataFrame, late_minutes: int = 10) -> DataFrame:
     """No-shows and late arrivals among seated volunteers, per day and venue.
 

@@ -75,6 +75,24 @@ def predict_no_shows(signups: DataFrame, season: int, folder: str) -> DataFrame:
     return scored.selectExpr("src_ord", "label = 1 AS no_show", "estimate AS risk")
 
 
+def expected_turnout(signups: DataFrame, catalog: DataFrame, risks: DataFrame) -> DataFrame:
+    """How many of each shift's seated volunteers should come, given :func:`predict_no_shows`.
+
+    ``stand_ins`` is how many from its waiting list to invite in place of the likely no-shows.
+    """
+    scored = seating.queue_signups(keyed(signups), catalog).join(risks, "src_ord")
+    return (
+        scored.where("slots > 0")
+        .groupBy(*SHIFT_KEY, "slots")
+        .agg(
+            F.count_if("seated").alias("seated"),
+            F.expr("count_if(NOT seated) AS waiting"),
+            F.expr("sum(IF(seated, 1 - risk, 0)) AS expected_present"),
+        )
+        .withColumn("stand_ins", F.expr("least(waiting, floor(seated - expected_present + 0.5))"))
+    )
+
+
 def forecast_shift_fill(
     signups: DataFrame, catalog: DataFrame, season: int, folder: str
 ) -> DataFrame:

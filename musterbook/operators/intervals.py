@@ -18,7 +18,8 @@ from musterbook.scratch import checkpoint
 def label_runs(spans: DataFrame, group: Sequence[str], tiebreak: str, max_gap: int) -> DataFrame:
     """Chain spans that start at most ``max_gap`` after the latest end so far into runs.
 
-    Adds ``run_start``, which names the run, and ``reach``, the latest end of earlier spans.
+    Adds ``run_start``, which names the run, and ``newly_covered``, the length of the part that no
+    earlier span covers.
     """
     opening = f"IF(reach IS NULL OR span_start > reach + {max_gap}, span_start, NULL)"
     swept = running(
@@ -28,7 +29,11 @@ def label_runs(spans: DataFrame, group: Sequence[str], tiebreak: str, max_gap: i
         {"reach": max_before("span_end")},
         {"run_start": max_before(opening)},
     )
-    return swept.withColumn("run_start", F.expr(f"coalesce({opening}, run_start)"))
+    return swept.selectExpr(
+        *spans.columns,
+        f"coalesce({opening}, run_start) AS run_start",
+        "greatest(0, span_end - greatest(span_start, reach)) AS newly_covered",
+    )
 
 
 def count_overlaps(spans: DataFrame, group: Sequence[str], row_id: str) -> DataFrame:

@@ -125,8 +125,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``name``.
 
-    Spark trims every group to ``count`` rows per map task before it shuffles, so a hot group is
-    no burden.
+    For a ``count`` up to 1,000, Spark trims every group in each map task before it shuffles, so
+    a hot group is no burden.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return frame.withColumn(name, place).where(f"{name} <= {count}")

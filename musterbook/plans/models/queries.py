@@ -18,6 +18,15 @@ def predict_no_shows(
     return forecasts.predict_no_shows(Tables(spark, data_dir).signups, season, output)
 
 
+def expected_turnout(
+    spark: SparkSession, data_dir: str, output: str | None = None, season: int = SEASON
+) -> DataFrame:
+    """How many will really come to each of the season's shifts, and how many stand-ins to ask."""
+    tables, risks = Tables(spark, data_dir), predict_no_shows(spark, data_dir, output, season)
+    coming = tables.signups.where(f"season >= {season}")
+    return forecasts.expected_turnout(coming, tables.catalog, risks)
+
+
 def forecast_shift_fill(
     spark: SparkSession, data_dir: str, output: str | None = None, season: int = SEASON
 ) -> DataFrame:

@@ -42,6 +42,11 @@ def attendance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return staffing.attendance_report(*_signups_and_catalog(spark, data_dir))
 
 
+def meal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many breakfasts, lunches and dinners each venue needs each day."""
+    return staffing.meal_counts(*_signups_and_catalog(spark, data_dir))
+
+
 def first_come_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who would be seated if the earliest signup won, beside who is now."""
     return seating_rules.first_come_assignment(*_signups_and_catalog(spark, data_dir))

@@ -103,13 +103,13 @@ cleaned AS (
         replace(lower(nullif(trim(requester, blanks), '')), 'ß', 'ss') AS recruiter,
         regexp_extract_all(signup_raw, '[^ \t-\r]+')[1] AS signup_date,
         regexp_extract_all(signup_raw, '[^ \t-\r]+')[2] AS signup_time,
-        CASE WHEN regexp_full_match(signup_raw, moment)
+        CASE WHEN regexp_full_match(signup_raw, moment_pattern)
             THEN try_strptime(signup_raw, '%Y/%m/%d %H:%M:%S') END AS signed_at,
-        CASE WHEN regexp_full_match(checkin_raw, moment)
+        CASE WHEN regexp_full_match(checkin_raw, moment_pattern)
             THEN try_strptime(checkin_raw, '%Y/%m/%d %H:%M:%S') END AS checked_in_at
     FROM (
         SELECT *, concat(' ', chr(9), chr(10), chr(11), chr(12), chr(13)) AS blanks,
-            '\d{4}/\d\d/\d\d \d\d:\d\d:\d\d' AS moment
+            '\d{4}/\d\d/\d\d \d\d:\d\d:\d\d' AS moment_pattern
         FROM timed WHERE who IS NOT NULL
     ) t
 ),

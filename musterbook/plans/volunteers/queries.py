@@ -38,6 +38,12 @@ def lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return volunteers.lead_time_percentiles(Tables(spark, data_dir).claimed)
 
 
+def service_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours that a coordinator can sign for on each person's school or employer form."""
+    tables = Tables(spark, data_dir)
+    return schedules.service_records(tables.signups, tables.catalog)
+
+
 def itinerary_pages(spark: SparkSession, data_dir: str, page_rows: int = 50) -> DataFrame:
     """Itineraries cut to the length of one mail, so that even a desk account's can be sent."""
     tables = Tables(spark, data_dir)

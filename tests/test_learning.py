@@ -9,6 +9,7 @@ import pytest
 
 from musterbook.learning.segments import FEATURES
 from musterbook.plans.models import queries
+from musterbook.schemas import SHIFT_KEY
 from tests import samples
 from tests.compare import facts, records, values
 from tests.samples import shift, signup
@@ -31,6 +32,19 @@ def test_no_shows(spark, medium_tables, tmp_path):
     assert reported(tmp_path)["area_under_roc"] == pytest.approx(area, abs=0.01)
 
 
+def test_expected_turnout(spark, medium_tables):
+    forecast = queries.expected_turnout(spark, medium_tables).toPandas()
+    outcome = f"""SELECT {", ".join(SHIFT_KEY)}, count(*) AS seated, count(checkin_raw) AS came
+        FROM claimed WHERE claimed.seated AND season >= 2026 GROUP BY ALL"""
+    actual = pd.DataFrame(facts(medium_tables, outcome))
+    both = forecast.merge(actual, on=[*SHIFT_KEY, "seated"])
+    assert len(both) == len(forecast) == len(actual)
+    assert both.expected_present.sum() == pytest.approx(both.came.sum(), rel=0.05)
+    assert both.stand_ins.between(0, both.waiting).all()
+    as_seated, topped_up = both.slots - both.came, both.slots - both.came - both.stand_ins
+    assert topped_up.abs().sum() < as_seated.abs().sum()
+
+
 def test_shift_fill(spark, medium_tables, tmp_path):
     scored = queries.forecast_shift_fill(spark, medium_tables, str(tmp_path)).toPandas()
     past = "SELECT avg(filled_slots / slots) AS fill FROM shift_status WHERE slots > 0"
