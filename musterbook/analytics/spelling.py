@@ -80,23 +80,7 @@ def similar_display_names(
         .repartition(shuffle_partitions(export.sparkSession), "name")
         .distinct()
     )
-    hashes = F.transform(substrings("name", _PIECE_LENGTH), lambda piece: F.xxhash64(piece))
-    mask = "aggregate(hashes, 0L, (bits, hash) -> bits | shiftleft(1L, CAST(hash & 63 AS int)))"
-    members = checkpoint(
-        names.withColumn("hashes", hashes).select(
-            "name",
-            F.size("hashes").alias("size"),
-            F.expr(mask).alias("mask"),
-            _band_hashes(F.col("hashes"), bands, hashes_per_band).alias("buckets"),
-        )
-    ).selectExpr("name", "size", "mask", "explode(buckets) AS bucket")
-    shared = members.groupBy("bucket").count().where("count > 1")
-    members = checkpoint(spread_join(members, shared, ["bucket"], row_id=["name"]))
-    crowded = members.where(f"count > {_SMALL_BUCKET}").drop("count")
-    members = members.where(f"count <= {_SMALL_BUCKET}").drop("count")
-    if not crowded.isEmpty():
-        members = stack(members, checkpoint(_split_by_rare_pieces(crowded, threshold)))
-
+    members = _shared_buckets(names, threshold, bands, hashes_per_band)
     first, second = (
         members.withColumnsRenamed({it: f"{it}_{side}" for it in ("name", "size", "mask")})
         for side in "ab"
@@ -118,6 +102,28 @@ def similar_display_names(
     )
 
 
+def _shared_buckets(
+    names: DataFrame, threshold: float, bands: int, hashes_per_band: int
+) -> DataFrame:
+    """Each name in every ``bucket`` that holds another, with its pieces' ``size`` and ``mask``."""
+    hashes = F.transform(substrings("name", _PIECE_LENGTH), lambda piece: F.xxhash64(piece))
+    mask = "aggregate(hashes, 0L, (bits, hash) -> bits | shiftleft(1L, CAST(hash & 63 AS int)))"
+    signed = names.withColumn("hashes", hashes).select(
+        "name",
+        F.size("hashes").alias("size"),
+        F.expr(mask).alias("mask"),
+        _band_hashes(F.col("hashes"), bands, hashes_per_band).alias("buckets"),
+    )
+    placed = checkpoint(signed).selectExpr("name", "size", "mask", "explode(buckets) AS bucket")
+    shared = placed.groupBy("bucket").count().where("count > 1")
+    members = checkpoint(spread_join(placed, shared, ["bucket"], row_id=["name"]))
+    small = members.where(f"count <= {_SMALL_BUCKET}").drop("count")
+    crowded = members.where(f"count > {_SMALL_BUCKET}").drop("count")
+    if crowded.isEmpty():
+        return small
+    return stack(small, checkpoint(_split_by_rare_pieces(crowded, threshold)))
+
+
 def _band_hashes(piece_hashes: Column, bands: int, hashes_per_band: int) -> Column:
     """One bucket per band for each non-empty set of hashes, computed on whole Arrow batches."""
     shape = (bands, hashes_per_band)

@@ -10,15 +10,16 @@ from musterbook.functions.times import MINUTES_PER_DAY, epoch_minute
 from musterbook.operators import seating
 from musterbook.operators.cleaning import keyed
 from musterbook.operators.ordering import number_rows, running, sum_before
-from musterbook.operators.rows import repeat_rows, stack, sum_by
+from musterbook.operators.rows import join_ranges, stack, sum_by
 from musterbook.operators.sequential import scan_in_order
 from musterbook.operators.skew import HotKeys, min_piece_rows
-from musterbook.schemas import POST, SHIFT_KEY, VENUE_DAY
+from musterbook.schemas import POST, VENUE_DAY
 from musterbook.scratch import checkpoint, stage_table
 
 _ORIGIN = (*VENUE_DAY, "start_min")
 # The open slots of one venue, day and start, whatever their task.
 _POOL = (*VENUE_DAY, "new_start_min")
+# A venue's day with more waiting signups than this many pieces is not left to one task.
 _PIECES_PER_SCAN = 8
 
 
@@ -47,11 +48,8 @@ def reallocate(waiting: DataFrame, openings: DataFrame, reach_minutes: int) -> D
     pools = sum_by(_POOL, openings.drop("new_task_key"))
 
     stacked = running(openings, _POOL, ["new_task_key"], {"before": sum_before("open_slots")})
-    slots = repeat_rows(stacked, "open_slots", "slot", [*_POOL, "new_task_key"]).selectExpr(
-        *_POOL, "new_task_key", "before + slot AS place"
-    )
-    chosen = _choose_pools(waiting, pools, reach_minutes)
-    taken = chosen.join(slots.hint("merge"), [*_POOL, "place"])
+    tasks = stacked.selectExpr("*", "before + 1 AS first_no", "before + open_slots AS last_no")
+    taken = join_ranges(_choose_pools(waiting, pools, reach_minutes), tasks, _POOL, "place")
     return waiting.join(taken, "turn", "left").select("turn", "new_start_min", "new_task_key")
 
 
@@ -85,7 +83,7 @@ def _choose_pools(waiting: DataFrame, pools: DataFrame, reach_minutes: int) -> D
 
 
 def _choose_in_turn(waiting: DataFrame, pools: DataFrame, reach_minutes: int) -> DataFrame:
-    """Play each venue's day through on one task."""
+    """Play each venue's day through on one task. Pools have no turn, and so come first."""
 
     def play(rows: Iterator[tuple]) -> Iterator[tuple]:
         size, taken, options = {}, {}, {}
@@ -151,49 +149,12 @@ def max_waitlist_placement(
     maximum matching. It is found on counts, at most one row per post and start minute. Single
     signups are then tied to the moves by their seat.
     """
-
-    def match(shifts: Iterator[tuple]) -> Iterator[tuple]:
-        # A need is [minute, next seat, last seat] and a vacancy [minute, slots left].
-        needs, vacancies = deque(), deque()
-        for minute, slots, claims in shifts:
-            for pending in (needs, vacancies):
-                while pending and pending[0][0] < minute - reach_minutes:
-                    pending.popleft()
-            if claims > slots:
-                needs.append([minute, slots + 1, claims])
-            else:
-                vacancies.append([minute, slots - claims])
-            while needs and vacancies:
-                need, vacancy = needs[0], vacancies[0]
-                movers = min(need[2] - need[1] + 1, vacancy[1])
-                yield need[0], need[1], movers, vacancy[0]
-                need[1] += movers
-                vacancy[1] -= movers
-                if need[1] > need[2]:
-                    needs.popleft()
-                if not vacancy[1]:
-                    vacancies.popleft()
-
     start = epoch_minute("shift_date", "start_min").alias("minute")
     uneven = seating.shift_fill_status(signups, catalog).where("slots != signups")
-    moves = checkpoint(
-        scan_in_order(
-            uneven.select(*POST, start, "slots", "signups"),
-            POST,
-            ["minute"],
-            match,
-            "minute bigint, first_seat bigint, movers bigint, new_minute bigint",
-        )
-    )
-    by_seat = repeat_rows(moves, "movers", "mover", [*POST, "minute", "first_seat"]).selectExpr(
-        *POST, "minute", "first_seat + mover - 1 AS seat", "new_minute"
-    )
-    placed = (
-        seating.waiting_signups(signups, catalog)
-        .select("src_ord", *SHIFT_KEY, start, "seat")
-        .join(by_seat.hint("merge"), [*POST, "minute", "seat"], "left")
-    )
-    totals = moves.groupBy(*POST).agg(F.sum("movers").alias("placed_in_job"))
+    moves = checkpoint(_plan_moves(uneven.select(*POST, start, "slots", "signups"), reach_minutes))
+    waiting = seating.waiting_signups(signups, catalog).select("src_ord", *POST, start, "seat")
+    placed = join_ranges(waiting, moves, [*POST, "minute"], "seat", "left")
+    totals = moves.groupBy(*POST).agg(F.expr("sum(last_no - first_no + 1) AS placed_in_job"))
     busy = HotKeys.of(keyed(signups), POST, ["src_ord"])
     return busy.join(placed, totals, "left").selectExpr(
         "src_ord",
@@ -202,3 +163,28 @@ def max_waitlist_placement(
         f"CAST(pmod(new_minute, {MINUTES_PER_DAY}) AS int) AS new_start_min",
         "coalesce(placed_in_job, 0) AS placed_in_job",
     )
+
+
+def _plan_moves(uneven: DataFrame, reach_minutes: int) -> DataFrame:
+    """Per post, which ranges of seats go from an overfull start minute to which new one."""
+
+    def match(shifts: Iterator[tuple]) -> Iterator[tuple]:
+        # Both queues hold a start minute and a range of seats: the surplus ones, or the empty ones.
+        surplus, vacant = deque(), deque()
+        for minute, slots, claims in shifts:
+            for queue in (surplus, vacant):
+                while queue and queue[0][0] < minute - reach_minutes:
+                    queue.popleft()
+            seats = range(min(slots, claims) + 1, max(slots, claims) + 1)
+            (surplus if claims > slots else vacant).append((minute, seats))
+            while surplus and vacant:
+                (origin, people), (target, room) = surplus.popleft(), vacant.popleft()
+                movers = people[: len(room)]
+                yield origin, movers[0], movers[-1], target
+                if still_waiting := people[len(movers) :]:
+                    surplus.appendleft((origin, still_waiting))
+                if still_empty := room[len(movers) :]:
+                    vacant.appendleft((target, still_empty))
+
+    schema = "minute bigint, first_no bigint, last_no bigint, new_minute bigint"
+    return scan_in_order(uneven, POST, ["minute"], match, schema)

@@ -37,7 +37,7 @@ class SignupStore:
         Returns the changes that took effect, each with the row it replaced as ``previous``. A
         stream passes its ``batch`` number, so that a replay returns what the first attempt did.
         """
-        batch = batch or self._rows.next_batch()
+        batch = batch or max(self._rows.next_batch(), self._quarantine.next_batch())
         winners = checkpoint(feed.winning_changes(changes))
         stored = self._rows.read(before=batch, matching=KeyFilter(winners.select("src_ord")))
         previous = stored.selectExpr("src_ord", "struct(*) AS previous")

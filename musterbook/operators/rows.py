@@ -1,4 +1,4 @@
-"""Small tools for stacking, repeating and deriving rows."""
+"""Small tools for stacking, repeating, matching and deriving rows."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from musterbook.session import shuffle_partitions
 
 _REPEAT_BLOCK = 4096
+_RANGE_BLOCK = 32
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -45,6 +46,29 @@ def repeat_rows(frame: DataFrame, count: str, name: str, row_id: Sequence[str])
     )
 
 
+def join_ranges(
+    numbered: DataFrame, ranges: DataFrame, keys: Sequence[str], number: str, how: str = "inner"
+) -> DataFrame:
+    """Give each row the range of its key in which its ``number`` lies.
+
+    ``ranges`` run from ``first_no`` to ``last_no``, from 1 up, and do not overlap. The sides meet
+    on short blocks of numbers, so ranges are not expanded one by one and no key is hot.
+    """
+    first_block = f"first_no div {_RANGE_BLOCK}"
+    spanning = ranges.selectExpr("*", f"last_no div {_RANGE_BLOCK} - {first_block} + 1 AS _blocks")
+    copies = {key: f"_range_{key}" for key in keys}
+    blocks = repeat_rows(spanning, "_blocks", "_nth", [*keys, "first_no"])
+    conditions = [
+        *(f"{key} = {copy}" for key, copy in copies.items()),
+        f"{number} div {_RANGE_BLOCK} = {first_block} + _nth - 1",
+        f"{number} BETWEEN first_no AND last_no",
+    ]
+    # Few ranges can make any number of blocks, so their estimated size must not earn a broadcast.
+    other_side = blocks.withColumnsRenamed(copies).hint("merge")
+    joined = numbered.join(other_side, F.expr(" AND ".join(conditions)), how)
+    return joined.drop(*copies.values(), "_blocks", "_nth")
+
+
 def compute_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add or replace columns whose expressions are too costly to evaluate twice.
 

@@ -25,7 +25,7 @@ from musterbook.functions.text import title_case
 from musterbook.operators.catalog import explode_slots, offers
 from musterbook.operators.cleaning import keyed
 from musterbook.operators.ordering import number_rows, running, sum_before
-from musterbook.operators.rows import stack, sum_by
+from musterbook.operators.rows import join_ranges, stack, sum_by
 from musterbook.schemas import PERSON, SHIFT_KEY
 from musterbook.scratch import checkpoint
 
@@ -149,24 +149,40 @@ def rank_within_shift(signups: DataFrame, order: Sequence[str] = SEAT_ORDER) ->
     return number_rows(keyed(signups), order, SHIFT_KEY, "seat", row_id=_ROW_ID)
 
 
-def number_slots(catalog: DataFrame) -> DataFrame:
-    """One row per slot, with the ``seat`` that wins it. Rows are ranked before they expand."""
+def seat_ranges(catalog: DataFrame) -> DataFrame:
+    """Catalog rows that offer slots, each serving the seats from ``first_no`` to ``last_no``."""
     before = {"slots_before": sum_before("spots")}
-    stacked = running(offers(catalog), SHIFT_KEY, SLOT_ORDER, before, row_id=_ROW_ID)
     return (
-        explode_slots(_with_roster_location(stacked))
-        .withColumn("seat", F.expr("slots_before + slot_no"))
+        running(offers(catalog), SHIFT_KEY, SLOT_ORDER, before, row_id=_ROW_ID)
+        .selectExpr("*", "slots_before + 1 AS first_no", "slots_before + spots AS last_no")
         .drop("slots_before")
     )
 
 
+def take_slots(ranked: DataFrame, ranges: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the ``shift_ord`` and ``slot_no`` that each ``seat`` wins in :func:`seat_ranges`."""
+    rows = ranges.selectExpr(*SHIFT_KEY, "src_ord AS shift_ord", "first_no", "last_no")
+    return (
+        join_ranges(ranked, rows, SHIFT_KEY, "seat", how)
+        .withColumn("slot_no", F.expr("CAST(seat - first_no + 1 AS int)"))
+        .drop("first_no", "last_no")
+    )
+
+
+def number_slots(catalog: DataFrame) -> DataFrame:
+    """One row per slot, with the ``seat`` that wins it. Rows are ranked before they expand."""
+    return (
+        explode_slots(_with_roster_location(seat_ranges(catalog)))
+        .withColumn("seat", F.expr("first_no + slot_no - 1"))
+        .drop("first_no", "last_no")
+    )
+
+
 def assign_seats(
     signups: DataFrame, catalog: DataFrame, order: Sequence[str] = SEAT_ORDER
 ) -> DataFrame:
     """Signups that have a shift key, with their ``seat`` and the slot it wins, if any."""
-    # A small catalog can hold any number of slots, so its size must not earn a broadcast.
-    slots = number_slots(catalog).select(*SHIFT_KEY, "seat", "shift_ord", "slot_no").hint("merge")
-    return rank_within_shift(signups, order).join(slots, [*SHIFT_KEY, "seat"], "left")
+    return take_slots(rank_within_shift(signups, order), seat_ranges(catalog), "left")
 
 
 def assign_slots(

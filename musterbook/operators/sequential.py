@@ -22,7 +22,9 @@ def scan_in_order(
 ) -> DataFrame:
     """Run a greedy rule that no aggregate can state over each group's rows, in order.
 
-    ``scan`` gets the columns outside ``group`` as tuples and yields tuples that fit ``schema``.
+    ``scan`` gets the columns outside ``group`` as tuples, ordered with nulls first, and yields
+    tuples that fit ``schema``.
+
     Spark sorts and spills; rows stream through the rule and are never gathered. A group is still
     one task's work, so callers first reduce it to a size that does not grow with the export.
     """

@@ -34,6 +34,10 @@ class AppendTable:
         numbers = [int(name.removeprefix("batch-")) for name in names if name.startswith("batch-")]
         return [n for n in numbers if after < n < (before or math.inf) and self.has(n)]
 
+    def next_batch(self) -> int:
+        """The number after that of the last complete batch."""
+        return max(self.batches(), default=0) + 1
+
     def has(self, batch: int) -> bool:
         """Whether this batch is complete."""
         return files.exists(self._spark, f"{self._folder(batch)}/_SUCCESS")
@@ -91,7 +95,7 @@ class KeyedTable:
 
     def next_batch(self) -> int:
         """The number after that of the last batch applied."""
-        return max(self._changes.batches(), default=0) + 1
+        return self._changes.next_batch()
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Apply a batch, numbered from 1. A row whose ``_deleted`` is true removes its key."""

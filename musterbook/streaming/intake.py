@@ -96,8 +96,9 @@ class SignupRate(LiveJob):
 class SignupSessions(LiveJob):
     """Each address's visits to the site: signups no more than ``gap_seconds`` apart.
 
-    Spark's session windows emit nothing without a watermark. Here the stored sessions of the
-    addresses in a batch are merged with the new signups, so a late row can extend or join them.
+    Without a watermark, Spark's session windows can only emit all sessions anew in every batch.
+    Here the stored sessions of the addresses in a batch are merged with the new signups, so a late
+    row can extend or join them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 1800) -> None:
@@ -184,6 +185,7 @@ class QuickCancellations(LiveJob):
         self._cancels.append(cancels.distinct(), batch)
         self._signups.append(rows.where("signed_at IS NOT NULL"), batch)
 
+        # A new pair has a half in this batch, so only the signups that it names are looked up.
         named = KeyFilter(rows.select("src_ord").distinct())
         cancels, signups, reported = (
             named.pick(table.read(table.batches(before)))

@@ -79,8 +79,8 @@ class LiveRoster(LiveJob):
     def __init__(self, folder: str, catalog: DataFrame, rules: VenueRules) -> None:
         super().__init__(folder)
         self._rules = rules
-        self._slots = stage_table(
-            seating.number_slots(catalog).select(*SHIFT_KEY, "seat", "shift_ord", "slot_no")
+        self._ranges = stage_table(
+            seating.seat_ranges(catalog).select(*SHIFT_KEY, "src_ord", "first_no", "last_no")
         )
         self._holders = KeyedTable(
             catalog.sparkSession,
@@ -99,7 +99,7 @@ class LiveRoster(LiveJob):
         holders = self._holders.read(before=batch, matching=shifts)
         rivals = checkpoint(stack(rows, holders.selectExpr(*rows.columns, "seat AS old_seat")))
         moved = seating.rank_within_shift(rivals).where("seat IS DISTINCT FROM old_seat")
-        self._holders.upsert(moved.join(shifts.pick(self._slots), [*SHIFT_KEY, "seat"]), batch)
+        self._holders.upsert(seating.take_slots(moved, shifts.pick(self._ranges)), batch)
 
     def result(self) -> DataFrame:
         return self._holders.read().selectExpr(

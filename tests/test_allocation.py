@@ -45,6 +45,17 @@ def test_waitlist_reallocation(spark, any_tables):
     assert_same_rows(queries.waitlist_reallocation(spark, any_tables), expected)
 
 
+def test_a_day_too_busy_for_one_task_is_served_in_turn(spark, tables_of, split_groups):
+    starts = {"9:00 AM": 0, "8:30 AM": 10, "9:30 AM": 10, "11:00 AM": 10, "11:15 AM": 10}
+    folder = tables_of(
+        shifts=[shift(spots, start_time=start) for start, spots in starts.items()],
+        signups=[signup("Amy")] * 35,
+    )
+    moves = queries.waitlist_reallocation(spark, folder).orderBy("src_ord")
+    found = [start for (start,) in values(moves, "new_start_min")]
+    assert found == [510] * 10 + [570] * 10 + [660] * 10 + [None] * 5
+
+
 def test_max_waitlist_placement_is_a_maximum_matching(spark, any_tables):
     waiting = {row["src_ord"]: row for row in facts(any_tables, WAITING)}
     slots, holders = facts(any_tables, OPEN_SLOTS), {}

@@ -46,6 +46,13 @@ def test_the_seat_order_is_a_parameter(spark, tables_of):
     assert values(by_arrival, "first_name") == [("Zed",)]
 
 
+def test_seats_are_found_without_expanding_a_huge_shift(spark, tables_of):
+    catalog = [shift(31), shift(1), shift(50_000_000)]
+    folder = tables_of(shifts=catalog, signups=[signup("Amy")] * 70)
+    seats = values(queries.assign_seats(spark, folder).orderBy("seat"), "shift_ord", "slot_no")
+    assert seats == [(1, n) for n in range(1, 32)] + [(2, 1)] + [(3, n) for n in range(1, 39)]
+
+
 def test_empty_inputs_still_have_totals(spark, tables_of):
     nothing = tables_of()
     total = ("All Days", "All Locations", 0, 0, 0, 0, None)
