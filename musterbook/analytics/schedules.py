@@ -10,6 +10,9 @@ from musterbook.operators.ordering import PAGE_ROWS, paginate
 from musterbook.schemas import PERSON
 from musterbook.scratch import checkpoint
 
+# Entries of a few hundred bytes each stay well below the 2 GB at which Spark gives up on a row.
+MAX_ENTRIES = 2_000_000
+
 
 def double_bookings(claimed: DataFrame) -> DataFrame:
     """Signups that overlap others of the same person, with how many. Back-to-back is no clash."""
@@ -103,16 +106,8 @@ def itinerary_pages(
 
 
 def volunteer_itineraries(signups: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The pages of :func:`itinerary_pages` bound into one row per person and season.
-
-    A Spark row holds 2 GB at most, some ten million entries. Beyond that, use the pages.
-    """
-    bound = "flatten(sort_array(collect_list(struct(page, itinerary))).itinerary)"
-    return (
-        itinerary_pages(signups, catalog)
-        .groupBy(*PERSON, "season")
-        .agg(F.sum("seated_shifts").alias("seated_shifts"), F.expr(f"{bound} AS itinerary"))
-    )
+    """One row per person and season. Only beyond ``MAX_ENTRIES`` does a schedule take another."""
+    return itinerary_pages(signups, catalog, MAX_ENTRIES).drop("page")
 
 
 def _spans(claimed: DataFrame) -> DataFrame:

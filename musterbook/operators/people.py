@@ -4,17 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.cleaning import derive_person_id
-from musterbook.operators.ordering import PAGE_ROWS, paginate, top_per_group
+from musterbook.operators.ordering import PAGE_ROWS, paginate, running, sum_before, top_per_group
 from musterbook.schemas import PERSON
 
 # The signup date and time are compared as the text the site wrote.
 SIGNUP_ORDER = ("signup_date", "signup_time", "src_ord")
+# The most that is gathered into one cell. Spark itself gives up on a row at 2 GB.
+CELL_BYTES = 256 * 1024 * 1024
 
+_COMMENT_BYTES = "octet_length(comment) + 32"
 _MEASURES = {
     "signups": "count(*)",
     "first_ord": "min(src_ord)",
     "hours_worked": "coalesce(sum(hours), 0D)",
     "num_shifts": "count(hours)",
+    "comment_bytes": f"coalesce(sum({_COMMENT_BYTES}), 0)",
 }
 
 
@@ -39,14 +43,29 @@ def comment_pages(signups: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
     )
 
 
-def add_comments(people: DataFrame, signups: DataFrame) -> DataFrame:
-    """Add all of each person's ``comments`` as one text, which is empty if they wrote none.
+def with_comments(signups: DataFrame, *measures: str, cell_bytes: int = CELL_BYTES) -> DataFrame:
+    """:func:`per_person`, and their ``comments`` in export order, joined with line feeds.
 
-    A Spark row holds 2 GB at most. For anyone who has written more, use :func:`comment_pages`.
+    Someone who wrote more than fits in ``cell_bytes`` gets further rows, counted in ``part``.
     """
-    bound = "array_join(sort_array(collect_list(struct(page, comments))).comments, chr(10))"
-    texts = comment_pages(signups).groupBy(*PERSON).agg(F.expr(f"{bound} AS comments"))
-    return people.join(texts, list(PERSON), "left").fillna("", ["comments"])
+    sized = running(
+        signups.where("comment IS NOT NULL"),
+        PERSON,
+        ["src_ord"],
+        {"bytes_before": sum_before(_COMMENT_BYTES)},
+        row_id=["src_ord"],
+    )
+    joined = "array_join(sort_array(collect_list(struct(src_ord, comment))).comment, chr(10))"
+    texts = sized.groupBy(*PERSON, F.expr(f"bytes_before div {cell_bytes} + 1 AS part")).agg(
+        F.expr(f"{joined} AS comments")
+    )
+    return (
+        per_person(signups, *measures, "comment_bytes")
+        .selectExpr("*", f"explode(sequence(1L, comment_bytes div {cell_bytes} + 1)) AS part")
+        .join(texts, [*PERSON, "part"], "left")
+        .where("part = 1 OR comments IS NOT NULL")
+        .selectExpr("person_id", *PERSON, *measures, "part", "coalesce(comments, '') AS comments")
+    )
 
 
 def join_hours_and_shifts(hours: DataFrame, shifts: DataFrame) -> DataFrame:

@@ -117,12 +117,20 @@ def unmatched_signups(signups: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def workload_report(signups: DataFrame) -> DataFrame:
-    """Hours, shifts and comments per person, busiest first."""
-    columns = ("first_ord", "first_name", "last_name", "hours_worked", "num_shifts", "comments")
-    totals = people.per_person(signups, "first_ord", "hours_worked", "num_shifts")
-    workload = people.add_comments(totals, signups).select(*columns)
-    return sorting.sort_by_hours(workload).select("position", *columns)
+def workload_report(signups: DataFrame, cell_bytes: int = people.CELL_BYTES) -> DataFrame:
+    """Hours, shifts and comments per person, busiest first.
+
+    Comments that overflow ``cell_bytes`` go on after the last person, in rows without a position
+    or totals whose text begins with ``[part 2]``, ``[part 3]`` and so on.
+    """
+    who, totals = ("first_ord", "first_name", "last_name"), ("hours_worked", "num_shifts")
+    parts = people.with_comments(signups, "first_ord", *totals, cell_bytes=cell_bytes)
+    rows = checkpoint(parts.select(*who, *totals, "part", "comments"))
+    marked = "concat('[part ', part, ']', chr(10), comments) AS comments"
+    return stack(
+        sorting.sort_by_hours(rows.where("part = 1")).select("position", *who, *totals, "comments"),
+        rows.where("part > 1").selectExpr(*who, marked),
+    )
 
 
 def contact_list(signups: DataFrame) -> DataFrame:

@@ -1 +1 @@
-SELECT person_id, comments FROM person
+SELECT person_id, 1::BIGINT AS part, comments FROM person

@@ -8,6 +8,7 @@ from musterbook.operators import cleaning, coverage, people, quality, reports, s
 from musterbook.operators.catalog import explode_slots, offers
 from musterbook.plans import EVENT, RUN_TIME
 from musterbook.schemas import PERSON, SHIFT_KEY
+from musterbook.scratch import checkpoint
 from musterbook.sources.tables import Tables
 
 
@@ -141,9 +142,8 @@ def shifts_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comments_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's comments as one text, in export order."""
-    claimed = Tables(spark, data_dir).claimed
-    return people.add_comments(people.per_person(claimed), claimed).drop(*PERSON)
+    """Each person's comments in export order, as one text or, if it is vast, in parts."""
+    return people.with_comments(Tables(spark, data_dir).claimed).drop(*PERSON)
 
 
 def join_hours_and_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +203,7 @@ def sort_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_by_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons from the most hours to the fewest."""
     totals = people.per_person(Tables(spark, data_dir).claimed, "first_ord", "hours_worked")
-    ordered = sorting.sort_by_hours(totals.drop(*PERSON))
+    ordered = sorting.sort_by_hours(checkpoint(totals.drop(*PERSON)))
     return ordered.select("position", "person_id", "hours_worked")
 
 

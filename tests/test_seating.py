@@ -1,4 +1,4 @@
-"""Laws of the seating, venue rules, and the shape of the main plans."""
+"""Laws of the seating and the reports, venue rules, and the shape of the main plans."""
 
 from collections import Counter
 
@@ -76,6 +76,17 @@ def test_a_separator_in_a_name_merges_nobody(spark, tables_of):
     assert len(set(values(queries.people_directory(spark, folder), "person_id"))) == len(names)
 
 
+def test_comments_too_long_for_a_cell_continue_and_none_is_lost(spark, tables_of, split_groups):
+    notes = [f"note {n}" + "!" * (400 if n == 7 else 0) for n in range(20)]
+    folder = tables_of(signups=[*(signup("Amy", comment=it) for it in notes), signup("Bo")])
+    report = reports.workload_report(Tables(spark, folder).claimed, cell_bytes=200)
+    amy, bo, *more = values(report, "position", "first_ord", "hours_worked", "comments")
+    assert (amy[:3], bo) == ((1, 1, 40.0), (2, 21, 2.0, ""))
+    assert {row[:3] for row in more} == {(None, 1, None)}
+    continued = [text.partition("\n")[2] for text in sorted(row[3] for row in more)]
+    assert "\n".join([amy[3], *continued]) == "\n".join(notes)
+
+
 def test_visible_views_leave_out_private_columns(spark, small_tables):
     roster = queries.checkin_roster(spark, small_tables, visible_only=True)
     log = queries.signup_log(spark, small_tables, visible_only=True)
