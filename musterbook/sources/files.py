@@ -32,6 +32,11 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a new small UTF-8 file that readers see whole or not at all."""
+    create_bytes(spark, location, text.encode())
+
+
+def create_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Make a new small file that readers see whole or not at all."""
     system, path = _locate(spark, location)
     _, draft = _locate(spark, f"{location.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
@@ -39,13 +44,19 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, path):
         raise OSError(f"could not create {location}")
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller named and wrote in this run, with all that is in it."""
+    system, path = _locate(spark, folder)
+    system.delete(path, True)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
