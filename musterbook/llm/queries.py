@@ -9,8 +9,10 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.llm import decontamination, exact_dedup, html_text, packing
+from musterbook.llm import decontamination, exact_dedup, html_text, packing, substring_dedup
+from musterbook.llm.jaccard_join import JaccardJoin
 from musterbook.llm.language_id import LanguageModel
+from musterbook.llm.language_model import PitmanYorModel
 from musterbook.llm.token_store import TokenStore
 from musterbook.llm.tokenizing import Vocabulary, tokenize
 from musterbook.scratch import new_folder
@@ -59,6 +61,38 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when passages of earlier documents are cut out of it."""
+    return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "CAST(size(removed) AS long) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group that chains of similar documents put it in."""
+    return JaccardJoin(read_table(spark, data_dir, "documents")).components()
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability, under a model that has not seen a tenth of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=10)
+    model = PitmanYorModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.totals.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return piece_report(read_table(spark, data_dir, "documents"))
