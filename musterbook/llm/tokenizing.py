@@ -42,6 +42,13 @@ class Vocabulary:
         definition = Path(folder or os.environ[FOLDER_VARIABLE], name).read_text("utf-8")
         return cls(definition, max(Tokenizer.from_str(definition).get_vocab().values()) + 1)
 
+    def id_of(self, token: str) -> int:
+        """The id of one token, such as a special one."""
+        found = Tokenizer.from_str(self.definition).token_to_id(token)
+        if found is None:
+            raise ValueError(f"{token!r} is not a token of this vocabulary")
+        return found
+
     @property
     def dtype(self) -> np.dtype:
         """Two bytes per id if they suffice, else four."""
