@@ -59,6 +59,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -166,6 +167,8 @@ class _LineParser(HTMLParser):
         self._elements = self._tags = self._unlinked_chars = 0
 
     def read(self, html: str) -> list[_Line]:
+        # Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+        html = _OVERLONG_NUMBER.sub(r"&#\1", html)
         for start in range(0, len(html), _FEED_CHARS):
             self.feed(html[start : start + _FEED_CHARS])
         self.close()
