@@ -17,7 +17,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.columns import with_whole_row
@@ -51,9 +51,8 @@ class JaccardJoin:
         self._docs = docs
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         self._lane_sets = lane_sets
-        self._documents = stage(shingle_sets(docs, ngram, self._threshold, block_bytes)).withColumn(
-            "document", F.expr("struct(doc_id IS NULL AS unnamed, doc_id, digest)")
-        )
+        shingled = shingle_sets(docs, ngram, self._threshold, block_bytes)
+        self._documents = stage(shingled.withColumn("document", _document("digest")).drop("digest"))
         self._sets = stage(
             self._documents.where("set_key IS NOT NULL")
             .groupBy("set_key", "size")
@@ -64,13 +63,11 @@ class JaccardJoin:
                 F.first("prefix").alias("prefix"),
             )
             .withColumn("node", F.monotonically_increasing_id())
+            .withColumn("shared", F.expr("octet_length(tokens) div 8"))
         )
         # ``rest`` counts a set's tokens from this one on.
-        self._postings = self._sets.selectExpr(
-            "node", "size", "octet_length(tokens) div 8 AS shared", "prefix"
-        ).selectExpr("node", "size", "shared", "posexplode(prefix) AS (place, token)").selectExpr(
-            "token", "node", "size", "shared - place AS rest"
-        )
+        placed = self._sets.select("*", F.posexplode("prefix").alias("place", "token"))
+        self._postings = placed.selectExpr("token", "node", "size", "shared - place AS rest")
         self._hot_tokens = HotKeys.of(self._postings, ["token"], ["token", "node"])
 
     def components(self) -> DataFrame:
@@ -105,10 +102,8 @@ class JaccardJoin:
 
     def one_per_component(self) -> DataFrame:
         """The first document of each component, with all its columns; a repeated row stays once."""
-        leaders = self._members.where("document = leader").select("document")
-        keyed = with_whole_row(self._docs).selectExpr(
-            "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS digest) AS document", "row"
-        )
+        leaders = self._members.where("leads").select("document")
+        keyed = with_whole_row(self._docs).withColumn("document", _document("xxhash64(text)"))
         staying = keyed.join(leaders, "document", "left_semi")
         by_content = F.xxhash64(F.col("row").cast("string"))
         return top_per_group(staying, ["document"], [by_content], 1, "copy").select("row.*")
@@ -129,10 +124,10 @@ class JaccardJoin:
             )
         documents = self._documents.select("doc_id", "size", "set_key", "document")
         alone = documents.where("set_key IS NULL").selectExpr(
-            "*", "document AS leader", "doc_id AS set_id", "1L AS component_size"
+            "*", "document AS leader", "true AS leads", "doc_id AS set_id", "1L AS component_size"
         )
-        joined = documents.where("set_key IS NOT NULL")
-        return stack(alone, spread_join(joined, led, ["set_key"], row_id=["document"]))
+        joined = spread_join(documents.dropna(subset="set_key"), led, ["set_key"])
+        return stack(alone, joined.withColumn("leads", F.expr("document = leader")))
 
     def _connect(self, workspace: Workspace) -> DataFrame:
         """``node, component``: first from one partner per posting, then from all that is open."""
@@ -157,8 +152,10 @@ class JaccardJoin:
         return (
             self._hot_tokens.join(self._postings, hubs.where("n > 1"))
             .where(f"node != other.node AND {self._filters}")
-            .selectExpr("node", "other.node AS neighbor")
-            .distinct()
+            .groupBy(F.least("node", "other.node"), F.greatest("node", "other.node"))
+            # The hub is joined last, so that its tokens are not shuffled once per pair.
+            .agg(F.expr("min(struct(node, other.node AS neighbor)) AS pair"))
+            .select("pair.*")
         )
 
     def _pairs_across_components(self, labeled: DataFrame, workspace: Workspace) -> DataFrame:
@@ -217,7 +214,7 @@ class JaccardJoin:
             .withColumn("similarity", F.expr("overlap / (sizes - overlap)"))
         )
 
-    def _lanes(self, postings: str) -> F.Column:
+    def _lanes(self, postings: str) -> Column:
         return F.expr(f"ceil({postings} / {self._lane_sets}) AS lanes")
 
     @property
@@ -233,6 +230,11 @@ class JaccardJoin:
             AND least(rest, other.rest) * {whole} >= (size + other.size) * {share}"""
 
 
+def _document(digest: str) -> Column:
+    """What names and orders documents, even if their ids are null or repeated."""
+    return F.expr(f"struct(doc_id IS NULL AS unnamed, doc_id, {digest} AS digest)")
+
+
 def _labeled(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(components, "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
