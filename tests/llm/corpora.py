@@ -27,7 +27,7 @@ def odd_documents() -> list[tuple]:
         (9001, None),
         (9002, ""),
         (9003, " \t\n\x0b\x0c\r "),
-        (9004, "\x00 語 🙂  x"),
+        (9004, "\x00 語 🙂\xa0 x"),
         (9005, twice),
         (9005, twice),
         (9005, prose(901, 30)),
