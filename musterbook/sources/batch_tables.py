@@ -6,6 +6,7 @@ batch again does nothing, which is what lets a stopped job replay its last batch
 
 import math
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +31,15 @@ class AppendTable:
 
     def batches(self, before: int | None = None, after: int = -1) -> list[int]:
         """The complete batches in order, or those of them strictly between two numbers."""
-        names = files.list_names(self._spark, self._path)
-        numbers = [int(name.removeprefix("batch-")) for name in names if name.startswith("batch-")]
-        return [n for n in numbers if after < n < (before or math.inf) and self.has(n)]
+        return [n for n in self._listed(before) if n > after and self.has(n)]
+
+    def last_batch(self, before: int | None = None) -> list[int]:
+        """The end of :meth:`batches`, one batch or none, without looking into earlier folders."""
+        return list(islice(filter(self.has, reversed(self._listed(before))), 1))
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
-        return max(self.batches(), default=0) + 1
+        return max(self.last_batch(), default=0) + 1
 
     def has(self, batch: int) -> bool:
         """Whether this batch is complete."""
@@ -56,6 +59,11 @@ class AppendTable:
         nulls = (f"CAST(NULL AS {it.dataType.simpleString()}) AS {it.name}" for it in self.schema)
         return self._spark.range(1).selectExpr(*nulls).where("false")
 
+    def _listed(self, before: int | None) -> list[int]:
+        names = files.list_names(self._spark, self._path)
+        numbers = [int(name.removeprefix("batch-")) for name in names if name.startswith("batch-")]
+        return [n for n in numbers if n < (before or math.inf)]
+
     def _folder(self, batch: int) -> str:
         return f"{self._path}/batch-{batch:010d}"
 
@@ -79,9 +87,10 @@ class KeyedTable:
         self._key = list(key)
         self._compact_every = compact_every
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
+        self.schema = self._snapshots.schema
         bookkeeping = [StructField(DELETED, BooleanType()), StructField("_batch", LongType())]
         self._changes = AppendTable(
-            spark, f"{path}/changes", StructType([*self._snapshots.schema, *bookkeeping])
+            spark, f"{path}/changes", StructType([*self.schema, *bookkeeping])
         )
 
     @property
@@ -106,12 +115,12 @@ class KeyedTable:
 
     def read(self, before: int | None = None, matching: KeyFilter | None = None) -> DataFrame:
         """The contents now or ``before`` a batch; ``matching`` filters on some key columns."""
-        snapshot = self._snapshots.batches(before)[-1:]
+        snapshot = self._snapshots.last_batch(before)
         newer = self._changes.batches(before, after=max(snapshot, default=0))
         rows, changes = self._snapshots.read(snapshot), self._changes.read(newer)
         if matching:
             rows, changes = matching.pick(rows, self._key), matching.pick(changes, self._key)
-        columns = self._snapshots.schema.names
+        columns = self.schema.names
         if not newer:
             return rows.select(*columns)
         latest = changes

@@ -8,12 +8,12 @@ from musterbook.changes import feed
 from musterbook.operators import cleaning, quality
 from musterbook.operators.intervals import label_runs
 from musterbook.operators.lookup import KeyFilter
-from musterbook.operators.rows import stack
+from musterbook.operators.rows import stack, sum_by
 from musterbook.operators.skew import spread_join
 from musterbook.operators.venues import VenueRules
 from musterbook.schemas import SIGNUPS
 from musterbook.scratch import checkpoint
-from musterbook.sources.batch_tables import DELETED, AppendTable, KeyedTable
+from musterbook.sources.batch_tables import COMPACT_EVERY, DELETED, AppendTable, KeyedTable
 from musterbook.streaming.job import LiveJob
 
 
@@ -37,7 +37,7 @@ class SignupIngest(LiveJob):
             f"{self._PARSED}, faults array<string>, raw {SIGNUPS.simpleString()}",
         )
 
-    def prepare(self, export: DataFrame) -> DataFrame:
+    def refine(self, export: DataFrame) -> DataFrame:
         inspected = quality.inspect_signups(export, self._rules)
         raw_if_faulty = "IF(size(faults) > 0, raw, NULL) AS raw"
         return inspected.selectExpr(*self.clean.schema.names, "faults", raw_if_faulty)
@@ -74,23 +74,22 @@ class SignupRate(LiveJob):
             ["location", "window_start"],
         )
 
-    def prepare(self, export: DataFrame) -> DataFrame:
+    def refine(self, export: DataFrame) -> DataFrame:
         return (
             self._rules.classify(cleaning.clean_signups(export))
             .where("location IS NOT NULL")
             .groupBy("location", self._window)
-            .agg(
-                F.count("*").alias("signups"),
-                F.expr("round(coalesce(sum(hours), 0), 6) AS hours_pledged"),
-            )
+            .agg(F.count("*").alias("signups"), F.sum("hours").alias("hours_pledged"))
             .selectExpr("location", "window.start AS window_start", "signups", "hours_pledged")
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._windows.upsert(rows, batch)
+        key = ["window_start", "location"]
+        so_far = self._windows.read(before=batch, matching=KeyFilter(rows.select(key)))
+        self._windows.upsert(sum_by(key, so_far, rows), batch)
 
     def result(self) -> DataFrame:
-        return self._windows.read()
+        return self._windows.read().withColumn("hours_pledged", F.round("hours_pledged", 6))
 
 
 class SignupSessions(LiveJob):
@@ -154,16 +153,23 @@ class QuickCancellations(LiveJob):
     """Join the signup stream and the change stream to find signups withdrawn soon after.
 
     Either side may come first, by any margin, so neither can ever be forgotten. They are kept in
-    tables rather than in join state, where one much-cancelled signup could not be spread out.
+    compacted tables and not in join state, where one much-cancelled signup could not be spread out.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, within_seconds: int = 172_800) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        within_seconds: int = 172_800,
+        compact_every: int = COMPACT_EVERY,
+    ) -> None:
         super().__init__(folder)
         self._within_micros = within_seconds * 1_000_000
         signup = "src_ord bigint, task string, who string, signed_at timestamp"
-        self._signups = AppendTable(spark, f"{folder}/signups", signup)
-        self._cancels = AppendTable(
-            spark, f"{folder}/cancels", "change_id bigint, src_ord bigint, cancelled_at timestamp"
+        cancel = "change_id bigint, src_ord bigint, cancelled_at timestamp"
+        self._signups = KeyedTable(spark, f"{folder}/signups", signup, ["src_ord"], compact_every)
+        self._cancels = KeyedTable(
+            spark, f"{folder}/cancels", cancel, ["src_ord", "change_id"], compact_every
         )
         self._matches = AppendTable(
             spark,
@@ -181,22 +187,19 @@ class QuickCancellations(LiveJob):
         return stack(signups, cancels)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        cancels = rows.where("change_id IS NOT NULL").select(*self._cancels.schema.names)
-        self._cancels.append(cancels.distinct(), batch)
-        self._signups.append(rows.where("signed_at IS NOT NULL"), batch)
-
         # A new pair has a half in this batch, so only the signups that it names are looked up.
         named = KeyFilter(rows.select("src_ord").distinct())
-        cancels, signups, reported = (
-            named.pick(table.read(table.batches(before)))
-            for table, before in [
-                (self._cancels, batch + 1),
-                (self._signups, batch + 1),
-                (self._matches, batch),
-            ]
-        )
-        unreported = checkpoint(cancels.distinct().join(reported, "change_id", "left_anti"))
-        pairs = spread_join(unreported, signups, ["src_ord"])
+        halves = []
+        for table, arrived, seen in [
+            (self._cancels, rows.where("change_id IS NOT NULL"), "cancel_seen"),
+            (self._signups, rows.where("signed_at IS NOT NULL"), "signup_seen"),
+        ]:
+            known = table.read(before=batch, matching=named).withColumn(seen, F.lit(True))
+            both = stack(known, arrived).groupBy(*table.schema.names)
+            halves.append(checkpoint(both.agg((F.count(seen) > 0).alias(seen))))
+            table.upsert(halves[-1].where(f"NOT {seen}"), batch)
+
+        pairs = spread_join(*halves, ["src_ord"]).where("NOT (cancel_seen AND signup_seen)")
         held = "(unix_micros(cancelled_at) - unix_micros(signed_at))"
         quick = pairs.where(f"{held} BETWEEN 0 AND {self._within_micros}")
         self._matches.append(quick.selectExpr("*", f"{held} div 1000000 AS seconds_held"), batch)

@@ -5,13 +5,19 @@ replays an interrupted batch under the same number, and the tables take each num
 may therefore be stopped at any point and started again on the same folder.
 """
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from musterbook.scratch import checkpoint
+from musterbook.session import STREAMING_SETTINGS
+
+_starting = threading.Lock()
 
 
 def read_arrivals(
@@ -28,9 +34,13 @@ class LiveJob(ABC):
     def __init__(self, folder: str) -> None:
         self.folder = folder
 
-    @abstractmethod
-    def prepare(self, *streams: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. Aggregations here emit the groups that changed."""
+        return stream
+
+    def refine(self, rows: DataFrame) -> DataFrame:
+        """Steps that need a whole micro-batch, such as a join with many venue rules."""
+        return rows
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -43,14 +53,15 @@ class LiveJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or else until nothing is left to read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._take_batch)
             .trigger(**trigger)
-            .start()
         )
+        with _state_on_disk(streams[0].sparkSession):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived since the last run, and stop."""
@@ -59,4 +70,18 @@ class LiveJob(ABC):
     def _take_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Spark commits aggregation state only when the whole batch is read. That must happen even
         # in a replay, where the tables already have the batch and would skip it.
-        self.apply(checkpoint(rows), batch_id + 1)
+        self.apply(checkpoint(self.refine(rows)), batch_id + 1)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the streaming settings that it lacks; a query copies them as it starts."""
+    with _starting:
+        lent = [name for name in STREAMING_SETTINGS if spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, STREAMING_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)

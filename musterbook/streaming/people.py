@@ -7,7 +7,7 @@ from musterbook.changes.stores import SignupStore
 from musterbook.operators.cleaning import clean_signups
 from musterbook.operators.lookup import KeyFilter
 from musterbook.operators.rows import sum_by
-from musterbook.schemas import PERSON
+from musterbook.schemas import PERSON, table_schema
 from musterbook.scratch import checkpoint
 from musterbook.sources.batch_tables import DELETED, KeyedTable
 from musterbook.streaming.job import LiveJob
@@ -52,25 +52,22 @@ class ShirtCounts(LiveJob):
         self._counts = KeyedTable(
             spark, f"{folder}/counts", "shirt_size string, shirts bigint", ["shirt_size"]
         )
+        asked = [*PERSON, "shirt_size"]
+        self._seen = KeyedTable(spark, f"{folder}/seen", table_schema(*asked), asked)
 
-    def prepare(self, export: DataFrame) -> DataFrame:
-        # Streaming dropDuplicates sends all rows of a busy account to one task, whereas an
-        # aggregation combines them first. The timestamp is one per batch, so a pair is new
-        # exactly when it was first and last seen at the same time.
-        return (
-            clean_signups(export)
-            .where("shirt_size IS NOT NULL")
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("shirt_size", *PERSON)
-            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-            .where("is_new")
-            .selectExpr("shirt_size", "1 AS shirts")
-        )
+    def refine(self, export: DataFrame) -> DataFrame:
+        # A streaming dropDuplicates would send all rows of a busy account to one task.
+        sized = clean_signups(export).where("shirt_size IS NOT NULL")
+        return sized.select(*self._seen.schema.names).distinct()
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        sizes = KeyFilter(rows.select("shirt_size").distinct())
+        seen = self._seen.read(before=batch, matching=KeyFilter(rows))
+        new = checkpoint(rows.join(seen, rows.columns, "left_anti"))
+        sizes = KeyFilter(new.select("shirt_size").distinct())
         so_far = self._counts.read(before=batch, matching=sizes)
-        self._counts.upsert(sum_by(["shirt_size"], so_far, rows), batch)
+        added = new.selectExpr("shirt_size", "1 AS shirts")
+        self._counts.upsert(sum_by(["shirt_size"], so_far, added), batch)
+        self._seen.upsert(new, batch)
 
     def result(self) -> DataFrame:
         return self._counts.read()

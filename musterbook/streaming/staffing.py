@@ -20,7 +20,7 @@ _KEY_TYPES = "shift_date date, start_min int, location_key string, task_key stri
 class CoverageBoard(LiveJob):
     """Filled slots and waiting volunteers per day and venue.
 
-    Spark keeps the count of each shift. The board then moves by what the batch added to those
+    A table keeps the count of each shift. The board moves by what the batch added to those
     counts, so its cost follows the batch and not the season so far.
     """
 
@@ -42,14 +42,16 @@ class CoverageBoard(LiveJob):
         all_open = ("0 AS filled_slots", "slots AS total_slots", "0 AS waiting")
         self._board.seed(sum_by(VENUE_DAY, self._capacity.selectExpr(*VENUE_DAY, *all_open)))
 
-    def prepare(self, export: DataFrame) -> DataFrame:
+    def refine(self, export: DataFrame) -> DataFrame:
         return sum_by(SHIFT_KEY, seating.demand(cleaning.prepare_signups(export, self._rules)))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         shifts = KeyFilter(rows.select(*SHIFT_KEY))
         days = KeyFilter(rows.select(*VENUE_DAY).distinct())
-        now = checkpoint(seating.split_demand(rows.join(shifts.pick(self._capacity), _KEY)))
         before = self._shifts.read(before=batch, matching=shifts)
+        earlier = before.selectExpr(*SHIFT_KEY, "filled_slots + waiting AS signups")
+        totals = sum_by(SHIFT_KEY, rows, earlier, shifts.pick(self._capacity))
+        now = checkpoint(seating.split_demand(totals.where("slots > 0")))
         board = sum_by(
             VENUE_DAY,
             self._board.read(before=batch, matching=days),
@@ -90,7 +92,7 @@ class LiveRoster(LiveJob):
             [*SHIFT_KEY, "seat"],
         )
 
-    def prepare(self, export: DataFrame) -> DataFrame:
+    def refine(self, export: DataFrame) -> DataFrame:
         signups = cleaning.keyed(cleaning.prepare_signups(export, self._rules))
         return signups.select(*SHIFT_KEY, *seating.SEAT_ORDER)
 
@@ -125,7 +127,7 @@ class FullShiftAlerts(LiveJob):
             f"{_KEY_TYPES}, slots bigint, filled_by bigint, filled_at timestamp",
         )
 
-    def prepare(self, export: DataFrame) -> DataFrame:
+    def refine(self, export: DataFrame) -> DataFrame:
         signups = cleaning.keyed(cleaning.prepare_signups(export, self._rules))
         return signups.select(*SHIFT_KEY, "src_ord", "signed_at")
 

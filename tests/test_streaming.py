@@ -8,10 +8,14 @@ from musterbook import cli
 from musterbook.changes.stores import RosterStore, SignupStore
 from musterbook.plans import equivalent_sql
 from musterbook.plans.live import queries
+from musterbook.sources import batch_tables
 from musterbook.sources.batch_tables import DELETED, AppendTable, KeyedTable
 from musterbook.sources.tables import Tables
-from musterbook.streaming.intake import SignupSessions
+from musterbook.streaming.intake import QuickCancellations, SignupSessions
+from musterbook.streaming.job import read_arrivals
+from musterbook.streaming.people import ContactList
 from musterbook.streaming.replay import Backlog, replay
+from tests import samples
 from tests.compare import assert_same_rows, run_sql, side_by_side, values
 from tests.samples import change, shift, signup
 
@@ -66,11 +70,13 @@ def check_recovery(spark, data_dir, folder, name):
 
 
 @pytest.fixture(scope="module")
-def recoveries(request, spark, awkward_tables, tmp_path_factory):
+def recoveries(request, spark, tmp_path_factory):
+    """Run each job on odd rows, with more venue rules than can be compiled into an expression."""
+    unused = [{"keyword": f"Hall {n}", "location": f"Hall {n}"} for n in range(200)]
+    rows = samples.awkward_rows(seed=1) | {"venue_rules": [*unused, *samples.RULES]}
+    tables = samples.write_tables(tmp_path_factory.mktemp("many-rules"), **rows)
     root = tmp_path_factory.mktemp("live")
-    return side_by_side(
-        request, lambda name: check_recovery(spark, awkward_tables, f"{root}/{name}", name)
-    )
+    return side_by_side(request, lambda name: check_recovery(spark, tables, f"{root}/{name}", name))
 
 
 @pytest.mark.parametrize("name", cli.LIVE_JOBS)
@@ -87,6 +93,34 @@ def test_a_late_signup_joins_two_sessions(spark, tables_of, tmp_path):
     assert found == [("08:00:00", "09:00:00", 3), ("09:30:01", "09:30:01", 1)]
 
 
+def test_state_is_kept_in_rocksdb_on_any_session(spark, tables_of, tmp_path):
+    export = Tables(spark, tables_of(signups=[signup("Amy")])).export
+    export.write.parquet(landing := f"{tmp_path}/landing")
+    query = ContactList(spark, f"{tmp_path}/job").start(read_arrivals(spark, landing, export.schema))
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_cancellations_open_no_more_folders_as_batches_go_by(spark, tables_of, tmp_path, monkeypatch):
+    opened, read_dataset = [], batch_tables.read_dataset
+
+    def counting(session, folders, schema):
+        opened[-1] += len(folders)
+        return read_dataset(session, folders, schema)
+
+    feed = [change(n, "cancel", 5) for n in range(1, 7)]
+    tables = Tables(spark, tables_of(signups=[signup("Amy")] * 6, signup_changes=feed))
+    job = QuickCancellations(spark, str(tmp_path), compact_every=2)
+    monkeypatch.setattr(batch_tables, "read_dataset", counting)
+    for batch in range(1, 7):
+        opened.append(0)
+        export = tables.export.where(f"src_ord = {batch}")
+        job.apply(job.prepare(export, tables.changes.where(f"src_ord = {7 - batch}")), batch)
+    assert opened[2:4] == opened[4:6]
+    assert sorted(values(job.result(), "src_ord", "seconds_held")) == [(n, 300) for n in range(1, 7)]
+
+
 def test_keyed_table_across_a_compaction(spark, tmp_path):
     def rows(listed):
         return spark.sql(f"VALUES {listed} AS listed (key, value, {DELETED})")
