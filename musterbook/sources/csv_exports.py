@@ -1,11 +1,12 @@
 """Reading signup exports and shift catalogs whose columns differ from file to file.
 
 Columns bind by header name. Unknown columns and surplus fields are ignored, and short records
-are padded with nulls. A file that lacks a required header is refused as a whole.
+are padded with nulls. A file is refused as a whole if it lacks a required header, never closes a
+quote, or has a record that no row could hold.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,21 +15,25 @@ from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from musterbook import schemas
 from musterbook.functions.text import plain_decimal, whole_number
-from musterbook.operators.ordering import number_rows
+from musterbook.operators.lookup import KeyFilter
+from musterbook.operators.ordering import running, sum_before
 from musterbook.operators.rows import compute_once, stack
-from musterbook.operators.skew import spread_join
-from musterbook.scratch import checkpoint, stage_table
+from musterbook.operators.skew import HotKeys
+from musterbook.scratch import stage_table
 from musterbook.session import shuffle_partitions
 from musterbook.sources import csv_records
+from musterbook.sources.files import skipped_by_spark
 
 # Whole fields that stand for a missing value, as spreadsheets and data tools write them.
 MISSING_MARKS = (
     "", "N/A", "n/a", "NA", "<NA>", "#N/A", "#N/A N/A", "#NA", "NULL", "null",
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# A record is held several times over while it is split, in a row of 2 GB at most.
+MAX_RECORD_BYTES = 256 * 1024 * 1024
 
 _NO_CONTENT = "no content"
+_SKIPPED = "name begins with an underscore"
 _NUMBER_READERS = {DoubleType(): plain_decimal, IntegerType(): whole_number}
 
 
@@ -39,10 +44,15 @@ class Layout:
     schema: StructType
     headers: Mapping[str, str]
     optional: frozenset[str]
+    missing_marks: Sequence[str] = MISSING_MARKS
 
 
 SIGNUP_EXPORT = Layout(schemas.SIGNUPS, schemas.SIGNUP_HEADERS, schemas.OPTIONAL_SIGNUP_COLUMNS)
 SHIFT_CATALOG = Layout(schemas.SHIFTS, schemas.CATALOG_HEADERS, schemas.OPTIONAL_CATALOG_COLUMNS)
+SHIFT_SHEET = replace(SHIFT_CATALOG, schema=schemas.SHIFT_SHEET, missing_marks=("",))
+VENUE_RULES = Layout(
+    schemas.VENUE_RULES, {"keyword": "Keyword", "location": "Location"}, frozenset(), ("",)
+)
 
 
 @dataclass(frozen=True)
@@ -61,12 +71,13 @@ def current_uploads(uploads: DataFrame) -> DataFrame:
 
 def read_uploads(uploads: DataFrame, layout: Layout) -> Ingested:
     """Parse the current files of an upload table. ``file_id, record_no`` keep their order."""
-    files = _check_headers(csv_records.first_records(current_uploads(uploads)), layout)
-    accepted = files.where("reason IS NULL").select("file_id", "places", "content")
-    return Ingested(
-        _bind(csv_records.data_records(accepted, "file_id"), ["file_id", "record_no"], layout),
-        files.where("reason IS NOT NULL").select("file_id", "file_name", "reason", "content"),
+    current = current_uploads(uploads)
+    lines = current.selectExpr(
+        "file_id AS file", "0 AS block", "explode(split(content, chr(10))) AS line"
     )
+    rows, files = _read_lines(lines, layout, ["file AS file_id", "record_no"])
+    refused = _refused(current.withColumn("file", F.col("file_id")), files)
+    return Ingested(rows, refused.select("file_id", "file_name", "reason", "content"))
 
 
 def lay_out_uploads(uploads: DataFrame, folder: str) -> None:
@@ -82,48 +93,68 @@ def lay_out_uploads(uploads: DataFrame, folder: str) -> None:
     )
 
 
-def read_folder(
-    spark: SparkSession, folder: str, layout: Layout, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> Ingested:
-    """Parse one UTF-8 file, or all below a folder. ``src_ord`` follows path and record order.
+def read_folder(spark: SparkSession, folder: str, layout: Layout) -> Ingested:
+    """Parse one UTF-8 file, or all below a folder, in splits.
 
-    Files up to ``whole_file_bytes`` are read in one piece and larger ones in splits. The rows are
-    staged as Parquet, so that the reports do not each parse the text again.
+    The table's first column numbers the rows in path and record order. Spark cannot read a name
+    that begins with ``_``, so such a file is refused; one that begins with a dot is ignored.
     """
-    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    small = listing.where(f"length <= {whole_file_bytes}").selectExpr(
-        "_metadata.file_path AS file", "make_valid_utf8(CAST(content AS string)) AS content"
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    lines = text.selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS line"
     )
-    files = _check_headers(csv_records.first_records(small), layout)
-    accepted = files.where("reason IS NULL").select("file", "places", "content")
-    records = csv_records.data_records(accepted, "file")
-
-    # Spark already holds the listing in memory; this takes a part of it and opens no file.
-    oversized = listing.where(f"length > {whole_file_bytes}").select("path")
-    large = [row.path for row in oversized.collect()]
-    if large:
-        split = checkpoint(csv_records.records_of_large_files(spark, large))
-        heads = _check_headers(
-            split.where("record_no = 0").selectExpr("file", "record AS header"), layout
-        )
-        places = heads.where("reason IS NULL").select("file", "places")
-        body = spread_join(split.where("record_no > 0"), places, ["file"], row_id=["record_no"])
-        files, records = stack(files, heads), stack(records, body)
-
-    order = ["file", "record_no"]
-    rows = _bind(number_rows(checkpoint(records), order, name="src_ord"), ["src_ord"], layout)
-    refused = stack(files.where("reason IS NOT NULL"), _files_of_no_bytes(listing))
-    return Ingested(stage_table(rows), refused.select("file", "reason"))
-
-
-def _files_of_no_bytes(listing: DataFrame) -> DataFrame:
-    """Spark lists such files but gives them no row, so a failed upload would pass unnoticed."""
-    paths = pa.array((it.replace(":///", ":/", 1) for it in listing.inputFiles()), pa.string())
-    return (
-        listing.sparkSession.createDataFrame(pa.table({"file": paths}))
-        .join(listing.selectExpr("_metadata.file_path AS file"), "file", "left_anti")
-        .withColumn("reason", F.lit(_NO_CONTENT))
+    numbered = f"records_before + record_no AS {layout.schema.names[0]}"
+    rows, files = _read_lines(lines, layout, [numbered])
+    skipped = _paths(spark, skipped_by_spark(spark, folder)).withColumn("reason", F.lit(_SKIPPED))
+    # A file without records has no rows. Only if there is one are paths fetched from the listing.
+    listed = files.select("file")
+    if files.count() < len(text._jdf.inputFiles()):
+        listed = _paths(spark, [it.replace(":///", ":/", 1) for it in text.inputFiles()])
+    return Ingested(rows, stack(_refused(listed, files), skipped))
+
+
+def _read_lines(
+    lines: DataFrame, layout: Layout, keep: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The typed rows with the expressions in ``keep``, and each file with records, as judged."""
+    staged = csv_records.stage_lines(lines)
+    placed = csv_records.place_lines(staged)
+    files = stage_table(_judge_files(staged, placed, layout))
+    context = ["file", "places", "records_before"]
+    body = HotKeys.of(staged, ["file"], ["line_id"]).join(
+        placed.where("record_no > 0"), files.where("reason IS NULL").select(*context)
+    )
+    return _bind(csv_records.join_lines(body, *context, "record_no"), keep, layout), files
+
+
+def _judge_files(staged: DataFrame, placed: DataFrame, layout: Layout) -> DataFrame:
+    """``file, places, reason, records_before``. No line is joined to another before this."""
+    outline = stage_table(placed.select("file", "line_id", "record_no", "bytes", "ends_record"))
+    fault = f"""CASE WHEN NOT every(ended) THEN 'unclosed quote'
+        WHEN max(bytes) > {MAX_RECORD_BYTES} THEN 'record too long' END"""
+    shapes = (
+        outline.groupBy("file", "record_no")
+        .agg(F.sum("bytes").alias("bytes"), F.bool_or("ends_record").alias("ended"))
+        .groupBy("file")
+        .agg(F.max("record_no").alias("records"), F.expr(fault).alias("fault"))
+    )
+    on_top = outline.where("record_no = 0").join(shapes.where("fault IS NULL"), "file")
+    headers = csv_records.join_lines(KeyFilter(on_top.select("line_id")).pick(staged), "file")
+    judged = _check_headers(shapes.join(headers, "file", "left"), layout).selectExpr(
+        "file", "places", "records", "coalesce(fault, reason) AS reason"
     )
+    before = {"records_before": sum_before("IF(reason IS NULL, records, 0)")}
+    return running(stage_table(judged), [], ["file"], before)
+
+
+def _refused(listed: DataFrame, judged: DataFrame) -> DataFrame:
+    reason = f"IF(records IS NULL, '{_NO_CONTENT}', reason) AS reason"
+    with_reason = listed.join(judged, "file", "left").selectExpr(*listed.columns, reason)
+    return with_reason.where("reason IS NOT NULL")
+
+
+def _paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"file": pa.array(paths, pa.string())}))
 
 
 def _check_headers(files: DataFrame, layout: Layout) -> DataFrame:
@@ -132,7 +163,8 @@ def _check_headers(files: DataFrame, layout: Layout) -> DataFrame:
     required = ", ".join(
         f"'{header}'" for column, header in layout.headers.items() if column not in layout.optional
     )
-    named = files.withColumn("names", csv_records.split_fields("header")).withColumn(
+    header = csv_records.unmarked("record")
+    named = files.withColumn("names", csv_records.split_fields(header)).withColumn(
         "names", F.expr(f"transform(names, name -> {csv_records.unquoted('name')})")
     )
     lacking = f"nullif(array_join(array_except(array({required}), names), ', '), '')"
@@ -142,7 +174,7 @@ def _check_headers(files: DataFrame, layout: Layout) -> DataFrame:
             "places": F.expr(
                 f"transform(array({wanted}), name -> CAST(array_position(names, name) - 1 AS int))"
             ),
-            "reason": F.expr(f"IF(header = '', '{_NO_CONTENT}', 'missing headers: ' || {lacking})"),
+            "reason": F.expr(f"'missing headers: ' || {lacking}"),
         },
     )
 
@@ -150,7 +182,7 @@ def _check_headers(files: DataFrame, layout: Layout) -> DataFrame:
 def _bind(records: DataFrame, keep: Sequence[str], layout: Layout) -> DataFrame:
     """Pick each column's field out of the record, and give it its type."""
     columns = list(layout.headers)
-    marks = ", ".join(f"'{mark}'" for mark in MISSING_MARKS)
+    marks = ", ".join(f"'{mark}'" for mark in layout.missing_marks)
     picked = (f"get(fields, places[{index}]) AS {name}" for index, name in enumerate(columns))
     numbers = {
         field.name: _NUMBER_READERS[field.dataType](field.name)
@@ -160,7 +192,7 @@ def _bind(records: DataFrame, keep: Sequence[str], layout: Layout) -> DataFrame:
     return (
         records.withColumn("fields", csv_records.split_fields("record"))
         .selectExpr(*keep, *picked)
-        .selectExpr(*keep, *(f"{csv_records.unquoted(name)} AS {name}" for name in columns))
-        .selectExpr(*keep, *(f"IF({it} IN ({marks}), NULL, {it}) AS {it}" for it in columns))
+        .withColumns({it: F.expr(csv_records.unquoted(it)) for it in columns})
+        .withColumns({it: F.expr(f"IF({it} IN ({marks}), NULL, {it})") for it in columns})
         .withColumns(numbers)
     )

@@ -4,24 +4,21 @@ Spark's CSV source does not fit these files. It binds every file to the first on
 rewrites line breaks inside quotes, and cannot split a file that has any. Here a comma separates
 fields, double quotes protect commas and line breaks, ``""`` is a quote, and a record ends in LF,
 CRLF or CRCRLF. Empty lines are not records.
-"""
 
-import re
-from collections.abc import Sequence
+Files of every size are read alike, as lines. Each line either keeps, flips or resets the state of
+being inside quotes. Running totals then give the state at every line break, and so tell which
+lines belong to one record.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.ordering import max_before, running, sum_before
-from musterbook.operators.rows import compute_once
-from musterbook.scratch import checkpoint
-from musterbook.session import shuffle_partitions
+from musterbook.scratch import stage_table
 
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_QUOTE}")?+(?:[^,\r\n]++|\r(?!\r?\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r{{0,2}}\n|\z)"
+_FIELD = rf'(?:{_OPEN_QUOTE}")?+[^,]*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
 def split_fields(record: Column | str) -> Column:
@@ -35,72 +32,53 @@ def unquoted(field: str) -> str:
         replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
-def first_records(files: DataFrame) -> DataFrame:
-    """Add ``header``, the first record of each file's ``content``; empty if it has none."""
-    pattern = rf"{_BYTE_ORDER_MARK}?+(?:\r{{0,2}}\n)*+{_RECORD}"
-    header = F.coalesce(F.regexp_extract("content", pattern, 1), F.lit(""))
-    return compute_once(files, {"header": header})
+def unmarked(text: str) -> Column:
+    """Text without a leading byte order mark."""
+    return F.regexp_replace(text, r"\A\x{FEFF}", "")
 
 
-def data_records(files: DataFrame, file_key: str) -> DataFrame:
-    """Replace ``content`` by one ``record`` per row, with ``record_no`` from 1 after the header.
+def stage_lines(lines: DataFrame) -> DataFrame:
+    """Fix the order of ``file, block, line`` rows, which come in order within each block.
 
-    Records are dealt out over the cluster, so the fields of a large file are parsed in parallel.
+    This is the only copy made of the text. Bytes that are not UTF-8 become U+FFFD.
     """
-    text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
-    return (
-        files.select("*", F.posexplode(records).alias("record_no", "record"))
-        .drop("content")
-        .where("record_no > 0")
-        .withColumn("record_no", F.expr("CAST(record_no AS bigint)"))
-        .repartition(shuffle_partitions(files.sparkSession), file_key, F.expr("record_no div 1024"))
+    return stage_table(
+        lines.withColumn("line", F.make_valid_utf8("line")).withColumns(
+            {
+                "line_id": F.monotonically_increasing_id(),
+                "bytes": F.octet_length("line") + 1,
+                "opens": unmarked("line").rlike(_ENDS_IN_QUOTES),
+                "stays_open": F.concat(F.lit('"'), "line").rlike(_ENDS_IN_QUOTES),
+                "empty": unmarked("line").rlike(r"\A\r{0,2}\z"),
+            }
+        )
     )
 
 
-def records_of_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``file, record_no, record`` for files too large for one task. The header is record 0.
-
-    The files are read as lines, in splits. Each line either keeps, flips or resets the state of
-    being inside quotes. Running totals then give the state at every line break, and so tell which
-    lines belong to one record.
-    """
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    lines = spark.read.text(literal_paths, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line_id",
-        "value AS line",
-    )
-    lines = checkpoint(lines)
-    order = ["block", "line_id"]
-    unmarked = F.regexp_replace("line", _BYTE_ORDER_MARK, "")
-    effects = lines.withColumns(
-        {
-            "opens": unmarked.rlike(_ENDS_IN_QUOTES),
-            "stays_open": F.concat(F.lit('"'), "line").rlike(_ENDS_IN_QUOTES),
-            "empty": unmarked.rlike(r"\A\r{0,2}\z"),
-        }
-    )
+def place_lines(staged: DataFrame) -> DataFrame:
+    """The lines of records, with their ``record_no`` from 0, and whether each ``ends_record``."""
     reset = "struct(block, line_id, CAST(opens AS int) + flips AS state)"
     inside = "(coalesce(last_reset.state, 0) + flips) % 2 = 1"
     starts_record = f"IF({inside} OR empty, 0, 1)"
-    placed = running(
-        effects,
+    swept = running(
+        staged,
         ["file"],
-        order,
+        ["block", "line_id"],
         {"flips": sum_before("CAST(opens AND NOT stays_open AS int)")},
         {"last_reset": max_before(f"IF(opens = stays_open, {reset}, NULL)")},
         {"started": sum_before(starts_record)},
         row_id=["line_id"],
     )
+    return swept.where(f"{inside} OR NOT empty").selectExpr(
+        *staged.columns,
+        f"started + {starts_record} - 1 AS record_no",
+        f"NOT IF({inside}, stays_open, opens) AS ends_record",
+    )
+
+
+def join_lines(placed: DataFrame, *keys: str) -> DataFrame:
+    """One ``record`` for each value of ``keys``."""
     joined = "array_join(sort_array(collect_list(struct(block, line_id, line))).line, chr(10))"
-    return (
-        placed.where(f"{inside} OR NOT empty")
-        .groupBy("file", F.expr(f"started + {starts_record} - 1 AS record_no"))
-        .agg(F.expr(rf"regexp_replace({joined}, r'\r{{1,2}}\z', '') AS record"))
-        .withColumn(
-            "record",
-            F.expr(f"IF(record_no = 0, regexp_replace(record, r'{_BYTE_ORDER_MARK}', ''), record)"),
-        )
+    return placed.groupBy(*keys).agg(
+        F.expr(rf"regexp_replace({joined}, r'\r{{1,2}}\z', '') AS record")
     )

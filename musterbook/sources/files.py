@@ -13,6 +13,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def skipped_by_spark(spark: SparkSession, location: str) -> list[str]:
+    """What Spark's readers pass over at or below ``location`` because its name begins with ``_``.
+
+    The marker of a finished Spark job is no data, and is left out.
+    """
+    system, path = _locate(spark, location)
+    found = [system.makeQualified(path)] if path.getName().startswith("_") else []
+    while system.globStatus(_locate(spark, f"{location}/*")[1]):
+        found += [it.getPath() for it in system.globStatus(_locate(spark, f"{location}/_*")[1])]
+        location += "/*"
+    return [it.toUri().toString() for it in found if it.getName() != "_SUCCESS"]
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     system, path = _locate(spark, location)

@@ -3,6 +3,7 @@
 import csv
 import io
 import re
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
@@ -100,19 +101,18 @@ def test_large_files_are_read_in_splits(spark, awkward_tables, split_groups, tmp
     folder = f"{tmp_path}/uploads"
     csv_exports.lay_out_uploads(Tables(spark, awkward_tables).signup_files, folder)
     with setting(spark, "spark.sql.files.maxPartitionBytes", "7001"):
-        read = csv_exports.read_folder(spark, folder, SIGNUP_EXPORT, whole_file_bytes=400)
+        read = csv_exports.read_folder(spark, folder, SIGNUP_EXPORT)
     assert_same_rows(read.rows, uploaded_rows(awkward_tables, "signup_files", SIGNUP_EXPORT))
     assert read.refused.count() == 4
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**9, 1])
-def test_stray_quotes_and_very_long_fields(spark, tmp_path, whole_file_bytes):
+def test_stray_quotes_and_very_long_fields(spark, tmp_path):
     long_text = 'a "line",\n' * 20_000
     quoted = long_text.replace('"', '""')
     body = f'6" nails,x\n"a,\nb,",7" too\n"\n,","\n"\n \n"{quoted}",lone\rreturn'
     (tmp_path / "odd [1] name.csv").write_text(f"{CATALOG_HEADER}\n{body}", newline="")
     (tmp_path / "100% empty.csv").touch()
-    read = csv_exports.read_folder(spark, str(tmp_path), SHIFT_CATALOG, whole_file_bytes)
+    read = csv_exports.read_folder(spark, str(tmp_path), SHIFT_CATALOG)
     assert values(read.refused) == [(f"file:{tmp_path}/100%25%20empty.csv", "no content")]
     assert values(read.rows.orderBy("src_ord"), "task", "location") == [
         ('6" nails', "x"),
@@ -123,6 +123,27 @@ def test_stray_quotes_and_very_long_fields(spark, tmp_path, whole_file_bytes):
     ]
 
 
+def test_damaged_files_are_treated_alike_at_any_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_exports, "MAX_RECORD_BYTES", 100)
+    header = f"{CATALOG_HEADER}\n".encode()
+    for records in (30, 3000):
+        # Corrupted on purpose.
+        (folder := tmp_path / str(records)).mkdir()
+        (folder / "open.csv").write_bytes(header + b'a\n"b\n' + b"gate\n" * records)
+        (folder / "long.csv").write_bytes(header + b'"' + b"gate\n" * records + b'"\n')
+        (folder / "latin.csv").write_bytes(header + b"caf\xe9\n" * records)
+        (folder / "_b.csv").write_bytes(header + b"gate\n" * records)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "5000"):
+        read = csv_exports.read_folder(spark, str(tmp_path), SHIFT_CATALOG)
+    found = sorted(values(read.rows, "src_ord", "task"))
+    assert found == [(n, "caf\N{REPLACEMENT CHARACTER}") for n in range(1, 3031)]
+    assert Counter((Path(file).name, reason) for file, reason in values(read.refused)) == {
+        ("open.csv", "unclosed quote"): 2,
+        ("long.csv", "record too long"): 2,
+        ("_b.csv", "name begins with an underscore"): 2,
+    }
+
+
 @settings(max_examples=4)
 @example(texts=[*TRICKY_TEXTS, "", None, "null", "\0", "a\0b"])
 @given(texts=st.lists(st.none() | st.text(' \t\r\n",\\#a\'é'), min_size=30, max_size=60))
