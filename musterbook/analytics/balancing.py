@@ -4,28 +4,30 @@ The standard roster seats by first name. It lets one person hold overlapping slo
 people many while others get none, and leaves slots open next to waiting lists.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.analytics.waitlist import reallocate
 from musterbook.functions.text import normalize
 from musterbook.functions.times import epoch_minute, span_minutes
 from musterbook.operators import intervals, seating
 from musterbook.operators.catalog import offers
 from musterbook.operators.cleaning import keyed
 from musterbook.operators.ordering import number_rows, running, sum_before, top_per_group
-from musterbook.operators.rows import stack, sum_by
-from musterbook.operators.skew import spread_join
-from musterbook.schemas import PERSON, SHIFT_KEY
-from musterbook.scratch import checkpoint
+from musterbook.operators.rows import join_ranges, stack, sum_by
+from musterbook.operators.skew import HotKeys, spread_join
+from musterbook.schemas import PERSON, SHIFT_KEY, VENUE_DAY
+from musterbook.scratch import checkpoint, stage_table
 
 _KEY = list(SHIFT_KEY)
+_START = [*VENUE_DAY, "start_min"]
+_PERSON_DAY = [*PERSON, "shift_date"]
+_DAY_MINUTES = 1440
 _HOLDING = ("src_ord", *PERSON, *SHIFT_KEY, "span_start", "span_end", "placement", "minutes_moved")
 
 
-def balanced_roster(
-    signups: DataFrame, catalog: DataFrame, reach_minutes: int = 120, passes: int = 2
-) -> DataFrame:
+def balanced_roster(signups: DataFrame, catalog: DataFrame, reach_minutes: int = 120) -> DataFrame:
     """One row per slot, with its holder and ``placement``: chosen, moved or open.
 
     ``signups`` need an ``address``. The roster is built in four steps.
@@ -34,8 +36,8 @@ def balanced_roster(
     2. A full shift goes first to those with the fewest hours from earlier signups that season.
     3. Partners, who share an address or recruited one another, stand in line together. Only the
        last party to get into a shift can be split.
-    4. In each of ``passes``, those left out move to open slots at their venue and day, within
-       ``reach_minutes``, unless that would clash with what they already hold.
+    4. Those left out move to open slots at their venue and day, within ``reach_minutes``, that do
+       not clash with what they hold. This goes on until no request is left that could move.
     """
     shifts = checkpoint(_shift_spans(catalog))
     requests = checkpoint(
@@ -57,10 +59,7 @@ def balanced_roster(
     hoping = requests.select("src_ord", *PERSON, *SHIFT_KEY)
     hoping = top_per_group(hoping, [*PERSON, *SHIFT_KEY], ["src_ord"], 1, "_copy").drop("_copy")
     hoping = checkpoint(hoping.join(held, [*PERSON, *SHIFT_KEY], "left_anti"))
-    for _ in range(passes):
-        movers = _take_turns(hoping, held)
-        held = checkpoint(stack(held, _moves(movers, held, shifts, reach_minutes)))
-        hoping = hoping.join(movers, "src_ord", "left_anti")
+    held = _fill_open_slots(hoping, held, shifts, reach_minutes)
 
     holders = seating.rank_within_shift(held, ["placement", "src_ord"])
     return (
@@ -108,32 +107,98 @@ def _seat_fairly(workable: DataFrame) -> DataFrame:
     return ranked.where("seat <= slots")
 
 
-def _take_turns(hoping: DataFrame, held: DataFrame) -> DataFrame:
-    """One request per person and day, with a ``turn`` that puts the least busy people first."""
-    daily = top_per_group(hoping, [*PERSON, "shift_date"], ["src_ord"], 1, "_choice")
-    loads = held.groupBy(*PERSON).agg(F.expr("sum(span_end - span_start) AS load"))
-    loaded = checkpoint(daily.join(loads, list(PERSON), "left").fillna(0, ["load"]))
-    return checkpoint(number_rows(loaded, ["load", "src_ord"], name="turn"))
-
-
-def _moves(movers: DataFrame, held: DataFrame, shifts: DataFrame, reach_minutes: int) -> DataFrame:
-    """The open slots that ``movers`` take in turn and can work beside what they hold."""
-    totals = sum_by(SHIFT_KEY, shifts.select(*SHIFT_KEY, "slots"), seating.demand(held))
-    taken = reallocate(movers, seating.split_demand(totals).where("open_slots > 0"), reach_minutes)
-    proposed = (
-        movers.join(taken.dropna(), "turn")
-        .withColumns(
-            {
-                "placement": F.expr(
-                    "IF(new_start_min = start_min AND new_task_key = task_key, 'chosen', 'moved')"
-                ),
-                "minutes_moved": F.expr("new_start_min - start_min"),
-                "start_min": F.col("new_start_min"),
-                "task_key": F.col("new_task_key"),
-            }
+def _fill_open_slots(
+    hoping: DataFrame, held: DataFrame, shifts: DataFrame, reach_minutes: int
+) -> DataFrame:
+    """Add moves to ``held`` in rounds of bidding, until no request has an option left.
+
+    Every round fills a slot. Slots only fill and schedules only grow, so a request that has no
+    option never gets one again, and rounds shrink.
+    """
+    hot = [HotKeys.of(hoping, keys, ["src_ord"]) for keys in (VENUE_DAY, _PERSON_DAY)]
+    hoping = hoping.withColumnsRenamed({"start_min": "asked_start", "task_key": "asked_task"})
+    openings = _less(shifts, held)
+    for rounds in count():
+        options = _options(hoping, openings, held, reach_minutes, *hot)
+        # Later rounds are less particular about distance, so that a crowd spreads its bids.
+        tolerance = min(8**rounds, _DAY_MINUTES)
+        preference = f"abs(minutes_moved) div {tolerance}, hash(src_ord, start_min), start_min"
+        best = stage_table(_first_of(options, ["src_ord"], preference))
+        if best.isEmpty():
+            return held
+        bids = checkpoint(_first_of(best, _PERSON_DAY, "abs(minutes_moved), src_ord"))
+        moves = _award(bids, openings)
+        held, openings = stack(held, moves), _less(openings, moves)
+        hoping = best.join(moves, "src_ord", "left_anti").select(*hoping.columns)
+
+
+def _less(openings: DataFrame, taken: DataFrame) -> DataFrame:
+    """The shifts that still have ``slots`` once these are taken."""
+    counted = openings.join(sum_by(SHIFT_KEY, seating.demand(taken)), _KEY, "left")
+    left = counted.withColumn("slots", F.expr("slots - coalesce(signups, 0)")).drop("signups")
+    return stage_table(left.where("slots > 0"))
+
+
+def _options(
+    hoping: DataFrame,
+    openings: DataFrame,
+    held: DataFrame,
+    reach_minutes: int,
+    busy_venues: HotKeys,
+    busy_people: HotKeys,
+) -> DataFrame:
+    """Each request with the start times in reach at which its person could work an open shift.
+
+    Both lists are short: a day has 1,440 start times, and a person's shifts do not overlap.
+    """
+    starts = (
+        openings.groupBy(*_START, "span_start")
+        .agg(F.min("span_end").alias("soonest_end"))
+        .groupBy(*VENUE_DAY)
+        .agg(F.expr("collect_list(struct(start_min, span_start, soonest_end)) AS starts"))
+    )
+    nearby = (
+        held.withColumn("shift_date", F.expr("explode(sequence(shift_date - 1, shift_date + 1))"))
+        .groupBy(*_PERSON_DAY)
+        .agg(
+            F.expr("collect_list(struct(span_start, span_end)) AS busy"),
+            F.expr("sum(span_end - span_start) AS load"),
         )
-        .join(shifts, _KEY)
-        .selectExpr(*_HOLDING, "true AS proposed")
     )
-    checked = intervals.count_overlaps(checkpoint(stack(held, proposed)), PERSON, "src_ord")
-    return checked.where(F.col("proposed") & (F.col("overlaps") == 0)).select(*_HOLDING)
+    in_reach = f"filter(starts, it -> abs(it.start_min - asked_start) <= {reach_minutes})"
+    next_duty = "array_min(filter(busy, it -> it.span_end > span_start).span_start)"
+    return (
+        busy_venues.join(busy_people.join(hoping, nearby, "left"), starts)
+        .selectExpr("*", f"inline({in_reach})")
+        .selectExpr("*", f"{next_duty} AS free_until", "start_min - asked_start AS minutes_moved")
+        .where("free_until IS NULL OR soonest_end <= free_until")
+        .fillna(0, ["load"])
+        .drop("starts", "busy", "soonest_end")
+    )
+
+
+def _award(bids: DataFrame, openings: DataFrame) -> DataFrame:
+    """Deal each start time's slots, shortest first, to its bidders, the least busy first."""
+    ranked = number_rows(bids, ["load", "src_ord"], _START, "turn", row_id=["src_ord"])
+    ranges = running(openings, _START, ["span_end", "task_key"], {"before": sum_before("slots")})
+    ranges = ranges.selectExpr(
+        *SHIFT_KEY, "span_end", "before + 1 AS first_no", "before + slots AS last_no"
+    )
+    as_asked = "minutes_moved = 0 AND task_key = asked_task"
+    won = stage_table(
+        join_ranges(ranked, ranges, _START, "turn")
+        .where("free_until IS NULL OR span_end <= free_until")
+        .withColumn("placement", F.expr(f"IF({as_asked}, 'chosen', 'moved')"))
+        .select(*_HOLDING)
+    )
+    # A person bids once per day, so only a night shift can run into another of their moves.
+    overnight = won.selectExpr(*PERSON, "shift_date + 1 AS shift_date", "span_end AS busy_until")
+    return (
+        won.join(overnight, _PERSON_DAY, "left")
+        .where("busy_until IS NULL OR busy_until <= span_start")
+        .select(*_HOLDING)
+    )
+
+
+def _first_of(rows: DataFrame, group: list[str], order: str) -> DataFrame:
+    return top_per_group(rows, group, [F.expr(f"struct({order})")], 1, "_place").drop("_place")

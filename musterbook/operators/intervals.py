@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.ordering import max_before, running, sum_before
+from musterbook.operators.ordering import max_before, min_after, running, sum_before
 from musterbook.operators.rows import stack
 from musterbook.operators.sequential import scan_in_order
 from musterbook.scratch import checkpoint
@@ -21,7 +21,7 @@ def label_runs(spans: DataFrame, group: Sequence[str], tiebreak: str, max_gap: i
     Adds ``run_start``, which names the run, and ``newly_covered``, the length of the part that no
     earlier span covers.
     """
-    opening = f"IF(reach IS NULL OR span_start > reach + {max_gap}, span_start, NULL)"
+    opening = _opening(max_gap)
     swept = running(
         spans,
         group,
@@ -59,8 +59,38 @@ def keep_most(spans: DataFrame, group: Sequence[str], row_id: str) -> DataFrame:
     """Keep the largest set of spans per group that do not overlap, by earliest end.
 
     Adds ``kept``, and for the other spans ``blocked_by``, the ``row_id`` of the last one kept
-    before them. Which ends are kept depends only on the latest start that each end has. So the
-    sequential step sees one row per distinct end, however many spans a group holds.
+    before them. Overlapping spans are chained into runs, which do not affect each other. A span
+    that is a run by itself is kept at once, and only the other runs are scanned in order.
+    """
+    swept = running(
+        spans,
+        group,
+        ["span_start", row_id],
+        {"reach": max_before("span_end"), "_next_start": min_after("span_start")},
+        {"_run": max_before(_opening(max_gap=-1))},
+        row_id=[row_id],
+    )
+    runs = checkpoint(
+        swept.selectExpr(
+            *spans.columns,
+            f"coalesce({_opening(max_gap=-1)}, _run) AS _run",
+            "coalesce(span_start < reach OR _next_start < span_end, false) AS _clashes",
+        )
+    )
+    contested = _keep_by_earliest_end(runs.where("_clashes"), [*group, "_run"], row_id)
+    lone = runs.where("NOT _clashes").withColumn("kept", F.lit(True))
+    return stack(contested, lone).drop("_run", "_clashes")
+
+
+def _opening(max_gap: int) -> str:
+    """SQL for a span's start if it opens a run, given the ``reach`` of the spans before it."""
+    return f"IF(reach IS NULL OR span_start > reach + {max_gap}, span_start, NULL)"
+
+
+def _keep_by_earliest_end(spans: DataFrame, group: Sequence[str], row_id: str) -> DataFrame:
+    """Which ends are kept depends only on the latest start that each end has.
+
+    So the sequential step sees one row per distinct end, however many spans a group holds.
     """
     ends = spans.groupBy(*group, "span_end").agg(F.max("span_start"))
     kept_ends = scan_in_order(

@@ -3,11 +3,13 @@
 from collections import Counter
 from datetime import datetime, time, timedelta
 
+from musterbook.operators import intervals
+from musterbook.operators.sequential import scan_in_order
 from musterbook.plans.staffing import queries
 from musterbook.plans.volunteers.queries import conflict_free_schedule
 from musterbook.schemas import PERSON, POST, SHIFT_KEY, VENUE_DAY
 from tests.compare import assert_same_rows, facts, records, values
-from tests.samples import shift, signup
+from tests.samples import clock, shift, signup
 
 WAITING = "SELECT * FROM claimed WHERE has_key AND NOT seated ORDER BY src_ord"
 OPEN_SLOTS = "SELECT * FROM roster WHERE NOT filled"
@@ -29,6 +31,21 @@ def test_conflict_free_schedule(spark, any_tables):
     assert_same_rows(conflict_free_schedule(spark, any_tables), expected)
 
 
+def test_only_clashing_spans_are_scanned_in_python(spark, monkeypatch):
+    scanned = []
+
+    def watching(ends, *others):
+        scanned.extend(end for (end,) in values(ends, "span_end"))
+        return scan_in_order(ends, *others)
+
+    monkeypatch.setattr(intervals, "scan_in_order", watching)
+    rows = [("a", 1, 0, 10), ("a", 2, 10, 20), ("a", 3, 15, 30), ("a", 4, 30, 40), ("b", 5, 0, 50)]
+    spans = spark.createDataFrame(rows, "who string, id long, span_start long, span_end long")
+    dropped = intervals.keep_most(spans, ["who"], "id").where("NOT kept")
+    assert values(dropped, "id", "blocked_by") == [(3, 2)]
+    assert sorted(scanned) == [20, 30]
+
+
 def test_waitlist_reallocation(spark, any_tables):
     free, expected = facts(any_tables, OPEN_SLOTS), []
     for row in facts(any_tables, WAITING):
@@ -119,6 +136,24 @@ def test_balanced_roster_is_workable_and_fuller(spark, any_tables):
     assert workable(filled) == len(filled) > workable(row for row in usual if row["filled"])
 
 
+def test_balanced_roster_goes_on_until_no_request_can_move(spark, tables_of):
+    def hour(start):
+        return {"start_time": clock(60 * start), "end_time": clock(60 * start + 60)}
+
+    night = {"start_time": "11:00 PM", "end_time": "3:00 AM"}
+    next_day = {"shift_date": "2025/06/02", **hour(1)}
+    times = [*map(hour, (6, 9, 12, 15)), hour(15), night, next_day]
+    folder = tables_of(
+        shifts=[shift(1, **it) for it in times],
+        signups=[
+            signup("Amy" if n < 5 else "Bo", task=f"Unlisted {n} (Arena)", **it)
+            for n, it in enumerate(times)
+        ],
+    )
+    held = queries.balanced_roster(spark, folder).where("placement = 'moved'")
+    assert sorted(values(held, "start_min")) == [(360,), (540,), (720,), (900,), (1380,)]
+
+
 def test_balanced_roster_shares_work_and_keeps_partners_together(spark, tables_of):
     evening = {"start_time": "6:00 PM", "end_time": "8:00 PM"}
     folder = tables_of(
