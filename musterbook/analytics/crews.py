@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.cleaning import keyed
+from musterbook.operators.graph import connected_components
 from musterbook.operators.ordering import top_per_group
 from musterbook.operators.rows import stack
 from musterbook.operators.skew import HotKeys, spread_join
@@ -11,6 +12,8 @@ from musterbook.schemas import PERSON, SHIFT_KEY
 from musterbook.scratch import checkpoint, stage_table
 
 SHORT_SCHEDULE = 48
+# One shift with fifty people, or two with a hundred.
+MIN_TIE = 0.02
 
 
 def frequent_crewmates(
@@ -49,34 +52,25 @@ def frequent_crewmates(
     )
 
 
-def crew_communities(signups: DataFrame, iterations: int = 5) -> DataFrame:
+def crew_communities(signups: DataFrame, min_tie: float = MIN_TIE) -> DataFrame:
     """Put every person with a known shift into one crew, and propose a lead for each.
 
-    Labels spread through shifts. At first each shift follows its busiest person. From then on a
-    person joins the crew that their shifts pull towards hardest. A shift pulls towards its leading
-    crews by their share of its other people, damped by its size so that a parade does not merge
-    everyone. A crew is named by its lowest ``person_ord``; its lead has the most shifts.
+    Crews come from :func:`settled_crews`. A person's tie to their crew is the sum of one over the
+    crowd of each of its shifts that they are on. Below ``min_tie``, as for someone who only walked
+    in a parade, they know nobody there and are a crew of their own. A crew is named by its lowest
+    ``person_ord``; its lead has the most shifts.
     """
     persons, members = _memberships(signups)
-    busy_people, busy_shifts = HotKeys.of(members, ["person"]), HotKeys.of(members, ["shift"])
-
-    def relabel(present: DataFrame, leading: int, support: str) -> DataFrame:
-        tally = present.groupBy("shift", "crew").count()
-        leaders = top_per_group(tally, ["shift"], [F.desc("count"), "crew"], leading, "_place")
-        pulls = (
-            busy_shifts.join(present.withColumnRenamed("crew", "own"), leaders)
-            .groupBy("person", "schedule", "crew")
-            .agg(F.expr(f"sum(CAST(({support}) / pow(crowd, 1.5) AS decimal(18, 16))) AS pull"))
+    labels = checkpoint(
+        settled_crews(members)
+        .groupBy("person", "schedule", "person_crew")
+        .agg(F.expr("sum(IF(shift_crew = person_crew, 1.0 / crowd, 0)) AS tie"))
+        .selectExpr(
+            "person",
+            "schedule",
+            f"struct(person_crew, IF(tie < {min_tie}, person, NULL) AS apart) AS crew",
         )
-        strongest = top_per_group(pulls, ["person"], [F.desc("pull"), "crew"], 1, "_place")
-        return stage_table(strongest.select("person", "schedule", "crew"))
-
-    alone = members.withColumn("crew", F.expr("struct(-schedule AS idleness, person)"))
-    labels = relabel(alone, leading=1, support="count")
-    for _ in range(iterations - 1):
-        present = busy_people.join(members, labels.drop("schedule"))
-        labels = relabel(present, leading=3, support="count - CAST(crew = own AS int)")
-
+    )
     crews = labels.groupBy("crew").agg(
         F.min("person").alias("crew_ord"),
         F.count("*").alias("crew_size"),
@@ -96,6 +90,63 @@ def crew_communities(signups: DataFrame, iterations: int = 5) -> DataFrame:
     )
 
 
+def settled_crews(members: DataFrame) -> DataFrame:
+    """Spread crew labels between persons and shifts until a round changes none of them.
+
+    At first each shift follows its busiest person. Then persons and shifts take turns to join the
+    crew that weighs most among their memberships. When nobody moves, crews that are tied more to
+    another than to themselves merge. Each step raises the total weight of the memberships whose
+    two ends agree, or else lowers a label, so the rounds come to an end.
+    """
+    hot = {side: HotKeys.of(members, [side]) for side in ("person", "shift")}
+    # Whole numbers add up alike in any order. Crowds and very busy accounts weigh less.
+    weighted = members.withColumn("weight", F.expr("ceil(1e9 / sqrt(1D * crowd * schedule))"))
+    busiest = members.groupBy("shift").agg(
+        F.expr("min(struct(-schedule, person)).person AS shift_crew")
+    )
+    labeled = hot["shift"].join(weighted, busiest)
+    while True:
+        labeled = stage_table(spread_labels(labeled, hot))
+        if not labeled.where("moved").isEmpty():
+            continue
+        mergers = connected_components(_strongest_ties(labeled))
+        if mergers.isEmpty():
+            return labeled
+        renamed = mergers.selectExpr("node AS shift_crew", "component")
+        labeled = (
+            spread_join(labeled, renamed, ["shift_crew"], "left")
+            .withColumn("shift_crew", F.coalesce("component", "shift_crew"))
+            .drop("component")
+        )
+
+
+def spread_labels(labeled: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
+    """One round: persons choose, then shifts. ``moved`` marks the shifts that changed crew."""
+    labeled = labeled.withColumn("before", F.col("shift_crew"))
+    for side, other in (("person", "shift"), ("shift", "person")):
+        chosen = (
+            labeled.groupBy(side, f"{other}_crew")
+            .agg(F.sum("weight").alias("pull"))
+            .groupBy(side)
+            .agg(F.expr(f"min(struct(-pull, {other}_crew)).{other}_crew AS {side}_crew"))
+        )
+        labeled = hot[side].join(labeled.drop(f"{side}_crew"), chosen)
+    return labeled.withColumn("moved", F.expr("shift_crew != before")).drop("before")
+
+
+def _strongest_ties(labeled: DataFrame) -> DataFrame:
+    """Each crew as ``node``, with the ``neighbor``, maybe itself, that it is tied to most."""
+    forth = labeled.selectExpr("person_crew AS node", "shift_crew AS neighbor", "weight")
+    back = forth.where("node != neighbor").toDF("neighbor", "node", "weight")
+    return (
+        stack(forth, back)
+        .groupBy("node", "neighbor")
+        .agg(F.sum("weight").alias("tie"))
+        .groupBy("node")
+        .agg(F.expr("max(struct(tie, node = neighbor, neighbor)).neighbor AS neighbor"))
+    )
+
+
 def _memberships(signups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Persons with their ids, and the distinct ``person, shift`` pairs.
 

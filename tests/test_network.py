@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 from musterbook.analytics import crews
 from musterbook.operators import graph
+from musterbook.operators.skew import HotKeys
 from musterbook.plans import equivalent_sql
 from musterbook.plans.volunteers import queries
 from musterbook.schemas import PERSON
@@ -106,8 +107,22 @@ def test_crews_are_found_in_spite_of_a_parade(spark, tables_of):
             rows += [signup(name, task=task, shift_date=f"2025/06/0{day}") for day in days]
             rows.append(signup(name, task="Parade (Arena)"))
     rows += [signup("A3", task="Extra (Hotel)"), signup("Lost", task=None)]
-    found = records(queries.crew_communities(spark, tables_of(signups=rows)))
+    rows += [signup(f"Walker {n}", task="Parade (Arena)") for n in range(300)]
+    everyone = records(queries.crew_communities(spark, tables_of(signups=rows)))
+    walkers = [row for row in everyone if row["shifts"] == 1]
+    assert [row["crew_size"] for row in walkers] == [1] * 300
+
+    found = [row for row in everyone if row["shifts"] > 1]
     assert len(found) == 32
     assert len({(row["first_name"][0], row["crew_ord"]) for row in found}) == 4
     assert {row["crew_size"] for row in found} == {8}
     assert sorted(row["first_name"] for row in found if row["is_lead"]) == ["A3", "B0", "C0", "D0"]
+
+
+def test_one_more_round_changes_no_crew(spark, small_tables):
+    _, members = crews._memberships(Tables(spark, small_tables).signups)
+    settled = crews.settled_crews(members)
+    hot = {side: HotKeys.of(members, [side]) for side in ("person", "shift")}
+    again = crews.spread_labels(settled, hot)
+    columns = ("person", "shift", "person_crew", "shift_crew")
+    assert sorted(values(again, *columns)) == sorted(values(settled, *columns)) != []
