@@ -33,11 +33,14 @@ def suspicious_signups(claimed: DataFrame, review_above: float = 10.0) -> DataFr
     """Score every signup by the rarity of its hours, timing, contact details, volume and party.
 
     This is a histogram-based outlier score. An aspect adds the bits by which the signup's band is
-    rarer than the commonest one, so 10 bits mean about a thousand times rarer than usual.
+    rarer than the commonest one, so 10 bits mean about a thousand times rarer than usual. Volume
+    bands are counted in persons per season, or a huge account would make its own band common.
     ``main_reason`` names the aspect that adds the most, unless the signup is plainly ordinary.
     """
     dated = claimed.fillna(0, ["season"])
-    volumes = dated.groupBy(*PERSON, "season").agg(F.count("*").alias("signups_in_season"))
+    volumes = dated.groupBy(*PERSON, "season").agg(
+        F.count("*").alias("signups_in_season"), F.min("src_ord").alias("first_ord")
+    )
     banded = checkpoint(
         spread_join(dated, volumes, [*PERSON, "season"], row_id=["src_ord"])
         .withColumns(
@@ -50,12 +53,14 @@ def suspicious_signups(claimed: DataFrame, review_above: float = 10.0) -> DataFr
             "src_ord",
             "who",
             "email",
+            "src_ord = first_ord AS opens_season",
             *(f"concat_ws(':', '{name}', {band}) AS {name}" for name, band in ASPECTS.items()),
         )
     )
     # The bands are fixed in number, so all of their scores fit in one small map.
     bits = (
-        banded.unpivot([], list(ASPECTS), "aspect", "band")
+        banded.unpivot("opens_season", list(ASPECTS), "aspect", "band")
+        .where("aspect != 'volume' OR opens_season")
         .groupBy("aspect", "band")
         .count()
         .selectExpr("band", "log2(max(count) OVER (PARTITION BY aspect) / count) AS bits")

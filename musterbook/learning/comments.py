@@ -2,36 +2,43 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import fold, sql_text, trim
 from musterbook.operators.ordering import top_per_group
 from musterbook.operators.rows import stack
 from musterbook.operators.skew import HotKeys, spread_join
-from musterbook.scratch import checkpoint
+from musterbook.scratch import checkpoint, stage_table
 
 OTHER = "other"
-# A few telling words per theme. More are learned from the comments themselves.
+# Everyday English words that name each theme. A community's own wording, and other languages, are
+# learned from its comments or passed as ``seed_words``.
 SEED_WORDS = {
-    "access": "access accessible wheelchair ramp stairs seat sit lifting shade sun disability 日陰",
-    "food": "food lunch dinner meal snack vegan vegetarian nuts gluten allergy allergic halal",
-    "travel": "ride carpool car parking bus train ferry shuttle bike driving nearest",
-    "pairing": "pair together partner friend spouse wife husband alongside",
-    "timing": "leave stay late until earlier later minutes morning afternoon evening früh spät",
-    "paperwork": "form forms waiver certificate signature letter badge",
-    "experience": "first beginner experienced trained season première",
-    "equipment": "bring cart tools radio gloves equipment",
+    "access": """access accessible disabled disability mobility wheelchair crutch cane ramp stairs
+        blind deaf hearing injury pregnant seat lifting""",
+    "food": """food eat meal breakfast lunch dinner snack diet dietary vegan vegetarian halal kosher
+        allergy allergic intolerant intolerance gluten dairy nut""",
+    "travel": """travel transport commute ride carpool car drive parking bus train tram shuttle taxi
+        bike traffic""",
+    "pairing": """pair together partner friend spouse wife husband sister brother daughter son
+        alongside""",
+    "timing": """available availability leave stay arrive late until earlier later minute hour
+        morning afternoon evening weekend monday tuesday wednesday thursday friday saturday
+        sunday""",
+    "paperwork": "paperwork form waiver certificate signature letter badge document permit",
+    "experience": "experience experienced beginner newcomer first trained veteran qualified",
+    "equipment": "equipment bring tool radio glove vest uniform laptop",
 }
 # Words that may happen to keep one theme's company, but say nothing about it.
-FILLER_WORDS = (
-    "about", "also", "could", "from", "have", "just", "like", "must", "need", "please", "should",
-    "thank", "thanks", "that", "then", "this", "want", "will", "with", "without", "would",
-)
+FILLER_WORDS = """about also could from have just like must need only please should thank that then
+    there they this very want when will with without would"""
 
+_SEED_WEIGHT = 16.0
 _CLAUSE_BREAK = r"[\r\n;!?。]+|[.,]\s+"
 # Scripts written without spaces are cut at each change between ideographs and other letters.
 _WORD = r"\p{IsHan}+|[\pL\pM&&[^\p{IsHan}]]+"
+_PLURAL_ENDING = r"(?<=[a-z][cs]h|ss|x)es\b|(?<=[a-z]{2}[a-rt-z])s\b"
 
 
 def comment_topics(
@@ -39,17 +46,17 @@ def comment_topics(
 ) -> DataFrame:
     """One row per commented signup and theme, with the number of ``clauses`` and the first one.
 
-    Comments are cut into clauses, and each distinct clause is judged once. Clauses with a seed
+    Comments are cut into clauses, and each distinct clause is judged once. Clauses with a known
     word teach further words: those seen in at least ``min_support`` of them, and nearly always
-    with one theme. A clause without any known word falls under ``other``.
+    with one theme. These teach in turn, at half the weight, until there is nothing left to learn.
+    A clause without any known word falls under ``other``.
     """
     clauses = checkpoint(
         claimed.select("src_ord", F.posexplode(F.split("comment", _CLAUSE_BREAK)))
         .select("src_ord", "pos", trim("col").alias("clause"))
         .where("clause != ''")
     )
-    in_clause = F.array_distinct(F.regexp_extract_all(fold("clause"), F.lit(_WORD), 0))
-    words = checkpoint(clauses.select("clause").distinct().withColumn("word", F.explode(in_clause)))
+    words = checkpoint(clauses.select("clause").distinct().withColumn("word", _words_of("clause")))
     common = HotKeys.of(words, ["word"])
 
     def judge(lexicon: DataFrame) -> DataFrame:
@@ -58,36 +65,49 @@ def comment_topics(
         best = top_per_group(votes, ["clause"], [F.desc("votes"), "topic"], 1, "_place")
         return best.select("clause", "topic")
 
-    seeds = _seed_lexicon(claimed.sparkSession, seed_words)
-    learned = (
-        words.join(judge(seeds), "clause", "left")
-        .groupBy("word", "topic")
+    lexicon, weight = _seed_lexicon(claimed.sparkSession, seed_words), 1.0
+    while True:
+        telling = _telling_words(words.join(judge(lexicon), "clause", "left"), min_support)
+        learned = stage_table(telling.join(lexicon, "word", "left_anti"))
+        if learned.isEmpty():
+            break
+        lexicon, weight = stack(lexicon, learned.withColumn("weight", F.lit(weight))), weight / 2
+    return (
+        spread_join(clauses, judge(lexicon), ["clause"], "left")
+        .fillna(OTHER, ["topic"])
+        .groupBy("src_ord", "topic")
+        .agg(F.count("*").alias("clauses"), F.min_by("clause", "pos").alias("first_clause"))
+    )
+
+
+def _telling_words(judged: DataFrame, min_support: int) -> DataFrame:
+    return (
+        judged.groupBy("word", "topic")
         .agg(F.count("topic").alias("themed"), F.count("*").alias("seen"))
         .groupBy("word")
         .agg(
             F.max_by("topic", "themed").alias("topic"),
             F.expr(
-                f"""max(themed) >= greatest({min_support}, 0.9 * sum(themed), 0.6 * sum(seen))
+                f"""max(themed) >= greatest({min_support}, 0.9 * sum(themed), 0.4 * sum(seen))
                 AS telling"""
             ),
         )
-        .where("telling AND length(word) > 3")
-        .where(~F.col("word").isin(*FILLER_WORDS))
-        .selectExpr("word", "topic", "1 AS weight")
-    )
-    return (
-        spread_join(clauses, judge(stack(seeds, learned)), ["clause"], "left")
-        .fillna(OTHER, ["topic"])
-        .groupBy("src_ord", "topic")
-        .agg(F.count("*").alias("clauses"), F.min_by("clause", "pos").alias("first_clause"))
+        .where("telling AND octet_length(word) > 3")
+        .where(~F.col("word").isin(FILLER_WORDS.split()))
+        .select("word", "topic")
     )
 
 
+def _words_of(text: str) -> Column:
+    """One row per distinct word, folded and without an English plural ending."""
+    singular = F.regexp_replace(fold(text), r"(?<=[a-z]{3})ies\b", "y")
+    found = F.regexp_extract_all(F.regexp_replace(singular, _PLURAL_ENDING, ""), F.lit(_WORD), 0)
+    return F.explode(F.array_distinct(found))
+
+
 def _seed_lexicon(spark: SparkSession, seed_words: Mapping[str, str]) -> DataFrame:
     """The seed words as rows, each weighing more than several learned words."""
-    entries = ", ".join(
-        f"({sql_text(word.casefold())}, {sql_text(topic)}, 10)"
-        for topic, words in seed_words.items()
-        for word in words.split()
-    )
-    return spark.sql(f"VALUES {entries} AS seeds (word, topic, weight)")
+    entries = ", ".join(f"({sql_text(topic)}, {sql_text(it)})" for topic, it in seed_words.items())
+    themes = spark.sql(f"VALUES {entries} AS seeds (topic, words)")
+    weight = F.lit(_SEED_WEIGHT).alias("weight")
+    return themes.select(_words_of("words").alias("word"), "topic", weight)

@@ -12,9 +12,6 @@ from musterbook.operators.skew import HotKeys, spread_join
 from musterbook.scratch import checkpoint
 from musterbook.session import shuffle_partitions
 
-# The size of the model: favorites per volunteer, and related roles per favorite.
-_FAVORITES = 3
-_NEIGHBORS = 50
 # Added to the fans of a role, so that a handful of them proves little.
 _DOUBT = 10
 _PAIR = ["address", "role"]
@@ -25,9 +22,10 @@ def recommend_roles(
 ) -> DataFrame:
     """For each address seen before ``season``, the best roles on offer that are new to it.
 
-    Volunteers are alike when they have a favorite role in common. A role scores by the share of
-    those with the same favorites who have tried it. The most popular roles fill any remaining
-    choices. The hit rate on later signups goes to ``folder``, beside that of popularity alone.
+    Every role of a history votes for each role on offer, by the share of its own fans who have
+    tried that one too. Both a vote and a fan weigh by the role's part in the history. The most
+    popular roles fill any remaining choices. The hit rate on later signups goes to ``folder``,
+    beside that of popularity alone.
     """
     claims = compute_once(addressed, {"role": role_of("task")}).dropna(subset=[*_PAIR, "season"])
     tried = checkpoint(claims.groupBy(*_PAIR).agg(F.expr(f"count_if(season < {season}) AS times")))
@@ -53,11 +51,14 @@ def _best_choices(
 ) -> DataFrame:
     """Rank the related and the popular roles of each address, leaving out those it has tried."""
     known = spread_join(history, offered, ["role"], "left_semi")
+    busy = HotKeys.of(history, ["address"])
+    totals = history.groupBy("address").agg(F.sum("times").alias("total"))
     favorites = checkpoint(
-        top_per_group(history, ["address"], [F.desc("times"), "role"], _FAVORITES, "_place")
-        .selectExpr("address", "role AS favorite", "sqrt(times) AS fondness")
+        busy.join(history, totals).selectExpr(
+            "address", "role AS favorite", "CAST(times / total AS decimal(12, 10)) AS fondness"
+        )
     )
-    together = HotKeys.of(history, ["address"]).join(known, favorites)
+    together = busy.join(known, favorites)
     # Scores travel packed, and are unpacked only on the task that ranks their address.
     rows = stack(
         spread_join(favorites, _related_roles(together, favorites), ["favorite"]),
@@ -82,11 +83,11 @@ def _best_choices(
 
 
 def _related_roles(together: DataFrame, favorites: DataFrame) -> DataFrame:
-    """For each favorite, the roles that most of its fans have tried, with their share."""
-    fans = favorites.groupBy("favorite").agg(F.count("*").alias("fans"))
-    counts = together.groupBy("favorite", "role").count()
+    """For each role, every role on offer that any of its fans has tried, with their share."""
+    fans = favorites.groupBy("favorite").agg(F.sum("fondness").alias("fans"))
     return (
-        top_per_group(counts, ["favorite"], [F.desc("count"), "role"], _NEIGHBORS, "_place")
+        together.groupBy("favorite", "role")
+        .agg(F.sum("fondness").cast("double").alias("count"))
         .join(fans, "favorite")
         .groupBy("favorite")
         .agg(F.expr(f"collect_list(struct(role, count / (fans + {_DOUBT}) AS share)) AS related"))

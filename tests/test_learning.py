@@ -1,12 +1,14 @@
 """Models are judged on a season that they have not seen, and must not be swayed by it."""
 
 import json
+import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
+from musterbook.learning.comments import SEED_WORDS
 from musterbook.learning.segments import FEATURES
 from musterbook.plans.models import queries
 from musterbook.schemas import SHIFT_KEY
@@ -187,7 +189,8 @@ def test_comment_topics(spark, tables_of):
         "I am celiac": {"food"},
         "please pair me with Cy. please pair me with Di": {"pairing"},
         "vegan, please": {"food", "other"},
-        "日陰の席を希望": {"access"},
+        "two ALLERGIES; on crutches": {"food", "access"},
+        "Sat and Sun only": {"other"},
         "🙂": {"other"},
         "well. " * 5000 + "the waiver is attached": {"other", "paperwork"},
         " ": set(),
@@ -199,6 +202,29 @@ def test_comment_topics(spark, tables_of):
     assert sorted(found) == sorted(expected)
 
 
+def test_comments_without_a_seed_word_get_their_theme(spark, tables_of):
+    # Made-up jargon. Some of it is used beside seed words, and some only beside other jargon.
+    chance, teaching, held_out = random.Random(0), [], {}
+
+    def coined(count):
+        return ["".join(chance.choices("bdgkmpvzaeiou", k=7)) for _ in range(count)]
+
+    def comment(*pools):
+        return " ".join(chance.choice(pool) for pool in [*pools, neutral, neutral])
+
+    neutral = coined(12)
+    for topic, seeds in SEED_WORDS.items():
+        near, far = coined(6), coined(6)
+        teaching += [comment(seeds.split(), near) for _ in range(60)]
+        teaching += [comment(near, far) for _ in range(40)]
+        held_out |= {comment(pool): topic for pool in (near, far) for _ in range(6)}
+    held_out |= {comment(): "other" for _ in range(10)}
+
+    folder = tables_of(signups=[signup("Amy", comment=it) for it in [*held_out, *teaching]])
+    found = dict(values(queries.comment_topics(spark, folder), "first_clause", "topic"))
+    assert sum(found[text] == topic for text, topic in held_out.items()) >= 0.9 * len(held_out)
+
+
 def test_planted_oddities_score_highest(spark, tables_of):
     oddities = {
         "hours": signup("Hal", hours=180.0),
@@ -206,13 +232,14 @@ def test_planted_oddities_score_highest(spark, tables_of):
         "contact": signup("Con", email="not an address", phone="ask me"),
         "party": signup("Pam", spots_claimed=2**31 - 1),
     }
-    busy = [signup("Desk")] * 40
+    # One account holds a third of the rows.
+    busy = [signup("Desk")] * 1000
     usual = [signup(f"P{n}") for n in range(2000)]
     folder = tables_of(signups=[*oddities.values(), *busy, *usual])
     scored = queries.suspicious_signups(spark, folder)
     found = values(scored.orderBy("src_ord"), "main_reason", "needs_review")
     assert found[:4] == [(reason, True) for reason in oddities]
-    assert found[4:] == [("volume", False)] * len(busy) + [(None, False)] * len(usual)
+    assert found[4:] == [("volume", True)] * len(busy) + [(None, False)] * len(usual)
 
 
 def test_every_odd_signup_gets_a_finite_score(spark, awkward_tables, split_groups):
