@@ -10,8 +10,8 @@ from musterbook.operators.ordering import PAGE_ROWS, paginate
 from musterbook.schemas import PERSON
 from musterbook.scratch import checkpoint
 
-# Entries of a few hundred bytes each stay well below the 2 GB at which Spark gives up on a row.
-MAX_ENTRIES = 2_000_000
+_IN_TIME = ("shift_date", "start_min", "src_ord")
+_SEATED_SHIFTS = "CAST(size(array_remove(items.seated, false)) AS bigint) AS seated_shifts"
 
 
 def double_bookings(claimed: DataFrame) -> DataFrame:
@@ -84,7 +84,26 @@ def itinerary_pages(
     signups: DataFrame, catalog: DataFrame, page_rows: int = PAGE_ROWS
 ) -> DataFrame:
     """Each person's schedule per season in time order, with what was granted, cut into pages."""
-    claims = keyed(signups)
+    claims, group = keyed(signups), [*PERSON, "season"]
+    pages = paginate(_entries(claims, catalog), group, _IN_TIME, "entry", page_rows, claims)
+    return pages.selectExpr(*group, "page", _SEATED_SHIFTS, "items AS itinerary")
+
+
+def volunteer_itineraries(signups: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per person and season, with the whole schedule.
+
+    That has to fit in one of Spark's rows, which hold 2 GB; :func:`itinerary_pages` need not.
+    """
+    in_time = f"sort_array(collect_list(struct({', '.join(_IN_TIME)}, entry))).entry AS items"
+    return (
+        _entries(keyed(signups), catalog)
+        .groupBy(*PERSON, "season")
+        .agg(F.expr(in_time))
+        .selectExpr(*PERSON, "season", _SEATED_SHIFTS, "items AS itinerary")
+    )
+
+
+def _entries(claims: DataFrame, catalog: DataFrame) -> DataFrame:
     entry = F.struct(
         "src_ord",
         format_date("shift_date").alias("shift_date"),
@@ -94,20 +113,7 @@ def itinerary_pages(
         "task",
         "seated",
     )
-    entries = format_shift_times(seating.queue_signups(claims, catalog)).withColumn("entry", entry)
-    in_time = ["shift_date", "start_min", "src_ord"]
-    return paginate(entries, [*PERSON, "season"], in_time, "entry", page_rows, claims).selectExpr(
-        *PERSON,
-        "season",
-        "page",
-        "CAST(size(array_remove(items.seated, false)) AS bigint) AS seated_shifts",
-        "items AS itinerary",
-    )
-
-
-def volunteer_itineraries(signups: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per person and season. Only beyond ``MAX_ENTRIES`` does a schedule take another."""
-    return itinerary_pages(signups, catalog, MAX_ENTRIES).drop("page")
+    return format_shift_times(seating.queue_signups(claims, catalog)).withColumn("entry", entry)
 
 
 def _spans(claimed: DataFrame) -> DataFrame:

@@ -4,15 +4,17 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from musterbook import plans, schemas
 from musterbook.operators.venues import VenueRules
 from musterbook.publishing import handouts, run
-from musterbook.session import STREAMING_SETTINGS, build_session
+from musterbook.scratch import stage_table
+from musterbook.session import build_session
+from musterbook.sources import csv_exports
 from musterbook.sources.datasets import FORMATS, write_dataset
 from musterbook.sources.tables import Tables
 from musterbook.streaming import intake, people, staffing
@@ -46,6 +48,7 @@ LIVE_JOBS = {
     "shirts": (lambda spark, at, _: people.ShirtCounts(spark, at), ["signups"]),
     "workload": (lambda _, at, fixed: people.Workload(at, fixed.export), ["changes"]),
 }
+_VISIBLE_HELP = "narrow the signup log, and leave contact details off the check-in roster"
 _STREAM_SCHEMAS = {"signups": schemas.SIGNUPS, "changes": schemas.SIGNUP_CHANGES}
 
 
@@ -69,9 +72,10 @@ def _publish(arguments: argparse.Namespace) -> int:
         strict=arguments.mode == "strict",
         file_format=arguments.format,
         resume=arguments.resume,
+        visible_only=arguments.visible_only,
     )
-    table = spark.read.parquet(arguments.rules)
-    rules = VenueRules(schemas.conform(table, schemas.VENUE_RULES, "venue rules"))
+    table = _read(arguments.rules, csv_exports.VENUE_RULES)
+    rules = VenueRules(schemas.conform(table, schemas.VENUE_RULES, "venue rules").dropna())
     inputs = (arguments.signups, arguments.shifts)
     if arguments.input_format == "csv":
         outcome = run.publish_from_csv(spark, *inputs, rules, arguments.output, settings)
@@ -89,7 +93,7 @@ def _publish(arguments: argparse.Namespace) -> int:
 
 
 def _refresh_catalog(arguments: argparse.Namespace) -> None:
-    source = _session().read.parquet(arguments.source)
+    source = _read(arguments.source, csv_exports.SHIFT_SHEET)
     copy = handouts.snapshot_catalog(source, arguments.target, arguments.order)
     print(f"{copy.count()} rows in {arguments.target}")
 
@@ -99,7 +103,7 @@ def _follow(arguments: argparse.Namespace) -> None:
     folders = {name: getattr(arguments, name) for name in inputs}
     if not all(folders.values()):
         raise argparse.ArgumentError(None, f"{arguments.job} needs --{' and --'.join(inputs)}")
-    spark = _session(STREAMING_SETTINGS)
+    spark = _session()
     streams = (
         read_arrivals(spark, folder, _STREAM_SCHEMAS[name], arguments.files_per_batch)
         for name, folder in folders.items()
@@ -110,7 +114,11 @@ def _follow(arguments: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    result = plans.all_queries()[arguments.name](_session(), arguments.data)
+    query = plans.all_queries()[arguments.name]
+    view = {"visible_only": True} if arguments.visible_only else {}
+    if not view.keys() <= inspect.signature(query).parameters.keys():
+        raise argparse.ArgumentError(None, f"{arguments.name} has no narrower view")
+    result = query(_session(), arguments.data, **view)
     if arguments.output:
         write_dataset(result, arguments.output, arguments.format)
     else:
@@ -122,8 +130,18 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(settings=settings)
+def _read(path: str, layout: csv_exports.Layout) -> DataFrame:
+    """A table from CSV if its path ends in ``.csv``, and else from Parquet."""
+    if not path.rstrip("/").lower().endswith(".csv"):
+        return _session().read.parquet(path)
+    read = csv_exports.read_folder(_session(), path, layout)
+    if refusal := read.refused.first():
+        raise argparse.ArgumentError(None, f"{refusal.file}: {refusal.reason}")
+    return stage_table(read.rows)
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -135,12 +153,13 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--signups", required=True, help="the signup export")
     publish.add_argument("--shifts", required=True, help="the shift catalog")
     publish.add_argument("--input-format", choices=("parquet", "csv"), default="parquet")
-    publish.add_argument("--rules", required=True, help="Parquet table of venue rules")
+    publish.add_argument("--rules", required=True, help="Parquet, or a .csv of Keyword,Location")
     publish.add_argument("--output", required=True, help="folder for reports and findings")
     publish.add_argument("--event", required=True, help="the name shown in the reports")
     publish.add_argument("--mode", choices=("strict", "lenient"), default="strict")
     publish.add_argument("--run-time", type=datetime.fromisoformat, help="in GMT; default: now")
     publish.add_argument("--format", choices=FORMATS, default="parquet")
+    publish.add_argument("--visible-only", action="store_true", help=_VISIBLE_HELP)
     publish.add_argument(
         "--resume",
         action="store_true",
@@ -149,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = commands.add_parser("refresh-catalog", help="copy the live sheet to the CSV catalog")
     refresh.set_defaults(command=_refresh_catalog)
-    refresh.add_argument("--source", required=True, help="Parquet table with the catalog's columns")
+    refresh.add_argument("--source", required=True, help="the sheet, as Parquet or a .csv")
     refresh.add_argument("--target", required=True, help="folder of the CSV copy")
     refresh.add_argument("--order", default="sheet_row", help="the column that orders the rows")
 
@@ -169,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="folder of the input tables")
     query.add_argument("--output", help="where to write the result; default: show its first rows")
     query.add_argument("--format", choices=FORMATS, default="parquet")
+    query.add_argument("--visible-only", action="store_true", help=_VISIBLE_HELP)
 
     commands.add_parser("list", help="name the jobs that query runs").set_defaults(command=_list)
     return parser

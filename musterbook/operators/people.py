@@ -4,21 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.cleaning import derive_person_id
-from musterbook.operators.ordering import PAGE_ROWS, paginate, running, sum_before, top_per_group
+from musterbook.operators.ordering import PAGE_ROWS, paginate, top_per_group
 from musterbook.schemas import PERSON
 
 # The signup date and time are compared as the text the site wrote.
 SIGNUP_ORDER = ("signup_date", "signup_time", "src_ord")
-# The most that is gathered into one cell. Spark itself gives up on a row at 2 GB.
-CELL_BYTES = 256 * 1024 * 1024
 
-_COMMENT_BYTES = "octet_length(comment) + 32"
 _MEASURES = {
     "signups": "count(*)",
     "first_ord": "min(src_ord)",
     "hours_worked": "coalesce(sum(hours), 0D)",
     "num_shifts": "count(hours)",
-    "comment_bytes": f"coalesce(sum({_COMMENT_BYTES}), 0)",
+    "comments": """array_join(sort_array(
+        collect_list(IF(comment IS NULL, NULL, struct(src_ord, comment)))).comment, chr(10))""",
 }
 
 
@@ -27,6 +25,8 @@ def per_person(signups: DataFrame, *measures: str) -> DataFrame:
 
     ``signups`` counts their signups and ``first_ord`` is the lowest ``src_ord``.
     ``hours_worked`` sums the reported hours and ``num_shifts`` counts the signups with any.
+    ``comments`` joins all they wrote with line feeds, in export order. That has to fit in one of
+    Spark's rows, which hold 2 GB; :func:`comment_pages` has no such limit.
     """
     if measures:
         people = signups.groupBy(*PERSON).agg(*map(_measure, measures))
@@ -43,31 +43,6 @@ def comment_pages(signups: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
     )
 
 
-def with_comments(signups: DataFrame, *measures: str, cell_bytes: int = CELL_BYTES) -> DataFrame:
-    """:func:`per_person`, and their ``comments`` in export order, joined with line feeds.
-
-    Someone who wrote more than fits in ``cell_bytes`` gets further rows, counted in ``part``.
-    """
-    sized = running(
-        signups.where("comment IS NOT NULL"),
-        PERSON,
-        ["src_ord"],
-        {"bytes_before": sum_before(_COMMENT_BYTES)},
-        row_id=["src_ord"],
-    )
-    joined = "array_join(sort_array(collect_list(struct(src_ord, comment))).comment, chr(10))"
-    texts = sized.groupBy(*PERSON, F.expr(f"bytes_before div {cell_bytes} + 1 AS part")).agg(
-        F.expr(f"{joined} AS comments")
-    )
-    return (
-        per_person(signups, *measures, "comment_bytes")
-        .selectExpr("*", f"explode(sequence(1L, comment_bytes div {cell_bytes} + 1)) AS part")
-        .join(texts, [*PERSON, "part"], "left")
-        .where("part = 1 OR comments IS NOT NULL")
-        .selectExpr("person_id", *PERSON, *measures, "part", "coalesce(comments, '') AS comments")
-    )
-
-
 def join_hours_and_shifts(hours: DataFrame, shifts: DataFrame) -> DataFrame:
     """Combine separately stored hour and shift totals, keeping people found in only one."""
     return hours.select("person_id", "hours_worked").join(

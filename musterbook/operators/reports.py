@@ -10,7 +10,7 @@ from musterbook.operators import cleaning, people, seating, sorting
 from musterbook.operators.catalog import explode_slots, offers
 from musterbook.operators.ordering import number_rows
 from musterbook.operators.rows import stack
-from musterbook.schemas import SHIFT_KEY
+from musterbook.schemas import PERSON, SHIFT_KEY
 from musterbook.scratch import checkpoint
 
 # The columns of the signup log and the check-in roster, and the narrower views for printing.
@@ -31,6 +31,10 @@ ROSTER_VISIBLE = (
     "shirt_size",
 )
 
+_QUEUE_COLUMNS = (
+    "src_ord", *SHIFT_KEY, *PERSON, "task", "location", "roster_location", "end_min", "shirt_size",
+    "seat", "slots", "seated",
+)
 _SLOT = ("shift_ord", "slot_no")
 _WITHIN_SHIFT = ("task", "first_name", "signup_ord", *_SLOT)
 
@@ -62,9 +66,15 @@ def slot_list(catalog: DataFrame) -> DataFrame:
     )
 
 
-def settle_roster(signups: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Seat everybody once and keep the narrow result, for the reports that are drawn from it."""
-    return checkpoint(seating.assign_slots(signups, catalog).drop("location_key", "task_key"))
+def settle_queue(signups: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rank everybody once, and keep what the roster and the unmatched list need."""
+    queue = seating.queue_signups(signups, catalog)
+    return checkpoint(queue.select(*_QUEUE_COLUMNS))
+
+
+def settle_roster(ranked: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Give signups the slot of their ``seat``, and keep the narrow result for the reports."""
+    return checkpoint(seating.fill_slots(ranked, catalog).drop("location_key", "task_key"))
 
 
 def union_filled_and_open(roster: DataFrame, signups: DataFrame, event: str) -> DataFrame:
@@ -99,11 +109,10 @@ def venue_sheets(roster: DataFrame) -> DataFrame:
     return cleaning.format_shift_times(lines).select("line_no", *ROSTER_VISIBLE)
 
 
-def unmatched_signups(signups: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Signups without a slot, because their shift is unreadable, not offered, or full."""
+def unmatched_signups(queue: DataFrame) -> DataFrame:
+    """Queued signups without a slot, because their shift is unreadable, not offered, or full."""
     unreadable = " OR ".join(f"{name} IS NULL" for name in SHIFT_KEY)
-    left_over = seating.queue_signups(signups, catalog).where("NOT seated")
-    return cleaning.format_shift_times(left_over).selectExpr(
+    return cleaning.format_shift_times(queue.where("NOT seated")).selectExpr(
         "src_ord",
         f"""CASE WHEN {unreadable} THEN 'no_key' WHEN slots = 0 THEN 'no_slots' ELSE 'full' END
             AS reason""",
@@ -117,20 +126,12 @@ def unmatched_signups(signups: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def workload_report(signups: DataFrame, cell_bytes: int = people.CELL_BYTES) -> DataFrame:
-    """Hours, shifts and comments per person, busiest first.
-
-    Comments that overflow ``cell_bytes`` go on after the last person, in rows without a position
-    or totals whose text begins with ``[part 2]``, ``[part 3]`` and so on.
-    """
-    who, totals = ("first_ord", "first_name", "last_name"), ("hours_worked", "num_shifts")
-    parts = people.with_comments(signups, "first_ord", *totals, cell_bytes=cell_bytes)
-    rows = checkpoint(parts.select(*who, *totals, "part", "comments"))
-    marked = "concat('[part ', part, ']', chr(10), comments) AS comments"
-    return stack(
-        sorting.sort_by_hours(rows.where("part = 1")).select("position", *who, *totals, "comments"),
-        rows.where("part > 1").selectExpr(*who, marked),
-    )
+def workload_report(signups: DataFrame) -> DataFrame:
+    """One row per person with their hours, shifts and comments, busiest first."""
+    totals = ("hours_worked", "num_shifts", "comments")
+    columns = ("first_ord", "first_name", "last_name", *totals)
+    rows = checkpoint(people.per_person(signups, "first_ord", *totals).select(*columns))
+    return sorting.sort_by_hours(rows).select("position", *columns)
 
 
 def contact_list(signups: DataFrame) -> DataFrame:

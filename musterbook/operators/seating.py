@@ -191,9 +191,16 @@ def assign_slots(
     """The roster: exactly one row per slot, with its holder's ``signup_ord`` or null.
 
     A filled slot shows its signup's task, location and end time, and an open one the catalog's.
+    """
+    return fill_slots(rank_within_shift(signups, order), catalog)
+
+
+def fill_slots(ranked: DataFrame, catalog: DataFrame) -> DataFrame:
+    """:func:`assign_slots` for signups that already have their ``seat``.
+
     The join is on shift key and seat, which are unique on both sides, so it cannot be skewed.
     """
-    holders = rank_within_shift(signups, order).selectExpr(
+    holders = ranked.selectExpr(
         *SHIFT_KEY,
         *PERSON,
         "seat",

@@ -9,8 +9,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.analytics import schedules
-from musterbook.functions.times import format_stamp, parse_date
-from musterbook.operators import reports
+from musterbook.functions.times import parse_date
+from musterbook.operators import reports, seating
 from musterbook.plans import EVENT, RUN_TIME
 from musterbook.publishing import handouts, run
 from musterbook.publishing.run import RunSettings
@@ -49,9 +49,7 @@ def publish_reports(
     """Replace the eight reports as CSV, for inputs that were validated elsewhere."""
     tables = Tables(spark, data_dir)
     published = run.published_reports(spark, output or new_folder(spark, "staffing"))
-    builders = run.report_builders(tables.export, tables.shifts, tables.rules, settings)
-    stamp = format_stamp(settings.run_time)
-    published.publish(builders, settings.event, stamp, "csv", writers=settings.writers)
+    run.Reports(tables.export, tables.shifts, tables.rules, settings).publish_to(published)
     return published.summary()
 
 
@@ -103,7 +101,8 @@ def venue_checkin_sheets(
 ) -> DataFrame:
     """A printable CSV check-in sheet for each venue, without contact details."""
     tables = Tables(spark, data_dir)
-    sheets = reports.venue_sheets(reports.settle_roster(tables.signups, tables.catalog))
+    ranked = seating.rank_within_shift(tables.signups)
+    sheets = reports.venue_sheets(reports.settle_roster(ranked, tables.catalog))
     return handouts.write_venue_sheets(sheets, output or new_folder(spark, "sheets"))
 
 

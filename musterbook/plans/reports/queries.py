@@ -23,7 +23,7 @@ def checkin_roster(
 ) -> DataFrame:
     """The list for the check-in desk: all slots in schedule order, and who holds them."""
     tables = Tables(spark, data_dir)
-    roster = reports.settle_roster(tables.signups, tables.catalog)
+    roster = reports.settle_roster(seating.rank_within_shift(tables.signups), tables.catalog)
     return reports.checkin_roster(roster, tables.claimed, event, visible_only)
 
 
@@ -37,7 +37,7 @@ def signup_log(
 def unmatched_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volunteers who must be told that they have no slot, and why."""
     tables = Tables(spark, data_dir)
-    return reports.unmatched_signups(tables.signups, tables.catalog)
+    return reports.unmatched_signups(seating.queue_signups(tables.signups, tables.catalog))
 
 
 def workload_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,8 +142,8 @@ def shifts_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comments_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's comments in export order, as one text or, if it is vast, in parts."""
-    return people.with_comments(Tables(spark, data_dir).claimed).drop(*PERSON)
+    """Each person's comments in export order, as one text."""
+    return people.per_person(Tables(spark, data_dir).claimed, "comments").drop(*PERSON)
 
 
 def join_hours_and_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,19 +6,22 @@ files that were refused, and ``reports`` the last complete set of reports.
 
 import logging
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from musterbook import schemas
 from musterbook.functions.times import format_stamp
 from musterbook.operators import cleaning, coverage, people, quality, reports
 from musterbook.operators.catalog import prepare_catalog
+from musterbook.operators.rows import stack
 from musterbook.operators.venues import VenueRules
 from musterbook.publishing.store import ReportStore
+from musterbook.scratch import stage_table
 from musterbook.sources import csv_exports
 from musterbook.sources.datasets import store
 
@@ -31,7 +34,8 @@ class RunSettings:
 
     A ``strict`` run publishes only if it has no fatal finding; a lenient one publishes whatever
     can be read. ``resume`` keeps what a stopped run with the same settings and inputs completed.
-    ``writers`` is the number of reports that are built at the same time.
+    ``writers`` is the number of reports that are built at the same time. ``visible_only``
+    narrows the signup log, and leaves contact details and comments off the check-in roster.
     """
 
     event: str
@@ -40,6 +44,7 @@ class RunSettings:
     file_format: str = "parquet"
     resume: bool = False
     writers: int = 4
+    visible_only: bool = False
 
 
 @dataclass(frozen=True)
@@ -74,7 +79,8 @@ def publish(
     export = schemas.conform(export, schemas.SIGNUPS, "signups", schemas.OPTIONAL_SIGNUP_COLUMNS)
     shifts = schemas.conform(shifts, schemas.SHIFTS, "shifts", schemas.OPTIONAL_CATALOG_COLUMNS)
 
-    in_export = store(quality.signup_findings(export, rules), f"{output}/findings/signup_findings")
+    run = Reports(export, shifts, rules, settings)
+    in_export = store(quality.findings_of(run.signups), f"{output}/findings/signup_findings")
     in_catalog = store(quality.catalog_findings(shifts), f"{output}/findings/catalog_findings")
     severities = in_export.select("fatal").union(in_catalog.selectExpr("true"))
     fatal, warnings = severities.selectExpr("count_if(fatal)", "count_if(NOT fatal)").first()
@@ -82,18 +88,9 @@ def publish(
     if settings.strict and (fatal or refused_files):
         return RunOutcome(fatal, warnings, False, refused_files)
 
-    datasets = {
-        "signup_findings": lambda: in_export,
-        "catalog_findings": lambda: in_catalog,
-        **report_builders(export, shifts, rules, settings),
-    }
-    published_reports(export.sparkSession, output).publish(
-        datasets,
-        settings.event,
-        format_stamp(settings.run_time),
-        settings.file_format,
-        settings.resume,
-        settings.writers,
+    run.publish_to(
+        published_reports(export.sparkSession, output),
+        {"signup_findings": lambda: in_export, "catalog_findings": lambda: in_catalog},
         on_written,
     )
     return RunOutcome(fatal, warnings, True, refused_files)
@@ -115,32 +112,79 @@ def publish_from_csv(
     return publish(exports.rows, catalogs.rows, rules, output, settings, refused_files=refused)
 
 
-def report_builders(
-    export: DataFrame, shifts: DataFrame, rules: VenueRules, settings: RunSettings
-) -> dict[str, Callable[[], DataFrame]]:
-    """Every report by name, unbuilt, so that a resumed run does no work for finished ones."""
-    claimed = cleaning.clean_signups(export)
-    located = rules.classify(claimed)
-    signups = cleaning.build_match_key(claimed, rules)
-    catalog = prepare_catalog(shifts)
-    settle = cache(lambda: reports.settle_roster(signups, catalog))
-    settling = threading.Lock()
-
-    def roster() -> DataFrame:
-        with settling:
-            return settle()
-
-    return {
-        "signup_log": lambda: reports.signup_log(located, settings.event),
-        "checkin_roster": lambda: reports.checkin_roster(roster(), claimed, settings.event),
-        "unmatched_signups": lambda: reports.unmatched_signups(signups, catalog),
-        "workload_report": lambda: reports.workload_report(claimed),
-        "contact_list": lambda: reports.contact_list(claimed),
-        "shirt_counts": lambda: people.shirt_counts(claimed).orderBy("shirt_size"),
-        "workload_averages": lambda: reports.stamp_last_updated(
-            people.workload_averages(claimed), settings.run_time
-        ),
-        "coverage_report": lambda: coverage.coverage_report(roster(), claimed).orderBy(
-            "day", "location"
-        ),
-    }
+class Reports:
+    """The eight reports of one run. The inputs are cleaned once, and everybody is seated once."""
+
+    def __init__(
+        self, export: DataFrame, shifts: DataFrame, rules: VenueRules, settings: RunSettings
+    ) -> None:
+        self._rules = rules
+        self._settings = settings
+        traced = export.select("*", _digest(), F.struct(*quality.RAW_COLUMNS).alias("raw"))
+        self.signups = stage_table(cleaning.prepare_signups(traced, rules))
+        self._catalog = stage_table(prepare_catalog(shifts.select("*", _digest())))
+        self._queue = _once(lambda: reports.settle_queue(self.signups, self._catalog))
+        self._roster = _once(
+            lambda: reports.settle_roster(self._queue().where("seated"), self._catalog)
+        )
+
+    def publish_to(
+        self,
+        published: ReportStore,
+        also: Mapping[str, Callable[[], DataFrame]] | None = None,
+        on_written: Callable[[str], None] | None = None,
+    ) -> None:
+        """Replace what is ``published`` by the reports, and the datasets in ``also``."""
+        settings = self._settings
+        published.publish(
+            {**(also or {}), **self._builders()},
+            settings.event,
+            format_stamp(settings.run_time),
+            settings.file_format,
+            settings.resume,
+            settings.writers,
+            on_written,
+            fingerprint=self._fingerprint(),
+        )
+
+    def _builders(self) -> dict[str, Callable[[], DataFrame]]:
+        """Every report by name, unbuilt, so that a resumed run does no work for finished ones."""
+        signups, settings = self.signups, self._settings
+        view = settings.event, settings.visible_only
+        return {
+            "checkin_roster": lambda: reports.checkin_roster(self._roster(), signups, *view),
+            "signup_log": lambda: reports.signup_log(signups, *view),
+            "workload_report": lambda: reports.workload_report(signups),
+            "contact_list": lambda: reports.contact_list(signups),
+            "shirt_counts": lambda: people.shirt_counts(signups).orderBy("shirt_size"),
+            "workload_averages": lambda: reports.stamp_last_updated(
+                people.workload_averages(signups), settings.run_time
+            ),
+            "unmatched_signups": lambda: reports.unmatched_signups(self._queue()),
+            "coverage_report": lambda: coverage.coverage_report(self._roster(), signups).orderBy(
+                "day", "location"
+            ),
+        }
+
+    def _fingerprint(self) -> str:
+        """Changes with any input row that a report depends on, and with the view."""
+        inputs = self.signups, self._catalog, self._rules.table.select(_digest())
+        digests = stack(*(rows.select("digest") for rows in inputs))
+        count, total = digests.selectExpr("count(*)", "sum(CAST(digest AS decimal(38)))").first()
+        return f"{count}:{total}:{'visible' if self._settings.visible_only else 'full'}"
+
+
+def _digest() -> Column:
+    # As text, since a hash of columns cannot tell which of them is the null one.
+    return F.xxhash64(F.struct("*").cast("string")).alias("digest")
+
+
+def _once(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """Build on first use, however many threads ask."""
+    building, built = threading.Lock(), cache(build)
+
+    def get() -> DataFrame:
+        with building:
+            return built()
+
+    return get

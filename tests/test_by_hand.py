@@ -7,7 +7,7 @@ import pytest
 from musterbook import plans
 from tests import samples
 from tests.compare import assert_same_rows, side_by_side
-from tests.samples import change, shift, signup
+from tests.samples import change, clock, shift, signup
 
 GATE, DOOR = "gate - cup (arena)", "door - cup (arena)"
 AT_DOOR = {"task": "Door - Cup (Arena)"}
@@ -30,7 +30,7 @@ def case(expressions: str, *expected: tuple, **tables: list[dict]) -> Case:
 
 def at(start: float, end: float) -> dict:
     """Clocks from hours after midnight."""
-    return {"start_time": samples.clock(round(start * 60)), "end_time": samples.clock(round(end * 60))}
+    return {"start_time": clock(round(start * 60)), "end_time": clock(round(end * 60))}
 
 
 def hm(moment: str) -> str:
@@ -182,7 +182,10 @@ EXPORT_CASES = {
         (9, "absent", "seated", True, "NONE"),
         shifts=[shift(2)],
         signups=[signup("Bo"), signup("Cy"), signup("Di")],
-        signup_changes=[change(9, "upsert", 1, **signup("Amy", email=None)), change(3, "cancel", 1)],
+        signup_changes=[
+            change(9, "upsert", 1, **signup("Amy", email=None)),
+            change(3, "cancel", 1),
+        ],
     ),
 }
 
@@ -246,7 +249,10 @@ STAFFING_CASES = {
         (1, "lunch", 1),
         (2, "breakfast", 1),
         shifts=[shift(2, **at(8, 18)), shift(1, **at(22, 7))],
-        signups=[*(signup(it, **at(8, 18)) for it in ("Amy", "Amy", "Bo")), signup("Cy", **at(22, 7))],
+        signups=[
+            *(signup(it, **at(8, 18)) for it in ("Amy", "Amy", "Bo")),
+            signup("Cy", **at(22, 7)),
+        ],
     ),
     "first_come_assignment": case(
         "src_ord queue_place seated seated_by_default",
@@ -273,7 +279,10 @@ STAFFING_CASES = {
         (2, 480, DOOR, -60),
         (3, 480, DOOR, -60),
         (4, None, None, None),
-        shifts=[shift(1), shift(1, **at(10, 11)), shift(1, **at(8, 9)), shift(1, **at(8, 9), **AT_DOOR)],
+        shifts=[
+            *(shift(1, **at(hour, 11)) for hour in (8, 9, 10)),
+            shift(1, **at(8, 9), **AT_DOOR),
+        ],
         signups=[signup("Amy"), signup("Bo"), signup("Cy"), signup("Di", **NEXT_DAY)],
     ),
     "stay_on_candidates": case(
@@ -307,7 +316,10 @@ VOLUNTEER_CASES = {
         "reported_hours unseated_hours roster_hours mismatches",
         (6.02, 2.02, 20.0, 1),
         shifts=[shift(1, **at(22, 2))],
-        signups=[signup("Amy", hours=4.0, **at(22, 2)), *(signup("Amy", hours=n) for n in (2.02, None))],
+        signups=[
+            signup("Amy", hours=4.0, **at(22, 2)),
+            *(signup("Amy", hours=n) for n in (2.02, None)),
+        ],
     ),
     "top_volunteers_per_venue": case(
         "hours_worked place",
@@ -346,7 +358,7 @@ VOLUNTEER_CASES = {
         "role signups mean_days p10_days p50_days p90_days",
         ("gate", 4, 10.0, -2, 1, 31),
         signups=[
-            *(signup("Amy", signup_raw=f"2025/{it} 23:00:00") for it in ("06/03", "05/31", "05/22")),
+            *(signup("Amy", signup_raw=f"2025/0{it} 23:00:00") for it in ("6/03", "5/31", "5/22")),
             signup("Bo", task="GATE"),
         ],
     ),

@@ -14,7 +14,9 @@ REPORTS = [name for name, query in STATED.items() if query.__module__ == reports
 def compare_on(spark, data_dir):
     def check(name):
         query = STATED[name]
-        assert_same_rows(query(spark, data_dir), run_sql(data_dir, plans.equivalent_sql(query)))
+        expected = run_sql(data_dir, plans.equivalent_sql(query))
+        assert len(expected), "an empty result would prove nothing"
+        assert_same_rows(query(spark, data_dir), expected)
 
     return check
 

@@ -1,5 +1,6 @@
 """Publishing is all or nothing, and the command line reports what happened."""
 
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +10,8 @@ import pytest
 from musterbook import cli, scratch
 from musterbook.publishing import run
 from musterbook.publishing.store import ReportStore
+from musterbook.schemas import SIGNUP_HEADERS
+from musterbook.sources.tables import Tables
 from tests.compare import values
 from tests.samples import shift, signup
 
@@ -81,6 +84,50 @@ def test_a_reader_two_runs_behind_gets_an_error_and_no_mix(spark, tmp_path):
         store.read("first", held)
 
 
+def test_a_run_is_not_resumed_on_changed_inputs(spark, tables_of, tmp_path):
+    settings = run.RunSettings("Games", datetime(2030, 1, 2), resume=True, writers=1)
+
+    def first_written(**names):
+        tables = Tables(spark, tables_of(shifts=[shift(1)], signups=[signup("Amy", **names)]))
+
+        def stop(dataset):
+            raise Stopped(dataset)
+
+        with pytest.raises(Stopped) as stopped:
+            run.publish(tables.export, tables.shifts, tables.rules, str(tmp_path), settings, stop)
+        return str(stopped.value)
+
+    assert first_written(first_name="Poe", last_name=None) == "signup_findings"
+    assert first_written(first_name="Poe", last_name=None) == "catalog_findings"
+    assert first_written(first_name=None, last_name="Poe") == "signup_findings"
+
+
+def test_from_csv_files_alone_to_a_sheet_without_contact_details(spark, tmp_path):
+    # Made-up volunteer and address.
+    amy = signup("Amy", phone="555 0100", comment="call me")
+    files = {
+        "rules.csv": "Keyword,Location\nArena,Arena\nGate,Elsewhere\n,\n",
+        "sheet.csv": "Task,Job Location,Date,Start Time,End Time,Spots\n"
+        "Gate - Cup (Arena),Arena,2025/06/01,9:00 AM,11:00 AM,2\n",
+        "signups.csv": ",".join(SIGNUP_HEADERS.values())
+        + "\n"
+        + ",".join(str(amy.get(name, "")) for name in SIGNUP_HEADERS),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    catalog, output = f"{tmp_path}/catalog", f"{tmp_path}/out"
+    source = f"--source={tmp_path}/sheet.csv"
+    assert cli.main(["refresh-catalog", source, f"--target={catalog}"]) == 0
+    inputs = [f"--{name}={tmp_path}/{name}.csv" for name in ("signups", "rules")]
+    options = ["--input-format=csv", "--format=csv", "--visible-only", "--event=Games"]
+    folders = [f"--shifts={catalog}", f"--output={output}"]
+    assert cli.main(["publish", *inputs, *folders, *options]) == 0
+
+    sheet = run.published_reports(spark, output).read("checkin_roster")
+    assert values(sheet, "location", "first_name") == [("Arena", "Amy"), ("Arena", None)]
+    assert not {"email", "phone", "comment"} & set(sheet.columns)
+
+
 def test_a_strict_run_stops_before_touching_reports(spark, tables_of, tmp_path):
     only_warnings = tables_of(shifts=[shift(1)], signups=[signup("Amy", email=None), signup("Bo")])
     assert publish_command(only_warnings, tmp_path, "--run-time=2030-01-02 03:04:05") == 0
@@ -119,6 +166,7 @@ def test_other_commands(spark, tables_of, tmp_path, capsys):
     assert "2 rows" in capsys.readouterr().out
 
     query = ["query", "filter_claimed", f"--data={folder}"]
+    assert cli.main([*query, "--visible-only"]) == cli.EXIT_REFUSED
     assert cli.main([*query, f"--output={tmp_path}/new"]) == 0
     follow = ["follow", "shirts", f"--data={folder}", f"--state={tmp_path}/state"]
     assert cli.main(follow) == cli.EXIT_REFUSED

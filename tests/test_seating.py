@@ -6,6 +6,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from musterbook.analytics import schedules
 from musterbook.operators import reports, seating
 from musterbook.operators.venues import MAX_INLINE_RULES, VenueRules
 from musterbook.plans.reports import queries
@@ -76,15 +77,18 @@ def test_a_separator_in_a_name_merges_nobody(spark, tables_of):
     assert len(set(values(queries.people_directory(spark, folder), "person_id"))) == len(names)
 
 
-def test_comments_too_long_for_a_cell_continue_and_none_is_lost(spark, tables_of, split_groups):
-    notes = [f"note {n}" + "!" * (400 if n == 7 else 0) for n in range(20)]
+def test_a_hot_person_has_one_row_with_everything(spark, tables_of, split_groups):
+    notes = [f"note {n}" + "!" * (400_000 if n == 7 else 0) for n in range(12_000)]
     folder = tables_of(signups=[*(signup("Amy", comment=it) for it in notes), signup("Bo")])
-    report = reports.workload_report(Tables(spark, folder).claimed, cell_bytes=200)
-    amy, bo, *more = values(report, "position", "first_ord", "hours_worked", "comments")
-    assert (amy[:3], bo) == ((1, 1, 40.0), (2, 21, 2.0, ""))
-    assert {row[:3] for row in more} == {(None, 1, None)}
-    continued = [text.partition("\n")[2] for text in sorted(row[3] for row in more)]
-    assert "\n".join([amy[3], *continued]) == "\n".join(notes)
+    report = queries.workload_report(spark, folder)
+    assert values(report, "position", "first_ord", "hours_worked", "comments") == [
+        (1, 1, 24_000.0, "\n".join(notes)),
+        (2, 12_001, 2.0, ""),
+    ]
+    tables = Tables(spark, folder)
+    itineraries = schedules.volunteer_itineraries(tables.signups, tables.catalog)
+    found = sorted(values(itineraries, "first_name", "itinerary.src_ord"))
+    assert found == [("Amy", list(range(1, 12_001))), ("Bo", [12_001])]
 
 
 def test_visible_views_leave_out_private_columns(spark, small_tables):

@@ -96,13 +96,14 @@ def test_a_late_signup_joins_two_sessions(spark, tables_of, tmp_path):
 def test_state_is_kept_in_rocksdb_on_any_session(spark, tables_of, tmp_path):
     export = Tables(spark, tables_of(signups=[signup("Amy")])).export
     export.write.parquet(landing := f"{tmp_path}/landing")
-    query = ContactList(spark, f"{tmp_path}/job").start(read_arrivals(spark, landing, export.schema))
+    job = ContactList(spark, f"{tmp_path}/job")
+    query = job.start(read_arrivals(spark, landing, export.schema))
     query.awaitTermination()
     assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_cancellations_open_no_more_folders_as_batches_go_by(spark, tables_of, tmp_path, monkeypatch):
+def test_cancellations_open_a_bounded_number_of_folders(spark, tables_of, tmp_path, monkeypatch):
     opened, read_dataset = [], batch_tables.read_dataset
 
     def counting(session, folders, schema):
@@ -118,7 +119,8 @@ def test_cancellations_open_no_more_folders_as_batches_go_by(spark, tables_of, t
         export = tables.export.where(f"src_ord = {batch}")
         job.apply(job.prepare(export, tables.changes.where(f"src_ord = {7 - batch}")), batch)
     assert opened[2:4] == opened[4:6]
-    assert sorted(values(job.result(), "src_ord", "seconds_held")) == [(n, 300) for n in range(1, 7)]
+    found = values(job.result(), "src_ord", "seconds_held")
+    assert sorted(found) == [(n, 300) for n in range(1, 7)]
 
 
 def test_keyed_table_across_a_compaction(spark, tmp_path):
