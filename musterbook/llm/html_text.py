@@ -85,6 +85,7 @@ def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
 def main_text(html: str, sigma: float = SIGMA) -> str:
     """The content blocks of one page, in page order."""
     lines = _LineParser().read(html)
+    _acquit_wrapper(lines)
     if not any(line.weight for line in lines):
         return ""
     ratios = np.log1p([line.weight / max(line.tags, 1) for line in lines])
@@ -279,6 +280,20 @@ def _is_wrapped_content(element: _Element, around: _Element) -> bool:
     return element.tag == "h1" and around.in_article
 
 
+def _acquit_wrapper(lines: list[_Line]) -> None:
+    """A name such as ``sidebar-left`` is overruled if its element has the title and most text."""
+    chars: Counter[_Element | None] = Counter()
+    for line in lines:
+        chars[line.parent.furniture] += line.unlinked_chars
+    for wrapper, own in chars.most_common(1):
+        if not wrapper or 2 * own <= chars.total():
+            return
+        if any(line.parent.tag == "h1" and wrapper.holds(line.parent) for line in lines):
+            for line in lines:
+                if line.parent.furniture is wrapper:
+                    line.parent.furniture = None
+
+
 def _region(content: list[_Line]) -> _Element:
     """The innermost container with nearly all of the content, or the article around that."""
     declared = [line for line in content if line.parent.in_article]

@@ -28,6 +28,7 @@ LAYOUTS = {
         <div><ul>{MENU}</ul></div><div><b>All</b> <i>rights</i> reserved</div>""",
     "table": f"<table><tr><td><ul>{MENU}</ul><td>{STORY}<tr><td><b>All</b> rights reserved</table>",
     "no container": f"<body><ul>{MENU}</ul>{STORY}<ul>{MENU}</ul><p><b>All</b> rights</body>",
+    "misleading name": f'<div class="sidebar-left">{STORY}<div class="sidebar">{NOISE}</div></div>',
     "inside a form": f"<form><ul>{MENU}</ul><main>{STORY}</main><button>Send</button></form>",
     "interrupted": f"""<article><header><h1>The title</h1><p>By someone</p></header><p>{FIRST}
         <div class="ad">{NOISE}</div><p>Short.<span hidden>x</span><form><p>Subscribe now</form>
