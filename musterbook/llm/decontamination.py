@@ -157,14 +157,10 @@ def _schemes(lengths: Sequence[int], gram: int) -> Column:
     served = defaultdict(list)
     for length in sorted(lengths):
         served[min(length, gram)].append(length)
-    return F.array(
-        *(
-            F.struct(
-                F.lit(k).alias("k"), F.lit(own[0] - k + 1).alias("span"), F.lit(own).alias("lengths")
-            )
-            for k, own in served.items()
-        )
+    schemes = (
+        F.struct(F.lit(k), F.lit(own[0] - k + 1), F.lit(own)) for k, own in served.items()
     )
+    return F.array(*schemes).cast("array<struct<k: int, span: int, lengths: array<int>>>")
 
 
 def _extensions() -> Column:
@@ -198,9 +194,8 @@ def _sliding(function: str, values: str, width: str) -> Column:
 
 def _words() -> Column:
     # Translating and splitting at one character is several times faster than a pattern.
-    spaced = F.translate(
-        "text", string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
-    )
+    replacements = string.ascii_lowercase + " " * len(_SEPARATORS)
+    spaced = F.translate("text", string.ascii_uppercase + _SEPARATORS, replacements)
     return F.array_remove(F.split(spaced, " "), "").alias("words")
 
 

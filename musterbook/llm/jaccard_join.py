@@ -88,8 +88,8 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """Every similar pair of different sets: ``set_id, other_set_id, overlap, similarity``."""
         share, whole = self._overlap_share
-        lanes = self._postings.groupBy("token").agg(self._lanes("count(*)"), F.count("*").alias("n"))
-        listed = self._hot_tokens.join(self._postings, lanes.where("n > 1").drop("n"))
+        lanes = self._postings.groupBy("token").count().where("count > 1")
+        listed = self._hot_tokens.join(self._postings, lanes.select("token", self._lanes("count")))
         # The smaller set of a pair needs a still shorter prefix.
         smaller = listed.where(f"rest * {whole} >= 2 * size * {share}")
         pairs = self._pairs(smaller, listed, "(size, node) < (other.size, other.node)")
@@ -196,7 +196,7 @@ class JaccardJoin:
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sides = (_token_sets(batch[f"{side}_set"]) for side in ("left", "right"))
-                overlaps = [left.overlap_if_similar(right, threshold) for left, right in zip(*sides)]
+                overlaps = [one.overlap_if_similar(two, threshold) for one, two in zip(*sides)]
                 verdicts = batch.drop_columns(["left_set", "right_set"])
                 yield verdicts.append_column("overlap", pa.array(overlaps, pa.int64()))
 

@@ -165,7 +165,7 @@ def pack(
 
 
 def assemble(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
-    """One row per sequence: ``sequence_id, n_tokens``, padded ``ids``, and its pieces' ``offsets``."""
+    """One row per sequence: ``sequence_id, n_tokens``, padded ``ids``, and piece ``offsets``."""
     padding = F.lit(pad_id.to_bytes(4, "little"))
     joined = F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)")
     return pieces.groupBy("sequence_id").agg(

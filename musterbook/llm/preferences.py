@@ -24,7 +24,7 @@ _ENCODED = """prompt_ids array<int>, chosen_ids array<int>, chosen_mask array<bo
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is its ``header``, its text, and ``end``, which is a special token of the tokenizer."""
+    """A turn is its ``header``, its text, and the tokenizer's special token ``end``."""
 
     header: str = "<|%s|>\n"
     end: str = "<|endoftext|>"
@@ -95,10 +95,11 @@ def _pages(
         "text",
         (F.col("role") == template.trained_role).alias("trained"),
     )
+    gathered = {side: F.collect_list(F.when(F.col("side") == side, turn)) for side in sides}
     first_difference = "array_position(zip_with(chosen, rejected, (a, b) -> a <=> b), false)"
     return stage(
         numbered.groupBy("pair", F.expr(f"(position - 1) div {page_turns} + 1 AS page"))
-        .agg(*(F.sort_array(F.collect_list(F.when(F.col("side") == it, turn))).alias(it) for it in sides))
+        .agg(*(F.sort_array(turns).alias(side) for side, turns in gathered.items()))
         .withColumn("difference", F.expr(first_difference))
         .selectExpr(
             "* EXCEPT (difference)",

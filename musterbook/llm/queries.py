@@ -101,8 +101,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_report(docs: DataFrame) -> DataFrame:
     """Pack ``docs``, and list the pieces with a checksum of their ids."""
     documents = tokenize(docs, Vocabulary.load(PACKING_TOKENIZER), PACKING_END_ID)
-    return packing.pack(documents).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    pieces = packing.pack(documents).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 

@@ -72,8 +72,8 @@ class PitmanYor:
 
     def predict(self, customers, tables, all_customers, all_tables, parent):
         """The probability that a restaurant's next customer eats a dish, given the parent's."""
-        fresh = self.strength + self.discount * all_tables
-        return (customers - self.discount * tables + fresh * parent) / (self.strength + all_customers)
+        fresh = (self.strength + self.discount * all_tables) * parent
+        return (customers - self.discount * tables + fresh) / (self.strength + all_customers)
 
     def _draw_limit(
         self, customers: np.ndarray, log_weights: np.ndarray, rng: np.random.Generator

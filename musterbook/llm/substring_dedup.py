@@ -135,15 +135,14 @@ class _Steps:
         for number in range(rounds):
             own = np.flatnonzero(round_of == number)
             masks[own] = _repeated_windows(contents[own], doc_ids[own], self.length)
-        hit = masks > 0
-        return self.shards.send(shard, sent["source"][hit], start=sent["start"][hit], mask=masks[hit])
+        blocks, starts, masks = (it[masks > 0] for it in (sent["source"], sent["start"], masks))
+        return self.shards.send(shard, blocks, start=starts, mask=masks)
 
     def cut(self, block: Block, counts: Arrays, verdicts: Arrays) -> pa.Table:
         """The block's documents without their repeated windows."""
-        data, offsets = arrays.bytes_of(block.texts)
         order = np.argsort(verdicts["start"])
         judged, judged_masks = verdicts["start"][order], np.append(verdicts["mask"][order], 0)
-        repeated = np.zeros(len(data), bool)
+        repeated = np.zeros(block.texts.total_values_length, bool)
         for (starts, windows, _), _, doc_ids, leaders in self._shared(block, counts):
             # A fragment lies in the same buckets as the equal one that was sent in its place.
             masks = judged_masks[arrays.find(judged, starts[leaders])]
@@ -155,7 +154,7 @@ class _Steps:
     def _shared(
         self, block: Block, counts: Arrays
     ) -> Iterator[tuple[_Fragments, np.ndarray, np.ndarray, np.ndarray]]:
-        """In batches: the fragments to sort, their contents and ids, and the first equal of each."""
+        """In batches: fragments to sort, their contents and ids, and the first equal of each."""
         data, offsets = arrays.bytes_of(block.texts)
         width = self.length + _MAX_WINDOWS
         following = sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)

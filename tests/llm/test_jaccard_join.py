@@ -52,7 +52,8 @@ def test_filters_never_lose_a_similar_pair(left, right, threshold):
     a, b = (TokenSet(len(it), np.array(sorted(it))) for it in (left, right))
     overlap = len(left & right)
     assert overlap <= most_in_common(a.tokens, b.tokens, 2) <= min(a.size, b.size)
-    assert a.overlap_if_similar(b, threshold) == overlap * (overlap >= threshold * len(left | right))
+    similar = overlap >= threshold * len(left | right)
+    assert a.overlap_if_similar(b, threshold) == (overlap if similar else 0)
 
 
 def test_near_copies_chains_and_odd_rows(spark):

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from musterbook.llm import queries
 from musterbook.llm.language_id import LanguageModel, SuffixAutomaton
-from tests.compare import plan_of, run_sql, values
+from tests.compare import plan_of, values
 from tests.llm.corpora import bag, prose, table
 
 LETTERS = {"aa": "aeioklmn", "bb": "aeiurstß", "cc": "aoпривет"}
@@ -79,7 +79,7 @@ def test_what_is_learned_is_bounded(spark, training_rows):
 
 
 def test_held_out_accuracy(spark, medium_tables):
-    truth = dict(zip(*run_sql(medium_tables, "SELECT doc_id, lang FROM documents").to_pydict().values()))
+    truth = dict(values(queries.read_table(spark, medium_tables, "documents"), "doc_id", "lang"))
     predicted = queries.document_languages(spark, medium_tables)
     assert "Exchange" not in plan_of(predicted)
     held_out = values(predicted.where("held_out"), "doc_id", "lang_pred")

@@ -41,7 +41,8 @@ def by_plain_loop(tokenizer, chosen, rejected):
         text, ids, mask = "", [], []
         for role, said in turns:
             header = f"<|{role or 'unknown'}|>\n"
-            opening, body = tokenizer.encode(header).ids, [*tokenizer.encode(said or "").ids, END_ID]
+            opening = tokenizer.encode(header).ids
+            body = [*tokenizer.encode(said or "").ids, END_ID]
             text, ids = f"{text}{header}{said or ''}{END}", ids + opening + body
             mask += [False] * len(opening) + [role == "assistant"] * len(body)
         pair |= {name: text, f"{name}_turns": len(turns), f"{name}_ids": ids, f"{name}_mask": mask}
