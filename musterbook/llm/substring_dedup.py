@@ -142,7 +142,7 @@ class _Steps:
         """The block's documents without their repeated windows."""
         order = np.argsort(verdicts["start"])
         judged, judged_masks = verdicts["start"][order], np.append(verdicts["mask"][order], 0)
-        repeated = np.zeros(block.texts.total_values_length, bool)
+        repeated = np.zeros(len(arrays.bytes_of(block.texts)[0]), bool)
         for (starts, windows, _), _, doc_ids, leaders in self._shared(block, counts):
             # A fragment lies in the same buckets as the equal one that was sent in its place.
             masks = judged_masks[arrays.find(judged, starts[leaders])]
