@@ -15,6 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.plans import with_terms
 
+# Tests run thousands of tiny stages, which end before an optimizing compiler or a large memory page
+# would pay off.
+SHORT_STAGE_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 "
+    "-XX:ReservedCodeCacheSize=600m",
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, settings
 from musterbook.operators.skew import PIECE_ROWS_SETTING
 from musterbook.session import build_session
 from tests import samples
-from tests.compare import setting
+from tests.compare import SHORT_STAGE_SETTINGS, setting
 
 settings.register_profile(
     "spark", deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **SHORT_STAGE_SETTINGS,
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.log.level": "ERROR",
