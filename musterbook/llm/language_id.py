@@ -10,7 +10,6 @@ not shuffled.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 from musterbook.llm.arrays import bytes_of, owners_of, ranges, sum_by
 from musterbook.llm.columns import valid_text, with_whole_row
 from musterbook.llm.workspace import ship_code, stage
-from musterbook.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
 REFERENCE_BYTES = 1 << 16
@@ -130,27 +128,28 @@ class LanguageModel:
         usable = labelled.select(F.col("lang").cast("string"), valid_text()).where(
             r"lang IS NOT NULL AND text RLIKE '\\p{L}'"
         )
-        drawn = usable.selectExpr(
+        # Each of a language's cells draws its lowest ticket, so no language or text is a hot key.
+        usual = reference_bytes // _MIN_REFERENCE_TEXTS
+        bulk = f"CAST(greatest(octet_length(text), {usual}) AS long)"
+        drawn = usable.withColumn("digest", F.xxhash64("text")).selectExpr(
             "lang",
-            f"greatest(octet_length(text), {reference_bytes // _MIN_REFERENCE_TEXTS}) AS bulk",
-            "xxhash64(text) AS ticket",
+            f"pmod(digest, {sample_rows}) AS cell",
+            f"shiftleft({bulk}, 32) + shiftrightunsigned(digest, 32) AS ticket",
             f"left(text, {reference_bytes}) AS text",
         )
-        keys = ["lang", "bulk", "ticket"]
-        tickets = drawn.select(keys).distinct()
-        chosen = stage(top_per_group(tickets, keys[:1], keys[1:], sample_rows, "draw"))
-        if chosen.where("draw = 1").count() > max_languages:
+        chosen = stage(drawn.groupBy("lang", "cell").agg(F.min("ticket").alias("ticket")))
+        if chosen.select("lang").distinct().count() > max_languages:
             raise ValueError(f"the labels name more than {max_languages} languages")
 
-        earlier = Window.partitionBy("lang").orderBy("draw").rowsBetween(-sample_rows, -1)
+        earlier = Window.partitionBy("lang").orderBy("ticket", "cell").rowsBetween(-sample_rows, -1)
         references = (
-            drawn.join(F.broadcast(chosen), keys)
-            .groupBy("lang", "draw")
+            drawn.join(F.broadcast(chosen), chosen.columns)
+            .groupBy(chosen.columns)
             .agg(F.min("text").alias("text"))
             .withColumn("filled", F.sum(F.octet_length("text")).over(earlier))
             .where(f"coalesce(filled, 0) < {reference_bytes}")
             .groupBy("lang")
-            .agg(F.expr(r"listagg(text, '\n') WITHIN GROUP (ORDER BY draw)"))
+            .agg(F.expr(r"listagg(text, '\n') WITHIN GROUP (ORDER BY ticket, cell)"))
             .collect()
         )
         return cls(
