@@ -92,7 +92,7 @@ def count_pairs(blocks: ShardedTable) -> ShardedTable:
     def report(number: int, block: Arrays) -> pa.Table:
         pairs = BlockPairs.of(block)
         ids = pairs.ids(block)
-        return shards.send(number, _shard_of(ids, shards), **ids, count=np.bincount(pairs.of_token))
+        return shards.send(number, _shard_of(ids, shards), **ids, count=pairs.counts)
 
     def total(shard: int, reports: Arrays) -> pa.Table:
         keys = pair_keys(reports)
@@ -129,19 +129,28 @@ def look_up_pairs(blocks: ShardedTable, pairs: ShardedTable, blank: Arrays) -> D
 
 @dataclass(frozen=True)
 class BlockPairs:
-    """A looked-up block's distinct pairs, as indexes of its words, and each token's pair."""
+    """A looked-up block's distinct pairs, as indexes of its words, in order of their ids."""
 
     contexts: np.ndarray
     words: np.ndarray
-    of_token: np.ndarray
+    counts: np.ndarray
+    # One number per token; they sort as the pairs do.
+    codes: np.ndarray
 
     @classmethod
     def of(cls, block: Arrays) -> "BlockPairs":
         by_id = np.argsort(block["id"], kind="stable")
-        tokens = np.argsort(by_id)[block["tokens"]]
+        codes = np.argsort(by_id)[block["tokens"]]
         # Every text ends in the end mark, so rolling gives each first word that context.
-        distinct, of_token = np.unique(np.roll(tokens, 1) * len(by_id) + tokens, return_inverse=True)
-        return cls(by_id[distinct // len(by_id)], by_id[distinct % len(by_id)], of_token)
+        codes |= np.roll(codes, 1) << 32
+        distinct, counts = np.unique(codes, return_counts=True)
+        return cls(by_id[distinct >> 32], by_id[distinct & 0xFFFFFFFF], counts, codes)
+
+    def per_token(self, values: np.ndarray) -> np.ndarray:
+        """From one value for each pair to one for each token."""
+        spread = np.empty(len(self.codes), values.dtype)
+        spread[np.argsort(self.codes)] = np.repeat(values, self.counts)
+        return spread
 
     def ids(self, block: Arrays) -> Arrays:
         """The pairs as word ids."""
@@ -153,9 +162,12 @@ class BlockPairs:
 
 
 def pair_keys(pairs: Arrays) -> np.ndarray:
-    """Both ids side by side in 64 bits. Any bits of an id beyond 32 are hashed in."""
-    context, word = pairs["context"].astype(np.uint64), pairs["word"].astype(np.uint64)
-    return (context << 32 | word & 0xFFFFFFFF) ^ arrays.mix(context >> 32 << 32 | word >> 32)
+    """Both ids side by side in 64 bits. Pairs of ids too large for that are hashed."""
+    context, word = pairs["context"].view(np.uint64), pairs["word"].view(np.uint64)
+    keys = context << 32 ^ word
+    wide = np.flatnonzero(context | word > 0xFFFFFFFF)
+    keys[wide] = arrays.mix(arrays.mix(context[wide]) + word[wide])
+    return keys
 
 
 def only_row(rows: pa.Table, column: str) -> Arrays | None:

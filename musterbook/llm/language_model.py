@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 from musterbook.llm import arrays
 from musterbook.llm import bigram_counts as counting
 from musterbook.llm.bigram_counts import BlockPairs, ShardedTable, one_row, only_row
-from musterbook.llm.parcels import PARCELS, Arrays, Shards, each_row, in_asking_order, pack, unpack
+from musterbook.llm.parcels import (
+    PARCELS,
+    Arrays,
+    Shards,
+    by_shard,
+    each_row,
+    in_asking_order,
+    pack,
+    unpack,
+)
 from musterbook.llm.restaurants import PitmanYor
 from musterbook.llm.workspace import Workspace, stage
 from musterbook.operators.rows import stack
@@ -29,6 +38,8 @@ BLOCK_BYTES = 6 << 20
 # The pseudo-count of the unigram model that scores are reported against.
 BASE_SMOOTHING = 0.1
 _STEP = f"{PARCELS}, seating boolean, customers long, tables long, mass long"
+# A word's counts that are stored as how far they fall short of its frequency, which is mostly 0.
+_SHORTFALLS = ("own_tables", "customers")
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -92,7 +103,7 @@ class PitmanYorModel:
         Null and repeated ids pass through, and an empty table gives no rows.
         """
         per_sample = np.zeros((1, self.sampling.samples), np.int64)
-        blank = _zeros("id", "count") | dict.fromkeys(("own_tables", "customers", "tables"), per_sample)
+        blank = _zeros("id", "count") | dict.fromkeys((*_SHORTFALLS, "tables"), per_sample)
         with Workspace(docs.sparkSession) as workspace:
             indexed = counting.stage_word_blocks(docs, block_bytes, workspace)
             blocks = counting.look_up_words(indexed, self.words, blank)
@@ -124,19 +135,18 @@ class _Sampler:
         menus = workspace.stage(self.word_shards.receive(first_tables, self._menu, PARCELS))
         repeated = pairs.select("shard", "repeated")
         reports = each_row(repeated, "repeated", lambda *row: self._report(*row, 0), PARCELS)
-        shared, contexts, sums, tables = [], [], [], self.types
-        for sweep in range(self.sampling.burn_in + self.sampling.samples):
-            if sweep:
-                step = workspace.stage(self._reseat_contexts(repeated, weights, mass, sweep))
-                reports = _parcels(step)
-                contexts.append(step.where("seating"))
-            step = workspace.stage(self._reseat_shared(menus, reports, tables, sweep))
-            weights = _parcels(step)
-            customers, tables, mass = _sums(step, "customers", "tables", "mass")
-            shared.append(step.where("seating"))
-            sums.append((customers, tables))
-        kept = slice(-self.sampling.samples, None)
-        return shared[kept], contexts[kept], sums[kept]
+        upper = workspace.stage(self._reseat_shared(menus, reports, self.types, sweep=0))
+        tables, mass = _sums(upper, "tables", "mass")
+        shared, contexts, sums = [], [], []
+        for sweep in range(1, self.sampling.burn_in + self.sampling.samples):
+            lower = workspace.stage(self._reseat_contexts(repeated, _parcels(upper), mass, sweep))
+            upper = workspace.stage(self._reseat_shared(menus, _parcels(lower), tables, sweep))
+            customers, tables, mass = _sums(upper, "customers", "tables", "mass")
+            if sweep >= self.sampling.burn_in:
+                shared.append(upper.where("seating"))
+                contexts.append(lower.where("seating"))
+                sums.append((customers, tables))
+        return shared, contexts, sums
 
     def _reseat_shared(
         self, menus: DataFrame, reports: DataFrame, all_tables: int, sweep: int
@@ -226,15 +236,16 @@ class _Scorer:
                 "n_tokens": block["lengths"],
                 "n_known": np.add.reduceat((block["count"] > 0)[tokens], starts, dtype=np.int64),
                 "base_score": np.add.reduceat(base[tokens], starts),
-                "score": np.add.reduceat(np.log10(chances)[pairs.of_token], starts),
+                "score": np.add.reduceat(pairs.per_token(np.log10(chances)), starts),
             }
         )
 
     def _chances(self, block: Arrays, pairs: BlockPairs, dishes: Arrays) -> np.ndarray:
         """Each pair's predictive probability, averaged over the samples."""
         sampling, totals = self.sampling, self.totals
+        own_tables, customers = (block["count"][:, None] - block[name] for name in _SHORTFALLS)
         parents = sampling.shared.predict(
-            block["customers"],
+            customers,
             block["tables"],
             np.array(totals.customers),
             np.array(totals.tables),
@@ -245,9 +256,9 @@ class _Scorer:
         visits = block["count"][pairs.contexts]
         chances = sum(
             sampling.contexts.predict(
-                dishes["count"], tables, visits, own_tables[pairs.contexts], parent[pairs.words]
+                dishes["count"], tables, visits, opened[pairs.contexts], parent[pairs.words]
             )
-            for own_tables, parent in zip(block["own_tables"].T, parents.T)
+            for opened, parent in zip(own_tables.T.copy(), parents.T.copy())
         )
         return chances / sampling.samples
 
@@ -275,13 +286,14 @@ def _with_samples(table: ShardedTable, column: str, seatings: list[DataFrame], m
         return one_row(shard=key[0].as_py(), **{column: pack(merge(only_row(own, column), drawn))})
 
     numbered = (it.selectExpr("shard", "arrays", f"{n} AS sample") for n, it in enumerate(seatings))
-    both = table.rows.select("shard", column).groupBy("shard").cogroup(stack(*numbered).groupBy("shard"))
+    both = by_shard(table.rows.select("shard", column)).cogroup(by_shard(stack(*numbered)))
     return both.applyInArrow(call, f"shard long, {column} binary")
 
 
 def _final_words(words: Arrays, samples: list[Arrays]) -> Arrays:
     rank = np.argsort(np.argsort(words["id"]))
-    return words | {name: np.stack([it[name][rank] for it in samples], 1) for name in samples[0]}
+    seated = {name: np.stack([it[name][rank] for it in samples], 1) for name in samples[0]}
+    return words | seated | {name: words["count"][:, None] - seated[name] for name in _SHORTFALLS}
 
 
 def _final_pairs(pairs: Arrays, samples: list[Arrays]) -> Arrays:

@@ -15,11 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import run_heads
 from musterbook.operators.rows import stack
+from musterbook.session import shuffle_partitions
 
 PARCELS = "shard long, arrays binary"
 FAN_OUT = 512
@@ -49,17 +50,15 @@ class Shards:
 
     def send(self, source: int, targets: np.ndarray, **columns: np.ndarray) -> pa.Table:
         """Parcels that take each record to its shard in ``targets``."""
-        records = {"source": np.full(len(targets), source), "target": targets, **columns}
+        records = {"source": np.broadcast_to(source, len(targets)), "target": targets, **columns}
         return _forward(records, source, self._spans()[0])
 
     def receive(
         self, parcels: DataFrame, work: Callable[[int, Arrays], pa.Table], schema: str
     ) -> DataFrame:
         """Call ``work(shard, records)`` for every shard that was sent anything."""
-        return (
-            self._routed(parcels)
-            .groupBy("shard")
-            .applyInArrow(lambda key, mail: work(key[0].as_py(), _opened(mail)), schema)
+        return by_shard(self._routed(parcels)).applyInArrow(
+            lambda key, mail: work(key[0].as_py(), _opened(mail)), schema
         )
 
     def meet(
@@ -72,19 +71,12 @@ class Shards:
             kind_of = mail["kind"].to_numpy()
             return work(key[0].as_py(), own, *(_opened(mail.filter(kind_of == k)) for k in kinds))
 
-        # The casts give both sides their own columns even if one is derived from the other.
-        tagged = (
-            self._routed(parcels[kind]).select(
-                F.col("shard").cast("long").alias("shard"), "arrays", F.lit(kind).alias("kind")
-            )
-            for kind in kinds
-        )
-        mail = stack(*tagged).groupBy("shard")
-        return rows.groupBy("shard").cogroup(mail).applyInArrow(call, schema)
+        tagged = (self._routed(parcels[kind]).withColumn("kind", F.lit(kind)) for kind in kinds)
+        return by_shard(rows).cogroup(by_shard(stack(*tagged))).applyInArrow(call, schema)
 
     def _routed(self, parcels: DataFrame) -> DataFrame:
         for span in self._spans()[1:]:
-            parcels = parcels.groupBy("shard").applyInArrow(_relay(span), PARCELS)
+            parcels = by_shard(parcels).applyInArrow(_relay(span), PARCELS)
         return parcels
 
     def _spans(self) -> list[int]:
@@ -96,6 +88,12 @@ class Shards:
         return [radix**left for left in reversed(range(hops))]
 
 
+def by_shard(rows: DataFrame) -> GroupedData:
+    """Group by ``shard``, dealing shards to tasks in turn; hashing so few would be uneven."""
+    numbered = rows.withColumn("shard", F.col("shard").cast("int"))
+    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), "shard").groupBy("shard")
+
+
 def each_row(
     rows: DataFrame, column: str, work: Callable[[int, Arrays], pa.Table], schema: str
 ) -> DataFrame:
@@ -148,7 +146,7 @@ def unpack(packed: bytes) -> Arrays:
 
 def _forward(records: Arrays, sender: int, span: int) -> pa.Table:
     """One parcel for each run of ``span`` shards; senders take turns over the run's members."""
-    stops = records["target"] // span * span + sender % span
+    stops = records["target"] // span * span + sender % span if span > 1 else records.pop("target")
     order = _stable_order(stops)
     firsts = np.flatnonzero(run_heads(stops[order]))
     parcels = [
@@ -168,11 +166,12 @@ def _opened(mail: pa.Table) -> Arrays:
         return defaultdict(lambda: np.empty(0, np.int64))
     records = _joined(mail)
     order = _stable_order(records["source"])
-    return {name: records.pop(name)[order] for name in list(records) if name != "target"}
+    return {name: records.pop(name)[order] for name in list(records)}
 
 
 def _joined(mail: pa.Table) -> Arrays:
     parts = [unpack(packed.as_py()) for packed in mail["arrays"]]
+    parts.sort(key=lambda part: part["source"][0])
     return {name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import sum_by
 from musterbook.llm.columns import id_and_text
-from musterbook.llm.parcels import PARCELS, Arrays, Shards
+from musterbook.llm.parcels import PARCELS, Arrays, Shards, by_shard
 from musterbook.llm.workspace import ship_code
 
 BLOCK_BYTES = 4 << 20
@@ -51,12 +51,13 @@ class TextBlocks:
         size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0]
         shards = Shards.holding(size or 0, block_bytes)
         shard = F.pmod(F.xxhash64("doc_id", "digest"), F.lit(shards.count))
-        return cls(texts.withColumn("digest", F.xxhash64("text")).withColumn("shard", shard), shards)
+        digested = texts.withColumn("digest", F.xxhash64("text"))
+        return cls(digested.withColumn("shard", shard), shards)
 
     def visit(self, work: Callable[..., pa.Table], schema: str, *parcels: DataFrame) -> DataFrame:
         """Call ``work(block, *its records from each of parcels)`` for every block."""
         if not parcels:
-            return self.rows.groupBy("shard").applyInArrow(
+            return by_shard(self.rows).applyInArrow(
                 lambda key, rows: work(Block.of(key[0].as_py(), rows)), schema
             )
         return self.shards.meet(
