@@ -5,10 +5,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 # The multipliers of the SplitMix64 finalizer.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -19,11 +19,21 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string's bytes."""
+    """A 64-bit hash of each string: the sum of its eight-byte parts, each mixed with its place."""
     data, offsets = bytes_of(strings)
-    joined, bounds = data.tobytes(), offsets.tolist()
-    hashes = (xxhash.xxh3_64_intdigest(joined[a:b]) for a, b in zip(bounds, bounds[1:]))
-    return np.fromiter(hashes, np.uint64, len(strings))
+    lengths = np.diff(offsets)
+    parts = lengths // 8 + 1
+    skipped = ranges(0, parts) * 8
+    left = (np.repeat(lengths, parts) - skipped).astype(np.uint64)
+    octets = octets_at(data, "<u8")[np.repeat(offsets[:-1], parts) + skipped]
+    own = octets & _LOW_BYTES[np.minimum(left, 8)]
+    return np.add.reduceat(mix(own ^ mix(left + 1)), offsets_of(parts)[:-1])
+
+
+def octets_at(text: np.ndarray, dtype: str) -> np.ndarray:
+    """The eight bytes from each position, and from the end, as numbers; zeros lie beyond it."""
+    padded = np.append(text, np.zeros(8, np.uint8))
+    return np.ndarray(len(text) + 1, dtype, padded, strides=(1,))
 
 
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -86,7 +86,10 @@ def look_up_words(blocks: ShardedTable, words: ShardedTable, blank: Arrays) -> S
 
 
 def count_pairs(blocks: ShardedTable) -> ShardedTable:
-    """From looked-up blocks to ``pairs`` of ``context, word, count``, and the ``repeated`` ones."""
+    """From looked-up blocks to ``pairs`` of ``context, word, count``.
+
+    Those that occur more than once are also in ``repeated``, :func:`indexed`.
+    """
     shards = blocks.shards
 
     def report(number: int, block: Arrays) -> pa.Table:
@@ -101,7 +104,7 @@ def count_pairs(blocks: ShardedTable) -> ShardedTable:
         pairs = {name: reports[name][order[firsts]] for name in ("context", "word")}
         pairs["count"] = np.add.reduceat(reports["count"][order], firsts)
         repeated = {name: values[pairs["count"] > 1] for name, values in pairs.items()}
-        return one_row(shard=shard, pairs=pack(pairs), repeated=pack(repeated))
+        return one_row(shard=shard, pairs=pack(pairs), repeated=pack(indexed(repeated)))
 
     reports = each_row(blocks.rows, "arrays", report, PARCELS)
     schema = "shard long, pairs binary, repeated binary"
@@ -161,6 +164,13 @@ class BlockPairs:
         return in_asking_order(answers, _shard_of(self.ids(block), shards))
 
 
+def indexed(pairs: Arrays) -> Arrays:
+    """The same pairs, with ``context`` and ``word`` as indexes into their distinct ``id``s."""
+    ids, place = np.unique(np.append(pairs["context"], pairs["word"]), return_inverse=True)
+    context, word = np.split(place, 2)
+    return {"id": ids, "context": context, "word": word, "count": pairs["count"]}
+
+
 def pair_keys(pairs: Arrays) -> np.ndarray:
     """Both ids side by side in 64 bits. Pairs of ids too large for that are hashed."""
     context, word = pairs["context"].view(np.uint64), pairs["word"].view(np.uint64)

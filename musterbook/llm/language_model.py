@@ -20,16 +20,7 @@ from pyspark.sql import functions as F
 from musterbook.llm import arrays
 from musterbook.llm import bigram_counts as counting
 from musterbook.llm.bigram_counts import BlockPairs, ShardedTable, one_row, only_row
-from musterbook.llm.parcels import (
-    PARCELS,
-    Arrays,
-    Shards,
-    by_shard,
-    each_row,
-    in_asking_order,
-    pack,
-    unpack,
-)
+from musterbook.llm.parcels import PARCELS, Arrays, Shards, each_row, in_asking_order, pack, unpack
 from musterbook.llm.restaurants import PitmanYor
 from musterbook.llm.workspace import Workspace, stage
 from musterbook.operators.rows import stack
@@ -131,7 +122,9 @@ class _Sampler:
         The chain starts with one table per dish. A dish with one customer stays that way, so
         sweeps only visit the repeated pairs and report the tables beyond the first.
         """
-        first_tables = each_row(pairs, "pairs", lambda *row: self._report(*row, 1), PARCELS)
+        first_tables = each_row(
+            pairs, "pairs", lambda shard, it: self._report(shard, counting.indexed(it), 1), PARCELS
+        )
         menus = workspace.stage(self.word_shards.receive(first_tables, self._menu, PARCELS))
         repeated = pairs.select("shard", "repeated")
         reports = each_row(repeated, "repeated", lambda *row: self._report(*row, 0), PARCELS)
@@ -178,7 +171,7 @@ class _Sampler:
     ) -> DataFrame:
         def reseat(shard: int, own: pa.Table, answers: Arrays) -> pa.Table:
             dishes = only_row(own, "repeated")
-            ids, contexts, words = _words_of(dishes)
+            ids, contexts, words = dishes["id"], dishes["context"], dishes["word"]
             more = np.zeros(len(words), np.int64)
             if len(ids):
                 drawn = in_asking_order(answers, ids % self.word_shards.count)
@@ -191,7 +184,7 @@ class _Sampler:
 
     def _report(self, shard: int, dishes: Arrays, tables: np.ndarray | int) -> pa.Table:
         """Tell each word's shard the tables in its own restaurant, and those that serve it."""
-        ids, contexts, words = _words_of(dishes)
+        ids, contexts, words = dishes["id"], dishes["context"], dishes["word"]
         tables = np.broadcast_to(tables, len(words))
         return self.word_shards.send(
             shard,
@@ -286,8 +279,8 @@ def _with_samples(table: ShardedTable, column: str, seatings: list[DataFrame], m
         return one_row(shard=key[0].as_py(), **{column: pack(merge(only_row(own, column), drawn))})
 
     numbered = (it.selectExpr("shard", "arrays", f"{n} AS sample") for n, it in enumerate(seatings))
-    both = by_shard(table.rows.select("shard", column)).cogroup(by_shard(stack(*numbered)))
-    return both.applyInArrow(call, f"shard long, {column} binary")
+    left, right = map(table.shards.group, (table.rows.select("shard", column), stack(*numbered)))
+    return left.cogroup(right).applyInArrow(call, f"shard long, {column} binary")
 
 
 def _final_words(words: Arrays, samples: list[Arrays]) -> Arrays:
@@ -302,12 +295,6 @@ def _final_pairs(pairs: Arrays, samples: list[Arrays]) -> Arrays:
     return {"key": counting.pair_keys(pairs), "count": pairs["count"], "more_tables": more}
 
 
-def _words_of(dishes: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct word ids of some dishes, and each dish's context and word among them."""
-    ids, place = np.unique(np.append(dishes["context"], dishes["word"]), return_inverse=True)
-    return ids, *np.split(place, 2)
-
-
 def _step(
     parcels: pa.Table, shard: int, seating: Arrays, customers=0, tables=0, mass=0.0
 ) -> pa.Table:

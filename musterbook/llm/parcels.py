@@ -24,6 +24,8 @@ from musterbook.session import shuffle_partitions
 
 PARCELS = "shard long, arrays binary"
 FAN_OUT = 512
+# Starting a Python task costs about as much as light work on a shard.
+_SHARDS_PER_TASK = 6
 
 Arrays = dict[str, np.ndarray]
 
@@ -57,7 +59,7 @@ class Shards:
         self, parcels: DataFrame, work: Callable[[int, Arrays], pa.Table], schema: str
     ) -> DataFrame:
         """Call ``work(shard, records)`` for every shard that was sent anything."""
-        return by_shard(self._routed(parcels)).applyInArrow(
+        return self.group(self._routed(parcels)).applyInArrow(
             lambda key, mail: work(key[0].as_py(), _opened(mail)), schema
         )
 
@@ -72,11 +74,19 @@ class Shards:
             return work(key[0].as_py(), own, *(_opened(mail.filter(kind_of == k)) for k in kinds))
 
         tagged = (self._routed(parcels[kind]).withColumn("kind", F.lit(kind)) for kind in kinds)
-        return by_shard(rows).cogroup(by_shard(stack(*tagged))).applyInArrow(call, schema)
+        return self.group(rows).cogroup(self.group(stack(*tagged))).applyInArrow(call, schema)
+
+    def group(self, rows: DataFrame) -> GroupedData:
+        """Group by ``shard``, dealing shards to tasks in turn; hashing so few would be uneven."""
+        spark = rows.sparkSession
+        tasks = max(spark.sparkContext.defaultParallelism, self.count // _SHARDS_PER_TASK)
+        numbered = rows.withColumn("shard", F.col("shard").cast("int"))
+        dealt = numbered.repartitionById(min(tasks, shuffle_partitions(spark)), "shard")
+        return dealt.groupBy("shard")
 
     def _routed(self, parcels: DataFrame) -> DataFrame:
         for span in self._spans()[1:]:
-            parcels = by_shard(parcels).applyInArrow(_relay(span), PARCELS)
+            parcels = self.group(parcels).applyInArrow(_relay(span), PARCELS)
         return parcels
 
     def _spans(self) -> list[int]:
@@ -88,12 +98,6 @@ class Shards:
         return [radix**left for left in reversed(range(hops))]
 
 
-def by_shard(rows: DataFrame) -> GroupedData:
-    """Group by ``shard``, dealing shards to tasks in turn; hashing so few would be uneven."""
-    numbered = rows.withColumn("shard", F.col("shard").cast("int"))
-    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), "shard").groupBy("shard")
-
-
 def each_row(
     rows: DataFrame, column: str, work: Callable[[int, Arrays], pa.Table], schema: str
 ) -> DataFrame:
@@ -123,8 +127,9 @@ def pack(arrays: Arrays) -> bytes:
         base, top = (int(raw.min()), int(raw.max())) if raw.size else (0, 0)
         width = -(-(top - base).bit_length() // 8)
         layout.append([name, values.dtype.str, values.shape, base, width])
-        for plane in (raw - base).view(np.uint8).reshape(-1, values.itemsize).T[:width]:
-            chunks.append(compressor.compress(plane.tobytes()))
+        excess = raw - base
+        for plane in range(width):
+            chunks.append(compressor.compress((excess >> 8 * plane).astype(np.uint8)))
             chunks.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([json.dumps(layout).encode(), b"\n", *chunks, compressor.flush()])
 

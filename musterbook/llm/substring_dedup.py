@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 
 from musterbook.llm import arrays
 from musterbook.llm.parcels import PARCELS, Arrays, Shards
-from musterbook.llm.suffix_buckets import bucket_pointers, octets_at
+from musterbook.llm.suffix_buckets import bucket_pointers
 from musterbook.llm.text_blocks import BLOCK_BYTES, Block, TextBlocks, corpus_counts
 
 MIN_LENGTH = 50
@@ -180,7 +180,7 @@ class _Steps:
 def _anchors(data: np.ndarray, length: int) -> np.ndarray:
     """For each window, the least hash of its q-grams, which are about half as long."""
     q = max(length // 16 * 8, min(8, -(-length // 2)))
-    octets = octets_at(data, "<u8") << 8 * max(0, 8 - q)
+    octets = arrays.octets_at(data, "<u8") << 8 * max(0, 8 - q)
     least = np.zeros(len(data) - q + 1, np.uint64)
     for offset in range(0, q, 8):
         least ^= octets[offset : offset + len(least)]

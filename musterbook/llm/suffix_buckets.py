@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from musterbook.llm.arrays import run_heads
+from musterbook.llm.arrays import octets_at, run_heads
 
 _Q = 8
 
@@ -25,12 +25,6 @@ def bucket_pointers(text: np.ndarray, room: np.ndarray, depth: int) -> np.ndarra
     return pointers
 
 
-def octets_at(text: np.ndarray, dtype: str) -> np.ndarray:
-    """The eight bytes from each position as one number, with zeros beyond the end."""
-    padded = np.append(text, np.zeros(8, np.uint8))
-    return np.ndarray(len(text), dtype, padded, strides=(1,))
-
-
 def _refine(
     pointers: np.ndarray,
     room: np.ndarray,

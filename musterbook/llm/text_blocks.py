@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import sum_by
 from musterbook.llm.columns import id_and_text
-from musterbook.llm.parcels import PARCELS, Arrays, Shards, by_shard
+from musterbook.llm.parcels import PARCELS, Arrays, Shards
 from musterbook.llm.workspace import ship_code
 
 BLOCK_BYTES = 4 << 20
@@ -57,7 +57,7 @@ class TextBlocks:
     def visit(self, work: Callable[..., pa.Table], schema: str, *parcels: DataFrame) -> DataFrame:
         """Call ``work(block, *its records from each of parcels)`` for every block."""
         if not parcels:
-            return by_shard(self.rows).applyInArrow(
+            return self.shards.group(self.rows).applyInArrow(
                 lambda key, rows: work(Block.of(key[0].as_py(), rows)), schema
             )
         return self.shards.meet(

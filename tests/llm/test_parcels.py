@@ -35,6 +35,12 @@ def test_words_end_at_ascii_white_space(texts):
     assert hashes[words].tolist() == arrays.hash_strings(joined).tolist()
 
 
+@given(st.lists(st.text("\x00ab", max_size=26)))
+def test_only_equal_strings_share_a_hash(strings):
+    hashes = arrays.hash_strings(pa.array(strings, pa.string())).tolist()
+    assert len(set(hashes)) == len(set(strings)) == len(set(zip(strings, hashes)))
+
+
 @pytest.mark.parametrize("fan_out", [512, 3])
 def test_counts_reach_every_block_over_any_number_of_hops(spark, monkeypatch, tmp_path, fan_out):
     monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
