@@ -9,7 +9,8 @@ from musterbook.functions.times import format_stamp
 from musterbook.operators import cleaning, people, seating, sorting
 from musterbook.operators.catalog import explode_slots, offers
 from musterbook.operators.ordering import number_rows
-from musterbook.operators.rows import stack
+from musterbook.operators.rows import over_all_cores, stack
+from musterbook.operators.venues import VenueRules
 from musterbook.schemas import PERSON, SHIFT_KEY
 from musterbook.scratch import checkpoint
 
@@ -39,6 +40,12 @@ _SLOT = ("shift_ord", "slot_no")
 _WITHIN_SHIFT = ("task", "first_name", "signup_ord", *_SLOT)
 
 
+def prepare_for_reports(export: DataFrame, rules: VenueRules) -> DataFrame:
+    """Cleaned signups with their shift key, to be staged once since ranking reads them again."""
+    signups = cleaning.prepare_signups(over_all_cores(export, ["src_ord"]), rules)
+    return signups.drop("signed_at", "season", "signup_raw", "checkin_raw")
+
+
 def project_signups(signups: DataFrame, event: str) -> DataFrame:
     """Signups in the layout of the log, unsorted, without the two raw timestamps."""
     return cleaning.format_shift_times(_identified(signups, event)).select(*LOG_COLUMNS)

@@ -10,6 +10,7 @@ from musterbook.session import shuffle_partitions
 
 _REPEAT_BLOCK = 4096
 _RANGE_BLOCK = 32
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -29,6 +30,13 @@ def sum_by(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
     )
 
 
+def over_all_cores(frame: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    """Deal out a table so small that one task might read all of it, ahead of costly parsing."""
+    if frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _ROW_GROUP_BYTES:
+        return frame
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *row_id)
+
+
 def repeat_rows(frame: DataFrame, count: str, name: str, row_id: Sequence[str]) -> DataFrame:
     """Repeat each row ``count`` times, numbering the copies from 1; none unless it is positive.
 

@@ -33,6 +33,8 @@ from musterbook.scratch import checkpoint
 SEAT_ORDER = ("task", "first_name", "src_ord")
 # Catalog rows that share a shift key pool their slots in this order.
 SLOT_ORDER = ("location", "task", "src_ord")
+# What :func:`slot_usage` reads of a signup.
+USAGE_COLUMNS = (*SHIFT_KEY, *PERSON, "src_ord", "task", "roster_location")
 
 _ROW_ID = ("src_ord",)
 _FILLED = "greatest(0, least(spots, demand - slots_before))"
@@ -122,7 +124,7 @@ def slot_usage(signups: DataFrame, catalog: DataFrame) -> DataFrame:
     There is a row per seated signup, with its person and ``filled_slots`` 1, and a row per
     offering catalog row, with its ``spots`` and ``open_slots``. ``location`` is in title case.
     """
-    claims = keyed(signups).select(*SHIFT_KEY, *PERSON, "src_ord", "task", "roster_location")
+    claims = keyed(signups).select(*USAGE_COLUMNS)
     listings = _with_roster_location(offers(catalog)).select(
         *SHIFT_KEY, *SLOT_ORDER, "roster_location", "end_min", "spots"
     )

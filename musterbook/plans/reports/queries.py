@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from musterbook.operators import coverage, people, quality, reports, seating, venues
 from musterbook.plans import EVENT, RUN_TIME
 from musterbook.schemas import SHIFT_KEY
+from musterbook.scratch import at_once, checkpoint
 from musterbook.sources.tables import Tables
 
 
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each venue is staffed each day, and overall."""
     tables = Tables(spark, data_dir)
-    usage = seating.slot_usage(tables.signups, tables.catalog)
+    signups = reports.prepare_for_reports(tables.export, tables.rules)
+    narrow = signups.select(*seating.USAGE_COLUMNS)
+    usage = seating.slot_usage(*at_once(checkpoint, narrow, tables.catalog))
     return coverage.coverage_report(usage, tables.claimed)
 
 
@@ -23,15 +26,19 @@ def checkin_roster(
 ) -> DataFrame:
     """The list for the check-in desk: all slots in schedule order, and who holds them."""
     tables = Tables(spark, data_dir)
-    roster = reports.settle_roster(seating.rank_within_shift(tables.signups), tables.catalog)
-    return reports.checkin_roster(roster, tables.claimed, event, visible_only)
+    signups = reports.prepare_for_reports(tables.export, tables.rules)
+    signups, catalog = at_once(checkpoint, signups, tables.catalog)
+    roster = reports.settle_roster(seating.rank_within_shift(signups), catalog)
+    return reports.checkin_roster(roster, signups, event, visible_only)
 
 
 def signup_log(
     spark: SparkSession, data_dir: str, event: str = EVENT, visible_only: bool = False
 ) -> DataFrame:
     """All claimed signups, cleaned, in the order in which they were made."""
-    return reports.signup_log(Tables(spark, data_dir).located, event, visible_only)
+    tables = Tables(spark, data_dir)
+    signups = checkpoint(reports.prepare_for_reports(tables.export, tables.rules))
+    return reports.signup_log(signups, event, visible_only)
 
 
 def unmatched_signups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from musterbook import schemas
 from musterbook.functions.times import format_stamp
-from musterbook.operators import cleaning, coverage, people, quality, reports
+from musterbook.operators import coverage, people, quality, reports
 from musterbook.operators.catalog import prepare_catalog
 from musterbook.operators.rows import stack
 from musterbook.operators.venues import VenueRules
 from musterbook.publishing.store import ReportStore
-from musterbook.scratch import stage_table
+from musterbook.scratch import at_once, checkpoint
 from musterbook.sources import csv_exports
 from musterbook.sources.datasets import store
 
@@ -121,8 +121,11 @@ class Reports:
         self._rules = rules
         self._settings = settings
         traced = export.select("*", _digest(), F.struct(*quality.RAW_COLUMNS).alias("raw"))
-        self.signups = stage_table(cleaning.prepare_signups(traced, rules))
-        self._catalog = stage_table(prepare_catalog(shifts.select("*", _digest())))
+        self.signups, self._catalog = at_once(
+            checkpoint,
+            reports.prepare_for_reports(traced, rules),
+            prepare_catalog(shifts.select("*", _digest())),
+        )
         self._queue = _once(lambda: reports.settle_queue(self.signups, self._catalog))
         self._roster = _once(
             lambda: reports.settle_roster(self._queue().where("seated"), self._catalog)

@@ -5,8 +5,11 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -51,6 +54,13 @@ def stage_table(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def at_once(compute: Callable[[DataFrame], DataFrame], *frames: DataFrame) -> list[DataFrame]:
+    """Checkpoint or stage independent frames side by side."""
+    in_session = inheritable_thread_target(frames[0].sparkSession)
+    with ThreadPoolExecutor(len(frames)) as pool:
+        return [task.result() for task in [pool.submit(in_session(compute), it) for it in frames]]
+
+
 def _temporary_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
