@@ -3,7 +3,8 @@
 No result depends on them: every function in the library also runs on a session made elsewhere.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,19 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For a while, give the session those of ``settings`` that its owner has not set."""
+    lent = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     configured = spark.conf.get("spark.sql.shuffle.partitions")

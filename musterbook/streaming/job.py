@@ -7,15 +7,13 @@ may therefore be stopped at any point and started again on the same folder.
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from musterbook.scratch import checkpoint
-from musterbook.session import STREAMING_SETTINGS
+from musterbook.session import STREAMING_SETTINGS, lent_settings
 
 _starting = threading.Lock()
 
@@ -60,7 +58,8 @@ class LiveJob(ABC):
             .foreachBatch(self._take_batch)
             .trigger(**trigger)
         )
-        with _state_on_disk(streams[0].sparkSession):
+        # A query copies the session's settings as it starts.
+        with _starting, lent_settings(streams[0].sparkSession, STREAMING_SETTINGS):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:
@@ -71,17 +70,3 @@ class LiveJob(ABC):
         # Spark commits aggregation state only when the whole batch is read. That must happen even
         # in a replay, where the tables already have the batch and would skip it.
         self.apply(checkpoint(self.refine(rows)), batch_id + 1)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the streaming settings that it lacks; a query copies them as it starts."""
-    with _starting:
-        lent = [name for name in STREAMING_SETTINGS if spark.conf.get(name, None) is None]
-        for name in lent:
-            spark.conf.set(name, STREAMING_SETTINGS[name])
-        try:
-            yield
-        finally:
-            for name in lent:
-                spark.conf.unset(name)
