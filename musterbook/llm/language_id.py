@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musterbook.llm.arrays import bytes_of, owners_of, ranges, sum_by
+from musterbook.llm.arrays import bytes_of, owners_of, ranges, slices_of, sum_by
 from musterbook.llm.columns import valid_text, with_whole_row
 from musterbook.llm.workspace import ship_code, stage
 
@@ -28,6 +28,7 @@ SAMPLE_ROWS = 1000
 MAX_LANGUAGES = 256
 LANE_BYTES = 512
 _LANES_AT_ONCE = 8192
+_SLICE_BYTES = 8 << 20
 _MIN_REFERENCE_TEXTS = 32
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
 # Fills the end of a document's last lane. It never occurs in UTF-8.
@@ -205,7 +206,6 @@ class LanguageModel:
         starts = offsets[owner] + ranges(0, lane_counts) * LANE_BYTES
         padded = np.append(data, np.zeros(LANE_BYTES, np.uint8))
         lanes = np.lib.stride_tricks.sliding_window_view(padded, LANE_BYTES)[starts]
-        del data, padded
         lanes[np.arange(LANE_BYTES) >= (offsets[owner + 1] - starts)[:, None]] = _FILLER
         bits = [
             sum_by(owner, automaton.count_phrases(lanes), len(texts)) * _pointer_bits(automaton)
@@ -219,7 +219,8 @@ class LanguageModel:
 
         @F.arrow_udf(_PREDICTION)
         def identify(texts: pa.Array) -> pa.Array:
-            return shared.value.classify(texts)
+            parts = slices_of([pa.record_batch({"text": texts})], "text", _SLICE_BYTES)
+            return pa.concat_arrays([shared.value.classify(part["text"]) for part in parts])
 
         return identify(valid_text())
 

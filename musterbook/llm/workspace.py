@@ -4,15 +4,20 @@ import io
 import threading
 import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager
 from importlib import resources
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from musterbook.scratch import new_folder
+from musterbook.session import lent_settings
 from musterbook.sources import files
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGING_SETTINGS = {
+    # Drop a write's shuffle files when it ends, and not at the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Executors and Python workers each hold a few copies of a batch, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 # A row may hold megabytes. Readers load a row group at a time, so its size is checked every row.
 _WIDE_ROW_OPTIONS = {
     "parquet.block.size": str(8 << 20),
@@ -89,19 +94,6 @@ def _sources(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
 
 
 def _write_and_open(frame: DataFrame, folder: str) -> DataFrame:
-    with _freeing_shuffles(frame.sparkSession):
+    with lent_settings(frame.sparkSession, _STAGING_SETTINGS):
         wide_row_writer(frame).parquet(folder, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, not at the next garbage collection."""
-    if spark.conf.get(_FREE_SHUFFLES) == "true":
-        yield
-        return
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, "false")
