@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from musterbook.llm.arrays import binary_of, bytes_of, slices_of
 from musterbook.llm.tokenizing import TokenizedDocuments
 from musterbook.llm.workspace import stage
+from musterbook.operators.ordering import number_rows
 
 WINDOW = 2048
 STREAM_DOCUMENTS = 1 << 14
@@ -126,11 +127,7 @@ def pack(
     if window < 1:
         raise ValueError("a window must hold at least one id")
     dtype = documents.vocabulary.dtype
-    rows = stage(
-        documents.rows.withColumns(
-            {"serial": F.monotonically_increasing_id(), "ticket": F.xxhash64("doc_id", "ids")}
-        )
-    )
+    rows = stage(documents.numbered())
     streams = max(1, -(-rows.count() // stream_documents))
 
     def place(stream: tuple[pa.Scalar], arrivals: pa.Table) -> pa.Table:
@@ -147,8 +144,11 @@ def pack(
             wide = binary_of(data.view(dtype).astype("<u4"), offsets // dtype.itemsize)
             yield batch.set_column(batch.num_columns - 1, "ids", wide)
 
+    # Each copy of a repeated row draws a ticket of its own, or all would join one stream.
     placements = (
-        rows.selectExpr(f"pmod(ticket, {streams}) AS stream", "ticket", "serial", "n_tokens")
+        number_rows(rows.drop("doc_id", "ids"), ["serial"], ["ticket"], "copy", row_id=["serial"])
+        .withColumn("ticket", F.xxhash64("ticket", "copy"))
+        .selectExpr(f"pmod(ticket, {streams}) AS stream", "ticket", "serial", "n_tokens")
         .groupBy("stream")
         .applyInArrow(place, ", ".join(f"{name} long" for name in _PLACEMENT))
     )

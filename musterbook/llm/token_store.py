@@ -9,8 +9,9 @@ A store is a folder of three Parquet datasets::
 A shard is a range of ids and one part file. A payload is a block of :mod:`musterbook.llm.rans`
 with the ids of whole documents, so any number of tasks can decode side by side.
 
-Null ids come first. Rows that share an id are all stored, in the order of their encoded bytes. A
-document longer than a block gets a larger block. An empty table gives an empty, readable store.
+Null ids come first. Rows that share an id are all stored, in the order of a hash of their tokens,
+and may span shards. A document longer than a block gets a larger block. An empty table gives an
+empty, readable store.
 """
 
 from collections.abc import Iterator
@@ -32,6 +33,7 @@ BLOCK_TOKENS = 1 << 20
 SHARD_TOKENS = 1 << 27
 # Bounds the table of shards, which is summed up in one task and broadcast to readers.
 MAX_SHARDS = 1 << 20
+_ORDER = ("doc_id", "ticket", "serial")
 _BLOCKS = """shard int, shard_offset long, first_doc_id long, last_doc_id long,
     doc_ids array<long>, lengths array<long>, payload binary"""
 
@@ -47,13 +49,14 @@ class TokenStore:
         """Count the ids of all documents, then sort and encode them. The store must be new."""
         dtype = documents.vocabulary.dtype
         with Workspace(self.spark) as workspace:
-            rows = workspace.stage(documents.rows)
+            rows = workspace.stage(documents.numbered())
             counts = _count_ids(rows, dtype, documents.vocabulary.size)
             table = FrequencyTable.from_counts(counts)
             shards = max(shuffle_partitions(self.spark), int(counts.sum()) // SHARD_TOKENS)
             blocks = (
-                rows.repartitionByRange(min(shards, MAX_SHARDS), "doc_id")
-                .sortWithinPartitions("doc_id", "ids")
+                rows.repartitionByRange(min(shards, MAX_SHARDS), *_ORDER)
+                .sortWithinPartitions(*_ORDER)
+                .select(*documents.rows.columns)
                 .mapInArrow(lambda it: _encode_shard(it, table, dtype, block_tokens), _BLOCKS)
             )
             wide_row_writer(blocks).parquet(f"{self.path}/blocks")

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from musterbook.llm.arrays import binary_of, bytes_of, offsets_of, ranges, slices_of
@@ -62,6 +63,15 @@ class TokenizedDocuments:
     rows: DataFrame
     vocabulary: Vocabulary
 
+    def numbered(self) -> DataFrame:
+        """The rows with a ``ticket`` drawn from their content, and a ``serial`` of their own.
+
+        Serials tell repeated rows apart, and are only fixed once the result is written.
+        """
+        return self.rows.withColumns(
+            {"serial": F.monotonically_increasing_id(), "ticket": F.xxhash64("doc_id", "ids")}
+        )
+
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> TokenizedDocuments:
     """Encode each row's whole text and append ``end_id``; a null or empty text gets only that."""

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -85,6 +86,12 @@ def test_a_symbol_without_a_frequency_is_refused():
         FrequencyTable.from_counts(np.array([1, 0])).encode(np.array([1]))
 
 
+def ticket_of(doc_id, ids):
+    """Spark's ``xxhash64`` of both: each value that is not null seeds the hash of the next."""
+    seed = 42 if doc_id is None else xxhash.xxh64_intdigest(np.int64(doc_id).tobytes(), 42)
+    return int.from_bytes(xxhash.xxh64_digest(ids.astype("<u2").tobytes(), seed), "big", signed=True)
+
+
 def test_store_round_trip(spark, vocabulary, tmp_path):
     rows = [*odd_documents(), *((n * 7 % 101, prose(n, n)) for n in range(101))]
     store = TokenStore(spark, str(tmp_path / "store"))
@@ -92,7 +99,7 @@ def test_store_round_trip(spark, vocabulary, tmp_path):
 
     tokenizer = Tokenizer.from_str(vocabulary.definition)
     encoded = [(doc_id, np.array([*tokenizer.encode(text or "").ids, 2])) for doc_id, text in rows]
-    encoded.sort(key=lambda it: (it[0] is not None, it[0] or 0, it[1].astype("<u2").tobytes()))
+    encoded.sort(key=lambda it: (it[0] is not None, it[0] or 0, ticket_of(*it)))
     expected, start = [], 0
     for doc_id, ids in encoded:
         expected.append((doc_id, start, len(ids), ids.astype("<u4").tobytes()))
