@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from musterbook.llm.columns import id_and_text, whole_text, with_whole_row
 from musterbook.llm.workspace import stage
+from musterbook.operators.rows import repeat_rows
 
 WINDOW = 10
 GRAM = 5
@@ -45,8 +46,7 @@ def find_contamination(
     measure no more than ``broadcast_bytes``, and joined by a shuffle otherwise.
     """
     reports = _reports(docs, benchmark, window, gram, broadcast_bytes)
-    each_copy = reports.withColumn("copy", F.expr("explode(sequence(1, copies))"))
-    return each_copy.selectExpr(
+    return repeat_rows(reports, "copies", "copy", ["document"]).selectExpr(
         "doc_id", "n_words", "n_hit", "items", "hits", "n_hit > 0 AS contaminated"
     )
 

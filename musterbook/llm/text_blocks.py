@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from musterbook.llm.arrays import sum_by
 from musterbook.llm.columns import id_and_text
 from musterbook.llm.parcels import PARCELS, Arrays, Shards
-from musterbook.llm.workspace import ship_code
+from musterbook.llm.workspace import ship_code, stage
 
 BLOCK_BYTES = 4 << 20
 _BYTES_PER_ROW = 64
@@ -36,8 +36,9 @@ class Block:
 class TextBlocks:
     """A corpus by block. Within one job, all visits to the blocks share one shuffle of the text.
 
-    A document's block follows from its id and text alone, so copies spread out evenly and a task
-    that is run again sees the same documents.
+    A document's block follows from its id and text, so copies spread out evenly and a task that
+    is run again sees the same documents. If rows that repeat an id could overfill a block, the
+    corpus is first written with a serial number, which spreads those as well.
     """
 
     rows: DataFrame
@@ -48,11 +49,14 @@ class TextBlocks:
         """Measure the corpus, and deal it out."""
         ship_code(docs.sparkSession)
         texts = id_and_text(docs)
-        size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0]
-        shards = Shards.holding(size or 0, block_bytes)
-        shard = F.pmod(F.xxhash64("doc_id", "digest"), F.lit(shards.count))
-        digested = texts.withColumn("digest", F.xxhash64("text"))
-        return cls(digested.withColumn("shard", shard), shards)
+        size, repeated = _measure(texts)
+        shards = Shards.holding(size, block_bytes)
+        rows, identity = texts.withColumn("digest", F.xxhash64("text")), ["doc_id", "digest"]
+        if repeated > block_bytes:
+            rows = stage(rows.withColumn("serial", F.monotonically_increasing_id()))
+            identity = ["serial"]
+        shard = F.pmod(F.xxhash64(*identity), F.lit(shards.count))
+        return cls(rows.withColumn("shard", shard).drop("serial"), shards)
 
     def visit(self, work: Callable[..., pa.Table], schema: str, *parcels: DataFrame) -> DataFrame:
         """Call ``work(block, *its records from each of parcels)`` for every block."""
@@ -92,3 +96,11 @@ def corpus_counts(keys: np.ndarray, answers: Arrays) -> np.ndarray:
     """The count of each of a block's keys, given its records from :meth:`TextBlocks.count_keys`."""
     _, key_of, here = np.unique(keys, return_inverse=True, return_counts=True)
     return (here + answers["elsewhere"])[key_of]
+
+
+def _measure(texts: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that one id has beside its longest row."""
+    size = F.octet_length("text") + _BYTES_PER_ROW
+    per_id = texts.groupBy("doc_id").agg(F.sum(size).alias("size"), F.max(size).alias("longest"))
+    total, repeated = per_id.selectExpr("sum(size)", "max(size - longest)").first()
+    return total or 0, repeated or 0
