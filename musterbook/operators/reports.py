@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.times import format_stamp
@@ -40,9 +40,13 @@ _SLOT = ("shift_ord", "slot_no")
 _WITHIN_SHIFT = ("task", "first_name", "signup_ord", *_SLOT)
 
 
-def prepare_for_reports(export: DataFrame, rules: VenueRules) -> DataFrame:
-    """Cleaned signups with their shift key, to be staged once since ranking reads them again."""
-    signups = cleaning.prepare_signups(over_all_cores(export, ["src_ord"]), rules)
+def prepare_for_reports(export: DataFrame, rules: VenueRules, *from_raw: Column) -> DataFrame:
+    """Cleaned signups with their shift key, to be staged once since ranking reads them again.
+
+    ``from_raw`` are further columns, computed on each row before it is cleaned.
+    """
+    spread = over_all_cores(export, ["src_ord"]).select("*", *from_raw)
+    signups = cleaning.prepare_signups(spread, rules)
     return signups.drop("signed_at", "season", "signup_raw", "checkin_raw")
 
 

@@ -9,7 +9,7 @@ import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from musterbook.operators.catalog import prepare_catalog
 from musterbook.operators.rows import stack
 from musterbook.operators.venues import VenueRules
 from musterbook.publishing.store import ReportStore
-from musterbook.scratch import at_once, checkpoint
+from musterbook.scratch import at_once, checkpoint, side_by_side
 from musterbook.sources import csv_exports
 from musterbook.sources.datasets import store
 
@@ -80,8 +80,12 @@ def publish(
     shifts = schemas.conform(shifts, schemas.SHIFTS, "shifts", schemas.OPTIONAL_CATALOG_COLUMNS)
 
     run = Reports(export, shifts, rules, settings)
-    in_export = store(quality.findings_of(run.signups), f"{output}/findings/signup_findings")
-    in_catalog = store(quality.catalog_findings(shifts), f"{output}/findings/catalog_findings")
+    in_export, in_catalog, _ = side_by_side(
+        export.sparkSession,
+        lambda: store(quality.findings_of(run.signups), f"{output}/findings/signup_findings"),
+        lambda: store(quality.catalog_findings(shifts), f"{output}/findings/catalog_findings"),
+        lambda: run.fingerprint,
+    )
     severities = in_export.select("fatal").union(in_catalog.selectExpr("true"))
     fatal, warnings = severities.selectExpr("count_if(fatal)", "count_if(NOT fatal)").first()
     logger.info("%d fatal findings and %d warnings; see %s/findings", fatal, warnings, output)
@@ -120,11 +124,11 @@ class Reports:
     ) -> None:
         self._rules = rules
         self._settings = settings
-        traced = export.select("*", _digest(), F.struct(*quality.RAW_COLUMNS).alias("raw"))
+        raw = F.struct(*quality.RAW_COLUMNS).alias("raw")
         self.signups, self._catalog = at_once(
             checkpoint,
-            reports.prepare_for_reports(traced, rules),
-            prepare_catalog(shifts.select("*", _digest())),
+            reports.prepare_for_reports(export, rules, _digest(export), raw),
+            prepare_catalog(shifts.select("*", _digest(shifts))),
         )
         self._queue = _once(lambda: reports.settle_queue(self.signups, self._catalog))
         self._roster = _once(
@@ -147,7 +151,7 @@ class Reports:
             settings.resume,
             settings.writers,
             on_written,
-            fingerprint=self._fingerprint(),
+            fingerprint=self.fingerprint,
         )
 
     def _builders(self) -> dict[str, Callable[[], DataFrame]]:
@@ -169,17 +173,20 @@ class Reports:
             ),
         }
 
-    def _fingerprint(self) -> str:
+    @cached_property
+    def fingerprint(self) -> str:
         """Changes with any input row that a report depends on, and with the view."""
-        inputs = self.signups, self._catalog, self._rules.table.select(_digest())
+        rules = self._rules.table
+        inputs = self.signups, self._catalog, rules.select(_digest(rules))
         digests = stack(*(rows.select("digest") for rows in inputs))
         count, total = digests.selectExpr("count(*)", "sum(CAST(digest AS decimal(38)))").first()
         return f"{count}:{total}:{'visible' if self._settings.visible_only else 'full'}"
 
 
-def _digest() -> Column:
-    # As text, since a hash of columns cannot tell which of them is the null one.
-    return F.xxhash64(F.struct("*").cast("string")).alias("digest")
+def _digest(rows: DataFrame) -> Column:
+    # The hash skips nulls, so by itself it cannot tell which column is the null one.
+    fields = ", ".join(f"isnull(`{name}`), `{name}`" for name in rows.columns)
+    return F.expr(f"xxhash64({fields}) AS digest")
 
 
 def _once(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:

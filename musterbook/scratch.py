@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
@@ -56,9 +57,14 @@ def stage_table(frame: DataFrame) -> DataFrame:
 
 def at_once(compute: Callable[[DataFrame], DataFrame], *frames: DataFrame) -> list[DataFrame]:
     """Checkpoint or stage independent frames side by side."""
-    in_session = inheritable_thread_target(frames[0].sparkSession)
-    with ThreadPoolExecutor(len(frames)) as pool:
-        return [task.result() for task in [pool.submit(in_session(compute), it) for it in frames]]
+    return side_by_side(frames[0].sparkSession, *(partial(compute, it) for it in frames))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, and return their results in order."""
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+        return [task.result() for task in [pool.submit(in_session(step)) for step in steps]]
 
 
 def _temporary_folder(master: str) -> str:
