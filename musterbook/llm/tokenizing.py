@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from musterbook.llm.arrays import binary_of, bytes_of, offsets_of, ranges, slices_of
+from musterbook.llm.arrays import binary_of, bytes_of, offsets_of, slices_of
 from musterbook.llm.columns import doc_id, valid_text
 from musterbook.llm.workspace import ship_code
 
@@ -129,10 +129,10 @@ class Encoder:
         words, bounds = _cut_into_words(texts)
         encoded = words.dictionary_encode()
         entries = self._entries(encoded.dictionary)
-        starts = self._offsets[entries]
-        lengths = (self._offsets[entries + 1] - starts)[encoded.indices.to_numpy()]
-        ids = self._ids[ranges(starts[encoded.indices.to_numpy()], lengths)]
-        return ids, offsets_of(lengths)[bounds]
+        # Copying each word's ids as one string needs no index array with an entry per id.
+        spellings = binary_of(self._ids, self._offsets).take(entries)
+        data, offsets = bytes_of(spellings.take(encoded.indices))
+        return data.view(self._dtype), offsets[bounds] // self._dtype.itemsize
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         """Each word's place in the memo, after adding those that were missing."""
