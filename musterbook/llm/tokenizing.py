@@ -1,7 +1,7 @@
 """Token ids for whole documents, from a ``tokenizers`` file."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -21,10 +21,16 @@ from musterbook.llm.workspace import ship_code
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 _SLICE_BYTES = 4 << 20
 _MEMO_BYTES = 48 << 20
-_WORDS_PER_CALL = 256
-_SEPARATOR = " ~"
+_MEMO_CHUNKS = 64
+_WORDS_PER_CALL = 512
+_WORDS_PER_TEXT = 32
+_PLAIN_WORD = r"^[ \n]\pL+$"
+# How byte-level vocabularies spell the space and the line feed.
+_OPENERS = ("Ġ", "Ċ")
 # Made-up texts with the kinds of white space at which cutting could go wrong.
-_PROBES = ["It's  a\n\nTest, 1 23.\n 'll \t x\xa0 y\u3000\nÉ \u0301Σ 語 ", " a", "\n", "b ~ c"]
+_PROBES = ["It's  a\n\nTest, 1 23.\n 'll \t x\xa0 y\u3000\nÉ \u0301Σ 語 ", " a", "\n", "b., c"]
+
+_Spellings = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -105,9 +111,9 @@ def encoder_for(vocabulary: Vocabulary, literal_specials: bool = False) -> "Enco
 class Encoder:
     """Gives the tokenizer's own ids, but asks it only about words that it has not seen before.
 
-    No token of the usual BPE vocabularies runs from a word into the white space after it, so
-    texts can be cut there. A tokenizer that fails a probe of this gets whole texts instead. With
-    ``literal_specials``, the names of special tokens are ordinary text.
+    No token of the usual BPE vocabularies runs from a word into the white space, comma or full
+    stop after it, so texts can be cut there. A tokenizer that fails a probe of this gets whole
+    texts instead. With ``literal_specials``, the names of special tokens are ordinary text.
     """
 
     def __init__(self, vocabulary: Vocabulary, literal_specials: bool = False) -> None:
@@ -116,7 +122,12 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = literal_specials
         self._dtype = vocabulary.dtype
-        self._separator = self._each([_SEPARATOR])[0]
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._at_edge = np.zeros(vocabulary.size, bool)
+        for token, number in self._tokenizer.get_vocab().items():
+            self._at_edge[number] = (
+                token.endswith(self._suffix) if self._suffix else token.startswith(_OPENERS)
+            )
         words = _cut_into_words(pa.array(_PROBES))[0].to_pylist()
         self._by_word = np.array_equal(self._each(words)[0], self._each(_PROBES)[0])
         self._forget()
@@ -144,32 +155,34 @@ class Encoder:
         entries[wanted_as[wanted]] = wanted
 
         missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._words) + np.arange(len(missing))
-        added = distinct.take(missing)
-        listed = added.to_numpy(zero_copy_only=False).tolist()
-        parts = [
-            self._together(listed[first : first + _WORDS_PER_CALL])
-            for first in range(0, len(listed), _WORDS_PER_CALL)
-        ]
+        plain = pc.match_substring_regex(distinct.take(missing), _PLAIN_WORD)
+        plain = plain.to_numpy(zero_copy_only=False)
+        for group, spell in ((missing[plain], self._together), (missing[~plain], self._each)):
+            entries[group] = len(self._words) + np.arange(len(group))
+            self._remember(distinct.take(group), spell)
+        return entries
+
+    def _remember(self, words: pa.Array, spell: Callable[[list[str]], _Spellings]) -> None:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        parts = [spell(some) for some in _in_groups(listed, _WORDS_PER_CALL)]
         if parts:
             ids, lengths = map(np.concatenate, zip(*parts))
-            self._words = pa.concat_arrays([self._words, added])
+            self._words = pa.chunked_array([*self._words.chunks, words])
             self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(lengths))
             self._ids = np.append(self._ids, ids)
-        return entries
-
-    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Like :meth:`_each` in one call, with a one-token word marking where each word ends."""
-        ids, _ = self._each([_SEPARATOR.join(words) + _SEPARATOR])
-        ends = np.flatnonzero(ids == self._separator) if len(self._separator) == 1 else []
-        if len(ends) != len(words) or any(word[-1].isspace() for word in words):
-            if len(words) < 8:
-                return self._each(words)
-            halves = words[: len(words) // 2], words[len(words) // 2 :]
-            return tuple(map(np.concatenate, zip(*map(self._together, halves))))
-        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-
-    def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            if self._words.num_chunks > _MEMO_CHUNKS:
+                self._words = pa.chunked_array([self._words.combine_chunks()])
+
+    def _together(self, words: list[str]) -> _Spellings:
+        """Like :meth:`_each` for plain words, whose first or last tokens show where they part."""
+        ids, _ = self._each(["".join(some) for some in _in_groups(words, _WORDS_PER_TEXT)])
+        edges = np.flatnonzero(self._at_edge[ids])
+        lengths = np.diff(edges, prepend=-1) if self._suffix else np.diff(edges, append=len(ids))
+        if len(lengths) != len(words) or lengths.sum() != len(ids):
+            return self._each(words)
+        return ids, lengths
+
+    def _each(self, texts: list[str]) -> _Spellings:
         """The ids of all texts end to end, and how many each has."""
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
@@ -177,13 +190,17 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), self._dtype, lengths.sum()), lengths
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
+        self._words = pa.chunked_array([], pa.string())
         self._ids = np.empty(0, self._dtype)
         self._offsets = np.zeros(1, np.int64)
 
 
+def _in_groups(words: list[str], size: int) -> Iterator[list[str]]:
+    return (words[first : first + size] for first in range(0, len(words), size))
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space or line feed that follows a visible character.
+    """Cut before a space or line feed after a visible character, and a comma or stop after a-z.
 
     Returns the words, and the offsets between the texts, counted in words.
     """
@@ -193,6 +210,8 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # All white space beyond ASCII has one of these lead bytes. Leaving out a cut is always safe.
     cuts[2:-1] &= data[:-2] != 0xC2
     cuts[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    cuts[stops + 1] = (data[stops] >= ord("a")) & (data[stops] <= ord("z"))
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
     return binary_of(data, bounds).view(pa.string()), np.searchsorted(bounds, offsets)

@@ -16,7 +16,10 @@ from musterbook.llm.tokenizing import Encoder, Vocabulary, tokenize
 from tests.compare import values
 from tests.llm.corpora import documents, odd_documents, prose
 
-PIECES = [*" \n\t\r\x1c\x85\xa0\u2003\u3000\u0301aBÉΣ語1.~'", "  ", "'s", " ~", "<|endoftext|>"]
+PIECES = [
+    *" \n\t\r\x1c\x85\xa0\u2003\u3000\u0301aBÉΣİĠ語1.,~'",
+    *("  ", "'s", " ~", " word", "\nLine", "</w>", "<|endoftext|>"),
+]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -42,6 +45,16 @@ def test_remembered_words_give_the_ids_of_whole_texts(both_encoders, texts):
     assert_same_ids(*both_encoders, texts)
 
 
+def test_a_word_that_lower_case_splits_does_not_shift_its_neighbors(both_encoders):
+    assert_same_ids(*both_encoders, ["x before İstanbul Ġgantija after", "x after before"])
+
+
+def test_a_memo_of_many_small_additions_keeps_its_order(both_encoders, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMO_CHUNKS", 2)
+    for seed in range(10, 15):
+        assert_same_ids(*both_encoders, [prose(seed, 40), prose(10, 40), f"no. {seed}, stop."])
+
+
 def test_a_full_memo_starts_afresh(both_encoders, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 100)
     for seed in range(3):
