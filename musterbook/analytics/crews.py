@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.cleaning import keyed
+from musterbook.analytics.crew_votes import News, Tally
 from musterbook.operators.graph import connected_components
-from musterbook.operators.ordering import top_per_group
+from musterbook.operators.ordering import name_groups, top_per_group
 from musterbook.operators.rows import stack
 from musterbook.operators.skew import HotKeys, spread_join
 from musterbook.schemas import PERSON, SHIFT_KEY
@@ -97,27 +97,40 @@ def settled_crews(members: DataFrame) -> DataFrame:
     crew that weighs most among their memberships. When nobody moves, crews that are tied more to
     another than to themselves merge. Each step raises the total weight of the memberships whose
     two ends agree, or else lowers a label, so the rounds come to an end.
+
+    Only the first round takes in everybody. After it, those whose neighbors moved choose again.
     """
-    hot = {side: HotKeys.of(members, [side]) for side in ("person", "shift")}
+    sides = ("person", "shift")
+    hot = {side: HotKeys.of(members, [side], sides) for side in sides}
     # Whole numbers add up alike in any order. Crowds and very busy accounts weigh less.
     weighted = members.withColumn("weight", F.expr("ceil(1e9 / sqrt(1D * crowd * schedule))"))
     busiest = members.groupBy("shift").agg(
         F.expr("min(struct(-schedule, person)).person AS shift_crew")
     )
-    labeled = hot["shift"].join(weighted, busiest)
+    edges = weighted.select(*sides, "weight")
+    labeled = stage_table(spread_labels(hot["shift"].join(edges, busiest), hot).drop("moved"))
+    persons = Tally(labeled, "person", "shift", hot["shift"])
+    shifts = Tally(labeled, "shift", "person", hot["person"])
+
+    def reached_by(person_moves: News) -> list[News]:
+        return [shifts.hear(person_moves)] if person_moves.size else []
+
+    def echo(shift_moves: News) -> list[News]:
+        """Let persons follow these moves, and return the shifts that this reaches in turn."""
+        return reached_by(persons.choose(persons.hear(shift_moves))) if shift_moves.size else []
+
+    unsettled = reached_by(persons.choose())
     while True:
-        labeled = stage_table(spread_labels(labeled, hot))
-        if not labeled.where("moved").isEmpty():
-            continue
-        mergers = connected_components(_strongest_ties(labeled))
+        while unsettled:
+            unsettled = echo(shifts.choose(*unsettled))
+        pulls = shifts.pulls().toDF("shift", "person_crew", "weight")
+        shift_crews = stage_table(shifts.crews())
+        mergers = connected_components(_strongest_ties(spread_join(pulls, shift_crews, ["shift"])))
         if mergers.isEmpty():
-            return labeled
-        renamed = mergers.selectExpr("node AS shift_crew", "component")
-        labeled = (
-            spread_join(labeled, renamed, ["shift_crew"], "left")
-            .withColumn("shift_crew", F.coalesce("component", "shift_crew"))
-            .drop("component")
-        )
+            return hot["person"].join(hot["shift"].join(weighted, shift_crews), persons.crews())
+        renamed = spread_join(shift_crews, mergers.toDF("shift_crew", "crew"), ["shift_crew"])
+        merged = shifts.move(renamed.selectExpr("shift AS node", "shift_crew AS before", "crew"))
+        unsettled = [merged, *echo(merged)]
 
 
 def spread_labels(labeled: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
@@ -136,10 +149,10 @@ def spread_labels(labeled: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
 
 def _strongest_ties(labeled: DataFrame) -> DataFrame:
     """Each crew as ``node``, with the ``neighbor``, maybe itself, that it is tied to most."""
-    forth = labeled.selectExpr("person_crew AS node", "shift_crew AS neighbor", "weight")
-    back = forth.where("node != neighbor").toDF("neighbor", "node", "weight")
+    ends = "stack(2, person_crew, shift_crew, nullif(shift_crew, person_crew), person_crew)"
     return (
-        stack(forth, back)
+        labeled.selectExpr(f"{ends} AS (node, neighbor)", "weight")
+        .where("node IS NOT NULL")
         .groupBy("node", "neighbor")
         .agg(F.sum("weight").alias("tie"))
         .groupBy("node")
@@ -153,18 +166,20 @@ def _memberships(signups: DataFrame) -> tuple[DataFrame, DataFrame]:
     A pair has the person's number of shifts as ``schedule`` and the shift's number of people as
     ``crowd``. Either id is the lowest ``src_ord`` of what it names.
     """
-    pairs = checkpoint(signups.groupBy(*PERSON, *SHIFT_KEY).agg(F.min("src_ord").alias("src_ord")))
-    persons = pairs.groupBy(*PERSON).agg(
-        F.min("src_ord").alias("person"), F.expr(f"count({', '.join(SHIFT_KEY)}) AS schedule")
-    )
-    known = keyed(pairs)
-    shifts = known.groupBy(*SHIFT_KEY).agg(
-        F.min("src_ord").alias("shift"), F.count("*").alias("crowd")
+    claims = checkpoint(signups.select("src_ord", *PERSON, *SHIFT_KEY))
+    known = " AND ".join(f"{name} IS NOT NULL" for name in SHIFT_KEY)
+    claims = checkpoint(
+        name_groups(claims, SHIFT_KEY, "src_ord", "shift").selectExpr(
+            "src_ord", *PERSON, f"IF({known}, shift, NULL) AS shift"
+        )
     )
-    members = spread_join(known, shifts, SHIFT_KEY, row_id=["src_ord"])
-    members = HotKeys.of(known, PERSON, ["src_ord"]).join(members, persons)
+    claims = checkpoint(name_groups(claims, PERSON, "src_ord", "person"))
+    members = pairs = checkpoint(claims.select("person", "shift").dropna().distinct())
+    for side, size in (("person", "schedule"), ("shift", "crowd")):
+        sizes = pairs.groupBy(side).agg(F.count("*").alias(size))
+        members = HotKeys.of(pairs, [side]).join(members, sizes)
     members = checkpoint(members.select("person", "schedule", "shift", "crowd"))
-    return persons.drop("schedule"), members
+    return claims.where("opens_group").select(*PERSON, "person"), members
 
 
 def _meet_on_two_shifts(members: DataFrame, set_aside: int) -> DataFrame:

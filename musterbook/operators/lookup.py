@@ -9,6 +9,7 @@ from musterbook.operators.skew import spread_join
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
+_SIEVE_WORDS = 2**19
 
 
 class KeyFilter:
@@ -37,3 +38,18 @@ class KeyFilter:
         if self._fits:
             return near.join(F.broadcast(self._keys), self._keys.columns, "left_semi")
         return spread_join(near, self._keys, self._keys.columns, "left_semi", row_id)
+
+
+def sift(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """All ``rows`` that have one of the ``keys``, and all rows of a few other keys.
+
+    The keys are hashed into a bitmap of bounded size, which can be broadcast however many they
+    are. With ``left_anti``, the result is the remaining rows, none of which has such a key.
+    """
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word, bit = f"pmod({hashed} >> 6, {_SIEVE_WORDS})", f"CAST({hashed} & 63 AS int)"
+    bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits")
+    )
+    marked = F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1")
+    return rows.join(F.broadcast(bitmap), marked, how)

@@ -49,6 +49,11 @@ def max_before(value: str) -> Running:
     return Running("max", value, "greatest({}, {})")
 
 
+def min_before(value: str) -> Running:
+    """The least value among earlier rows, null if there is none."""
+    return Running("min", value, "least({}, {})")
+
+
 def min_after(value: str) -> Running:
     """The least value among later rows, null if there is none."""
     return Running("min", value, "least({}, {})", backwards=True)
@@ -101,6 +106,16 @@ def number_rows(
     return running(frame, group, order, {name: place}, row_id=row_id, stand_in=stand_in)
 
 
+def name_groups(frame: DataFrame, group: Sequence[str], row_id: str, name: str) -> DataFrame:
+    """Add each group's lowest ``row_id`` as ``name``, a short stand-in for a long key.
+
+    ``opens_group`` is true for one row of each group.
+    """
+    return running(frame, group, [row_id], {name: min_before(row_id)}, row_id=[row_id]).withColumns(
+        {"opens_group": F.isnull(name), name: F.least(name, row_id)}
+    )
+
+
 def paginate(
     frame: DataFrame,
     group: Sequence[str],
