@@ -14,17 +14,25 @@ from musterbook.functions.times import epoch_minute, span_minutes
 from musterbook.operators import intervals, seating
 from musterbook.operators.catalog import offers
 from musterbook.operators.cleaning import keyed
-from musterbook.operators.ordering import number_rows, running, sum_before, top_per_group
+from musterbook.operators.lookup import sift
+from musterbook.operators.ordering import (
+    name_groups,
+    number_rows,
+    running,
+    sum_before,
+    top_per_group,
+)
 from musterbook.operators.rows import join_ranges, stack, sum_by
 from musterbook.operators.skew import HotKeys, spread_join
 from musterbook.schemas import PERSON, SHIFT_KEY, VENUE_DAY
 from musterbook.scratch import checkpoint, stage_table
 
-_KEY = list(SHIFT_KEY)
 _START = [*VENUE_DAY, "start_min"]
-_PERSON_DAY = [*PERSON, "shift_date"]
+_PERSON_DAY = ["person", "shift_date"]
 _DAY_MINUTES = 1440
-_HOLDING = ("src_ord", *PERSON, *SHIFT_KEY, "span_start", "span_end", "placement", "minutes_moved")
+_DAY_OF_SPAN = f"date_from_unix_date(CAST(floor(span_start / {_DAY_MINUTES}) AS int))"
+_SEATED = ("src_ord", "person", "shift", "span_start", "span_end")
+_HOLDING = (*_SEATED, "placement", "minutes_moved")
 
 
 def balanced_roster(signups: DataFrame, catalog: DataFrame, reach_minutes: int = 120) -> DataFrame:
@@ -38,33 +46,46 @@ def balanced_roster(signups: DataFrame, catalog: DataFrame, reach_minutes: int =
        last party to get into a shift can be split.
     4. Those left out move to open slots at their venue and day, within ``reach_minutes``, that do
        not clash with what they hold. This goes on until no request is left that could move.
+
+    Between the first step and the last, a number stands for each ``person`` and each ``shift``.
     """
-    shifts = checkpoint(_shift_spans(catalog))
+    shifts = checkpoint(number_rows(checkpoint(_shift_spans(catalog)), SHIFT_KEY, name="shift"))
+    claims = checkpoint(
+        keyed(signups).select(
+            "src_ord", *PERSON, *SHIFT_KEY, "address", normalize("requester").alias("recruiter")
+        )
+    )
+    persons = claims.select("src_ord", *PERSON)
+    persons = checkpoint(name_groups(persons, PERSON, "src_ord", "person"))
     requests = checkpoint(
-        spread_join(
-            keyed(signups).withColumn("recruiter", normalize("requester")),
-            shifts,
-            SHIFT_KEY,
-            "left",
-            row_id=["src_ord"],
-        ).select("src_ord", *PERSON, "address", "recruiter", "season", *shifts.columns)
-    )
-    workable = intervals.keep_most(requests.where("slots > 0"), PERSON, "src_ord").where("kept")
-    held = checkpoint(
-        _seat_fairly(checkpoint(workable))
-        .selectExpr("*", "'chosen' AS placement", "0 AS minutes_moved")
-        .select(*_HOLDING)
+        spread_join(claims.select("src_ord", *SHIFT_KEY), shifts, SHIFT_KEY, "left", ["src_ord"])
+        .selectExpr(
+            "src_ord",
+            "shift",
+            "span_start",
+            "minutes",
+            f"IF(shift IS NULL, struct({', '.join(SHIFT_KEY)}), NULL) AS unlisted",
+        )
+        .join(persons.select("src_ord", "person"), "src_ord")
     )
-
-    hoping = requests.select("src_ord", *PERSON, *SHIFT_KEY)
-    hoping = top_per_group(hoping, [*PERSON, *SHIFT_KEY], ["src_ord"], 1, "_copy").drop("_copy")
-    hoping = checkpoint(hoping.join(held, [*PERSON, *SHIFT_KEY], "left_anti"))
+    listed = requests.where("shift IS NOT NULL").selectExpr(
+        "src_ord", "person", "shift", "span_start", "span_start + minutes AS span_end"
+    )
+    workable = intervals.keep_most(listed, ["person"], "src_ord").where("kept")
+    seated = checkpoint(_seat_fairly(checkpoint(workable.select(*_SEATED)), shifts, claims))
+    held = seated.selectExpr("*", "'chosen' AS placement", "0 AS minutes_moved")
+    hoping = checkpoint(_left_out(requests, seated, shifts))
     held = _fill_open_slots(hoping, held, shifts, reach_minutes)
 
-    holders = seating.rank_within_shift(held, ["placement", "src_ord"])
+    holders = HotKeys.of(held, ["person"], ["src_ord"]).join(
+        number_rows(held, ["placement", "src_ord"], ["shift"], "seat", row_id=["src_ord"]),
+        persons.where("opens_group").select("person", *PERSON),
+    )
+    numbers = shifts.select(*SHIFT_KEY, "shift")
+    listings = checkpoint(spread_join(offers(catalog), numbers, SHIFT_KEY, row_id=["src_ord"]))
     return (
-        seating.number_slots(catalog)
-        .join(holders, [*SHIFT_KEY, "seat"], "left")
+        seating.number_slots(listings)
+        .join(holders, ["shift", "seat"], "left")
         .selectExpr(
             "shift_ord",
             "slot_no",
@@ -89,22 +110,59 @@ def _shift_spans(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _seat_fairly(workable: DataFrame) -> DataFrame:
+def _seat_fairly(workable: DataFrame, shifts: DataFrame, claims: DataFrame) -> DataFrame:
+    """The requests that get their slot. Only a shift with too few slots needs a line."""
+    surplus = sum_by(
+        ["shift"], shifts.select("shift", "slots"), workable.selectExpr("shift", "1 AS asked")
+    )
+    full = checkpoint(surplus.where("asked > slots").select("shift", "slots"))
+    seasonal = workable.withColumn("season", F.year(F.expr(_DAY_OF_SPAN)))
+    earlier = {"load": sum_before("span_end - span_start")}
     loaded = checkpoint(
-        running(workable, [*PERSON, "season"], ["src_ord"], {"load": sum_before("minutes")})
+        HotKeys.of(workable, ["shift"], ["src_ord"]).join(
+            running(seasonal, ["person", "season"], ["src_ord"], earlier), full, "left"
+        )
     )
-    on_shift = loaded.selectExpr(*SHIFT_KEY, "address AS recruiter", "true AS together").dropna()
+    rivals = loaded.where("slots IS NOT NULL")
+    contacts = sift(claims.select("src_ord", "address", "recruiter"), rivals.select("src_ord"))
+    winners = _first_in_line(checkpoint(rivals.drop("season").join(contacts, "src_ord")))
+    return stack(loaded.where("slots IS NULL").select(*_SEATED), winners.select(*_SEATED))
+
+
+def _first_in_line(rivals: DataFrame) -> DataFrame:
+    recruited = rivals.where("recruiter IS NOT NULL")
+    on_shift = sift(
+        rivals.selectExpr("shift", "address AS recruiter", "true AS together").dropna(),
+        recruited.select("shift", "recruiter"),
+    )
+    party = "coalesce(IF(together, recruiter, address), CAST(src_ord AS string)) AS party"
     partnered = checkpoint(
-        spread_join(loaded, on_shift.distinct(), [*SHIFT_KEY, "recruiter"], "left").withColumn(
-            "party", F.expr("coalesce(IF(together, recruiter, address), CAST(src_ord AS string))")
-        )
+        stack(
+            spread_join(recruited, on_shift.distinct(), ["shift", "recruiter"], "left"),
+            rivals.where("recruiter IS NULL"),
+        ).selectExpr(*_SEATED, "slots", "load", party)
     )
-    parties = partnered.groupBy(*SHIFT_KEY, "party").agg(
+    parties = partnered.groupBy("shift", "party").agg(
         F.avg("load").alias("party_load"), F.min("src_ord").alias("party_ord")
     )
-    in_line = checkpoint(spread_join(partnered, parties, [*SHIFT_KEY, "party"]))
-    ranked = seating.rank_within_shift(in_line, ["party_load", "party_ord", "load", "src_ord"])
-    return ranked.where("seat <= slots")
+    in_line = checkpoint(spread_join(partnered, parties, ["shift", "party"]).drop("party"))
+    order = ["party_load", "party_ord", "load", "src_ord"]
+    return number_rows(in_line, order, ["shift"], "seat", row_id=["src_ord"]).where("seat <= slots")
+
+
+def _left_out(requests: DataFrame, seated: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Each person's first request for every shift, listed or not, that they did not get into."""
+    unlisted = requests.where("shift IS NULL").groupBy("person", "unlisted")
+    turned_away = checkpoint(
+        stack(requests.where("shift IS NOT NULL"), seated.selectExpr("person", "shift", "1 AS got"))
+        .groupBy("person", "shift")
+        .agg(F.min("src_ord").alias("src_ord"), F.count("got").alias("got"))
+        .where("got = 0")
+    )
+    return stack(
+        spread_join(turned_away, shifts, ["shift"]),
+        unlisted.agg(F.min("src_ord").alias("src_ord")).select("src_ord", "person", "unlisted.*"),
+    ).selectExpr("src_ord", "person", *VENUE_DAY, "start_min AS asked_start", "shift AS asked")
 
 
 def _fill_open_slots(
@@ -116,8 +174,7 @@ def _fill_open_slots(
     option never gets one again, and rounds shrink.
     """
     hot = [HotKeys.of(hoping, keys, ["src_ord"]) for keys in (VENUE_DAY, _PERSON_DAY)]
-    hoping = hoping.withColumnsRenamed({"start_min": "asked_start", "task_key": "asked_task"})
-    openings = _less(shifts, held)
+    openings = _less(shifts.drop("task_key", "minutes"), held)
     for rounds in count():
         options = _options(hoping, openings, held, reach_minutes, *hot)
         # Later rounds are less particular about distance, so that a crowd spreads its bids.
@@ -127,15 +184,16 @@ def _fill_open_slots(
         if best.isEmpty():
             return held
         bids = checkpoint(_first_of(best, _PERSON_DAY, "abs(minutes_moved), src_ord"))
-        moves = _award(bids, openings)
+        openings = checkpoint(sift(openings, best.select(*VENUE_DAY)))
+        moves = checkpoint(_award(bids, openings))
         held, openings = stack(held, moves), _less(openings, moves)
         hoping = best.join(moves, "src_ord", "left_anti").select(*hoping.columns)
 
 
 def _less(openings: DataFrame, taken: DataFrame) -> DataFrame:
     """The shifts that still have ``slots`` once these are taken."""
-    counted = openings.join(sum_by(SHIFT_KEY, seating.demand(taken)), _KEY, "left")
-    left = counted.withColumn("slots", F.expr("slots - coalesce(signups, 0)")).drop("signups")
+    counted = openings.join(taken.groupBy("shift").count(), "shift", "left")
+    left = counted.withColumn("slots", F.expr("slots - coalesce(count, 0)")).drop("count")
     return stage_table(left.where("slots > 0"))
 
 
@@ -157,8 +215,9 @@ def _options(
         .groupBy(*VENUE_DAY)
         .agg(F.expr("collect_list(struct(start_min, span_start, soonest_end)) AS starts"))
     )
+    days = f"explode(sequence({_DAY_OF_SPAN} - 1, {_DAY_OF_SPAN} + 1)) AS shift_date"
     nearby = (
-        held.withColumn("shift_date", F.expr("explode(sequence(shift_date - 1, shift_date + 1))"))
+        sift(held.selectExpr("*", days), hoping.select(*_PERSON_DAY))
         .groupBy(*_PERSON_DAY)
         .agg(
             F.expr("collect_list(struct(span_start, span_end)) AS busy"),
@@ -180,19 +239,18 @@ def _options(
 def _award(bids: DataFrame, openings: DataFrame) -> DataFrame:
     """Deal each start time's slots, shortest first, to its bidders, the least busy first."""
     ranked = number_rows(bids, ["load", "src_ord"], _START, "turn", row_id=["src_ord"])
-    ranges = running(openings, _START, ["span_end", "task_key"], {"before": sum_before("slots")})
+    ranges = running(openings, _START, ["span_end", "shift"], {"before": sum_before("slots")})
     ranges = ranges.selectExpr(
-        *SHIFT_KEY, "span_end", "before + 1 AS first_no", "before + slots AS last_no"
+        *_START, "shift", "span_end", "before + 1 AS first_no", "before + slots AS last_no"
     )
-    as_asked = "minutes_moved = 0 AND task_key = asked_task"
     won = stage_table(
         join_ranges(ranked, ranges, _START, "turn")
         .where("free_until IS NULL OR span_end <= free_until")
-        .withColumn("placement", F.expr(f"IF({as_asked}, 'chosen', 'moved')"))
-        .select(*_HOLDING)
+        .withColumn("placement", F.expr("IF(shift = asked, 'chosen', 'moved')"))
+        .select(*_HOLDING, "shift_date")
     )
     # A person bids once per day, so only a night shift can run into another of their moves.
-    overnight = won.selectExpr(*PERSON, "shift_date + 1 AS shift_date", "span_end AS busy_until")
+    overnight = won.selectExpr("person", "shift_date + 1 AS shift_date", "span_end AS busy_until")
     return (
         won.join(overnight, _PERSON_DAY, "left")
         .where("busy_until IS NULL OR busy_until <= span_start")
