@@ -11,6 +11,7 @@ from musterbook.operators import seating
 from musterbook.operators.cleaning import keyed, spanned
 from musterbook.operators.ordering import max_before, running, sum_before, top_per_group
 from musterbook.operators.rows import sum_by
+from musterbook.operators.skew import deal_out
 from musterbook.schemas import PERSON, POST, SHIFT_KEY, VENUE_DAY
 from musterbook.scratch import checkpoint
 
@@ -105,10 +106,11 @@ def coverage_cube(signups: DataFrame, catalog: DataFrame) -> DataFrame:
     measures = ("spots", "filled_slots", "slot_minutes", "filled_minutes")
     # A distinct count under CUBE shuffles every person once per subtotal. With each person's cells
     # on one task they are told apart there, and only counts travel on.
+    per_person = checkpoint(sum_by([*dimensions, *PERSON], cells))
+    subsets = 2 ** len(dimensions)
     per_subtotal = (
-        sum_by([*dimensions, *PERSON], cells)
-        .repartition(*PERSON)
-        .withColumn("left_out", F.expr(f"explode(sequence(0, {2 ** len(dimensions) - 1}))"))
+        deal_out(per_person, PERSON, per_person.count() * subsets)
+        .withColumn("left_out", F.expr(f"explode(sequence(0, {subsets - 1}))"))
         .selectExpr(*subtotals, *PERSON, *measures)
     )
     return (

@@ -17,6 +17,8 @@ from musterbook.session import shuffle_partitions
 
 PIECE_ROWS_SETTING = "spark.musterbook.minPieceRows"
 DEFAULT_PIECE_ROWS = 16_384
+TASK_ROWS_SETTING = "spark.musterbook.taskRows"
+DEFAULT_TASK_ROWS = 250_000
 MAX_PIECES = 16_384
 _PIECES_PER_PARTITION = 4
 _SAMPLES_PER_PIECE = 16
@@ -27,6 +29,25 @@ def min_piece_rows(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS))))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share ``rows``, so that what each one holds stays the same size."""
+    task_rows = max(1, int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return max(1, -(-rows // task_rows))
+
+
+def deal_out(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Partition by ``keys`` for a step that will hold ``rows`` in memory in all.
+
+    Adaptive execution goes by compressed bytes and never adds partitions, so it is left to decide
+    only while the cores can share the rows in one wave.
+    """
+    spark = frame.sparkSession
+    tasks = tasks_for(spark, rows)
+    if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return frame.repartition(*keys)
+    return frame.repartition(tasks, *keys)
+
+
 @dataclass(frozen=True)
 class Sample:
     """At most ``limit`` uniformly drawn rows; ``per_piece`` of them stand for one task's work."""
