@@ -11,8 +11,8 @@ from musterbook.operators import seating
 from musterbook.operators.cleaning import keyed, shift_duration
 from musterbook.operators.coverage import ALL_DAYS
 from musterbook.operators.ordering import top_per_group
-from musterbook.operators.rows import stack
-from musterbook.operators.skew import spread_join
+from musterbook.operators.rows import sum_by
+from musterbook.operators.skew import deal_out, spread_join
 from musterbook.schemas import PERSON
 from musterbook.scratch import checkpoint
 
@@ -20,23 +20,30 @@ SHIRT_SIZES = ("xs", "s", "m", "l", "xl", "2xl", "3xl")
 
 
 def headcount_by_identity(claimed: DataFrame) -> DataFrame:
-    """Volunteers counted as persons, as emails and as display names, per day and overall."""
-    visits = (
-        claimed.groupBy("shift_date", *PERSON)
-        .count()
-        .withColumn("day", F.explode(F.array(times.format_date("shift_date"), F.lit(ALL_DAYS))))
-        .where("day IS NOT NULL")
-    )
-    total_row = claimed.sparkSession.range(1).select(F.lit(ALL_DAYS).alias("day"))
-    return (
-        stack(visits, total_row)
-        .groupBy("day")
-        .agg(
-            F.expr("coalesce(sum(count), 0) AS signups"),
-            F.count_distinct(*PERSON).alias("persons"),
-            F.count_distinct("email").alias("emails"),
-            F.count_distinct("who").alias("display_names"),
-        )
+    """Volunteers counted as persons, as emails and as display names, per day and overall.
+
+    Each meaning is counted by itself. Several distinct counts in one aggregation would hold every
+    visit once for each of them.
+    """
+    visits = checkpoint(claimed.groupBy("shift_date", *PERSON).agg(F.count("*").alias("signups")))
+    rows = 2 * visits.count()
+
+    def by_day(dated: DataFrame, *columns: str) -> DataFrame:
+        day = F.explode(F.array(times.format_date("shift_date"), F.lit(ALL_DAYS)))
+        return dated.select(day.alias("day"), *columns).where("day IS NOT NULL")
+
+    def heads(name: str, *identity: str) -> DataFrame:
+        dated = visits if identity == PERSON else visits.select("shift_date", *identity).distinct()
+        present = by_day(deal_out(dated, identity, rows), *identity).distinct()
+        return present.selectExpr("day", f"1 AS {name}")
+
+    return sum_by(
+        ["day"],
+        claimed.sparkSession.range(1).select(F.lit(ALL_DAYS).alias("day")),
+        by_day(visits, "signups"),
+        heads("persons", *PERSON),
+        heads("emails", "email"),
+        heads("display_names", "who"),
     )
 
 
