@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.operators.pieces import PIECE, Pieces
+from musterbook.operators.skew import deal_out
 
 PAGE_ROWS = 10_000
 
@@ -75,15 +76,18 @@ def running(
     place of ``frame``. Without a group, the result is also physically in ``order``.
     """
     measured = frame if stand_in is None else stand_in
-    pieces = Pieces.find(measured, group, order, row_id or [*group, *order])
+    pieces, rows = Pieces.find(measured, group, order, row_id or [*group, *order])
     if pieces is None:
+        frame = deal_out(frame, group, rows)
         for aggregates in passes:
             frame = _add_pass(frame, group, order, aggregates, carried=None)
         return frame
 
     frame = pieces.label(frame)
     measured = frame if stand_in is None else pieces.label(stand_in)
-    if not group:
+    if group:
+        frame = deal_out(frame, [*group, PIECE], rows)
+    else:
         frame = frame.repartitionById(len(pieces.cuts) + 1, PIECE)
     for aggregates in passes:
         carried = _carried_in(measured, group, pieces, aggregates)

@@ -13,6 +13,7 @@ from musterbook.operators.rows import over_all_cores, stack
 from musterbook.operators.venues import VenueRules
 from musterbook.schemas import PERSON, SHIFT_KEY
 from musterbook.scratch import checkpoint
+from musterbook.session import lent_settings
 
 # The columns of the signup log and the check-in roster, and the narrower views for printing.
 LOG_COLUMNS = (
@@ -36,6 +37,15 @@ _QUEUE_COLUMNS = (
     "src_ord", *SHIFT_KEY, *PERSON, "task", "location", "roster_location", "end_min", "shirt_size",
     "seat", "slots", "seated",
 )
+# Columns go from those that neighboring rows share to those they do not, which compresses best.
+_OF_SHIFT = (*SHIFT_KEY, "task", "location", "roster_location", "end_min")
+_DETAILS = (
+    "description", "quantity", "hours", "spots_claimed", "assigners", "signup_date", "signup_time",
+    "phone", "requester", "comment",
+)
+_OF_PERSON = ("shirt_size", "first_name", "last_name", "who", "email")
+# Signups take some fifteen times as much room in memory as in Parquet.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m"}
 _SLOT = ("shift_ord", "slot_no")
 _WITHIN_SHIFT = ("task", "first_name", "signup_ord", *_SLOT)
 
@@ -50,6 +60,17 @@ def prepare_for_reports(export: DataFrame, rules: VenueRules, *from_raw: Column)
     return signups.drop("signed_at", "season", "signup_raw", "checkin_raw")
 
 
+def stage_signups(signups: DataFrame) -> DataFrame:
+    """Keep the result of :func:`prepare_for_reports` in parts that a shuffle can buffer.
+
+    Rows with the same task are put side by side, so that its texts compress in every shuffle.
+    """
+    columns = dict.fromkeys([*_OF_SHIFT, *_DETAILS, *_OF_PERSON, *signups.columns])
+    arranged = signups.select(*columns)
+    with lent_settings(signups.sparkSession, _SMALL_SPLITS):
+        return checkpoint(arranged.sortWithinPartitions("task", "shift_date", "start_min"))
+
+
 def project_signups(signups: DataFrame, event: str) -> DataFrame:
     """Signups in the layout of the log, unsorted, without the two raw timestamps."""
     return cleaning.format_shift_times(_identified(signups, event)).select(*LOG_COLUMNS)

@@ -50,7 +50,10 @@ def deal_out(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Sample:
-    """At most ``limit`` uniformly drawn rows; ``per_piece`` of them stand for one task's work."""
+    """At most ``limit`` uniformly drawn rows; ``per_piece`` of them stand for one task's work.
+
+    Each has its ``value``, and the estimated number of input rows that it ``stands_for``.
+    """
 
     rows: DataFrame
     per_piece: int
@@ -62,22 +65,27 @@ class Sample:
         return 2 * self.per_piece
 
     @classmethod
-    def of(cls, frame: DataFrame, value: Column, row_id: Sequence[str]) -> "Sample":
+    def of(cls, frame: DataFrame, value: Column, row_id: Sequence[str], tasks: int = 1) -> "Sample":
         """Sample ``value`` in one pass, without counting the input first.
 
         Rows draw a ticket from their ``row_id`` columns, and each of ``limit`` cells keeps its
         lowest. The first filter depends on ``row_id`` alone, so it sinks below any parsing.
+        There are cells enough for ``tasks``, or for the session's partitions if those are more.
         """
         spark = frame.sparkSession
         piece_rows = min_piece_rows(spark)
         per_piece = min(_SAMPLES_PER_PIECE, piece_rows)
         stride = piece_rows // per_piece
-        limit = per_piece * min(MAX_PIECES, _PIECES_PER_PARTITION * shuffle_partitions(spark))
+        tasks = max(tasks, shuffle_partitions(spark))
+        limit = per_piece * min(MAX_PIECES, _PIECES_PER_PARTITION * tasks)
         ticket = _hash_of(row_id)
         rows = (
             frame.where(f"pmod({ticket}, {stride}) = 0")
             .groupBy(F.expr(f"pmod({ticket} div {stride}, {limit})"))
-            .agg(F.min_by(value, F.expr(ticket)).alias("value"))
+            .agg(
+                F.min_by(value, F.expr(ticket)).alias("value"),
+                F.expr(f"count(*) * {stride} AS stands_for"),
+            )
         )
         return cls(rows, per_piece, limit)
 

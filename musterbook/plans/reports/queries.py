@@ -37,7 +37,7 @@ def signup_log(
 ) -> DataFrame:
     """All claimed signups, cleaned, in the order in which they were made."""
     tables = Tables(spark, data_dir)
-    signups = checkpoint(reports.prepare_for_reports(tables.export, tables.rules))
+    signups = reports.stage_signups(reports.prepare_for_reports(tables.export, tables.rules))
     return reports.signup_log(signups, event, visible_only)
 
 
