@@ -12,7 +12,7 @@ from musterbook.operators.ordering import number_rows
 from musterbook.operators.rows import over_all_cores, stack
 from musterbook.operators.venues import VenueRules
 from musterbook.schemas import PERSON, SHIFT_KEY
-from musterbook.scratch import checkpoint
+from musterbook.scratch import at_once, checkpoint
 from musterbook.session import lent_settings
 
 # The columns of the signup log and the check-in roster, and the narrower views for printing.
@@ -33,10 +33,6 @@ ROSTER_VISIBLE = (
     "shirt_size",
 )
 
-_QUEUE_COLUMNS = (
-    "src_ord", *SHIFT_KEY, *PERSON, "task", "location", "roster_location", "end_min", "shirt_size",
-    "seat", "slots", "seated",
-)
 # Columns go from those that neighboring rows share to those they do not, which compresses best.
 _OF_SHIFT = (*SHIFT_KEY, "task", "location", "roster_location", "end_min")
 _DETAILS = (
@@ -98,37 +94,44 @@ def slot_list(catalog: DataFrame) -> DataFrame:
     )
 
 
-def settle_queue(signups: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Rank everybody once, and keep what the roster and the unmatched list need."""
-    queue = seating.queue_signups(signups, catalog)
-    return checkpoint(queue.select(*_QUEUE_COLUMNS))
-
+def settle_queue(signups: DataFrame, catalog: DataFrame, details: bool = True) -> DataFrame:
+    """Rank everybody once, and keep what the roster and the unmatched list need.
 
-def settle_roster(ranked: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Give signups the slot of their ``seat``, and keep the narrow result for the reports."""
-    return checkpoint(seating.fill_slots(ranked, catalog).drop("location_key", "task_key"))
+    The ``details`` that only the full roster shows travel along, so they need no join later.
+    """
+    kept = signups.select(*_OF_SHIFT, *(_DETAILS if details else ()), *_OF_PERSON, "src_ord")
+    return checkpoint(seating.queue_for_slots(kept, catalog))
 
 
-def union_filled_and_open(roster: DataFrame, signups: DataFrame, event: str) -> DataFrame:
-    """Filled slots with all columns of their signups, and open slots padded with nulls.
+def settle_roster(queue: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per slot, from the result of :func:`settle_queue`.
 
-    Open slots bypass the join: their null ``signup_ord`` would send them all to one task.
+    A filled slot shows its signup's task, location and end time, and an open one the catalog's.
     """
-    details = signups.drop(*roster.columns).withColumnRenamed("src_ord", "signup_ord")
-    filled = roster.join(details.hint("merge"), "signup_ord")
-    return stack(_identified(filled, event), roster.where("signup_ord IS NULL"))
+    shown = ("shift_date", "start_min", "task", "roster_location AS location", "end_min")
+    own = (*(it for it in _DETAILS if it in queue.columns), *_OF_PERSON, "src_ord AS signup_ord")
+    filled = (*shown, *own, *_SLOT, "1 AS filled_slots", "0 AS open_slots")
+    unfilled = (*shown, *_SLOT, "website_updated", "0 AS filled_slots", "1 AS open_slots")
+    rest = at_once(
+        checkpoint,
+        seating.later_row_slots(queue, catalog).selectExpr(*filled),
+        seating.unfilled_slots(queue, catalog).selectExpr(*unfilled),
+    )
+    return stack(seating.first_row_slots(queue).selectExpr(*filled), *rest)
 
 
-def checkin_roster(
-    roster: DataFrame, signups: DataFrame, event: str, visible_only: bool = False
-) -> DataFrame:
-    """Every slot in schedule order with its holder, from the result of :func:`settle_roster`."""
-    ordered = number_rows(
-        union_filled_and_open(roster, signups, event),
-        ["shift_date", "start_min", "location", *_WITHIN_SHIFT],
-        row_id=_SLOT,
-        stand_in=roster,
+def union_filled_and_open(roster: DataFrame, event: str) -> DataFrame:
+    """Filled slots with all columns of their signups, and open slots padded with nulls."""
+    return _identified(roster, event).withColumns(
+        {name: F.expr(f"IF(signup_ord IS NULL, NULL, {name})") for name in ("event", "person_id")}
     )
+
+
+def checkin_roster(roster: DataFrame, event: str, visible_only: bool = False) -> DataFrame:
+    """Every slot in schedule order with its holder, from the result of :func:`settle_roster`."""
+    order = ["shift_date", "start_min", "location", *_WITHIN_SHIFT]
+    # Identifiers do not compress, so they are derived after the shuffle.
+    ordered = union_filled_and_open(number_rows(roster, order, row_id=_SLOT), event)
     return cleaning.shift_duration(cleaning.format_shift_times(ordered)).select(
         "position", *(ROSTER_VISIBLE if visible_only else ROSTER_COLUMNS)
     )

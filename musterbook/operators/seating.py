@@ -16,7 +16,7 @@ Function                    Tells                                   Shuffles sig
 All take the results of ``prepare_signups`` and ``prepare_catalog``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from musterbook.functions.text import title_case
 from musterbook.operators.catalog import explode_slots, offers
 from musterbook.operators.cleaning import keyed
-from musterbook.operators.ordering import number_rows, running, sum_before
-from musterbook.operators.rows import join_ranges, stack, sum_by
+from musterbook.operators.ordering import min_before, number_rows, running, sum_before
+from musterbook.operators.rows import join_ranges, repeat_rows, stack, sum_by
 from musterbook.schemas import PERSON, SHIFT_KEY
 from musterbook.scratch import checkpoint
 
@@ -85,34 +85,81 @@ def fill_offers(signups: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def line_up(
-    signups: DataFrame, catalog: DataFrame, order: Sequence[str] = SEAT_ORDER, **claims: str
+    signups: DataFrame,
+    catalog: DataFrame,
+    order: Sequence[str] = SEAT_ORDER,
+    least: Mapping[str, str] | None = None,
+    **claims: str,
 ) -> DataFrame:
     """Add the ``slots`` of each signup's shift, and each claim summed over those ahead of it.
 
     ``claims`` maps new column names to SQL expressions. Capacity rows sort to the head of each
     shift's line, so one running sum hands them to every signup without a join.
+    ``least`` maps further names to SQL on catalog rows, whose lowest value per shift comes along.
     """
-    rows = stack(
-        signups.withColumn("_in_line", F.lit(True)),
-        offers(catalog).selectExpr(*SHIFT_KEY, "src_ord", "spots AS _spots", "false AS _in_line"),
+    least = least or {}
+    heads = offers(catalog).selectExpr(
+        *SHIFT_KEY,
+        "src_ord",
+        "spots AS _spots",
+        "false AS _in_line",
+        *(f"{value} AS {name}" for name, value in least.items()),
     )
+    rows = stack(signups.withColumn("_in_line", F.lit(True)), heads)
     sums = {name: sum_before(f"IF(_in_line, {claim}, 0)") for name, claim in claims.items()}
     sums["slots"] = sum_before("_spots")
+    sums.update({name: min_before(name) for name in least})
     lined_up = running(rows, SHIFT_KEY, ["_in_line", *order], sums, row_id=_ROW_ID)
     return lined_up.where("_in_line").drop("_in_line", "_spots")
 
 
 def queue_signups(
-    signups: DataFrame, catalog: DataFrame, order: Sequence[str] = SEAT_ORDER
+    signups: DataFrame,
+    catalog: DataFrame,
+    order: Sequence[str] = SEAT_ORDER,
+    least: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add ``slots``, ``seat`` and ``seated``. Signups without a shift key stay, never seated."""
     return (
-        line_up(signups, catalog, order, ahead="1")
+        line_up(signups, catalog, order, least, ahead="1")
         .selectExpr("*", "ahead + 1 AS seat", "ahead < slots AS seated")
         .drop("ahead")
     )
 
 
+def queue_for_slots(signups: DataFrame, catalog: DataFrame) -> DataFrame:
+    """:func:`queue_signups`, with the shift's ``first_row`` and that row's ``first_spots``."""
+    first = {"_first": f"struct({', '.join(SLOT_ORDER)}, spots)"}
+    return (
+        queue_signups(signups, catalog, least=first)
+        .selectExpr("*", "_first.src_ord AS first_row", "_first.spots AS first_spots")
+        .drop("_first")
+    )
+
+
+def first_row_slots(queue: DataFrame) -> DataFrame:
+    """Those in :func:`queue_for_slots` whom the first row seats, with their slot. No shuffle."""
+    return queue.where("seat <= first_spots").selectExpr(
+        "*", "first_row AS shift_ord", "CAST(seat AS int) AS slot_no"
+    )
+
+
+def later_row_slots(queue: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The others who are seated, on shifts that the catalog lists repeatedly, with their slot."""
+    return take_slots(queue.where("seated AND seat > first_spots"), seat_ranges(catalog))
+
+
+def unfilled_slots(signups: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per slot that nobody gets. Filled slots are never expanded."""
+    short = fill_offers(signups, catalog).withColumn("_open", F.expr("spots - filled"))
+    return (
+        repeat_rows(_with_roster_location(short), "_open", "slot_no", _ROW_ID)
+        .withColumn("slot_no", F.expr("CAST(filled + slot_no AS int)"))
+        .withColumnRenamed("src_ord", "shift_ord")
+        .drop("_open", "filled")
+    )
+
+
 def waiting_signups(signups: DataFrame, catalog: DataFrame) -> DataFrame:
     """Signups whose shift is known but has no slot left for them."""
     return queue_signups(keyed(signups), catalog).where("NOT seated")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.analytics import schedules
 from musterbook.functions.times import parse_date
-from musterbook.operators import reports, seating
+from musterbook.operators import reports
 from musterbook.plans import EVENT, RUN_TIME
 from musterbook.publishing import handouts, run
 from musterbook.publishing.run import RunSettings
@@ -101,8 +101,8 @@ def venue_checkin_sheets(
 ) -> DataFrame:
     """A printable CSV check-in sheet for each venue, without contact details."""
     tables = Tables(spark, data_dir)
-    ranked = seating.rank_within_shift(tables.signups)
-    sheets = reports.venue_sheets(reports.settle_roster(ranked, tables.catalog))
+    queue = reports.settle_queue(tables.signups, tables.catalog, details=False)
+    sheets = reports.venue_sheets(reports.settle_roster(queue, tables.catalog))
     return handouts.write_venue_sheets(sheets, output or new_folder(spark, "sheets"))
 
 

@@ -27,9 +27,9 @@ def checkin_roster(
     """The list for the check-in desk: all slots in schedule order, and who holds them."""
     tables = Tables(spark, data_dir)
     signups = reports.prepare_for_reports(tables.export, tables.rules)
-    signups, catalog = at_once(checkpoint, signups, tables.catalog)
-    roster = reports.settle_roster(seating.rank_within_shift(signups), catalog)
-    return reports.checkin_roster(roster, signups, event, visible_only)
+    signups, catalog = reports.stage_signups(signups), checkpoint(tables.catalog)
+    roster = reports.settle_roster(reports.settle_queue(signups, catalog), catalog)
+    return reports.checkin_roster(roster, event, visible_only)
 
 
 def signup_log(

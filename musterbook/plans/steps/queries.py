@@ -120,8 +120,9 @@ def assign_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_filled_and_open(spark: SparkSession, data_dir: str, event: str = EVENT) -> DataFrame:
     """Filled and open slots in one table, each kind with nulls in the other's columns."""
     tables = Tables(spark, data_dir)
-    roster = reports.settle_roster(seating.rank_within_shift(tables.signups), tables.catalog)
-    return reports.union_filled_and_open(roster, tables.claimed, event).select(
+    queue = reports.settle_queue(tables.signups, tables.catalog)
+    roster = reports.settle_roster(queue, tables.catalog)
+    return reports.union_filled_and_open(roster, event).select(
         "shift_ord", "slot_no", "signup_ord", "event", "task", "who", "hours", "website_updated"
     )
 

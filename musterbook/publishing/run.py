@@ -21,7 +21,7 @@ from musterbook.operators.catalog import prepare_catalog
 from musterbook.operators.rows import stack
 from musterbook.operators.venues import VenueRules
 from musterbook.publishing.store import ReportStore
-from musterbook.scratch import at_once, checkpoint, side_by_side
+from musterbook.scratch import checkpoint, side_by_side
 from musterbook.sources import csv_exports
 from musterbook.sources.datasets import store
 
@@ -125,15 +125,14 @@ class Reports:
         self._rules = rules
         self._settings = settings
         raw = F.struct(*quality.RAW_COLUMNS).alias("raw")
-        self.signups, self._catalog = at_once(
-            checkpoint,
-            reports.prepare_for_reports(export, rules, _digest(export), raw),
-            prepare_catalog(shifts.select("*", _digest(shifts))),
+        signups = reports.prepare_for_reports(export, rules, _digest(export), raw)
+        self.signups, self._catalog = side_by_side(
+            export.sparkSession,
+            lambda: reports.stage_signups(signups),
+            lambda: checkpoint(prepare_catalog(shifts.select("*", _digest(shifts)))),
         )
         self._queue = _once(lambda: reports.settle_queue(self.signups, self._catalog))
-        self._roster = _once(
-            lambda: reports.settle_roster(self._queue().where("seated"), self._catalog)
-        )
+        self._roster = _once(lambda: reports.settle_roster(self._queue(), self._catalog))
 
     def publish_to(
         self,
@@ -159,7 +158,7 @@ class Reports:
         signups, settings = self.signups, self._settings
         view = settings.event, settings.visible_only
         return {
-            "checkin_roster": lambda: reports.checkin_roster(self._roster(), signups, *view),
+            "checkin_roster": lambda: reports.checkin_roster(self._roster(), *view),
             "signup_log": lambda: reports.signup_log(signups, *view),
             "workload_report": lambda: reports.workload_report(signups),
             "contact_list": lambda: reports.contact_list(signups),
