@@ -7,6 +7,7 @@ quote, or has a record that no row could hold.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,13 @@ from pyspark.sql.types import DoubleType, IntegerType, StructType
 from musterbook import schemas
 from musterbook.functions.text import plain_decimal, whole_number
 from musterbook.operators.lookup import KeyFilter
-from musterbook.operators.ordering import running, sum_before
+from musterbook.operators.ordering import number_rows, running, sum_before
 from musterbook.operators.rows import compute_once, stack
 from musterbook.operators.skew import HotKeys
 from musterbook.scratch import stage_table
-from musterbook.session import shuffle_partitions
+from musterbook.session import lent_settings, shuffle_partitions
 from musterbook.sources import csv_records
-from musterbook.sources.files import skipped_by_spark
+from musterbook.sources.files import mounted_path, skipped_by_spark
 
 # Whole fields that stand for a missing value, as spreadsheets and data tools write them.
 MISSING_MARKS = (
@@ -31,7 +32,12 @@ MISSING_MARKS = (
 )
 # A record is held several times over while it is split, in a row of 2 GB at most.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
+# Spark counts the files of a task in three digits, so names sort up to 1,000 in a folder.
+FILES_PER_FOLDER = 200
 
+_FIRST_FOLDER = 10**12
+# By default a file counts as 4 MB at least, which gives a task for every 32 small exports.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 _NO_CONTENT = "no content"
 _SKIPPED = "name begins with an underscore"
 _NUMBER_READERS = {DoubleType(): plain_decimal, IntegerType(): whole_number}
@@ -81,16 +87,33 @@ def read_uploads(uploads: DataFrame, layout: Layout) -> Ingested:
 
 
 def lay_out_uploads(uploads: DataFrame, folder: str) -> None:
-    """Write each current upload verbatim to a file of its own, in a new folder that sorts by id."""
-    sortable_id = """IF(file_id < 0, '-', '') ||
-        lpad(CAST(file_id & 9223372036854775807 AS string), 19, '0')"""
-    (
-        current_uploads(uploads)
-        .selectExpr(f"{sortable_id} AS upload", "content")
-        .repartition(shuffle_partitions(uploads.sparkSession), "upload")
-        .write.partitionBy("upload")
-        .text(folder)
+    """Write each current upload verbatim to a file of its own, with paths that sort by id.
+
+    Files share subfolders, since Spark commits and lists those one by one. On a mounted disk the
+    tasks write them directly, because Hadoop may start two processes for each file there.
+    """
+    ids = stage_table(current_uploads(uploads).select("file_id").distinct())
+    batches = number_rows(ids, ["file_id"]).selectExpr(
+        "*", f"{_FIRST_FOLDER} + (position - 1) div {FILES_PER_FOLDER} AS batch"
+    )
+    tasks = shuffle_partitions(uploads.sparkSession)
+    dealt = uploads.join(batches, "file_id").repartitionById(
+        tasks, F.expr(f"CAST(batch % {tasks} AS int)")
     )
+    mounted = mounted_path(uploads.sparkSession, folder)
+    if mounted is None:
+        in_order = dealt.sortWithinPartitions("batch", "file_id").select("batch", "content")
+        in_order.write.partitionBy("batch").option("maxRecordsPerFile", 1).text(folder)
+        return
+
+    def write_files(rows) -> None:
+        for batch, position, content in rows:
+            file = Path(mounted, f"batch={batch}", f"{position:019d}.csv")
+            file.parent.mkdir(exist_ok=True)
+            file.write_bytes((content or b"") + b"\n")
+
+    Path(mounted).mkdir(parents=True)
+    dealt.selectExpr("batch", "position", "CAST(content AS binary)").foreachPartition(write_files)
 
 
 def read_folder(spark: SparkSession, folder: str, layout: Layout) -> Ingested:
@@ -104,7 +127,8 @@ def read_folder(spark: SparkSession, folder: str, layout: Layout) -> Ingested:
         "_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS line"
     )
     numbered = f"records_before + record_no AS {layout.schema.names[0]}"
-    rows, files = _read_lines(lines, layout, [numbered])
+    with lent_settings(spark, _SMALL_FILES):
+        rows, files = _read_lines(lines, layout, [numbered])
     skipped = _paths(spark, skipped_by_spark(spark, folder)).withColumn("reason", F.lit(_SKIPPED))
     # A file without records has no rows. Only if there is one are paths fetched from the listing.
     listed = files.select("file")
@@ -190,7 +214,7 @@ def _bind(records: DataFrame, keep: Sequence[str], layout: Layout) -> DataFrame:
         if field.dataType in _NUMBER_READERS
     }
     return (
-        records.withColumn("fields", csv_records.split_fields("record"))
+        compute_once(records, {"fields": csv_records.split_fields("record")})
         .selectExpr(*keep, *picked)
         .withColumns({it: F.expr(csv_records.unquoted(it)) for it in columns})
         .withColumns({it: F.expr(f"IF({it} IN ({marks}), NULL, {it})") for it in columns})

@@ -32,6 +32,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def mounted_path(spark: SparkSession, location: str) -> str | None:
+    """The operating system's path for ``location``; None if it lies in another kind of store."""
+    system, path = _locate(spark, location)
+    address = system.makeQualified(path).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _locate(spark, location)
