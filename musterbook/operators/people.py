@@ -17,6 +17,9 @@ _MEASURES = {
     "num_shifts": "count(hours)",
     "comments": """array_join(sort_array(
         collect_list(IF(comment IS NULL, NULL, struct(src_ord, comment)))).comment, chr(10))""",
+    "shirt_sizes": "collect_set(shirt_size)",
+    "first_signup": """min(struct(
+        isnull(signup_date), signup_date, isnull(signup_time), signup_time, src_ord))""",
 }
 
 
@@ -27,6 +30,8 @@ def per_person(signups: DataFrame, *measures: str) -> DataFrame:
     ``hours_worked`` sums the reported hours and ``num_shifts`` counts the signups with any.
     ``comments`` joins all they wrote with line feeds, in export order. That has to fit in one of
     Spark's rows, which hold 2 GB; :func:`comment_pages` has no such limit.
+    ``shirt_sizes`` are the distinct ones they gave, and ``first_signup`` is a struct with the
+    ``SIGNUP_ORDER`` columns of their earliest signup.
     """
     if measures:
         people = signups.groupBy(*PERSON).agg(*map(_measure, measures))
@@ -52,7 +57,12 @@ def join_hours_and_shifts(hours: DataFrame, shifts: DataFrame) -> DataFrame:
 
 def workload_averages(signups: DataFrame) -> DataFrame:
     """Mean hours and shifts per person, including people with none; null without people."""
-    return per_person(signups, "hours_worked", "num_shifts").selectExpr(
+    return mean_workload(per_person(signups, "hours_worked", "num_shifts"))
+
+
+def mean_workload(persons: DataFrame) -> DataFrame:
+    """:func:`workload_averages` from the result of :func:`per_person`."""
+    return persons.selectExpr(
         "count(*) AS people", "avg(hours_worked) AS avg_hours", "avg(num_shifts) AS avg_shifts"
     )
 
@@ -66,6 +76,12 @@ def shirt_counts(signups: DataFrame) -> DataFrame:
     )
 
 
+def count_shirts(persons: DataFrame) -> DataFrame:
+    """:func:`shirt_counts` from the result of :func:`per_person`."""
+    sizes = persons.select(F.explode("shirt_sizes").alias("shirt_size"))
+    return sizes.groupBy("shirt_size").agg(F.count("*").alias("shirts"))
+
+
 def earliest_signup_date(signups: DataFrame) -> DataFrame:
     """The first date on which each person signed up at each time of day."""
     earliest = signups.groupBy(*PERSON, "signup_time").agg(

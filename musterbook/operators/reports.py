@@ -42,6 +42,7 @@ _DETAILS = (
 _OF_PERSON = ("shirt_size", "first_name", "last_name", "who", "email")
 # Signups take some fifteen times as much room in memory as in Parquet.
 _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m"}
+_WORKLOAD = ("first_ord", "hours_worked", "num_shifts", "comments")
 _SLOT = ("shift_ord", "slot_no")
 _WITHIN_SHIFT = ("task", "first_name", "signup_ord", *_SLOT)
 
@@ -161,12 +162,27 @@ def unmatched_signups(queue: DataFrame) -> DataFrame:
     )
 
 
+def settle_persons(signups: DataFrame) -> DataFrame:
+    """Total every person once, for all of the reports about people.
+
+    A row also has the ``SIGNUP_ORDER`` columns of the person's earliest signup, and so can stand
+    for all of their signups in :func:`contact_list`.
+    """
+    persons = people.per_person(signups, *_WORKLOAD, "shirt_sizes", "first_signup")
+    earliest = (f"first_signup.{name}" for name in people.SIGNUP_ORDER)
+    return checkpoint(persons.select(*PERSON, *_WORKLOAD, "shirt_sizes", *earliest))
+
+
 def workload_report(signups: DataFrame) -> DataFrame:
     """One row per person with their hours, shifts and comments, busiest first."""
-    totals = ("hours_worked", "num_shifts", "comments")
-    columns = ("first_ord", "first_name", "last_name", *totals)
-    rows = checkpoint(people.per_person(signups, "first_ord", *totals).select(*columns))
-    return sorting.sort_by_hours(rows).select("position", *columns)
+    persons = people.per_person(signups, *_WORKLOAD)
+    return rank_workloads(checkpoint(persons.select("first_name", "last_name", *_WORKLOAD)))
+
+
+def rank_workloads(persons: DataFrame) -> DataFrame:
+    """:func:`workload_report` from the result of :func:`settle_persons`."""
+    columns = ("first_ord", "first_name", "last_name", *_WORKLOAD[1:])
+    return sorting.sort_by_hours(persons.select(*columns)).select("position", *columns)
 
 
 def contact_list(signups: DataFrame) -> DataFrame:

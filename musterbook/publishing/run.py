@@ -133,6 +133,7 @@ class Reports:
         )
         self._queue = _once(lambda: reports.settle_queue(self.signups, self._catalog))
         self._roster = _once(lambda: reports.settle_roster(self._queue(), self._catalog))
+        self._persons = _once(lambda: reports.settle_persons(self.signups))
 
     def publish_to(
         self,
@@ -155,21 +156,21 @@ class Reports:
 
     def _builders(self) -> dict[str, Callable[[], DataFrame]]:
         """Every report by name, unbuilt, so that a resumed run does no work for finished ones."""
-        signups, settings = self.signups, self._settings
+        signups, persons, settings = self.signups, self._persons, self._settings
         view = settings.event, settings.visible_only
         return {
             "checkin_roster": lambda: reports.checkin_roster(self._roster(), *view),
             "signup_log": lambda: reports.signup_log(signups, *view),
-            "workload_report": lambda: reports.workload_report(signups),
-            "contact_list": lambda: reports.contact_list(signups),
-            "shirt_counts": lambda: people.shirt_counts(signups).orderBy("shirt_size"),
-            "workload_averages": lambda: reports.stamp_last_updated(
-                people.workload_averages(signups), settings.run_time
-            ),
             "unmatched_signups": lambda: reports.unmatched_signups(self._queue()),
-            "coverage_report": lambda: coverage.coverage_report(self._roster(), signups).orderBy(
+            "coverage_report": lambda: coverage.coverage_report(self._roster(), persons()).orderBy(
                 "day", "location"
             ),
+            "shirt_counts": lambda: people.count_shirts(persons()).orderBy("shirt_size"),
+            "workload_report": lambda: reports.rank_workloads(persons()),
+            "workload_averages": lambda: reports.stamp_last_updated(
+                people.mean_workload(persons()), settings.run_time
+            ),
+            "contact_list": lambda: reports.contact_list(persons()),
         }
 
     @cached_property
