@@ -21,6 +21,8 @@ _WRITE_OPTIONS = {
     # Left to itself the CSV writer trims, and a one-space name would come back as null.
     "csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
     "json": {"ignoreNullFields": False},
+    # The default codec leaves hexadecimal identifiers at their full size.
+    "parquet": {"compression": "zstd"},
 }
 _READ_OPTIONS = {
     # A bare empty field is null in any case. Naming a null mark that no text holds, a Unicode
