@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.operators.rows import stack
 from musterbook.operators.skew import spread_join
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -53,3 +54,9 @@ def sift(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     )
     marked = F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1")
     return rows.join(F.broadcast(bitmap), marked, how)
+
+
+def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An exact anti-join that shuffles only the ``rows`` that may have one of the ``keys``."""
+    suspects = sift(rows, keys).join(keys, keys.columns, "left_anti")
+    return stack(sift(rows, keys, "left_anti"), suspects)
